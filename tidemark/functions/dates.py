@@ -42,3 +42,8 @@ def first_day_reaching(day: Column, months: int) -> Column:
     """
     shifted = F.add_months(day, months)
     return F.date_add(shifted, (F.dayofmonth(shifted) < F.dayofmonth(day)).cast("int"))
+
+
+def first_day_beyond(day: Column, windows: Windows) -> Column:
+    """The first as-of day on which a trade of ``day`` is too old for the lookback."""
+    return first_day_reaching(first_day_reaching(day, windows.lookback_months), windows.trigger_months)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 TICKS_PER_DOLLAR = 10_000
 
 # One trade may have 26 digits of ticks, which leaves twelve of a decimal's 38 for sums.
-_TICK_TYPE = "decimal(26,0)"
+_TICK_DIGITS = 26
+_TICK_TYPE = f"decimal({_TICK_DIGITS},0)"
 
 # Below this a double holds every whole number; above it a double holds nothing else.
 _WHOLE_DOUBLES = float(2**53)
@@ -28,15 +29,16 @@ def finite(value: Column | str) -> Column:
 
 
 def ticks(dollar_amount: Column) -> Column:
-    """An amount rounded to whole ticks, halves upwards, as a double."""
+    """An amount rounded to whole ticks, halves upwards, as a double. From 10^22 dollars on it has no value."""
     scaled = dollar_amount * TICKS_PER_DOLLAR + 0.5
-    return F.when(F.abs(scaled) < _WHOLE_DOUBLES, F.floor(scaled).cast("double")).otherwise(scaled)
+    size = F.abs(scaled)
+    return F.when(size < _WHOLE_DOUBLES, F.floor(scaled).cast("double")).when(size < 10.0**_TICK_DIGITS, scaled)
 
 
 def summable(tick_count: Column) -> Column:
-    """Whole ticks as a decimal. An amount of 10^22 dollars or more cannot be summed and gives null."""
+    """A result of ``ticks`` as a decimal. Going through an integer, where one holds it, is much faster."""
     small = F.abs(tick_count) < _WHOLE_DOUBLES
-    return F.when(small, tick_count.cast("bigint").cast(_TICK_TYPE)).otherwise(tick_count.try_cast(_TICK_TYPE))
+    return F.when(small, tick_count.cast("bigint").cast(_TICK_TYPE)).otherwise(tick_count.cast(_TICK_TYPE))
 
 
 def dollars(tick_count: Column) -> Column:

@@ -50,7 +50,7 @@ def write_threshold_versions(monitor: Monitor, folder: Folder, version_dates: Se
 
     def version(day: date) -> DataFrame:
         year = Period.year_ending(day)
-        thresholds = monitor.calibrate(monitor.using(segments=monitor.segments_of(year)).points(year))
+        thresholds = monitor.calibrate(monitor.using(monitor.segments_of(year)).points(year))
         return thresholds.select(
             F.lit(day).alias("version_date"), *THRESHOLD_GROUP, "percentile", "point_count", "threshold"
         )

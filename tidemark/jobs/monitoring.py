@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.snapshots import Snapshot
 from tidemark.operators.activity import as_activity
 from tidemark.operators.alerts import show_thresholds
 from tidemark.operators.segmentation import holder_totals, profile_holders, segment_holders
-from tidemark.operators.thresholds import find_points, widen_thresholds
+from tidemark.operators.thresholds import as_points, observed_increases, widen_thresholds
 from tidemark.plans.monitor import Monitor
-from tidemark.settings import DEFAULTS, HOLDING, Settings
+from tidemark.session import side_by_side
+from tidemark.settings import DEFAULTS, HOLDING, Period, Scenario, Settings
 from tidemark.sources.folders import Folder
-from tidemark.sources.outputs import Outputs, per_metric
+from tidemark.sources.outputs import Outputs, Receipt, per_metric
 from tidemark.sources.scratch import materialize, scratch_folder
 
 # The stages in order, each with the outputs that it saves.
@@ -24,7 +23,8 @@ STAGES = {
     "detection": per_metric("alerts"),
 }
 
-# The settings that each stage's result depends on, beyond those of the stages before it.
+# What each stage's result depends on: the outputs that it reads, and settings.
+_STAGE_INPUTS = {"segmentation": [], "calibration": ["segments"], "detection": ["segments", *per_metric("thresholds")]}
 _STAGE_SETTINGS = {
     "segmentation": ("segmentation_end", "segmentation_scenario"),
     "calibration": ("calibration_end", "monitoring_scenario", "windows", "percentiles"),
@@ -41,18 +41,21 @@ class MonitoringRun:
         self.output = output
         self.outputs = Outputs(output, monitor.settings.percentiles)
 
+    def snapshot(self, scenario: Scenario, period: Period) -> Snapshot:
+        return Snapshot(self.monitor, self.output, scenario, period)
+
     def segmentation(self) -> None:
         """Profile and segment the holders from the snapshot of the segmentation year."""
-        snapshot = Snapshot(self.monitor, self.output, self.settings.segmentation_scenario, self.settings.segmentation_period)
-        totals = holder_totals(as_activity(snapshot.ensure().read()), ["holder_id", "qual_segment"])
-        self._save_segments(profile_holders(materialize(totals, "profiles")))
+        valued = self.snapshot(self.settings.segmentation_scenario, self.settings.segmentation_period).ensure().read()
+        totals = holder_totals(as_activity(valued), ["holder_id", "qual_segment"])
+        self.save_segments(profile_holders(materialize(totals, "profiles")))
 
     def calibration(self) -> None:
         """Take thresholds from the snapshot of the calibration year, under the saved segments."""
         segments, period = self.outputs.read("segments"), self.settings.calibration_period
-        snapshot = Snapshot(self.monitor, self.output, self.settings.monitoring_scenario, period)
-        activity = as_activity(snapshot.ensure().read())
-        self._save_thresholds(find_points(activity, segments, period, self.settings.windows, [*HOLDING, "qual_segment"]))
+        valued = self.snapshot(self.settings.monitoring_scenario, period).ensure().read()
+        increases = observed_increases(as_activity(valued), period, self.settings.windows, [*HOLDING, "qual_segment"])
+        self.save_thresholds(self.monitor.calibrate(as_points(increases, segments)))
 
     def detection(self) -> None:
         """Value the detection year from the sources and raise alerts under the saved segments and thresholds."""
@@ -76,29 +79,27 @@ class MonitoringRun:
 
     def prepare(self) -> MonitoringRun:
         """Save what segmentation and calibration save, but straight from the sources, without snapshots."""
-        profiles = self.monitor.profiles()
-        self._save_segments(profiles)
-        segments = segment_holders(profiles).select("holder_id", "qual_segment", "quant_segment")
-        self._save_thresholds(self.monitor.using(segments=segments).points())
+        monitor = self.monitor
+        _, thresholds = side_by_side(monitor.spark, lambda: self.save_segments(monitor.profiles()), lambda: monitor.thresholds)
+        self.save_thresholds(thresholds)
         return self
 
     def saved_monitor(self) -> Monitor:
         """A monitor that detects under the saved segments and thresholds. Fails if any of them is missing."""
         return self.monitor.using(self.outputs.read("segments"), self.outputs.read_by_metric("thresholds"))
 
-    def _save_segments(self, profiles: DataFrame) -> None:
+    def save_segments(self, profiles: DataFrame) -> None:
         self.outputs.save({"profiles": profiles, "segments": segment_holders(profiles)}, self._receipt("segmentation"))
 
-    def _save_thresholds(self, points: DataFrame) -> None:
-        self.outputs.save_by_metric("thresholds", self.monitor.calibrate(points), self._receipt("calibration"))
+    def save_thresholds(self, thresholds: DataFrame) -> None:
+        self.outputs.save_by_metric("thresholds", thresholds, self._receipt("calibration"))
 
-    def _receipt(self, stage: str) -> dict[str, Any]:
-        receipt = {"register": self.monitor.register.origin}
-        for each, names in _STAGE_SETTINGS.items():
-            receipt |= {name: str(getattr(self.settings, name)) for name in names}
-            if each == stage:
-                break
-        return receipt
+    def _receipt(self, stage: str) -> Receipt:
+        return {
+            "register": self.monitor.register.origin,
+            "settings": {name: str(getattr(self.settings, name)) for name in _STAGE_SETTINGS[stage]},
+            "inputs": {name: self.outputs.receipt(name) for name in _STAGE_INPUTS[stage]},
+        }
 
 
 def scratch_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> MonitoringRun:
@@ -114,9 +115,11 @@ def holder_segments(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def segment_thresholds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the monitor up to calibration and return the saved percentiles of each segment's increases."""
+    """Run the calibration and return the saved percentiles of each segment's increases."""
     run = scratch_run(spark, data_dir, settings)
-    run.run(stop_after="calibration")
+    snapshot = run.snapshot(settings.monitoring_scenario, settings.calibration_period)
+    side_by_side(spark, lambda: run.save_segments(run.monitor.profiles()), snapshot.ensure)
+    run.calibration()
     return run.outputs.read_by_metric("thresholds")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.activity import sum_activity
 from tidemark.operators.frames import for_each
 from tidemark.operators.joins import lookup
-from tidemark.operators.thresholds import find_points
+from tidemark.operators.thresholds import observed_increases
 from tidemark.plans.monitor import Monitor
 from tidemark.settings import DEFAULTS, HOLDING, METRICS, SEGMENTS, Settings
 from tidemark.sources.scratch import materialize
@@ -100,6 +100,6 @@ def tailored_thresholds(spark: SparkSession, data_dir: str, settings: Settings =
     """Thresholds for every holding that was monitored in the calibration year, learnt from that year alone."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
     year = settings.calibration_period
-    days = materialize(sum_activity(monitor.monitored_activity(year), [*HOLDING, "trade_date"]), "activity")
+    days = monitor.while_segmenting(lambda: sum_activity(monitor.monitored_activity(year), [*HOLDING, "trade_date"]))
     holdings = materialize(lookup(trading_traits(days), monitor.segments, ["holder_id"], "inner"), "traits")
-    return tailor_thresholds(find_points(days, monitor.segments, year, settings.windows), holdings, settings.percentiles)
+    return tailor_thresholds(observed_increases(days, year, settings.windows), holdings, settings.percentiles)

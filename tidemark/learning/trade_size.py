@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.alerts import HOLDER_TRAITS, attach_holders
 from tidemark.plans.monitor import Monitor
+from tidemark.session import side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, SEGMENTS, Period, Settings
+from tidemark.sources.scratch import materialize
 
 # A line through fewer rows, or with a smaller spread of residuals, says nothing about surprise.
 MIN_TRAINING_ROWS = 10
@@ -45,8 +47,13 @@ def score_peaks(days: DataFrame, lines: DataFrame) -> DataFrame:
 def trade_size_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit on the calibration year and score the peak trades of the detection days that come after it."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    holders, year = monitor.rated_holders(), settings.calibration_period
+    year = settings.calibration_period
     unseen = Period(max(settings.detection_days.first, year.last + timedelta(days=1)), settings.detection_end)
-    training = attach_holders(trading_days(monitor.compare(monitor.monitored_activity(year), year)), holders)
-    scored = score_peaks(attach_holders(trading_days(monitor.compare(days=unseen)), holders), fit_lines(training))
+    holders, past, new = side_by_side(
+        spark,
+        monitor.rated_holders,
+        lambda: materialize(trading_days(monitor.compare(monitor.monitored_activity(year), year)), "training"),
+        lambda: trading_days(monitor.compare(days=unseen)),
+    )
+    scored = score_peaks(attach_holders(new, holders), fit_lines(attach_holders(past, holders)))
     return scored.select("as_of", *HOLDER_TRAITS, *HOLDING, "trigger_peak", "lookback_avg", "expected_peak", "surprise")

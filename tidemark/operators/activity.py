@@ -23,7 +23,7 @@ def as_activity(valued: DataFrame) -> DataFrame:
     return valued.withColumn("peak_ticks", ticks(F.col("amount_usd"))).withColumns(
         {
             "trade_count": F.lit(1).cast("bigint"),
-            "valued_count": summable(F.col("peak_ticks")).isNotNull().cast("bigint"),
+            "valued_count": F.col("peak_ticks").isNotNull().cast("bigint"),
             "total_ticks": summable(F.col("peak_ticks")),
         }
     )

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import each_day, first_day_reaching, lookback_end, within
+from tidemark.functions.dates import each_day, first_day_beyond, first_day_reaching, lookback_end, within
 from tidemark.functions.money import dollars, exact_mean, increase
 from tidemark.operators.activity import sum_activity
 from tidemark.settings import AVG, PEAK, Period, Windows
@@ -53,8 +53,9 @@ def compare_windows(
     With ``known_on``, activity is invisible on the as-of days before that date; null means always known.
     """
     daily = _daily_activity(activity, keys, days, windows, known_on)
-    events = _events(daily.repartition(*keys), days, windows, with_late=known_on is not None)
-    return _measure(_running_windows(events, keys, days, windows), keys, no_history)
+    with_late = known_on is not None
+    events = _events(daily.repartition(*keys), days, windows, with_late)
+    return _measure(_running_windows(events, keys, days, windows, with_late), keys, no_history)
 
 
 def _daily_activity(
@@ -93,9 +94,9 @@ def _events(daily: DataFrame, days: Period, windows: Windows, with_late: bool) -
         {
             "ages_on": first_day_reaching(traded, windows.trigger_months),
             "ages_at": _place(traded),
-            "outlived_on": first_day_reaching(traded, windows.lookback_months),
+            "leaves_on": first_day_beyond(traded, windows),
         }
-    ).withColumn("leaves_on", first_day_reaching(F.col("outlived_on"), windows.trigger_months))
+    )
     enters = event_on(_ENTERS, traded)
     ages = event(_AGES, F.col("ages_on"), F.col("ages_at"))
     leaves = event(_LEAVES, F.col("leaves_on"), F.col("ages_at") + windows.lookback_months * _MONTH_WIDTH)
@@ -117,11 +118,13 @@ def _events(daily: DataFrame, days: Period, windows: Windows, with_late: bool) -
     return dated.select("*", F.inline(events)).where(F.col("day") <= days.last)
 
 
-def _running_windows(events: DataFrame, keys: Sequence[str], days: Period, windows: Windows) -> DataFrame:
+def _running_windows(
+    events: DataFrame, keys: Sequence[str], days: Period, windows: Windows, with_late: bool
+) -> DataFrame:
     """The contents of both windows after each day's last event, and the as-of days for which they hold."""
-    in_order = Window.partitionBy(*keys).orderBy("place")
-    so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
-    today = in_order.rangeBetween(0, 0)
+    # Ids tend to share long prefixes. With their hash in front, the sort seldom has to compare text.
+    in_order = Window.partitionBy("key_hash", *keys).orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     lookback = in_order.rangeBetween(1 - windows.lookback_months * _MONTH_WIDTH, 0)
     kind = F.col("kind")
 
@@ -131,9 +134,17 @@ def _running_windows(events: DataFrame, keys: Sequence[str], days: Period, windo
     def peak(counts: Column) -> Column:
         return F.max(F.when(counts, F.col("peak_ticks")))
 
-    traded_today = (kind == _ENTERS) & (F.col("day") == F.col("trade_date")) & (F.col("day") >= days.first)
-    aged_in_order = (kind == _AGES) & (F.col("place") == F.col("ages_at"))
-    states = events.select(
+    traded_today = (kind == _ENTERS) & (F.col("day") >= days.first)
+    if with_late:
+        today = in_order.rangeBetween(0, 0)
+        aged_in_order = (kind == _AGES) & (F.col("place") == F.col("ages_at"))
+        trigger_max = peak(traded_today & F.col("late_until").isNull()).over(today)
+        lookback_max = F.greatest(peak(aged_in_order).over(lookback), peak(kind == _LINGERS).over(today))
+    else:
+        trigger_max = F.when(traded_today, F.col("peak_ticks"))
+        lookback_max = peak(kind == _AGES).over(lookback)
+
+    states = events.withColumn("key_hash", F.xxhash64(*keys)).select(
         *keys,
         F.greatest("day", F.lit(days.first)).alias("first_day"),
         F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(days.last)).alias("last_day"),
@@ -142,8 +153,8 @@ def _running_windows(events: DataFrame, keys: Sequence[str], days: Period, windo
         held("total_ticks", _ENTERS, _AGES).alias("trigger_total"),
         held("valued_count", _AGES, _LEAVES).alias("lookback_count"),
         held("total_ticks", _AGES, _LEAVES).alias("lookback_total"),
-        peak(traded_today).over(today).alias("trigger_max"),
-        F.greatest(peak(aged_in_order).over(lookback), peak(kind == _LINGERS).over(today)).alias("lookback_max"),
+        trigger_max.alias("trigger_max"),
+        lookback_max.alias("lookback_max"),
     )
     return states.where((F.col("first_day") <= F.col("last_day")) & (F.col("trigger_trades") > 0))
 

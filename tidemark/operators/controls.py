@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import each_day, first_day_reaching, lookback_end, lookback_start, month_of, within
+from tidemark.functions.dates import each_day, first_day_beyond, lookback_end, lookback_start, month_of, within
 from tidemark.functions.money import dollars
 from tidemark.operators.activity import repeat_activity, sum_activity
 from tidemark.operators.frames import calendar
@@ -55,7 +55,7 @@ def count_window_trades(trades: DataFrame, days: Period, loaded: Period, windows
     """Per as-of day: its window dates, their trades, and the lookback trades dated before the ``loaded`` period."""
     traded = F.col("trade_date")
     per_date = trades.where(within("trade_date", windows.reach(days))).groupBy("trade_date").count()
-    leaves_on = first_day_reaching(first_day_reaching(traded, windows.lookback_months), windows.trigger_months)
+    leaves_on = first_day_beyond(traded, windows)
     seen_on = each_day(F.greatest(traded, F.lit(days.first)), F.least(F.date_sub(leaves_on, 1), F.lit(days.last)))
     in_lookback = traded <= lookback_end("as_of", windows)
     parts = {
@@ -118,17 +118,20 @@ def total_turnover(activity: DataFrame, holder_ratings: DataFrame) -> DataFrame:
     )
 
 
-def measure_coverage(
-    activity: DataFrame, holder_ratings: DataFrame, segments: DataFrame, thresholds: DataFrame, ratings: Iterable[str]
-) -> DataFrame:
-    """Per month, the trades and dollars under each ``status``: monitored, or the first reason why not."""
-    cells = activity.groupBy(
+def coverage_cells(activity: DataFrame) -> DataFrame:
+    """Trades and gross dollars per holder and month, told apart by what the trades themselves lack."""
+    return activity.groupBy(
         "holder_id",
         month_of("trade_date").alias("trade_month"),
         F.col("fund_id").isNull().alias("no_fund"),
         F.col("amount_usd").isNull().alias("unvalued"),
     ).agg(F.sum("trade_count").alias("trades"), F.sum(F.abs("amount_usd") * F.col("trade_count")).alias("gross"))
 
+
+def measure_coverage(
+    cells: DataFrame, holder_ratings: DataFrame, segments: DataFrame, thresholds: DataFrame, ratings: Iterable[str]
+) -> DataFrame:
+    """Per month, the trades and dollars under each ``status``: monitored, or the first reason why not."""
     calibrated = thresholds.select(*SEGMENTS).distinct().withColumn("calibrated", F.lit(True))
     holders = holder_ratings.join(segments.select("holder_id", "quant_segment"), "holder_id", "left")
     holders = holders.join(F.broadcast(calibrated), list(SEGMENTS), "left")

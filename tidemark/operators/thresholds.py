@@ -20,15 +20,17 @@ THRESHOLD_COLUMNS = (*THRESHOLD_GROUP, "percentile", "threshold")
 _QUANTILE_NAMES = {"value_count": "point_count", "quantile": "threshold"}
 
 
-def find_points(
-    activity: DataFrame, segments: DataFrame, days: Period, windows: Windows, keys: Sequence[str] = HOLDING
-) -> DataFrame:
-    """The distinct increases of the holders in ``segments``, with its columns. Lack of history gives none.
+def observed_increases(activity: DataFrame, days: Period, windows: Windows, keys: Sequence[str] = HOLDING) -> DataFrame:
+    """The distinct increases over the as-of ``days``. Trading without history is no observation of one."""
+    return distinct_increases(compare_windows(activity, keys, days, windows, no_history=0.0), keys)
+
+
+def as_points(increases: DataFrame, segments: DataFrame) -> DataFrame:
+    """Calibration points: the observed increases of the holders in ``segments``, with its columns.
 
-    Segments belong to the holder and change no mean or peak, so they are joined to the points rather
+    Segments belong to the holder and change no mean or peak, so they are joined to the increases rather
     than to the far more numerous trades.
     """
-    increases = distinct_increases(compare_windows(activity, keys, days, windows, no_history=0.0), keys)
     return lookup(increases, segments, ["holder_id"], "inner")
 
 

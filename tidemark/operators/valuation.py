@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import valuation as rules
+from tidemark.operators.activity import as_activity, repeat_activity
 from tidemark.operators.dimensions import RULE_KEY, current_funds
 from tidemark.operators.eligibility import TRADE_IDENTITY
 from tidemark.operators.frames import union_all
@@ -82,6 +83,22 @@ def value_units(moved: DataFrame, funds: DataFrame, navs: DataFrame, rates: Data
     return attach_rate(listed, rates, "base_currency").withColumn("amount_usd", rules.transfer_value(F.col("units")))
 
 
+def weigh_trades(
+    trades: DataFrame, repeated_terms: DataFrame, rates: DataFrame, funds: DataFrame, navs: DataFrame | None
+) -> DataFrame:
+    """Trades as rows of activity that add up to what ``value_trades`` gives, short of its holder join.
+
+    Where a fund's terms repeat, the trade gets a weight instead of copies. Purchases and redemptions so
+    meet only the exchange rates and the few funds with repeats, and reach the first aggregate without a
+    shuffle. ``navs`` may be None if there are no transfers.
+    """
+    parts = [as_activity(value_cash(trades.where(~rules.is_transfer()), rates))]
+    if navs is not None:
+        moved = trades.where(rules.is_transfer()).withColumn("units", rules.units())
+        parts.append(repeat_activity(as_activity(value_units(moved, funds, navs, rates)), "versions"))
+    return repeat_activity(lookup(union_all(parts), repeated_terms, RULE_KEY), "copies")
+
+
 def show_factors(valued: DataFrame) -> DataFrame:
     """The audit trail of each amount: units, price, rates and the days on which they were quoted."""
     return valued.select(

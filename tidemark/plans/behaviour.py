@@ -13,7 +13,9 @@ from tidemark.operators.comparison import MEASURE_COLUMNS, STATE, comparison_by_
 from tidemark.operators.eligibility import TRADE_IDENTITY
 from tidemark.operators.frames import for_each
 from tidemark.plans.monitor import Monitor
+from tidemark.session import side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, SEGMENTS, Period, Settings
+from tidemark.sources.scratch import materialize
 
 
 def monitored_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,7 +52,7 @@ def range_aggregate(
 def behaviour_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every detection day and holding: the last month's average and the day's peak against the year before."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    spans = attach_holders(monitor.compare(), monitor.rated_holders())
+    spans = attach_holders(monitor.while_segmenting(monitor.compare), monitor.rated_holders())
     return comparison_by_day(spans).select("as_of", *HOLDER_TRAITS, *HOLDING, *MEASURE_COLUMNS)
 
 
@@ -63,7 +65,7 @@ def calibration_points(spark: SparkSession, data_dir: str, settings: Settings =
 def daily_breaches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every detection day on which a holding stood above its threshold, before repeats become one alert."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    breaches = by_day(monitor.breaches(monitor.compare()))
+    breaches = by_day(monitor.breaches())
     return breaches.select("as_of", "metric", *HOLDER_TRAITS, *HOLDING, *STATE, "increase", "percentile", "threshold")
 
 
@@ -79,4 +81,9 @@ def cross_fund_alerts(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def regrouped_alerts(monitor: Monitor, keys: Sequence[str]) -> DataFrame:
     """Calibrate and detect with trades compared per ``keys``, which must include the holder."""
-    return monitor.using(thresholds=monitor.calibrate(monitor.points(keys=keys))).alerts(keys=keys)
+    thresholds, spans = side_by_side(
+        monitor.spark,
+        lambda: monitor.calibrate(monitor.points(keys=keys)),
+        lambda: materialize(monitor.compare(keys=keys), "comparisons"),
+    )
+    return monitor.using(monitor.segments, thresholds).alerts(spans, keys)

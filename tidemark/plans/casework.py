@@ -8,6 +8,7 @@ from tidemark.operators import casework
 from tidemark.operators.alerts import HOLDER_TRAITS, attach_holders, by_day, fold_episodes
 from tidemark.operators.comparison import increase_spans
 from tidemark.plans.monitor import Monitor
+from tidemark.session import side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, Settings
 from tidemark.sources.scratch import materialize
 
@@ -15,8 +16,8 @@ from tidemark.sources.scratch import materialize
 def alert_evidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trades behind each alert: those that triggered it and those it was compared with."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    trades = monitor.monitored_trades(settings.detection_period)
-    return casework.gather_evidence(monitor.alerts(), trades, settings.windows)
+    alerts, trades = side_by_side(spark, monitor.alerts, lambda: monitor.monitored_trades(settings.detection_period))
+    return casework.gather_evidence(alerts, trades, settings.windows)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +46,7 @@ def investigation_queue(
 def alert_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per segment and rating: the share of compared holders alerted, and the alerts from missing history."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    spans = materialize(monitor.compare(), "comparisons")
+    spans = monitor.while_calibrating(monitor.compare)
     compared = attach_holders(spans.select("holder_id").distinct(), monitor.rated_holders())
     return casework.measure_alert_rates(compared, monitor.alerts(spans))
 
@@ -53,16 +54,19 @@ def alert_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def increase_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every increase on the detection days, graded from 0 to 1 by its place among the calibration points."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    increases = attach_holders(increase_spans(monitor.compare(), HOLDING), monitor.rated_holders())
+    points, increases = side_by_side(
+        spark, monitor.points, lambda: materialize(increase_spans(monitor.compare(), HOLDING), "increases")
+    )
     shown = ["metric", *HOLDER_TRAITS, *HOLDING, "increase"]
-    scored = casework.score_increases(increases.select(*shown, "first_as_of", "last_as_of"), monitor.points())
+    rated = attach_holders(increases, monitor.rated_holders()).select(*shown, "first_as_of", "last_as_of")
+    scored = casework.score_increases(rated, points)
     return by_day(scored).select("as_of", *shown, "point_count", "points_below", "score")
 
 
 def near_miss_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = 25) -> DataFrame:
     """A repeatable sample of holdings that rose but raised no alert, to test whether thresholds are too high."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    increases = increase_spans(monitor.compare(), HOLDING)
+    increases = monitor.while_calibrating(lambda: increase_spans(monitor.compare(), HOLDING))
     candidates = casework.find_near_misses(increases, monitor.rated_holders(), monitor.thresholds, settings.risk_tiers)
     return casework.draw_sample(candidates, size).select(
         "metric", "risk_rating", "draw", *HOLDING, "largest_increase", "threshold", "candidate_count"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import controls
@@ -52,6 +54,7 @@ def fund_turnover(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def monitoring_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per month of the detection period, the trades and dollars that cannot raise an alert, and why."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    activity = monitor.activity(settings.monitoring_scenario, settings.detection_period)
+    activity = partial(monitor.activity, settings.monitoring_scenario, settings.detection_period)
+    cells = monitor.while_calibrating(lambda: controls.coverage_cells(activity()))
     holders = monitor.holder_ratings()
-    return controls.measure_coverage(activity, holders, monitor.segments, monitor.thresholds, settings.risk_tiers)
+    return controls.measure_coverage(cells, holders, monitor.segments, monitor.thresholds, settings.risk_tiers)

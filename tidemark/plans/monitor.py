@@ -2,103 +2,99 @@
 
 from __future__ import annotations
 
-import copy
-import threading
 from collections.abc import Callable, Hashable, Sequence
-from functools import cached_property, partial
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.money import dollars, ticks
-from tidemark.functions.valuation import is_transfer, units
 from tidemark.operators import alerts, comparison, dimensions, quotes, segmentation, thresholds, valuation
-from tidemark.operators.activity import as_activity, repeat_activity
 from tidemark.operators.eligibility import ledger_period, select_trades
-from tidemark.operators.frames import union_all
-from tidemark.operators.joins import lookup
+from tidemark.session import Once, side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, NO_HISTORY_INCREASE, SEGMENTS, TRANSFER, Period, Scenario, Settings
 from tidemark.sources.register import Register, schemas_with_rating
 from tidemark.sources.scratch import materialize
 
 
+@dataclass(frozen=True, eq=False)
 class Monitor:
     """Builds each stage's DataFrame from the source tables.
 
-    What several stages need, such as segments and thresholds, is computed on first use and kept in the
-    shared scratch folder. Call ``using`` to work with saved ones instead.
+    What several stages need, such as profiles and thresholds, is computed on first use and kept in the
+    shared scratch folder. Segments and thresholds that are given are taken as they are.
     """
 
-    def __init__(self, register: Register, settings: Settings = DEFAULTS) -> None:
-        self.register = register
-        self.spark = register.spark
-        self.settings = settings
-        self._keeps_lookups = False
-        self._kept: dict[Hashable, DataFrame] = {}
-        self._keeping = threading.RLock()
+    register: Register
+    settings: Settings = DEFAULTS
+    given_segments: DataFrame | None = None
+    given_thresholds: DataFrame | None = None
+    keeps_lookups: bool = False
+    _once: Once = field(default_factory=Once, repr=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Monitor:
         return cls(Register.from_folder(spark, data_dir, schemas_with_rating(settings.rating_column)), settings)
 
-    def using(self, segments: DataFrame | None = None, thresholds: DataFrame | None = None) -> Monitor:
-        """A monitor that takes the given segments or thresholds as they are."""
-        other = copy.copy(self)
-        if segments is not None:
-            other.segments = segments
-            vars(other).pop("thresholds", None)
-        if thresholds is not None:
-            other.thresholds = thresholds
-        return other
+    @property
+    def spark(self) -> SparkSession:
+        return self.register.spark
+
+    def using(self, segments: DataFrame, thresholds: DataFrame | None = None) -> Monitor:
+        """A monitor under the given segments and thresholds. Without thresholds it calibrates its own."""
+        return replace(self, given_segments=segments, given_thresholds=thresholds)
 
     def for_batches(self) -> Monitor:
-        """A monitor that prepares holders, fund terms and quotes only once, for valuing many small ledgers."""
-        other = copy.copy(self)
-        other._keeps_lookups = True
-        return other
+        """A monitor that prepares holders, fund terms and quotes only once, for working on many small ledgers."""
+        return replace(self, keeps_lookups=True)
 
     def _keep(self, build: Callable[[], DataFrame], name: str, *variant: Hashable) -> DataFrame:
-        with self._keeping:
-            if (name, variant) not in self._kept:
-                self._kept[name, variant] = materialize(build(), name)
-            return self._kept[name, variant]
+        return self._once((name, *variant), lambda: materialize(build(), name))
 
     def _lookup_table(self, build: Callable[[], DataFrame], name: str, *variant: Hashable) -> DataFrame:
-        return self._keep(build, name, *variant) if self._keeps_lookups else build()
+        return self._keep(build, name, *variant) if self.keeps_lookups else build()
+
+    def _tables(self, *names: str) -> list[DataFrame]:
+        self.register.check()
+        return [self.register[name] for name in names]
 
     # Valuation
 
-    @cached_property
+    @property
     def whole_period(self) -> Period:
         """From the ledger's first to its last trade date. Without dated rows, any period is as empty."""
-        return ledger_period(self.register["ledger"]) or self.settings.segmentation_period
+        found = self._once("whole_period", lambda: ledger_period(*self._tables("ledger")))
+        return found or self.settings.segmentation_period
 
     def trades(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
         """The eligible rows of the register's ledger, or of ``ledger`` in its place."""
-        return select_trades(self.register["ledger"] if ledger is None else ledger, scenario, period)
+        return select_trades(self._tables("ledger")[0] if ledger is None else ledger, scenario, period)
 
     def navs(self, period: Period, carry: bool = False) -> DataFrame:
-        spans = partial(quotes.nav_spans, self.register["fund_prices"], period, carry)
+        spans = partial(quotes.nav_spans, *self._tables("fund_prices"), period, carry)
         return self._lookup_table(lambda: quotes.clip_spans(spans(), period), "navs", period, carry)
 
     def rates(self, period: Period, carry: bool = False) -> DataFrame:
-        spans = partial(quotes.rate_spans, self.register["fx_rates"], period, carry)
+        spans = partial(quotes.rate_spans, *self._tables("fx_rates"), period, carry)
         return self._lookup_table(lambda: quotes.clip_spans(spans(), period), "rates", period, carry)
 
     def holder_ratings(self, rating_column: str | None = None) -> DataFrame:
         column = rating_column or self.settings.rating_column
-        ratings = partial(dimensions.count_holder_ratings, *self._holder_tables(), column)
+        ratings = partial(dimensions.count_holder_ratings, *self._tables("holders", "holder_info"), column)
         return self._lookup_table(ratings, "ratings", column)
 
     def valuation_tables(self, scenario: Scenario, period: Period, carry: bool = False) -> valuation.ValuationTables:
-        self.register.check()
-        holders = partial(dimensions.describe_holders, *self._holder_tables(), self.settings.rating_column)
-        terms = partial(dimensions.fund_terms, *self._fund_tables(), scenario.types)
+        column = self.settings.rating_column
+        holders = partial(dimensions.describe_holders, *self._tables("holders", "holder_info"), column)
+        terms = partial(dimensions.fund_terms, *self._tables("funds", "pricing_rules", "minimum_rules"), scenario.types)
         return valuation.ValuationTables(
-            holders=self._lookup_table(holders, "holders"),
-            fund_terms=self._lookup_table(terms, "terms", scenario.types),
-            navs=self.navs(period, carry),
-            rates=self.rates(period, carry),
+            *side_by_side(
+                self.spark,
+                partial(self._lookup_table, holders, "holders"),
+                partial(self._lookup_table, terms, "terms", scenario.types),
+                partial(self.navs, period, carry),
+                partial(self.rates, period, carry),
+            )
         )
 
     def valued(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
@@ -106,75 +102,96 @@ class Monitor:
         return valuation.value_trades(self.trades(scenario, period, ledger), self.valuation_tables(scenario, period))
 
     def activity(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
-        """The valued trades as rows of activity, for stages that only add them up.
+        """The valued trades as rows of activity: far cheaper than ``valued`` for stages that only add them up.
 
-        This is far cheaper than ``valued``. Purchases and redemptions meet only the exchange rates and
-        the few funds whose terms repeat, which become a weight, so they reach the first aggregate without
-        a shuffle. Holders are joined after that aggregate, and their repeats are counted there.
+        A holder's repeated info rows are not counted yet. They are where the sums meet the holder tables.
         """
-        self.register.check()
-        trades, rates = self.trades(scenario, period, ledger), self.rates(period)
-        parts = [as_activity(valuation.value_cash(trades.where(~is_transfer()), rates))]
-        if TRANSFER in scenario.types:
-            moved = trades.where(is_transfer()).withColumn("units", units())
-            transfers = valuation.value_units(moved, self.register["funds"], self.navs(period), rates)
-            parts.append(repeat_activity(as_activity(transfers), "versions"))
-        return repeat_activity(lookup(union_all(parts), self._repeated_terms(scenario), dimensions.RULE_KEY), "copies")
-
-    def _repeated_terms(self, scenario: Scenario) -> DataFrame:
         cash_types = tuple(code for code in scenario.types if code != TRANSFER)
-        return self._keep(partial(dimensions.count_repeated_terms, *self._fund_tables(), cash_types), "repeats", cash_types)
-
-    def _holder_tables(self) -> list[DataFrame]:
-        return [self.register[name] for name in ("holders", "holder_info")]
-
-    def _fund_tables(self) -> list[DataFrame]:
-        return [self.register[name] for name in ("funds", "pricing_rules", "minimum_rules")]
+        funds, *rules = self._tables("funds", "pricing_rules", "minimum_rules")
+        repeats, trades, rates, navs = side_by_side(
+            self.spark,
+            partial(self._keep, lambda: dimensions.count_repeated_terms(funds, *rules, cash_types), "repeats", cash_types),
+            partial(self.trades, scenario, period, ledger),
+            partial(self.rates, period),
+            lambda: self.navs(period) if TRANSFER in scenario.types else None,
+        )
+        return valuation.weigh_trades(trades, repeats, rates, funds, navs)
 
     # Segmentation
 
     def profiles(self, period: Period | None = None) -> DataFrame:
-        """The profile of each registered holder who traded in the period, computed now and stored."""
-        activity = self.activity(self.settings.segmentation_scenario, period or self.settings.segmentation_period)
-        totals = segmentation.registered_totals(segmentation.holder_totals(activity), self.holder_ratings())
-        return segmentation.profile_holders(materialize(totals, "profiles"))
+        """The profile of each registered holder who traded in the period, by default that of segmentation."""
+        period = period or self.settings.segmentation_period
+
+        def build() -> DataFrame:
+            totals = segmentation.holder_totals(self.activity(self.settings.segmentation_scenario, period))
+            return segmentation.profile_holders(segmentation.registered_totals(totals, self.holder_ratings()))
+
+        return self._keep(build, "profiles", period)
 
     def segments_of(self, period: Period) -> DataFrame:
-        return segmentation.segment_holders(self.profiles(period)).select("holder_id", *SEGMENTS)
+        return self._once(
+            ("segments", period),
+            lambda: segmentation.segment_holders(self.profiles(period)).select("holder_id", *SEGMENTS),
+        )
 
-    @cached_property
+    @property
     def segments(self) -> DataFrame:
+        if self.given_segments is not None:
+            return self.given_segments
         return self.segments_of(self.settings.segmentation_period)
 
     def rated_holders(self, rating_column: str | None = None) -> DataFrame:
-        return alerts.rate_holders(self.holder_ratings(rating_column), self.segments)
+        """The monitored holders with both segments, once per distinct rating."""
+        return self._lookup_table(
+            lambda: alerts.rate_holders(self.holder_ratings(rating_column), self.segments),
+            "rated",
+            rating_column,
+            self.given_segments,
+        )
 
     def monitored_trades(self, period: Period) -> DataFrame:
         """The trades behind the comparisons, one by one, with segments and amounts rounded to ticks."""
-        monitored = segmentation.attach_segments(self.valued(self.settings.monitoring_scenario, period), self.segments)
-        return monitored.withColumn("amount_usd", dollars(ticks(F.col("amount_usd"))))
+        return segmentation.attach_segments(self.valued(self.settings.monitoring_scenario, period), self.segments)
 
     def monitored_activity(self, period: Period | None = None, ledger: DataFrame | None = None) -> DataFrame:
         """The activity that is compared, by default that of the detection period. It needs a fund."""
         activity = self.activity(self.settings.monitoring_scenario, period or self.settings.detection_period, ledger)
         return activity.where(F.col("fund_id").isNotNull())
 
+    def while_segmenting(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Compute and store something that does not need the segments, while they are being computed."""
+        return side_by_side(self.spark, lambda: self.segments, lambda: materialize(build(), "ahead"))[1]
+
     # Calibration
 
     def points(self, period: Period | None = None, keys: Sequence[str] = HOLDING) -> DataFrame:
         """The calibration points of a period, each of whose days is an as-of day."""
         period = period or self.settings.calibration_period
-        activity = self.monitored_activity(period)
-        return thresholds.find_points(activity, self.segments, period, self.settings.windows, keys)
+        increases = self.while_segmenting(
+            lambda: thresholds.observed_increases(self.monitored_activity(period), period, self.settings.windows, keys)
+        )
+        segments = self.segments
+        if "qual_segment" not in segments.columns:
+            segments = self.rated_holders().select("holder_id", *SEGMENTS).distinct()
+        return thresholds.as_points(increases, segments)
 
     def calibrate(self, points: DataFrame, percentiles: Sequence[float] | None = None) -> DataFrame:
         """The thresholds of the given points, computed now and stored."""
         stored = thresholds.store_increases(points)
         return materialize(thresholds.take_thresholds(stored, percentiles or self.settings.percentiles), "thresholds")
 
-    @cached_property
+    @property
     def thresholds(self) -> DataFrame:
-        return self.calibrate(self.points())
+        if self.given_thresholds is not None:
+            return self.given_thresholds
+        return self._once(("thresholds", self.given_segments), lambda: self.calibrate(self.points()))
+
+    def while_calibrating(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """As ``while_segmenting``. Under given thresholds there is nothing to wait for, so nothing is stored."""
+        if self.given_thresholds is not None:
+            return build()
+        return side_by_side(self.spark, lambda: self.thresholds, lambda: materialize(build(), "ahead"))[1]
 
     # Detection
 
@@ -190,14 +207,16 @@ class Monitor:
         """Comparisons on ``days``, from a valuation that reaches back as far as their lookbacks."""
         return self.compare(self.monitored_activity(self.settings.history(days)), days)
 
-    def breaches(self, spans: DataFrame, keys: Sequence[str] = HOLDING) -> DataFrame:
-        """The spans of days on which a compared group stood above its threshold."""
-        return self._above_threshold(comparison.increase_spans(spans, keys))
+    def breaches(self, spans: DataFrame | None = None, keys: Sequence[str] = HOLDING) -> DataFrame:
+        """The spans of days on which a compared group stood above its threshold, by default in detection."""
+        return self._above_threshold(comparison.increase_spans, spans, keys)
 
     def alerts(self, spans: DataFrame | None = None, keys: Sequence[str] = HOLDING) -> DataFrame:
-        """One alert per distinct breaching state, by default on the detection days."""
-        spans = self.compare(keys=keys) if spans is None else spans
-        return self._above_threshold(comparison.distinct_increases(spans, keys)).select(alerts.alert_columns(keys))
+        """One alert per distinct breaching state, by default in detection."""
+        return self._above_threshold(comparison.distinct_increases, spans, keys).select(alerts.alert_columns(keys))
 
-    def _above_threshold(self, increases: DataFrame) -> DataFrame:
+    def _above_threshold(
+        self, increases_of: Callable[..., DataFrame], spans: DataFrame | None, keys: Sequence[str]
+    ) -> DataFrame:
+        increases = self.while_calibrating(lambda: increases_of(self.compare(keys=keys) if spans is None else spans, keys))
         return alerts.find_breaches(increases, self.rated_holders(), self.thresholds, self.settings.risk_tiers)

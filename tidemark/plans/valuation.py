@@ -1,4 +1,7 @@
-"""The inputs of the valuation, its audit trail, and other ways to value what it leaves open."""
+"""The inputs of the valuation, its audit trail, and other ways to value what it leaves open.
+
+Unless a report says otherwise, it covers the scenario and period of segmentation, which has all trade types.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import cross_rates, dimensions, quotes, transfers, valuation
 from tidemark.operators.eligibility import TRADE_COLUMNS, select_trades
 from tidemark.plans.monitor import Monitor
-from tidemark.settings import ALL, CIB, DEFAULTS, Period, Scenario
+from tidemark.settings import DEFAULTS, Period, Scenario, Settings
 from tidemark.sources.register import Register, schemas_with_rating
 
-YEAR = DEFAULTS.segmentation_period
+
+def _scope(settings: Settings) -> tuple[Scenario, Period]:
+    return settings.segmentation_scenario, settings.segmentation_period
 
 
-def eligible_trades(spark: SparkSession, data_dir: str, scenario: Scenario = ALL, period: Period = YEAR) -> DataFrame:
-    """The ledger rows that count as trades of a scenario and period."""
+def eligible_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ledger rows that count as trades, by date, type, subtype, allotment, ref_type and remarks."""
     ledger = Register.from_folder(spark, data_dir)["ledger"]
-    return select_trades(ledger, scenario, period).select(*TRADE_COLUMNS)
+    return select_trades(ledger, *_scope(settings)).select(*TRADE_COLUMNS)
 
 
-def holder_dimension(spark: SparkSession, data_dir: str, rating_column: str = DEFAULTS.rating_column) -> DataFrame:
+def holder_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every registered holder with a qualitative segment and the risk rating from a chosen column."""
-    register = Register.from_folder(spark, data_dir, schemas_with_rating(rating_column))
-    return dimensions.describe_holders(register["holders"], register["holder_info"], rating_column)
+    register = Register.from_folder(spark, data_dir, schemas_with_rating(settings.rating_column))
+    return dimensions.describe_holders(register["holders"], register["holder_info"], settings.rating_column)
 
 
 def current_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,67 +41,69 @@ def fund_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.pair_rules(register["pricing_rules"], register["minimum_rules"])
 
 
-def daily_nav(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+def daily_nav(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One price per fund and day, from its first quote to its last one up to the period's end."""
-    spans = quotes.nav_spans(Register.from_folder(spark, data_dir)["fund_prices"], period)
+    spans = quotes.nav_spans(Register.from_folder(spark, data_dir)["fund_prices"], settings.segmentation_period)
     return quotes.fill_days(spans).select("fund_id", "effective_date", "nav")
 
 
-def daily_fx(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+def daily_fx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One dollar rate per currency and day, from its first quote to its last one up to the period's end."""
-    spans = quotes.rate_spans(Register.from_folder(spark, data_dir)["fx_rates"], period)
+    spans = quotes.rate_spans(Register.from_folder(spark, data_dir)["fx_rates"], settings.segmentation_period)
     return quotes.fill_days(spans).select("currency", "effective_date", "rate")
 
 
-def valuation_factors(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+def valuation_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each valued trade with the units, price and rates behind its amount, and when they were quoted."""
-    monitor = Monitor.from_folder(spark, data_dir)
-    tables = monitor.valuation_tables(ALL, period)
-    return valuation.show_factors(valuation.value_trades(monitor.trades(ALL, period), tables, nav_for_all=True))
+    monitor = Monitor.from_folder(spark, data_dir, settings)
+    tables = monitor.valuation_tables(*_scope(settings))
+    return valuation.show_factors(valuation.value_trades(monitor.trades(*_scope(settings)), tables, nav_for_all=True))
 
 
-def unvalued_trades(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+def unvalued_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The eligible trades that get no dollar value, and so escape comparison, with the missing factor."""
-    return valuation.explain_unvalued(Monitor.from_folder(spark, data_dir).valued(ALL, period))
+    return valuation.explain_unvalued(Monitor.from_folder(spark, data_dir, settings).valued(*_scope(settings)))
 
 
-def carried_quote_valuation(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+def carried_quote_valuation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trades valued at the last known quotes even after a series has ended, with the age of those quotes."""
-    monitor = Monitor.from_folder(spark, data_dir)
-    tables = monitor.valuation_tables(ALL, period, carry=True)
-    return valuation.contrast_carried(valuation.value_trades(monitor.trades(ALL, period), tables))
+    monitor = Monitor.from_folder(spark, data_dir, settings)
+    tables = monitor.valuation_tables(*_scope(settings), carry=True)
+    return valuation.contrast_carried(valuation.value_trades(monitor.trades(*_scope(settings)), tables))
 
 
-def below_minimum_trades(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+def below_minimum_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trades that are smaller than their fund's minimum amount or minimum units."""
-    monitor = Monitor.from_folder(spark, data_dir)
-    return valuation.find_below_minimum(monitor.valued(ALL, period), monitor.rates(period))
+    monitor = Monitor.from_folder(spark, data_dir, settings)
+    return valuation.find_below_minimum(monitor.valued(*_scope(settings)), monitor.rates(settings.segmentation_period))
 
 
-def rules_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def rules_in_force(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every eligible trade with the rules that applied on its date, rather than the latest ones."""
     register = Register.from_folder(spark, data_dir).check(["ledger", "pricing_rules", "minimum_rules"])
-    trades = select_trades(register["ledger"], ALL).select("txn_id", *dimensions.RULE_KEY, "trade_date")
+    trades = select_trades(register["ledger"], settings.segmentation_scenario)
+    trades = trades.select("txn_id", *dimensions.RULE_KEY, "trade_date")
     return dimensions.attach_rules_in_force(trades, register["pricing_rules"], register["minimum_rules"])
 
 
-def cross_rate_valuation(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
+def cross_rate_valuation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases and redemptions in currencies without a dollar rate, valued through other currency pairs."""
-    register = Register.from_folder(spark, data_dir)
+    register, period = Register.from_folder(spark, data_dir), settings.segmentation_period
+    trades = select_trades(register["ledger"], settings.monitoring_scenario, period)
     rates = quotes.clip_spans(quotes.rate_spans(register["fx_rates"], period), period)
     chains = cross_rates.chain_to_dollar(cross_rates.daily_pairs(register["fx_rates"], period))
-    valued = cross_rates.value_by_cross_rate(select_trades(register["ledger"], CIB, period), rates, chains)
+    valued = cross_rates.value_by_cross_rate(trades, rates, chains)
     return valued.select("txn_id", "holder_id", "trade_date", "txn_currency", "hops", "cross_rate", "amount_usd")
 
 
-def transfer_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every transfer in the ledger whose two sides can be paired, valued once."""
-    monitor = Monitor.from_folder(spark, data_dir)
+    monitor = Monitor.from_folder(spark, data_dir, settings)
     period = monitor.whole_period
-    pairs = transfers.pair_transfers(monitor.trades(ALL, period))
+    pairs = transfers.pair_transfers(monitor.trades(settings.segmentation_scenario, period))
     return transfers.value_transfers(pairs, monitor.register["funds"], monitor.navs(period), monitor.rates(period))
 
 
-def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Holders grouped by the chains of transfers that link them, to be investigated together."""
-    return transfers.group_holders(transfer_values(spark, data_dir))
+    return transfers.group_holders(transfer_values(spark, data_dir, settings))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from tidemark.operators.corrections import correct_ledger
 from tidemark.operators.frames import for_each, union_all
 from tidemark.operators.thresholds import (
     THRESHOLD_GROUP,
+    as_points,
     backtest_thresholds,
-    find_points,
+    observed_increases,
     store_increases,
     take_thresholds,
 )
@@ -35,9 +35,13 @@ def threshold_tuning(
 ) -> DataFrame:
     """The alerts and alerted holders that each risk rating would produce at each candidate percentile."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    thresholds = monitor.calibrate(monitor.points(), [percent / 100 for percent in percents])
-    increases = attach_holders(distinct_increases(monitor.compare(), HOLDING), monitor.rated_holders())
-    return what_if.workload_by_percentile(increases, thresholds, list(settings.risk_tiers), percents)
+    thresholds, increases = side_by_side(
+        spark,
+        lambda: monitor.calibrate(monitor.points(), [percent / 100 for percent in percents]),
+        lambda: materialize(distinct_increases(monitor.compare(), HOLDING), "increases"),
+    )
+    rated = attach_holders(increases, monitor.rated_holders())
+    return what_if.workload_by_percentile(rated, thresholds, list(settings.risk_tiers), percents)
 
 
 def window_tuning(
@@ -46,27 +50,28 @@ def window_tuning(
     """Workload under other window lengths, each with its own thresholds, and its overlap with the first."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
 
-    def stored_days(period: Period) -> DataFrame:
-        return materialize(sum_activity(monitor.monitored_activity(period), [*HOLDING, "trade_date"]), "activity")
-
-    segments, calibration_days, detection_days = side_by_side(
-        spark,
-        lambda: monitor.segments,
-        partial(stored_days, settings.calibration_period),
-        partial(stored_days, settings.detection_period),
-    )
+    def under_each_setting(period: Period, increases_of: Callable[[DataFrame, Windows], DataFrame]) -> DataFrame:
+        """The period is valued once, and its daily activity is compared once per setting."""
+        days = materialize(sum_activity(monitor.monitored_activity(period), [*HOLDING, "trade_date"]), "activity")
+        labelled = [what_if.label_setting(increases_of(days, windows), windows) for windows in candidates]
+        return materialize(union_all(labelled), "increases")
 
-    def points_under(windows: Windows) -> DataFrame:
-        return find_points(calibration_days, segments, settings.calibration_period, windows)
+    def in_calibration(days: DataFrame, windows: Windows) -> DataFrame:
+        return observed_increases(days, settings.calibration_period, windows)
 
-    def increases_under(windows: Windows) -> DataFrame:
-        spans = compare_windows(detection_days, HOLDING, settings.detection_days, windows, NO_HISTORY_INCREASE)
+    def in_detection(days: DataFrame, windows: Windows) -> DataFrame:
+        spans = compare_windows(days, HOLDING, settings.detection_days, windows, NO_HISTORY_INCREASE)
         return distinct_increases(spans, HOLDING)
 
+    segments, observed, increases = side_by_side(
+        spark,
+        lambda: monitor.segments,
+        lambda: under_each_setting(settings.calibration_period, in_calibration),
+        lambda: under_each_setting(settings.detection_period, in_detection),
+    )
     group = [*what_if.WINDOW_SETTING, *THRESHOLD_GROUP]
-    points = store_increases(union_all(what_if.label_setting(points_under(each), each) for each in candidates), group)
+    points = store_increases(as_points(observed, segments), group)
     thresholds = take_thresholds(points, settings.percentiles, group)
-    increases = union_all(what_if.label_setting(increases_under(each), each) for each in candidates)
     alerts = find_breaches(increases, monitor.rated_holders(), thresholds, settings.risk_tiers, group)
     return what_if.workload_by_setting(points, alerts, candidates)
 
@@ -74,9 +79,10 @@ def window_tuning(
 def threshold_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The thresholds held against the monitored year's increases, to see in which segments they have drifted."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    later = monitor.points(settings.monitored_year)
-    thresholds, stored = side_by_side(spark, lambda: monitor.thresholds, partial(store_increases, later))
-    return backtest_thresholds(thresholds, stored, settings.percentiles)
+    thresholds, later_points = side_by_side(
+        spark, lambda: monitor.thresholds, lambda: store_increases(monitor.points(settings.monitored_year))
+    )
+    return backtest_thresholds(thresholds, later_points, settings.percentiles)
 
 
 def correction_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -105,7 +111,7 @@ def rating_change_impact(
 ) -> DataFrame:
     """How each holder's alerts would change if another column of holder_info were the risk rating."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
+    increases = monitor.while_calibrating(lambda: distinct_increases(monitor.compare(), HOLDING))
     columns = {"current": settings.rating_column, "proposed": proposed_column}
     holders = union_all(monitor.rated_holders(name).withColumn("view", F.lit(view)) for view, name in columns.items())
-    increases = distinct_increases(monitor.compare(), HOLDING)
     return what_if.contrast_ratings(find_breaches(increases, holders, monitor.thresholds, settings.risk_tiers))

@@ -54,7 +54,8 @@ class Outputs:
         return output.read_json(_RECEIPT_FILE) if output.contains(_RECEIPT_FILE) else None
 
     def read(self, name: str) -> DataFrame:
-        if self.receipt(name) is None:
+        """A finished output: one that was saved here, or put here by other means with a _SUCCESS file."""
+        if not any(map((self.folder / name).contains, (_RECEIPT_FILE, "_SUCCESS"))):
             raise FileNotFoundError(f"{self.folder / name} is missing or unfinished; run the job that saves it")
         return read_csv(self.folder.spark, (self.folder / name).path, self.columns[name])
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import side_by_side
+from tidemark.session import Once, side_by_side
 from tidemark.sources.schemas import SOURCE_TABLES, TABLES, Columns, ddl, require_columns
 
 TableReader = Callable[[str, Columns], DataFrame]
@@ -37,7 +37,7 @@ class Register:
         self.origin = origin
         self._read = read
         self._schemas = schemas
-        self._tables: dict[str, DataFrame] = {}
+        self._once = Once()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, schemas: Mapping[str, Columns] = TABLES) -> Register:
@@ -45,21 +45,14 @@ class Register:
         return cls(spark, partial(read_parquet_table, spark, folder), folder, schemas)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._read(name, self._schemas[name])
-        return self._tables[name]
+        return self._once(name, lambda: self._read(name, self._schemas[name]))
 
-    def check(self, names: Iterable[str] = SOURCE_TABLES) -> Register:
+    def check(self, names: Sequence[str] = SOURCE_TABLES) -> Register:
         """Open the tables now, so that a missing table or column fails a job before it writes anything."""
-        side_by_side(self.spark, *[partial(self.__getitem__, name) for name in names if name not in self._tables])
+        opening = [partial(self.__getitem__, name) for name in names]
+        self._once(tuple(names), lambda: side_by_side(self.spark, *opening))
         return self
 
-    def replacing(self, **tables: DataFrame) -> Register:
-        """The same register with some tables exchanged, such as the ledger for one delivery of it."""
-        other = Register(self.spark, lambda name, _: self[name], self.origin, self._schemas)
-        other._tables = {**self._tables, **tables}
-        return other
-
 
 def schemas_with_rating(rating_column: str) -> dict[str, Columns]:
     """The declared schemas, with ``rating_column`` among the text columns of holder_info."""

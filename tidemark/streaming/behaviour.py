@@ -31,7 +31,7 @@ class DailyActivityStream(BatchwiseJob):
         super().__init__(folder)
         self.monitor = monitor.for_batches()
         self.period = period
-        self.holders = materialize(monitor.rated_holders(), "holders")
+        self.holders = self.monitor.rated_holders()
         self.days = StoredTable(folder / "activity", month_of("trade_date"))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
