@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +21,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that rounding noise in the doubles hardly disturbs."""
     if isinstance(result, DataFrame):

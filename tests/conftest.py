@@ -7,16 +7,21 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.builders import write_awkward_register
 from tidemark.session import build_session
 from tidemark.sources.folders import Folder
 
-# Every example runs Spark jobs, so there are few of them and each holds many cases.
+# Every example runs Spark jobs, so there are few, each holds many cases, and none is shrunk.
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    phases=[Phase.generate],
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
