@@ -80,7 +80,7 @@ def test_daily_runs_resume_with_the_first_unfinished_day(finished, awkward_dir,
     with stopped_before_publishing(after=1):
         table.catch_up(days)
     table.catch_up(days)
-    table.detect_day(days.first)
+    table.detect(days.single_days()[0])
     assert len(list(Path(output.path).glob("versions/*.json"))) == 4
     assert_matches_sql(table.read(), results_sql.DAILY_ALERT_MERGE_SQL, awkward_dir)
 

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 from tidemark import ALL, Monitor
 from tidemark.operators import casework
 from tidemark.operators.activity import as_activity
 from tidemark.operators.comparison import compare_windows, distinct_increases
-from tidemark.operators.joins import lookup
+from tidemark.operators.joins import find_hot_keys, lookup, salted_lookup
 from tidemark.settings import DEFAULTS, HOLDING, Windows
 
 # Limits so low that Spark treats test tables as it would treat very large ones.
@@ -74,6 +74,18 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregates(spark, set_conf,
     assert "skew=true" in plan_of(result)
 
 
+def test_salting_finds_the_hot_key_and_evens_out_the_tasks_without_changing_the_result(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 1000).alias("key")
+    facts = spark.range(30_000).select("id", key)
+    table = spark.range(905).select((F.col("id") % 900).alias("key"), F.col("id").alias("label"))
+    hot = find_hot_keys(facts, ["key"])["key"]
+    salted = salted_lookup(facts, table, ["key"], hot, ["id"])
+    task_sizes = [row["count"] for row in salted.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert 7 in hot and max(task_sizes) < 2 * sum(task_sizes) / 8
+    assert_same_rows(salted, facts.join(table, "key", "left").select(*salted.columns))
+
+
 def test_a_holding_with_a_million_trades_costs_no_more_spans_than_it_has_days(spark):
     traded = F.date_add(F.lit(day("2016-01-01")), (F.col("id") % 366).cast("int")).alias("trade_date")
     trades = spark.range(1_000_000).select(F.lit("nominee").alias("holder_id"), traded, F.lit(9e11).alias("amount_usd"))

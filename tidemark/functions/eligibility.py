@@ -53,9 +53,11 @@ def has_marker(ignore_case: bool) -> Column:
 
 
 def is_eligible(scenario: Scenario, period: Period | None) -> Column:
-    """All tests together. The search of the remarks costs most, so it comes last."""
+    """All tests together. The search of the remarks costs most, so it comes last and, if it can, once."""
     codes = has_date(period) & has_type(scenario) & has_subtype(scenario) & is_allotted() & has_ref_type()
-    return codes & ~has_marker(scenario.marker_ignores_case) & ~has_excluded_word()
+    if scenario.marker_ignores_case:
+        return codes & ~mentions(F.col("remarks"), [*EXCLUDED_REMARK_WORDS, SIDE_POCKET_MARKER])
+    return codes & ~has_marker(ignore_case=False) & ~has_excluded_word()
 
 
 def exclusion_reason(scenario: Scenario) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,37 +13,37 @@ from tidemark.jobs.monitoring import scratch_run
 from tidemark.operators.activity import sum_activity
 from tidemark.operators.alerts import WATCH_KEY, merge_alerts
 from tidemark.plans.monitor import Monitor
+from tidemark.session import in_order
 from tidemark.settings import DEFAULTS, HOLDING, Period, Settings
 from tidemark.sources.folders import Folder
+from tidemark.sources.scratch import materialize
 from tidemark.sources.stored_table import Step, StoredTable
 
 
 class AlertTable:
-    """Alerts stored by the month in which they were first raised. Each detection is merged in once."""
+    """Alerts stored by the month in which they were first raised.
+
+    Detections do not depend on each other, so a few are computed at once. They are merged one by one, in
+    order, and each only once: after a stop, work resumes with the first that was not merged.
+    """
 
     def __init__(self, monitor: Monitor, folder: Folder) -> None:
-        self.monitor = monitor.for_batches()
+        self.monitor = monitor
         self.table = StoredTable(folder, month_of("first_as_of"))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def detect(self, days: Period) -> None:
-        """Evaluate ``days`` on the year of trades and quotes that ends with them."""
-        step = Step(f"detected {days}")
-        if not self.table.has_taken(step):
-            self._merge(self.monitor.monitored_activity(Period.year_ending(days.last)), days, step)
-
-    def detect_day(self, day: date) -> None:
-        self.detect(Period(day, day))
+    def detect(self, *runs: Period) -> None:
+        """Evaluate each run of days on the year of trades and quotes that ends with it."""
+        self._merge_runs("detected", runs, lambda days: self.monitor.monitored_activity(Period.year_ending(days.last)))
 
     def catch_up(self, days: Period) -> None:
-        """Make the daily run of each of ``days`` that has not been finished."""
-        for offset in range(days.day_count):
-            self.detect_day(days.first + timedelta(days=offset))
+        """Make the daily run of each of ``days``."""
+        self.detect(*days.single_days())
 
     def backfill(self, days: Period, months_per_step: int = 6) -> None:
-        """Evaluate ``days`` with complete lookbacks. A stop costs at most the step that it interrupts.
+        """Evaluate ``days`` with complete lookbacks, in steps of some months.
 
         The trades are valued once and kept as daily activity, which every step and every restart reads.
         """
@@ -49,22 +51,26 @@ class AlertTable:
         activity = StoredTable(self.table.folder / f"activity/{history}")
         if not activity.exists():
             activity.overwrite(sum_activity(self.monitor.monitored_activity(history), [*HOLDING, "trade_date"]))
-        for piece in days.split(months_per_step):
-            step = Step(f"backfilled {piece} from {history}")
-            if not self.table.has_taken(step):
-                self._merge(activity.read(), piece, step)
+        self._merge_runs(f"backfilled from {history}", days.split(months_per_step), lambda _: activity.read())
+
+    def _merge_runs(self, kind: str, runs: Sequence[Period], activity_for: Callable[[Period], DataFrame]) -> None:
+        def alerts_of(days: Period) -> DataFrame:
+            return materialize(self.monitor.alerts(self.monitor.compare(activity_for(days), days)), "alerts")
 
-    def _merge(self, activity: DataFrame, days: Period, step: Step) -> None:
-        alerts = self.monitor.alerts(self.monitor.compare(activity, days))
-        self.table.upsert(alerts, lambda known, new: merge_alerts(known.unionByName(new)), step, search_by=WATCH_KEY)
+        steps = {days: Step(f"{kind}: {days}") for days in runs}
+        pending = [days for days, step in steps.items() if not self.table.has_taken(step)]
+        for days, alerts in zip(pending, in_order(self.monitor.spark, [partial(alerts_of, days) for days in pending])):
+            months = self.table.partitions_holding(alerts, WATCH_KEY)
+            merged = merge_alerts(alerts.unionByName(self.table.read(months))) if months else alerts
+            self.table.replace(months, merged, steps[days])
 
 
 def daily_alert_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, day_count: int = 3) -> DataFrame:
     """The alert table after the standard detection and the daily runs of the days that follow it."""
     run = scratch_run(spark, data_dir, settings).prepare()
     alerts = AlertTable(run.saved_monitor(), run.output / "alert_table")
-    alerts.detect(settings.detection_days)
-    alerts.catch_up(Period.days_ending(settings.detection_end + timedelta(days=day_count), day_count))
+    following = Period.days_ending(settings.detection_end + timedelta(days=day_count), day_count)
+    alerts.detect(settings.detection_days, *following.single_days())
     return alerts.read()
 
 

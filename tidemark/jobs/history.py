@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.segmentation import advance_history
 from tidemark.operators.thresholds import THRESHOLD_GROUP
 from tidemark.plans.monitor import Monitor
-from tidemark.session import side_by_side
+from tidemark.session import in_order
 from tidemark.settings import Period
 from tidemark.sources.folders import Folder
 from tidemark.sources.scratch import scratch_folder
@@ -32,7 +32,7 @@ def extend_segment_history(monitor: Monitor, folder: Folder, run_dates: Sequence
     table = StoredTable(folder, F.coalesce(F.col("valid_to").cast("string"), F.lit(_OPEN)))
     steps = {day: Step("segmented", day.toordinal()) for day in sorted(run_dates)}
     pending = [day for day, step in steps.items() if not table.has_taken(step)]
-    results = side_by_side(monitor.spark, *[partial(monitor.segments_of, Period.year_ending(day)) for day in pending])
+    results = in_order(monitor.spark, [partial(monitor.segments_of, Period.year_ending(day)) for day in pending])
     for day, segments in zip(pending, results):
         open_rows = table.read([_OPEN]) if table.exists() else _empty_history(segments)
         table.replace([_OPEN], advance_history(open_rows, segments, F.lit(day)), steps[day])
@@ -55,7 +55,7 @@ def write_threshold_versions(monitor: Monitor, folder: Folder, version_dates: Se
             F.lit(day).alias("version_date"), *THRESHOLD_GROUP, "percentile", "point_count", "threshold"
         )
 
-    for day, rows in zip(version_dates, side_by_side(monitor.spark, *[partial(version, day) for day in version_dates])):
+    for day, rows in zip(version_dates, in_order(monitor.spark, [partial(version, day) for day in version_dates])):
         table.replace([day.isoformat()], rows)
     return table.read()
 

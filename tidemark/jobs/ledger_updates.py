@@ -17,8 +17,11 @@ from tidemark.sources.stored_table import StoredTable
 
 
 def corrected_table(folder: Folder) -> StoredTable:
-    """A copy of the ledger by trade month whose rows remember the correction that they carry."""
-    return StoredTable(folder, month_of("trade_date"))
+    """A copy of the ledger by trade month whose rows remember the correction that they carry.
+
+    A ledger lies roughly in date order, so its wide rows are written where they are read.
+    """
+    return StoredTable(folder, month_of("trade_date"), regroup=False)
 
 
 def merge_corrections(table: StoredTable, corrections: DataFrame) -> None:

@@ -26,11 +26,6 @@ def alert_columns(keys: Sequence[str] = HOLDING) -> list[str]:
     return ["metric", *HOLDER_TRAITS, *keys, "first_as_of", "last_as_of", *STATE, "increase"]
 
 
-def rate_holders(holder_ratings: DataFrame, segments: DataFrame) -> DataFrame:
-    """The monitored holders, once per distinct rating: those who are registered and have a segment."""
-    return holder_ratings.join(segments.select("holder_id", "quant_segment"), "holder_id")
-
-
 def attach_holders(rows: DataFrame, rated_holders: DataFrame) -> DataFrame:
     """Keep the rows of monitored holders, once per rating.
 

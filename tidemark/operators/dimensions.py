@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.labels import qual_segment
@@ -22,21 +22,29 @@ RULE_KEY = ("fund_id", "txn_type")
 
 
 def describe_holders(holders: DataFrame, holder_info: DataFrame, rating_column: str = "risk_rating") -> DataFrame:
-    """Qualitative segment and risk rating of each registered holder, once per info row."""
-    ratings = holder_info.select("holder_id", F.col(rating_column).alias("risk_rating"))
-    return _with_ratings(holders, ratings)
+    """Qualitative segment and risk rating of each registered holder, once per info row.
+
+    This is a left join in two halves. In one piece, Spark could not split the info rows of a hot holder.
+    """
+    typed = _with_qual_segment(holders)
+    rated = lookup(holder_info.select("holder_id", _rating(rating_column)), typed, ["holder_id"], "inner")
+    without_info = typed.join(holder_info.select("holder_id").distinct(), "holder_id", "anti")
+    return without_info.withColumn("risk_rating", F.lit(DEFAULT_RATING)).unionByName(rated)
 
 
 def count_holder_ratings(holders: DataFrame, holder_info: DataFrame, rating_column: str = "risk_rating") -> DataFrame:
     """The distinct rows of ``describe_holders``, each with its number of ``copies``."""
-    rating = F.coalesce(F.col(rating_column), F.lit(DEFAULT_RATING)).alias("risk_rating")
-    ratings = holder_info.groupBy("holder_id", rating).agg(F.count("*").alias("copies"))
-    return _with_ratings(holders, ratings).fillna({"copies": 1})
+    ratings = holder_info.groupBy("holder_id", _rating(rating_column)).agg(F.count("*").alias("copies"))
+    counted = _with_qual_segment(holders).join(ratings, "holder_id", "left")
+    return counted.fillna({"risk_rating": DEFAULT_RATING, "copies": 1})
+
+
+def _with_qual_segment(holders: DataFrame) -> DataFrame:
+    return holders.select("holder_id", qual_segment(F.col("holder_type")).alias("qual_segment"))
 
 
-def _with_ratings(holders: DataFrame, ratings: DataFrame) -> DataFrame:
-    typed = holders.select("holder_id", qual_segment(F.col("holder_type")).alias("qual_segment"))
-    return typed.join(ratings, "holder_id", "left").fillna({"risk_rating": DEFAULT_RATING})
+def _rating(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit(DEFAULT_RATING)).alias("risk_rating")
 
 
 def current_funds(funds: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from this share of the rows on, so there are at most a hundred. A sample shows which.
+HOT_SHARE = 0.01
+_SAMPLE_SHARE = 0.02
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
@@ -31,6 +35,27 @@ def lookup(
     return facts.join(table.withColumnsRenamed(dict(zip(keys, theirs))), on, how).drop(*theirs)
 
 
+def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """For each column, the values that seem to be hot, from one scan of just those columns."""
+    frequent = rows.select(*columns).sample(_SAMPLE_SHARE, seed=0).freqItems(list(columns), HOT_SHARE).first()
+    return {name: sorted(set(values) - {None}) for name, values in zip(columns, frequent)}
+
+
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: Collection, spread_by: Sequence[str]
+) -> DataFrame:
+    """A left ``lookup`` that deals out over all partitions the facts whose first key is ``hot`` or null.
+
+    Their salt is a hash of ``spread_by``, so a repeated task deals alike, and the table's rows of the hot
+    keys are listed under every salt. The result is the same whichever keys are called hot.
+    """
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(keys[0]).isin(list(hot))
+    salt = F.when(is_hot | F.col(keys[0]).isNull(), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return lookup(facts.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*keys, "_salt"]).drop("_salt")
+
+
 def lookup_on_day(facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, bucket_days: int) -> DataFrame:
     """Left-join each fact to the span of its key that covers its ``day``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.labels import NO_SEGMENT, quant_segment
-from tidemark.functions.money import TICKS_PER_DOLLAR, dollars, ticks
+from tidemark.functions.money import TICKS_PER_DOLLAR, dollars
 from tidemark.operators.joins import lookup
 
 # Daily averages are compared as decimals, whose sums do not depend on row order. Rounding the averages
@@ -93,11 +93,9 @@ def summarise_peers(segmented: DataFrame) -> DataFrame:
     )
 
 
-def attach_segments(valued: DataFrame, segments: DataFrame) -> DataFrame:
-    """The trades that the monitor can work on, rounded to ticks: those in a fund, by a holder with a segment."""
-    labels = segments.select("holder_id", "quant_segment")
-    monitored = lookup(valued.dropna(subset=["fund_id", "qual_segment"]), labels, ["holder_id"], "inner")
-    return monitored.withColumn("amount_usd", dollars(ticks(F.col("amount_usd"))))
+def attach_segments(holders: DataFrame, segments: DataFrame) -> DataFrame:
+    """The rows of the holders who have a ``quant_segment``, with it. Only they are monitored."""
+    return lookup(holders, segments.select("holder_id", "quant_segment"), ["holder_id"], "inner")
 
 
 def count_moves(before: DataFrame, after: DataFrame) -> DataFrame:

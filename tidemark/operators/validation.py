@@ -66,17 +66,18 @@ def _prepare(check: str, name: str, rows: DataFrame, tables: Mapping[str, DataFr
         case "bad_quote":
             return rows, ~is_valid_quote(_QUOTE_COLUMNS[name]).eqNullSafe(True)
         case "unknown_holder":
-            return _absent_from(rows, tables["holders"], "holder_id")
+            return _absent_from(rows, tables[name], tables["holders"], "holder_id")
         case "unknown_fund":
-            return _absent_from(rows, current_funds(tables["funds"]), "fund_id")
+            return _absent_from(rows, tables[name], current_funds(tables["funds"]), "fund_id")
         case "repeated_key":
             return _sharing_key(rows, tables[name], F.col("is_latest") == 1 if name == "funds" else F.lit(True))
     raise ValueError(f"unknown check {check}")
 
 
-def _absent_from(rows: DataFrame, listing: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    listed = listing.select(key).distinct().withColumn(f"{key}_listed", F.lit(True))
-    return lookup(rows, listed, [key]), F.col(key).isNotNull() & F.col(f"{key}_listed").isNull()
+def _absent_from(rows: DataFrame, table: DataFrame, listing: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The wide rows are joined to the unknown keys, which are usually few, rather than to all known ones."""
+    unknown = table.select(key).distinct().join(listing.select(key).distinct(), key, "anti")
+    return lookup(rows, unknown.withColumn(f"unknown_{key}", F.lit(True)), [key]), F.col(f"unknown_{key}")
 
 
 def _sharing_key(rows: DataFrame, table: DataFrame, takes_part: Column) -> tuple[DataFrame, Column]:

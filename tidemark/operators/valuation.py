@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tidemark.operators.activity import as_activity, repeat_activity
 from tidemark.operators.dimensions import RULE_KEY, current_funds
 from tidemark.operators.eligibility import TRADE_IDENTITY
 from tidemark.operators.frames import union_all
-from tidemark.operators.joins import lookup, lookup_on_day
+from tidemark.operators.joins import lookup, lookup_on_day, salted_lookup
 
 VALUED_COLUMNS = (
     *TRADE_IDENTITY,
@@ -32,12 +33,16 @@ _RATE_BUCKET_DAYS = 1
 
 @dataclass(frozen=True)
 class ValuationTables:
-    """What the trades of one period are matched with."""
+    """What the trades of one period are matched with, and the holders and funds that have most of them.
+
+    Trades without transfers among them need no ``navs``.
+    """
 
     holders: DataFrame
     fund_terms: DataFrame
-    navs: DataFrame
+    navs: DataFrame | None
     rates: DataFrame
+    hot_keys: Mapping[str, Collection[str]]
 
 
 def attach_nav(trades: DataFrame, navs: DataFrame) -> DataFrame:
@@ -58,14 +63,17 @@ def value_trades(trades: DataFrame, tables: ValuationTables, nav_for_all: bool =
     Only transfers are valued by the fund's price, so other trades bypass that join and its shuffle,
     unless ``nav_for_all`` asks to see their price too. No trade is lost for want of a match.
     """
-    if nav_for_all:
+    if tables.navs is None:
+        priced = trades.withColumn("nav", F.lit(None).cast("double"))
+    elif nav_for_all:
         priced = attach_nav(trades, tables.navs)
     else:
         transfers = attach_nav(trades.where(rules.is_transfer()), tables.navs)
         priced = union_all([trades.where(~rules.is_transfer()), transfers])
-    with_terms = lookup(priced, tables.fund_terms, RULE_KEY).withColumn("needed_currency", rules.needed_currency())
-    valued = attach_rate(with_terms, tables.rates, "needed_currency").withColumn("amount_usd", rules.amount_usd())
-    return lookup(valued, tables.holders, ["holder_id"])
+    with_terms = salted_lookup(priced, tables.fund_terms, RULE_KEY, tables.hot_keys["fund_id"], TRADE_IDENTITY)
+    rated = attach_rate(with_terms.withColumn("needed_currency", rules.needed_currency()), tables.rates, "needed_currency")
+    valued = rated.withColumn("amount_usd", rules.amount_usd())
+    return salted_lookup(valued, tables.holders, ["holder_id"], tables.hot_keys["holder_id"], TRADE_IDENTITY)
 
 
 def value_cash(trades: DataFrame, rates: DataFrame) -> DataFrame:

@@ -9,8 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import within
+from tidemark.functions.money import dollars, ticks
 from tidemark.operators import alerts, comparison, dimensions, quotes, segmentation, thresholds, valuation
 from tidemark.operators.eligibility import ledger_period, select_trades
+from tidemark.operators.joins import find_hot_keys
 from tidemark.session import Once, side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, NO_HISTORY_INCREASE, SEGMENTS, TRANSFER, Period, Scenario, Settings
 from tidemark.sources.register import Register, schemas_with_rating
@@ -58,17 +61,20 @@ class Monitor:
         self.register.check()
         return [self.register[name] for name in names]
 
+    def _ledger(self, in_its_place: DataFrame | None = None) -> DataFrame:
+        return self._tables("ledger")[0] if in_its_place is None else in_its_place
+
     # Valuation
 
     @property
     def whole_period(self) -> Period:
         """From the ledger's first to its last trade date. Without dated rows, any period is as empty."""
-        found = self._once("whole_period", lambda: ledger_period(*self._tables("ledger")))
+        found = self._once("whole_period", lambda: ledger_period(self._ledger()))
         return found or self.settings.segmentation_period
 
     def trades(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
         """The eligible rows of the register's ledger, or of ``ledger`` in its place."""
-        return select_trades(self._tables("ledger")[0] if ledger is None else ledger, scenario, period)
+        return select_trades(self._ledger(ledger), scenario, period)
 
     def navs(self, period: Period, carry: bool = False) -> DataFrame:
         spans = partial(quotes.nav_spans, *self._tables("fund_prices"), period, carry)
@@ -83,24 +89,34 @@ class Monitor:
         ratings = partial(dimensions.count_holder_ratings, *self._tables("holders", "holder_info"), column)
         return self._lookup_table(ratings, "ratings", column)
 
-    def valuation_tables(self, scenario: Scenario, period: Period, carry: bool = False) -> valuation.ValuationTables:
+    def valued(
+        self, scenario: Scenario, period: Period, ledger: DataFrame | None = None, audit: bool = False, carry: bool = False
+    ) -> DataFrame:
+        """Every eligible trade with everything that describes it, once per combination of matches.
+
+        ``audit`` shows the fund's price also for trades that do not need it. ``carry`` continues each price
+        and rate at its last quote up to the period's end.
+        """
+        tables = self._valuation_tables(scenario, period, ledger, carry, with_navs=audit or carry or TRANSFER in scenario.types)
+        return valuation.value_trades(self.trades(scenario, period, ledger), tables, nav_for_all=audit)
+
+    def _valuation_tables(
+        self, scenario: Scenario, period: Period, ledger: DataFrame | None, carry: bool, with_navs: bool
+    ) -> valuation.ValuationTables:
         column = self.settings.rating_column
         holders = partial(dimensions.describe_holders, *self._tables("holders", "holder_info"), column)
         terms = partial(dimensions.fund_terms, *self._tables("funds", "pricing_rules", "minimum_rules"), scenario.types)
         return valuation.ValuationTables(
             *side_by_side(
                 self.spark,
-                partial(self._lookup_table, holders, "holders"),
-                partial(self._lookup_table, terms, "terms", scenario.types),
-                partial(self.navs, period, carry),
-                partial(self.rates, period, carry),
+                lambda: self._lookup_table(holders, "holders"),
+                lambda: self._lookup_table(terms, "terms", scenario.types),
+                lambda: self.navs(period, carry) if with_navs else None,
+                lambda: self.rates(period, carry),
+                lambda: find_hot_keys(self._ledger(ledger).where(within("trade_date", period)), HOLDING),
             )
         )
 
-    def valued(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
-        """Every eligible trade with everything that describes it, once per combination of matches."""
-        return valuation.value_trades(self.trades(scenario, period, ledger), self.valuation_tables(scenario, period))
-
     def activity(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
         """The valued trades as rows of activity: far cheaper than ``valued`` for stages that only add them up.
 
@@ -144,7 +160,7 @@ class Monitor:
     def rated_holders(self, rating_column: str | None = None) -> DataFrame:
         """The monitored holders with both segments, once per distinct rating."""
         return self._lookup_table(
-            lambda: alerts.rate_holders(self.holder_ratings(rating_column), self.segments),
+            lambda: segmentation.attach_segments(self.holder_ratings(rating_column), self.segments),
             "rated",
             rating_column,
             self.given_segments,
@@ -152,7 +168,17 @@ class Monitor:
 
     def monitored_trades(self, period: Period) -> DataFrame:
         """The trades behind the comparisons, one by one, with segments and amounts rounded to ticks."""
-        return segmentation.attach_segments(self.valued(self.settings.monitoring_scenario, period), self.segments)
+        scenario = self.settings.monitoring_scenario
+        tables, segments = side_by_side(
+            self.spark,
+            lambda: self._valuation_tables(scenario, period, None, carry=False, with_navs=TRANSFER in scenario.types),
+            lambda: self.segments,
+        )
+
+        # Segments go onto the holders first, so that the trades are joined by holder only once.
+        tables = replace(tables, holders=segmentation.attach_segments(tables.holders, segments))
+        monitored = valuation.value_trades(self.trades(scenario, period), tables).dropna(subset=["fund_id", *SEGMENTS])
+        return monitored.withColumn("amount_usd", dollars(ticks(F.col("amount_usd"))))
 
     def monitored_activity(self, period: Period | None = None, ledger: DataFrame | None = None) -> DataFrame:
         """The activity that is compared, by default that of the detection period. It needs a fund."""

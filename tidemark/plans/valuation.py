@@ -56,8 +56,7 @@ def daily_fx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def valuation_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each valued trade with the units, price and rates behind its amount, and when they were quoted."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    tables = monitor.valuation_tables(*_scope(settings))
-    return valuation.show_factors(valuation.value_trades(monitor.trades(*_scope(settings)), tables, nav_for_all=True))
+    return valuation.show_factors(monitor.valued(*_scope(settings), audit=True))
 
 
 def unvalued_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,8 +67,7 @@ def unvalued_trades(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def carried_quote_valuation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trades valued at the last known quotes even after a series has ended, with the age of those quotes."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
-    tables = monitor.valuation_tables(*_scope(settings), carry=True)
-    return valuation.contrast_carried(valuation.value_trades(monitor.trades(*_scope(settings)), tables))
+    return valuation.contrast_carried(monitor.valued(*_scope(settings), carry=True))
 
 
 def below_minimum_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

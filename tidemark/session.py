@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 import threading
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -14,9 +15,11 @@ SESSION_CONFIG = {
     # Lookup joins rely on adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Comparisons cost much time per shuffled byte, so even small shuffles are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # A monitoring run compiles more stages than the default cache of 100 holds, and repeats many.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression adds several calls into the JVM to each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -28,15 +31,19 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run actions that do not depend on each other at once, and return their results in order.
+def in_order(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 4) -> Iterator[Any]:
+    """Run actions that do not depend on each other, a few at once, and yield their results in order.
 
     One action's small stages leave most executors idle; another's fill them. The threads inherit the
     caller's job group, so cancelling it cancels them too.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        yield from pool.map(operator.call, [inheritable_thread_target(spark)(action) for action in actions])
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of a few independent actions, all run at once."""
+    return list(in_order(spark, actions, at_once=max(len(actions), 1)))
 
 
 class Once:

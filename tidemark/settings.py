@@ -62,6 +62,9 @@ class Period:
     def day_count(self) -> int:
         return (self.last - self.first).days + 1
 
+    def single_days(self) -> list[Period]:
+        return [Period.days_ending(self.first + timedelta(days=offset), 1) for offset in range(self.day_count)]
+
     def split(self, months: int) -> list[Period]:
         """Cut the period at month starts into pieces of at most ``months`` calendar months."""
         if months < 1:

@@ -58,15 +58,22 @@ class Folder:
         rows.write.mode("overwrite").parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def make_temporary(self, prefix: str) -> Folder:
-        """Create a folder of a new, random name inside this one. It is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = self._locate(name)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return self / name
-
     def _locate(self, name: str = "") -> tuple[Any, Any]:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Folder):
+    """Creates a folder of a new, random name inside ``parent``. It is the only kind of folder ever removed."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system, self._created = self._locate()
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def discard(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)

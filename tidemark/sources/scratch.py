@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.folders import Folder
+from tidemark.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder that all executors can reach, for the life of the application."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"tidemark-{purpose}")
+    return TemporaryFolder(Folder(spark, _shared_root(spark)), f"tidemark-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -24,6 +26,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return scratch_folder(rows.sparkSession, purpose).overwrite_parquet(rows)
 
 
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``materialize``, for one block only: a job that never ends must not leave a table per batch."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield folder.overwrite_parquet(rows)
+    finally:
+        folder.discard()
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

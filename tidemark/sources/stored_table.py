@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.joins import lookup
 from tidemark.sources.folders import Folder
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialized
 
 _PARTITION = "part"
 
@@ -45,10 +45,15 @@ class _Version:
 
 
 class StoredTable:
-    """The table in ``folder``, divided by ``partition``: a short, never null text computed from each row."""
+    """The table in ``folder``, divided by ``partition``: a short, never null text computed from each row.
 
-    def __init__(self, folder: Folder, partition: Column | None = None) -> None:
+    Before a write, rows are shuffled so that a small partition becomes one file and a large one many.
+    Pass ``regroup=False`` to spare that shuffle where rows come roughly grouped by partition already.
+    """
+
+    def __init__(self, folder: Folder, partition: Column | None = None, regroup: bool = True) -> None:
         self.folder = folder
+        self._regroup = regroup and partition is not None
         self._partition = F.lit("all") if partition is None else partition
 
     def exists(self) -> bool:
@@ -71,6 +76,8 @@ class StoredTable:
 
     def partitions_holding(self, wanted: DataFrame, keys: Sequence[str]) -> set[str]:
         """The partitions with a row whose keys occur in ``wanted``. Only the key columns are scanned."""
+        if not self.exists():
+            return set()
         return self.partitions_of(lookup(self.read(), wanted.select(*keys).distinct(), keys, "semi"))
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
@@ -108,9 +115,9 @@ class StoredTable:
         if not self.exists():
             self.overwrite(changes, step)
             return
-        changes = materialize(changes, "changes")
-        touched = self.partitions_holding(changes, search_by) if search_by else self.partitions_of(changes)
-        self.replace(touched, combine(self.read(touched), changes), step)
+        with materialized(changes, "changes") as new:
+            touched = self.partitions_holding(new, search_by) if search_by else self.partitions_of(new)
+            self.replace(touched, combine(self.read(touched), new) if touched else new, step)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped updates, which may go once no job is using the table."""
@@ -130,8 +137,9 @@ class StoredTable:
         if base.schema is not None:
             rows = rows.to(StructType.fromJson(base.schema))
 
-        # Rebalancing gathers a small partition in one file and cuts a large one into many.
-        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, self._partition)
+        if self._regroup:
+            placed = placed.hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{batch}")
 
         folders = {name: list(listed) for name, listed in base.folders.items() if name not in dropped}

@@ -15,7 +15,7 @@ from tidemark.plans.monitor import Monitor
 from tidemark.settings import HOLDING, SEGMENTS, Period
 from tidemark.sources.folders import Folder
 from tidemark.sources.schemas import PROFILES
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialized
 from tidemark.sources.stored_table import Step, StoredTable
 from tidemark.streaming.feeds import BatchwiseJob
 
@@ -99,20 +99,21 @@ class AlertsStream(BatchwiseJob):
     def __init__(self, monitor: Monitor, folder: Folder) -> None:
         super().__init__(folder)
         self.monitor = monitor.for_batches()
-        self.activity = StoredTable(folder / "activity", month_of("trade_date"))
+        self.activity = StoredTable(folder / "activity")
         self.alerts = StoredTable(folder / "alerts", month_of("first_as_of"))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        arrived = materialize(sum_activity(self.monitor.monitored_activity(ledger=batch), _HOLDING_DAY), "activity")
-        if self.alerts.exists() and arrived.isEmpty():
-            return
-        self.activity.append(arrived, step)
-
-        touched = arrived.select(*HOLDING).distinct()
-        raised = self.monitor.alerts(self.monitor.compare(lookup(self.activity.read(), touched, HOLDING, "semi")))
-        months = self.alerts.partitions_holding(touched, HOLDING) if self.alerts.exists() else set()
+        days = sum_activity(self.monitor.monitored_activity(ledger=batch), _HOLDING_DAY)
+        with materialized(days, "activity") as arrived:
+            if not (self.alerts.exists() and arrived.isEmpty()):
+                self.activity.append(arrived, step)
+                self._revise(arrived.select(*HOLDING).distinct(), step)
+
+    def _revise(self, holdings: DataFrame, step: Step) -> None:
+        raised = self.monitor.alerts(self.monitor.compare(lookup(self.activity.read(), holdings, HOLDING, "semi")))
+        months = self.alerts.partitions_holding(holdings, HOLDING)
         if months:
-            raised = raised.unionByName(lookup(self.alerts.read(months), touched, HOLDING, "anti"))
+            raised = raised.unionByName(lookup(self.alerts.read(months), holdings, HOLDING, "anti"))
         self.alerts.replace(months, raised, step)
 
     def read(self) -> DataFrame:
