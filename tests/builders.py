@@ -92,7 +92,9 @@ def write_awkward_register(folder: Path, base: Path | None = None, seed: int = 0
 
     def moment(after: date | None) -> datetime | None:
         delay = timedelta(days=rng.choice([-1, 0, 0, 0, 0, 1, 3, 20, 35, 70, 250, 380, 390]))
-        return seldom(datetime.combine((after or any_day()) + delay, time(23, 59, 59, rng.choice([0, 999_999]))), [None])
+        return seldom(
+            datetime.combine((after or any_day()) + delay, time(23, 59, 59, rng.choice([0, 999_999]))), [None]
+        )
 
     def booking() -> dict:
         traded = seldom(any_day(), [None])
@@ -120,24 +122,47 @@ def write_awkward_register(folder: Path, base: Path | None = None, seed: int = 0
     ledger = [booking() for _ in range(2200)]
     ledger += [{**row, "holder_id": rng.choice(holders)} for row in ledger[:120] if row["txn_type"] == "05"]
     ledger += rng.choices(ledger, k=80) + [{**row, "booked_at": moment(None)} for row in rng.choices(ledger, k=80)]
-    pairs = [("AAA", "USD"), ("BBB", "uSd"), ("CCC", "AAA"), ("CCC", "bbb"), ("DDD", "CCC"), ("DDD", "EEE"), ("EEE", "DDD")]
+    pairs = [
+        ("AAA", "USD"), ("BBB", "uSd"), ("CCC", "AAA"), ("CCC", "bbb"), ("DDD", "CCC"), ("DDD", "EEE"), ("EEE", "DDD")
+    ]
     corrected = [f"X{rng.randrange(4000)}" for _ in range(200)] + [None]
     return write_register(
         folder,
         base,
         ledger=ledger,
-        holders=[(holder, rng.choice(["Individual", "Individual", "Trust", "individual", "", None])) for holder in holders],
-        holder_info=[(rng.choice([*holders, None, "stranger"]), rng.choice(ratings), rng.choice(ratings)) for _ in range(55)],
-        funds=[(rng.choice([*funds, None]), rng.choice(["USD", "USD", "AAA", None]), rng.choice([1, 1, 0, None])) for _ in range(24)],
-        fund_prices=[(seldom(rng.choice(funds), [None]), seldom(any_day(), [None]), number(8.0, 10.5, 120.25)) for _ in range(150)],
+        holders=[
+            (holder, rng.choice(["Individual", "Individual", "Trust", "individual", "", None])) for holder in holders
+        ],
+        holder_info=[
+            (rng.choice([*holders, None, "stranger"]), rng.choice(ratings), rng.choice(ratings)) for _ in range(55)
+        ],
+        funds=[
+            (rng.choice([*funds, None]), rng.choice(["USD", "USD", "AAA", None]), rng.choice([1, 1, 0, None]))
+            for _ in range(24)
+        ],
+        fund_prices=[
+            (seldom(rng.choice(funds), [None]), seldom(any_day(), [None]), number(8.0, 10.5, 120.25))
+            for _ in range(150)
+        ],
         fx_rates=[
-            (*seldom(rng.choice(pairs), [(None, "USD"), ("AAA", None), ("AAA", "uſd")]), seldom(any_day(), [None]), number(0.5, 1.25, 2.0))
+            (
+                *seldom(rng.choice(pairs), [(None, "USD"), ("AAA", None), ("AAA", "uſd")]),
+                seldom(any_day(), [None]),
+                number(0.5, 1.25, 2.0),
+            )
             for _ in range(120)
         ],
         pricing_rules=[(*rule(), rng.choice(["D", "W", None])) for _ in range(40)],
         minimum_rules=[(*rule(), number(100.0, 250.0), number(1.0, 3.0)) for _ in range(40)],
         corrections=[
-            (10**9 + position, rng.choice(corrected), number(50.0, 9000.0), number(0.0, 7.0), number(0.0, 0.0, 7.0), moment(None))
+            (
+                10**9 + position,
+                rng.choice(corrected),
+                number(50.0, 9000.0),
+                number(0.0, 7.0),
+                number(0.0, 0.0, 7.0),
+                moment(None),
+            )
             for position in range(260)
         ],
         case_reviews=[

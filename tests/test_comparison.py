@@ -27,7 +27,9 @@ def random_trades(seed: int) -> list[tuple]:
     trades = []
     for group, size in enumerate([1, 2, 3, 5, 8, 13, 40, 250] * 2):
         for _ in range(size):
-            traded = shift_months(date(2015, 1, 1), rng.randrange(30)) + timedelta(days=rng.choice([-4, -3, -2, -1, 0, 1, 9]))
+            traded = shift_months(date(2015, 1, 1), rng.randrange(30)) + timedelta(
+                days=rng.choice([-4, -3, -2, -1, 0, 1, 9])
+            )
             amount = rng.choice([None, 0.0, -40.0, 10.1, 10.1, 30.3, round(rng.uniform(-50, 5000), 2)])
             known = rng.choice([None, traded, traded + timedelta(days=rng.choice([-2, 1, 15, 30, 31, 90, 370, 396]))])
             trades.append((str(group), traded, amount, known))
@@ -65,7 +67,9 @@ def brute_force(trades, days: Period, windows: Windows, hide_late: bool) -> list
 def check(spark, seed: int, days: Period, windows: Windows, hide_late: bool) -> None:
     trades = random_trades(seed)
     activity = as_activity(frame(spark, SHAPE, trades))
-    spans = compare_windows(activity, ["holder_id"], days, windows, NO_HISTORY, F.col("known_on") if hide_late else None)
+    spans = compare_windows(
+        activity, ["holder_id"], days, windows, NO_HISTORY, F.col("known_on") if hide_late else None
+    )
     by_day = comparison_by_day(spans).select("holder_id", "as_of", *MEASURE_COLUMNS)
     assert_same_rows(by_day, brute_force(trades, days, windows, hide_late))
 
@@ -97,7 +101,9 @@ def test_one_day_agrees_with_an_aggregate_over_its_lookback(spark):
 
 def test_a_saver_of_equal_amounts_never_shows_an_increase(spark):
     year = Period.year_ending(day("2016-12-31"))
-    trades = [("saver", year.first + timedelta(days=offset), 0.1) for offset in range(0, 366, 3) for _ in range(offset % 4)]
+    trades = [
+        ("saver", year.first + timedelta(days=offset), 0.1) for offset in range(0, 366, 3) for _ in range(offset % 4)
+    ]
     assert observed_increases(as_activity(frame(spark, SHAPE, trades)), year, Windows(), ["holder_id"]).isEmpty()
 
 

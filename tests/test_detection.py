@@ -40,7 +40,9 @@ def monitor(spark, tmp_path_factory) -> Monitor:
 def test_alerts_follow_the_rating_and_need_an_increase_strictly_above_the_threshold(monitor):
     tenth, thirtieth, last = day("2017-01-10"), day("2017-01-30"), day("2017-01-31")
     assert_same_rows(
-        monitor.alerts().select("holder_id", "metric", "first_as_of", "last_as_of", "trigger_value", "lookback_value", "increase"),
+        monitor.alerts().select(
+            "holder_id", "metric", "first_as_of", "last_as_of", "trigger_value", "lookback_value", "increase"
+        ),
         [
             ("watched", "avg", tenth, thirtieth, 900.0, 200.0, 4.5),
             ("watched", "avg", last, last, 750.0, 200.0, 3.75),
@@ -70,5 +72,7 @@ def test_one_quiet_day_ends_an_episode(spark):
 
 
 def test_wide_thresholds_average_repeats_and_keep_segments_of_one_metric(spark):
-    long = frame(spark, THRESHOLDS, [("avg", "a", "b", 0.5, 2.0), ("avg", "a", "b", 0.5, 4.0), ("peak", "a", "c", 0.95, 7.0)])
+    long = frame(
+        spark, THRESHOLDS, [("avg", "a", "b", 0.5, 2.0), ("avg", "a", "b", 0.5, 4.0), ("peak", "a", "c", 0.95, 7.0)]
+    )
     assert_same_rows(widen_thresholds(long), [("a", "b", 3.0, *[None] * 5), ("a", "c", *[None] * 5, 7.0)])

@@ -75,7 +75,9 @@ def simulated_points(spark, segments: dict[str, tuple[int, int]]):
     for segment, (holders, repeats) in segments.items():
         for holder in range(holders):
             rows += [("avg", "Individual", segment, f"{segment}/{holder}", 1 + rng.lognormvariate(0, 1))] * repeats
-    return frame(spark, "metric string, qual_segment string, quant_segment string, holder_id string, increase double", rows)
+    return frame(
+        spark, "metric string, qual_segment string, quant_segment string, holder_id string, increase double", rows
+    )
 
 
 def test_intervals_cover_the_true_median_about_as_often_as_they_claim(spark):

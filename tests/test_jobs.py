@@ -99,8 +99,10 @@ def test_a_snapshot_is_reused_without_touching_the_sources(spark, finished, awkw
 
 
 def test_snapshot_deliveries_count_once_when_stopped_or_repeated(spark, tmp_path, output):
-    first, late = [trade("2017-01-05", 1.0, txn_id="a"), trade("2017-06-05", 2.0)], [trade("2017-02-05", 3.0, txn_id="a")] * 2
-    snapshot = Snapshot(Monitor.from_folder(spark, write_register(tmp_path / "in", ledger=first)), output, ALL, YEAR).ensure()
+    first = [trade("2017-01-05", 1.0, txn_id="a"), trade("2017-06-05", 2.0)]
+    late = [trade("2017-02-05", 3.0, txn_id="a")] * 2
+    monitor = Monitor.from_folder(spark, write_register(tmp_path / "in", ledger=first))
+    snapshot = Snapshot(monitor, output, ALL, YEAR).ensure()
     ledger, corrections = frame(spark, "ledger", first + late), frame(spark, "corrections", [(1, "a", 9.0)])
     deliveries = [
         lambda: snapshot.add_trades(frame(spark, "ledger", late), Step("late")),
@@ -117,7 +119,9 @@ def test_snapshot_deliveries_count_once_when_stopped_or_repeated(spark, tmp_path
 def test_the_strongest_correction_wins_whatever_the_order_of_deliveries(spark, output):
     table = ledger_updates.corrected_table(output)
     table.overwrite(track_corrections(frame(spark, "ledger", [trade(txn_id=name) for name in "aabcd"])))
-    strong = [(1, "a", None, 0.0, 3.0), (2, "b", 0.0, 3.0), (9, "c", 50.0), (4, "d", 0.0, math.nan, -1.0), (5, None, 1.0)]
+    strong = [
+        (1, "a", None, 0.0, 3.0), (2, "b", 0.0, 3.0), (9, "c", 50.0), (4, "d", 0.0, math.nan, -1.0), (5, None, 1.0)
+    ]
     weak = [(6, "a", 70.0, 5.0), (7, "b", 70.0), (8, "c", 70.0), (3, "unknown", 70.0)]
     for delivery in (strong, weak, strong):
         ledger_updates.merge_corrections(table, frame(spark, "corrections", delivery))
@@ -128,14 +132,30 @@ def test_the_strongest_correction_wins_whatever_the_order_of_deliveries(spark, o
 
 
 def test_refused_field_corrections_are_quarantined_with_the_reason(spark, tmp_path, output):
-    corrections = [(1, "a", 5.0), (2, "a", 5.0), (3, "a", 0.0, math.inf), (4, "b", 5.0), (5, "b", 5.0, 0.0), (6, "z", 5.0), (7, None, 5.0)]
+    corrections = [
+        (1, "a", 5.0),
+        (2, "a", 5.0),
+        (3, "a", 0.0, math.inf),
+        (4, "b", 5.0),
+        (5, "b", 5.0, 0.0),
+        (6, "z", 5.0),
+        (7, None, 5.0),
+    ]
     data_dir = write_register(tmp_path / "in", ledger=[trade(txn_id=name) for name in "abc"], corrections=corrections)
     main(["correct", "--by-field", "--input", data_dir, "--output", output.path])
     ledger, quarantine = (spark.read.parquet(f"{output}/field_corrections/{name}") for name in ("ledger", "quarantine"))
-    assert_same_rows(ledger.select("settlement_amount", "outcome"), [(5.0, "corrected"), (100.0, "conflict"), (100.0, "untouched")])
+    assert_same_rows(
+        ledger.select("settlement_amount", "outcome"), [(5.0, "corrected"), (100.0, "conflict"), (100.0, "untouched")]
+    )
     assert_same_rows(
         quarantine.select("correction_id", "reason"),
-        [(3, "no_positive_value"), (4, "conflict"), (5, "conflict"), (6, "unknown_transaction"), (7, "unknown_transaction")],
+        [
+            (3, "no_positive_value"),
+            (4, "conflict"),
+            (5, "conflict"),
+            (6, "unknown_transaction"),
+            (7, "unknown_transaction"),
+        ],
     )
 
 
@@ -170,12 +190,17 @@ def test_validation_quarantines_each_failing_row_under_its_check(spark, tmp_path
     data_dir = write_register(tmp_path / "in", fund_prices=[("F", None, math.nan)] * 3)
     main(["validate", "--input", data_dir, "--output", output.path])
     faults = spark.read.parquet(f"{output}/validation/quarantine").collect()
-    assert {row.check_name: row.failed_rows for row in faults} == {"missing_key": 3, "repeated_row": 2, "bad_quote": 3, "unknown_fund": 3}
+    failed = {row.check_name: row.failed_rows for row in faults}
+    assert failed == {"missing_key": 3, "repeated_row": 2, "bad_quote": 3, "unknown_fund": 3}
     assert json.loads(faults[0].record) == {"fund_id": "F", "effective_date": None, "nav": "NaN"}
 
 
 def test_any_report_can_be_saved_from_the_command_line(spark, tmp_path, output):
     assert {"daily_nav", "alert_episodes", "review_triage_model"} <= set(REPORTS)
     data_dir = write_register(tmp_path / "in", ledger=[trade("2016-05-01"), trade("2017-05-01")])
-    main(["report", "eligible_trades", "--input", data_dir, "--output", output.path, "--segmentation-end", "2016-12-31"])
-    assert_same_rows(spark.read.parquet(f"{output}/reports/eligible_trades").select("trade_date"), [(day("2016-05-01"),)])
+    main(
+        ["report", "eligible_trades", "--input", data_dir, "--output", output.path, "--segmentation-end", "2016-12-31"]
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{output}/reports/eligible_trades").select("trade_date"), [(day("2016-05-01"),)]
+    )

@@ -48,7 +48,9 @@ def test_clusters_are_tighter_than_quadrants_and_everyone_is_at_the_nearest_cent
 
 
 def test_holders_who_are_all_alike_form_one_cluster(spark, tmp_path):
-    data_dir = write_register(tmp_path, ledger=[trade(holder_id=name) for name in "abc"], holders=[(name,) for name in "abc"])
+    data_dir = write_register(
+        tmp_path, ledger=[trade(holder_id=name) for name in "abc"], holders=[(name,) for name in "abc"]
+    )
     found = clusters.clustered_segments(spark, data_dir).select("cluster_id", "centre_amount", "centre_count")
     assert_same_rows(found, [(1, np.log(101.0).item(), 0.0)] * 3)
 
@@ -102,14 +104,16 @@ def test_triage_features_ignore_later_trades(spark, awkward_dir):
     reviews = monitor.register["case_reviews"].where(F.col("activity_date") <= cut)
     activity = monitor.activity(ALL, monitor.whole_period)
     with_later, without = (
-        triage.describe_cases(reviews, trades, monitor.holder_ratings(), RISK_TIERS).select("review_id", F.posexplode("features"))
+        triage.describe_cases(reviews, trades, monitor.holder_ratings(), RISK_TIERS)
         for trades in (activity, activity.where(F.col("trade_date") <= cut))
     )
     assert_same_rows(with_later, without)
 
 
 def test_triage_scores_unknown_holders_from_one_sided_verdicts_and_never_sees_their_own(spark, tmp_path):
-    scored = [(2, "H", "F", day("2017-01-10"), 0), (3, "H", "F", day("2017-01-10"), 1), (4, None, None, day("2017-02-01"))]
+    scored = [
+        (2, "H", "F", day("2017-01-10"), 0), (3, "H", "F", day("2017-01-10"), 1), (4, None, None, day("2017-02-01"))
+    ]
     reviews = [(1, "H", "F", day("2016-05-01"), 0), *scored, (5, "H", "F", None, 1)]
     data_dir = write_register(tmp_path, ledger=[trade("2016-05-01"), trade("2017-01-10")], case_reviews=reviews)
     scores = dict(triage.review_triage_model(spark, data_dir).select("review_id", "score").collect())
@@ -123,7 +127,9 @@ def test_planted_changes_of_every_trait_get_the_highest_anomaly_scores(spark, tm
         "size": lambda usual: [{**row, "settlement_amount": row["settlement_amount"] * 40} for row in usual],
         "frequency": lambda usual: usual * 15,
         "funds": lambda usual: [{**row, "fund_id": str(number)} for number, row in enumerate(usual)],
-        "currencies": lambda usual: [usual[0], *[{**row, "txn_currency": str(number)} for number, row in enumerate(usual)]],
+        "currencies": lambda usual: [
+            usual[0], *[{**row, "txn_currency": str(number)} for number, row in enumerate(usual)]
+        ],
         "redemptions": lambda usual: [{**row, "txn_type": "03"} for row in usual],
     }
     holders, ledger = [*planted, *map(str, range(60))], []
@@ -136,7 +142,9 @@ def test_planted_changes_of_every_trait_get_the_highest_anomaly_scores(spark, tm
 
     data_dir = write_register(tmp_path, ledger=ledger, holders=[(holder,) for holder in holders])
     top = anomalies.behaviour_anomaly_scores(spark, data_dir).orderBy(F.desc("score")).limit(len(planted))
-    assert_same_rows(top.select("holder_id", "trade_month", "leading_trait"), [(name, "2016-10", name) for name in planted])
+    assert_same_rows(
+        top.select("holder_id", "trade_month", "leading_trait"), [(name, "2016-10", name) for name in planted]
+    )
 
 
 def test_every_active_month_of_a_registered_holder_gets_a_finite_anomaly_score(spark, awkward_dir):

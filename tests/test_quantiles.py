@@ -43,8 +43,14 @@ def position(share: float, count: int) -> int:
 def test_quantiles_are_exact_however_many_passes_it_takes(spark, groups, values, sort_limit):
     with_nulls = values.union(frame(spark, "name string, x double", [("four", None), ("only nulls", None)]))
     assert_same_rows(
-        lower_quantiles(with_nulls, ["name"], "x", SHARES, sort_limit).selectExpr("* EXCEPT (quantile)", "array(quantile)"),
-        [(name, share, len(group), [group[position(share, len(group))]]) for name, group in groups.items() for share in SHARES],
+        lower_quantiles(
+            with_nulls, ["name"], "x", SHARES, sort_limit
+        ).selectExpr("* EXCEPT (quantile)", "array(quantile)"),
+        [
+            (name, share, len(group), [group[position(share, len(group))]])
+            for name, group in groups.items()
+            for share in SHARES
+        ],
     )
 
 
@@ -70,4 +76,6 @@ def test_ranks_count_strictly_smaller_values_across_ranges(spark, groups, values
     probes = [(number, *probe) for number, probe in enumerate([*asked, ("unknown", 1.0)])]
     ranked = rank_among(frame(spark, "id int, name string, x double", probes), values, ["name"], "x")
     known = {**groups, "unknown": []}
-    assert_same_rows(ranked, [(number, name, x, len(known[name]), bisect.bisect_left(known[name], x)) for number, name, x in probes])
+    assert_same_rows(
+        ranked, [(number, name, x, len(known[name]), bisect.bisect_left(known[name], x)) for number, name, x in probes]
+    )

@@ -81,7 +81,9 @@ def test_salting_finds_the_hot_key_and_evens_out_the_tasks_without_changing_the_
     table = spark.range(905).select((F.col("id") % 900).alias("key"), F.col("id").alias("label"))
     hot = find_hot_keys(facts, ["key"])["key"]
     salted = salted_lookup(facts, table, ["key"], hot, ["id"])
-    task_sizes = [row["count"] for row in salted.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    task_sizes = [
+        row["count"] for row in salted.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    ]
     assert 7 in hot and max(task_sizes) < 2 * sum(task_sizes) / 8
     assert_same_rows(salted, facts.join(table, "key", "left").select(*salted.columns))
 

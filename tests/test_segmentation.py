@@ -20,7 +20,13 @@ def test_unvalued_trades_count_as_trades_and_days(spark):
     valued = frame(
         spark,
         "holder_id string, qual_segment string, trade_date date, amount_usd double",
-        [("a", "x", first, 100.0), ("a", "x", first, 300.0), ("a", "x", second), ("b", "x", first), ("c", None, first, 1.0)],
+        [
+            ("a", "x", first, 100.0),
+            ("a", "x", first, 300.0),
+            ("a", "x", second),
+            ("b", "x", first),
+            ("c", None, first, 1.0),
+        ],
     )
     profiles = profile_holders(holder_totals(as_activity(valued), ["holder_id", "qual_segment"]))
     assert_same_rows(profiles.select(*PROFILES), [("a", "x", 400.0, 3, 2, 200.0, 1.5), ("b", "x", 0.0, 1, 1, 0.0, 1.0)])

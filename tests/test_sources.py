@@ -23,12 +23,17 @@ from tidemark.sources.database import Database, open_register
 from tidemark.sources.schemas import TABLES, SchemaError
 from tidemark.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 
-TRICKY_TEXT = [None, "", "NULL", "\\N", " a ", "02", "a\r\nb", "\r", '"', 'a"b\\', ",", "#x", "\x00", "Ωμέγα😀", "x" * 70_000]
+TRICKY_TEXT = [
+    None, "", "NULL", "\\N", " a ", "02", "a\r\nb", "\r", '"', 'a"b\\', ",", "#x", "\x00", "Ωμέγα😀", "x" * 70_000
+]
 
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [({"holder_id": "string"}, "holder_type is missing"), ({"holder_id": "int", "holder_type": "string"}, "holder_id is int")],
+    [
+        ({"holder_id": "string"}, "holder_type is missing"),
+        ({"holder_id": "int", "holder_type": "string"}, "holder_id is int"),
+    ],
 )
 def test_a_missing_or_mistyped_column_fails_the_check(spark, tmp_path, columns, complaint):
     data_dir = write_register(tmp_path)
@@ -44,7 +49,9 @@ def test_a_missing_table_fails_the_check(spark, tmp_path):
 
 @given(
     st.lists(
-        st.tuples(st.text(), st.floats(allow_nan=False), st.datetimes(datetime(1900, 1, 1)), st.none() | st.text(',"\r\n\\ ')),
+        st.tuples(
+            st.text(), st.floats(allow_nan=False), st.datetimes(datetime(1900, 1, 1)), st.none() | st.text(',"\r\n\\ ')
+        ),
         min_size=20,
     )
 )
@@ -69,7 +76,9 @@ def test_a_csv_that_does_not_fit_its_columns_fails(spark, tmp_path, content):
 
 
 def test_unreadable_dump_records_go_to_the_quarantine(spark, tmp_path, output):
-    sound = frame(spark, "ledger", [trade(remarks=text, booked_at=datetime(2017, 3, 26, 2, 30, 0, 1)) for text in TRICKY_TEXT])
+    sound = frame(
+        spark, "ledger", [trade(remarks=text, booked_at=datetime(2017, 3, 26, 2, 30, 0, 1)) for text in TRICKY_TEXT]
+    )
     write_csv(sound, tmp_path / "dump")
 
     # Deliberately damaged records, made up for this test: an impossible date, a word for a number, a cut line.
@@ -83,7 +92,9 @@ def test_unreadable_dump_records_go_to_the_quarantine(spark, tmp_path, output):
 @pytest.fixture(scope="module")
 def ledger(spark):
     dates = [None, *[day("2016-01-25") + timedelta(days=offset) for offset in range(380)]]
-    codes = [{"txn_type": "02 "}, {"allotted_flag": "Y "}, {"ref_type": "RE "}, {"txn_subtype": "1 "}, {"holder_id": None}]
+    codes = [
+        {"txn_type": "02 "}, {"allotted_flag": "Y "}, {"ref_type": "RE "}, {"txn_subtype": "1 "}, {"holder_id": None}
+    ]
     base = {"txn_subtype": "", "ref_type": ""}
     rows = [*[trade(on, **base) for on in dates], *[trade(**base | changes) for changes in codes]]
     return frame(spark, "ledger", [*rows, trade(**base, remarks="x" * 40_000 + "dividend")])
@@ -101,7 +112,9 @@ def database(spark, ledger, tmp_path_factory) -> Database:
 
 def test_an_extract_equals_the_selection_from_the_table_itself(ledger, database, output):
     period = DEFAULTS.detection_period
-    assert_same_rows(extract_trades(database, CIB, period, output), select_trades(ledger, CIB, period).select(*TRADE_COLUMNS))
+    assert_same_rows(
+        extract_trades(database, CIB, period, output), select_trades(ledger, CIB, period).select(*TRADE_COLUMNS)
+    )
 
 
 def test_a_divided_read_loses_no_row_and_hands_no_text_comparison_to_the_database(spark, ledger, database):
@@ -116,15 +129,19 @@ def test_a_divided_read_loses_no_row_and_hands_no_text_comparison_to_the_databas
 @pytest.mark.parametrize("time_zone", ["UTC", "Pacific/Kiritimati"])
 def test_a_query_maps_other_names_and_types_onto_a_declared_table(spark, database, set_conf, time_zone):
     set_conf({"spark.sql.session.timeZone": time_zone})
-    query = """(SELECT 'F' AS fund_id, TIMESTAMP('2017-01-05 13:00:00') AS effective_date, CAST(1.5 AS DECIMAL(9, 4)) AS nav
-                FROM SYSIBM.SYSDUMMY1) AS prices"""
+    query = """(SELECT 'F' AS fund_id, TIMESTAMP('2017-01-05 13:00:00') AS effective_date,
+                       CAST(1.5 AS DECIMAL(9, 4)) AS nav FROM SYSIBM.SYSDUMMY1) AS prices"""
     mapped = Database(database.url, table_options={"fund_prices": {"dbtable": query}}, connections=2)
-    assert_same_rows(open_register(spark, mapped, DEFAULTS.detection_days)["fund_prices"], [("F", day("2017-01-05"), 1.5)])
+    assert_same_rows(
+        open_register(spark, mapped, DEFAULTS.detection_days)["fund_prices"], [("F", day("2017-01-05"), 1.5)]
+    )
 
 
 def test_database_errors_are_raised_and_credentials_are_never_shown(spark, database):
     # The password is made up for this test.
-    assert "not-a-real-password" not in repr(Database("jdbc:x;password=not-a-real-password", {"password": "not-a-real-password"}))
+    assert "not-a-real-password" not in repr(
+        Database("jdbc:x;password=not-a-real-password", {"password": "not-a-real-password"})
+    )
     with pytest.raises(Exception, match="does not exist"):
         open_register(spark, database, DEFAULTS.detection_days)["holders"]
 

@@ -20,7 +20,9 @@ def jan(number: int):
 
 def test_holders_get_a_segment_and_a_rating_per_info_row(spark):
     holders = frame(spark, "holders", [("a", "Individual"), ("b", "Trust"), ("c", None), ("d", "individual")])
-    info = frame(spark, "holder_info", [("a", "Watch List", None), ("a", "Watch List", ""), ("b", None, "x"), ("z", "y", "y")])
+    info = frame(
+        spark, "holder_info", [("a", "Watch List", None), ("a", "Watch List", ""), ("b", None, "x"), ("z", "y", "y")]
+    )
     assert_same_rows(
         dimensions.describe_holders(holders, info, "proposed_rating"),
         [
@@ -36,16 +38,26 @@ def test_holders_get_a_segment_and_a_rating_per_info_row(spark):
 
 
 def test_tied_latest_rules_multiply_and_lone_rules_stay(spark):
-    pricing = frame(spark, "pricing_rules", [("F", "02", jan(1), "Q"), ("F", "02", jan(9), "D"), ("F", "02", jan(9), "D"), ("F", "03", None, "W")])
+    pricing = frame(
+        spark,
+        "pricing_rules",
+        [("F", "02", jan(1), "Q"), ("F", "02", jan(9), "D"), ("F", "02", jan(9), "D"), ("F", "03", None, "W")],
+    )
     minimum = frame(spark, "minimum_rules", [*[("F", "02", jan(2), 5.0, None)] * 3, ("G", "02", jan(2), math.nan, 1.0)])
-    assert_same_rows(dimensions.pair_rules(pricing, minimum), [*[("F", "02", "D", 5.0, None)] * 6, ("G", "02", None, None, 1.0)])
+    assert_same_rows(
+        dimensions.pair_rules(pricing, minimum), [*[("F", "02", "D", 5.0, None)] * 6, ("G", "02", None, None, 1.0)]
+    )
 
 
 def test_prices_are_averaged_per_day_and_filled_up_to_the_last_known_quote(spark):
-    prices = frame(spark, "fund_prices", [("F", jan(1), 10.0), ("F", jan(1), 12.0), ("F", jan(2), 0.0), ("F", jan(4), 20.0)])
+    prices = frame(
+        spark, "fund_prices", [("F", jan(1), 10.0), ("F", jan(1), 12.0), ("F", jan(2), 0.0), ("F", jan(4), 20.0)]
+    )
 
     def daily(last: int, carry: bool = False):
-        return quotes.fill_days(quotes.nav_spans(prices, Period(jan(1), jan(last)), carry)).select("effective_date", "nav")
+        return quotes.fill_days(
+            quotes.nav_spans(prices, Period(jan(1), jan(last)), carry)
+        ).select("effective_date", "nav")
 
     assert_same_rows(daily(9), [(jan(1), 11.0), (jan(2), 11.0), (jan(3), 11.0), (jan(4), 20.0)])
     assert_same_rows(daily(3), [(jan(1), 11.0)])
@@ -101,6 +113,10 @@ def test_the_shortest_chain_wins_and_then_the_smallest_intermediate_currency(spa
 
 def test_only_transfers_between_exactly_two_holders_are_paired(spark):
     parties = {1.0: "ba", 2.0: "aab", 3.0: "aa", 4.0: "abc", 0.0: "ab"}
-    sides = [trade(txn_type="05", holder_id=holder, units_confirmed=size) for size, group in parties.items() for holder in group]
+    sides = [
+        trade(txn_type="05", holder_id=holder, units_confirmed=size)
+        for size, group in parties.items()
+        for holder in group
+    ]
     paired = transfers.pair_transfers(frame(spark, "ledger", sides)).select("units", "holder_a", "holder_b")
     assert_same_rows(paired, [(1.0, "a", "b"), (2.0, "a", "b")])

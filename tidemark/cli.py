@@ -129,15 +129,16 @@ class Commands:
             case "unique-trades":
                 job = UniqueTradesStream(folder)
             case "daily-activity":
-                job = DailyActivityStream(self._run().saved_monitor(), folder, settings.history(settings.monitored_year))
+                period = settings.history(settings.monitored_year)
+                job = DailyActivityStream(self._run().saved_monitor(), folder, period)
             case "segments":
                 job = SegmentsStream(self._monitor(), folder)
             case "alerts":
                 job = AlertsStream(self._run().saved_monitor(), folder)
             case "corrections":
                 job = CorrectionsStream(folder)
-                corrections = read_feed(self.spark, _required(self.args.correction_feed, "--correction-feed"), "corrections")
-                feed = trades_and_corrections(feed, corrections)
+                path = _required(self.args.correction_feed, "--correction-feed")
+                feed = trades_and_corrections(feed, read_feed(self.spark, path, "corrections"))
             case _:
                 job = DailyNavStream(folder)
         job.start(feed, self.args.every).awaitTermination()
@@ -153,7 +154,8 @@ class Commands:
         if not self.args.database:
             return Register.from_folder(self.spark, self._input(), schemas)
         ends = (self.settings.segmentation_end, self.settings.calibration_end, self.settings.detection_end)
-        return open_register(self.spark, self._database(), Period(Period.year_ending(min(ends)).first, max(ends)), schemas)
+        loaded = Period(Period.year_ending(min(ends)).first, max(ends))
+        return open_register(self.spark, self._database(), loaded, schemas)
 
     def _monitor(self) -> Monitor:
         return Monitor(self._register(), self.settings)
@@ -181,7 +183,9 @@ def build_parser() -> ArgumentParser:
     for stage in STAGES:
         default = getattr(DEFAULTS, f"{stage}_end")
         common.add_argument(f"--{stage}-end", **day, default=default, help=f"last day of {stage} (default {default})")
-    common.add_argument("--rating-column", default=DEFAULTS.rating_column, help="holder_info column with the risk rating")
+    common.add_argument(
+        "--rating-column", default=DEFAULTS.rating_column, help="holder_info column with the risk rating"
+    )
 
     parser = ArgumentParser(prog="tidemark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -205,15 +209,21 @@ def build_parser() -> ArgumentParser:
     daily.add_argument("--day", **day, required=True)
     daily.add_argument("--since", **day, help="also run each unfinished day from this one on")
     command(Commands.history).add_argument("--dates", **day, nargs="+", required=True)
-    command(Commands.correct).add_argument("--by-field", action="store_true", help="correct units too; refuse conflicts")
+    command(Commands.correct).add_argument(
+        "--by-field", action="store_true", help="correct units too; refuse conflicts"
+    )
     for method in (Commands.upsert, Commands.validate, Commands.load_csv):
         command(method)
-    command(Commands.report).add_argument("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))
+    command(Commands.report).add_argument(
+        "name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS))
+    )
     stream = command(Commands.stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--feed", metavar="FOLDER", required=True, help="where ledger rows, or price quotes, arrive")
     stream.add_argument("--correction-feed", metavar="FOLDER", help="where corrections arrive")
-    stream.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"; by default, stop once the feed is empty')
+    stream.add_argument(
+        "--every", metavar="INTERVAL", help='such as "5 minutes"; by default, stop once the feed is empty'
+    )
     return parser
 
 

@@ -65,7 +65,9 @@ class AlertTable:
             self.table.replace(months, merged, steps[days])
 
 
-def daily_alert_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, day_count: int = 3) -> DataFrame:
+def daily_alert_merge(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, day_count: int = 3
+) -> DataFrame:
     """The alert table after the standard detection and the daily runs of the days that follow it."""
     run = scratch_run(spark, data_dir, settings).prepare()
     alerts = AlertTable(run.saved_monitor(), run.output / "alert_table")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.segmentation import advance_history
-from tidemark.operators.thresholds import THRESHOLD_GROUP
+from tidemark.operators.thresholds import THRESHOLD_GROUP, calibrate
 from tidemark.plans.monitor import Monitor
 from tidemark.session import in_order
 from tidemark.settings import Period
@@ -40,8 +40,8 @@ def extend_segment_history(monitor: Monitor, folder: Folder, run_dates: Sequence
 
 
 def _empty_history(segments: DataFrame) -> DataFrame:
-    no_date = F.lit(None).cast("date")
-    return segments.select("holder_id", no_date.alias("valid_from"), no_date.alias("valid_to"), "quant_segment").limit(0)
+    dates = [F.lit(None).cast("date").alias(name) for name in ("valid_from", "valid_to")]
+    return segments.select("holder_id", *dates, "quant_segment").where(F.lit(False))
 
 
 def write_threshold_versions(monitor: Monitor, folder: Folder, version_dates: Sequence[date]) -> DataFrame:
@@ -50,7 +50,7 @@ def write_threshold_versions(monitor: Monitor, folder: Folder, version_dates: Se
 
     def version(day: date) -> DataFrame:
         year = Period.year_ending(day)
-        thresholds = monitor.calibrate(monitor.using(monitor.segments_of(year)).points(year))
+        thresholds = calibrate(monitor.using(monitor.segments_of(year)).points(year), monitor.settings.percentiles)
         return thresholds.select(
             F.lit(day).alias("version_date"), *THRESHOLD_GROUP, "percentile", "point_count", "threshold"
         )
@@ -65,7 +65,9 @@ def segment_history(spark: SparkSession, data_dir: str, run_dates: Sequence[date
     return extend_segment_history(Monitor.from_folder(spark, data_dir), scratch_folder(spark, "history"), run_dates)
 
 
-def rolling_thresholds(spark: SparkSession, data_dir: str, version_dates: Sequence[date] = QUARTER_ENDS[1:]) -> DataFrame:
+def rolling_thresholds(
+    spark: SparkSession, data_dir: str, version_dates: Sequence[date] = QUARTER_ENDS[1:]
+) -> DataFrame:
     """A version of the thresholds for every quarter end, each from its own trailing year and segments."""
     monitor = Monitor.from_folder(spark, data_dir)
     return write_threshold_versions(monitor, scratch_folder(spark, "history"), version_dates)

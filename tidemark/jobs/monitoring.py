@@ -8,7 +8,7 @@ from tidemark.jobs.snapshots import Snapshot
 from tidemark.operators.activity import as_activity
 from tidemark.operators.alerts import show_thresholds
 from tidemark.operators.segmentation import holder_totals, profile_holders, segment_holders
-from tidemark.operators.thresholds import as_points, observed_increases, widen_thresholds
+from tidemark.operators.thresholds import as_points, calibrate, observed_increases, widen_thresholds
 from tidemark.plans.monitor import Monitor
 from tidemark.session import side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, Period, Scenario, Settings
@@ -55,7 +55,7 @@ class MonitoringRun:
         segments, period = self.outputs.read("segments"), self.settings.calibration_period
         valued = self.snapshot(self.settings.monitoring_scenario, period).ensure().read()
         increases = observed_increases(as_activity(valued), period, self.settings.windows, [*HOLDING, "qual_segment"])
-        self.save_thresholds(self.monitor.calibrate(as_points(increases, segments)))
+        self.save_thresholds(calibrate(as_points(increases, segments), self.settings.percentiles))
 
     def detection(self) -> None:
         """Value the detection year from the sources and raise alerts under the saved segments and thresholds."""
@@ -79,8 +79,9 @@ class MonitoringRun:
 
     def prepare(self) -> MonitoringRun:
         """Save what segmentation and calibration save, but straight from the sources, without snapshots."""
-        monitor = self.monitor
-        _, thresholds = side_by_side(monitor.spark, lambda: self.save_segments(monitor.profiles()), lambda: monitor.thresholds)
+        _, thresholds = side_by_side(
+            self.monitor.spark, lambda: self.save_segments(self.monitor.profiles()), lambda: self.monitor.thresholds
+        )
         self.save_thresholds(thresholds)
         return self
 

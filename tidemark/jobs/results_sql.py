@@ -52,7 +52,8 @@ _SEGMENT_RUNS = " UNION ALL ".join(
 SEGMENT_HISTORY_SQL = f"""
 SELECT holder_id, CAST({list(_QUARTER_ENDS)}[min(run)] AS DATE) AS valid_from,
        CAST({list(_QUARTER_ENDS)}[max(run) + 1] AS DATE) AS valid_to, quant_segment
-FROM (SELECT *, run - row_number() OVER (PARTITION BY holder_id, quant_segment ORDER BY run) AS spell FROM ({_SEGMENT_RUNS}))
+FROM (SELECT *, run - row_number() OVER (PARTITION BY holder_id, quant_segment ORDER BY run) AS spell
+      FROM ({_SEGMENT_RUNS}))
 GROUP BY holder_id, quant_segment, spell"""
 
 ROLLING_THRESHOLDS_SQL = " UNION ALL ".join(
@@ -77,7 +78,10 @@ FROM {m.LEDGER} l LEFT JOIN accepted c ON c.txn_id = l.txn_id"""
 
 _NEWEST_FIRST = ", ".join(f"{column} DESC NULLS LAST" for column in ("booked_at", *list(TABLES["ledger"])[1:-1]))
 
-LEDGER_UPSERT_SQL = f"SELECT * FROM {m.LEDGER} QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY {_NEWEST_FIRST}) = 1"
+LEDGER_UPSERT_SQL = f"""
+SELECT * FROM {m.LEDGER} QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY {_NEWEST_FIRST}) = 1"""
+
+_KEY_COLUMNS = ("holder_id", "fund_id", "txn_type", "currency", "pair_currency")
 
 
 def _failed_rows(table: str) -> dict[str, str]:
@@ -89,7 +93,8 @@ def _failed_rows(table: str) -> dict[str, str]:
     if table in ("fund_prices", "fx_rates"):
         conditions["bad_quote"] = f"{columns[-1]} IS NULL OR NOT isfinite({columns[-1]}) OR {columns[-1]} <= 0"
     if table in ("ledger", "holder_info"):
-        conditions["unknown_holder"] = "t.holder_id IS NOT NULL AND NOT EXISTS (FROM holders h WHERE h.holder_id = t.holder_id)"
+        registered = "EXISTS (FROM holders h WHERE h.holder_id = t.holder_id)"
+        conditions["unknown_holder"] = f"t.holder_id IS NOT NULL AND NOT {registered}"
     if "fund_id" in columns and table != "funds":
         listed = "EXISTS (FROM funds f WHERE f.fund_id = t.fund_id AND is_latest = 1)"
         conditions["unknown_fund"] = f"t.fund_id IS NOT NULL AND NOT {listed}"
@@ -101,8 +106,6 @@ def _failed_rows(table: str) -> dict[str, str]:
     return checks
 
 
-_KEY_COLUMNS = ("holder_id", "fund_id", "txn_type", "currency", "pair_currency")
-
 SOURCE_VALIDATION_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{check}' AS check_name, (SELECT count(*) FROM {table}) AS row_count,
                ({count}) AS failed_rows"""

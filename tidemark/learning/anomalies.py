@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_of
@@ -52,9 +53,9 @@ def monthly_changes(activity: DataFrame, holder_ratings: DataFrame) -> DataFrame
     )
     in_order = Window.partitionBy("holder_id").orderBy(F.year("month") * 12 + F.month("month"))
     past = in_order.rangeBetween(-HISTORY_MONTHS, -1)
-    changes = months.withColumn("history_months", F.count("*").over(past)).withColumns(
-        {name: F.col(name) - F.when(F.col("history_months") > 0, F.avg(name).over(past)).otherwise(0.0) for name in TRAITS}
-    )
+    history = F.count("*").over(past)
+    moves = {name: F.col(name) - F.when(history > 0, F.avg(name).over(past)).otherwise(0.0) for name in TRAITS}
+    changes = months.withColumns({"history_months": history, **moves})
     return lookup(changes, holder_ratings.select("holder_id", "qual_segment").distinct(), ["holder_id"], "inner")
 
 
@@ -67,36 +68,38 @@ def score_months(changes: DataFrame) -> DataFrame:
     months = F.col("history_months")
     history = F.when(months == 0, "none").when(months < _ESTABLISHED_FROM, "short").otherwise("established")
     changes = materialize(changes.withColumn("history", history), "changes")
-    moments = changes.groupBy(*_PEERS).agg(
-        F.array(*map(F.avg, TRAITS)).alias("means"),
-        F.array(*[F.covar_pop(a, b) for a, b in combinations_with_replacement(TRAITS, 2)]).alias("covariances"),
-    )
-    model = F.coalesce(
-        *[F.when(F.struct(*_PEERS) == F.struct(*[F.lit(peers[key]).alias(key) for key in _PEERS]), _model(peers))
-          for peers in moments.collect()],
-        F.lit(None).cast("struct<means:array<double>,deviations:array<double>,precision:array<double>>"),
-    )
     standard = {
-        f"{name}_z": F.coalesce((F.col(name) - F.col("model.means")[at]) / F.col("model.deviations")[at], F.lit(0.0))
-        for at, name in enumerate(TRAITS)
+        f"{name}_z": F.coalesce((F.col(name) - F.col("means")[index]) / F.col("deviations")[index], F.lit(0.0))
+        for index, name in enumerate(TRAITS)
     }
-    z = [F.col(name) for name in standard]
-    squared = sum(F.col("model.precision")[i * len(z) + j] * z[i] * z[j] for i in range(len(z)) for j in range(len(z)))
-    leading = F.greatest(*[F.struct(F.abs(value).alias("size"), F.lit(name).alias("name")) for value, name in zip(z, TRAITS)])
-    return changes.withColumn("model", model).withColumns(standard).select(
+    pairs = product(map(F.col, standard), repeat=2)
+    squared_distance = sum(F.col("precision")[index] * one * other for index, (one, other) in enumerate(pairs))
+    moves = [F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in TRAITS]
+    judged = changes.join(F.broadcast(_fit_peer_groups(changes)), list(_PEERS)).withColumns(standard)
+    return judged.select(
         "holder_id",
         month_of("month").alias("trade_month"),
         "qual_segment",
         "history_months",
         "trade_count",
         *standard,
-        F.sqrt(F.greatest(squared, F.lit(0.0))).alias("score"),
-        leading["name"].alias("leading_trait"),
+        F.sqrt(F.greatest(squared_distance, F.lit(0.0))).alias("score"),
+        F.greatest(*moves)["name"].alias("leading_trait"),
     )
 
 
-def _model(peers: Row) -> Column:
-    """One peer group's means, deviations and inverse correlation matrix, as a literal."""
+def _fit_peer_groups(changes: DataFrame) -> DataFrame:
+    moments = changes.groupBy(*_PEERS).agg(
+        F.array(*map(F.avg, TRAITS)).alias("means"),
+        F.array(*[F.covar_pop(a, b) for a, b in combinations_with_replacement(TRAITS, 2)]).alias("covariances"),
+    )
+    numbers = dict.fromkeys(("means", "deviations", "precision"), pa.list_(pa.float64()))
+    schema = pa.schema({**dict.fromkeys(_PEERS, pa.string()), **numbers})
+    return changes.sparkSession.createDataFrame(pa.Table.from_pylist(list(map(_invert, moments.collect())), schema))
+
+
+def _invert(peers: Row) -> dict:
+    """One peer group's means, deviations and inverse correlation matrix, the last row by row."""
     covariance = np.zeros((len(TRAITS), len(TRAITS)))
     covariance[np.triu_indices(len(TRAITS))] = [value or 0.0 for value in peers.covariances]
     deviations = np.maximum(np.sqrt(np.diag(covariance)), _LEAST_DEVIATION)
@@ -105,8 +108,12 @@ def _model(peers: Row) -> Column:
     # Sizes may be missing, so the covariances rest on different months and need not fit together.
     strengths, directions = np.linalg.eigh(np.eye(len(TRAITS)) + between + between.T)
     precision = directions / np.maximum(strengths, 1 - _CORRELATION_WEIGHT) @ directions.T
-    parts = {"means": [mean or 0.0 for mean in peers.means], "deviations": deviations, "precision": precision.ravel()}
-    return F.struct(*[F.lit(np.asarray(values, dtype="float64")).alias(name) for name, values in parts.items()])
+    return {
+        **peers.asDict(),
+        "means": [mean or 0.0 for mean in peers.means],
+        "deviations": deviations,
+        "precision": precision.ravel(),
+    }
 
 
 def behaviour_anomaly_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -20,8 +20,9 @@ MIN_SPREAD = 1e-6
 
 def trading_days(spans: DataFrame) -> DataFrame:
     """The comparisons of days with a positive peak and a positive past average, with their logarithms."""
-    days = spans.where((F.col("trigger_peak") > 0) & (F.col("lookback_avg") > 0)).withColumnRenamed("first_day", "as_of")
-    return days.withColumns({"log_past": F.log("lookback_avg"), "log_peak": F.log("trigger_peak")})
+    days = spans.where((F.col("trigger_peak") > 0) & (F.col("lookback_avg") > 0))
+    logs = [F.log("lookback_avg").alias("log_past"), F.log("trigger_peak").alias("log_peak")]
+    return days.select(F.col("first_day").alias("as_of"), *HOLDING, "trigger_peak", "lookback_avg", *logs)
 
 
 def fit_lines(training: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,43 +27,57 @@ DORMANT_DAYS = 180
 # A rise counts up to this many log units, so that a mistyped amount cannot outweigh everything else.
 _LARGEST_RISE = 4.0
 _SCORE_MARGIN = 1e-6
+_FEATURE_PREFIX = "feature_"
 
 
 def describe_cases(
     reviews: DataFrame, activity: DataFrame, holder_ratings: DataFrame, risk_tiers: Mapping[str, float]
 ) -> DataFrame:
-    """Add ``features`` to each dated review, from its holder and their trades up to its ``activity_date``."""
+    """Add feature columns to each dated review, from its holder and their trades up to its ``activity_date``."""
     size = F.log(finite("amount_usd"))
     days = activity.dropna(subset="holder_id").groupBy(*HOLDING, F.col("trade_date").alias("activity_date")).agg(
-        F.count("*").alias("trades"), F.count(size).alias("sized"), F.sum(size).alias("sizes"), F.max(size).alias("peak")
+        F.count("*").alias("trades"),
+        F.count(size).alias("sized"),
+        F.sum(size).alias("sizes"),
+        F.max(size).alias("peak"),
     )
     days = materialize(days, "days")
-    tiers = {f"tier_{number}": F.max(F.col("risk_rating") == rating) for number, rating in enumerate(risk_tiers)}
-    holders = holder_ratings.groupBy("holder_id", "qual_segment").agg(*[has.alias(name) for name, has in tiers.items()])
+    tiered = F.when(F.col("risk_rating").isin(*risk_tiers), F.col("risk_rating"))
+    holders = holder_ratings.groupBy("holder_id", "qual_segment").agg(F.collect_set(tiered).alias("ratings"))
 
     dated = reviews.dropna(subset="activity_date")
     cases = lookup(dated, days.select(*HOLDING, "activity_date", "peak"), [*HOLDING, "activity_date"])
     cases = lookup(cases, _holder_histories(days, dated), ["holder_id", "activity_date"])
     cases = lookup(cases, holders, ["holder_id"])
+    features = [value.cast("double").alias(_FEATURE_PREFIX + name) for name, value in _features(risk_tiers).items()]
+    return _zero_for_unknown(cases.select(*reviews.columns, *features))
 
-    def rise(now: Column, usual: Column) -> Column:
-        return F.least(F.greatest(now - usual, F.lit(0.0)), F.lit(_LARGEST_RISE))
+
+def _features(ratings: Iterable[str]) -> dict[str, Column]:
+    def rise(size: str) -> Column:
+        return F.least(F.greatest(F.col(size) - F.col("usual_size"), F.lit(0.0)), F.lit(_LARGEST_RISE))
 
     usual_pace = F.col("usual_trades") * RECENT_DAYS / F.greatest(F.col("age") - RECENT_DAYS, F.lit(RECENT_DAYS))
-    features = [
-        *map(F.col, tiers),
-        F.col("qual_segment") == CORPORATE,
-        F.col("peak"),
-        F.col("peak").isNull(),
-        F.col("usual_size").isNull(),
-        rise(F.col("peak"), F.col("usual_size")),
-        rise(F.col("recent_size"), F.col("usual_size")),
-        F.log1p("recent_trades") - F.log1p(usual_pace),
-        F.log1p("pause"),
-        F.col("pause") > DORMANT_DAYS,
-    ]
-    numbers = F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
-    return cases.select(*reviews.columns, numbers.alias("features"))
+    return {
+        **{f"tier_{number}": F.array_contains("ratings", rating) for number, rating in enumerate(ratings)},
+        "corporate": F.col("qual_segment") == CORPORATE,
+        "peak_size": F.col("peak"),
+        "no_valued_trade": F.col("peak").isNull(),
+        "no_history": F.col("usual_size").isNull(),
+        "peak_rise": rise("peak"),
+        "recent_rise": rise("recent_size"),
+        "pace_change": F.log1p("recent_trades") - F.log1p(usual_pace),
+        "pause": F.log1p("pause"),
+        "dormant": F.col("pause") > DORMANT_DAYS,
+    }
+
+
+def _feature_names(cases: DataFrame) -> list[str]:
+    return [name for name in cases.columns if name.startswith(_FEATURE_PREFIX)]
+
+
+def _zero_for_unknown(cases: DataFrame) -> DataFrame:
+    return cases.fillna(0.0, _feature_names(cases))
 
 
 def _holder_histories(days: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -95,23 +111,23 @@ def _holder_histories(days: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def train_triage(cases: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to the decided cases and save it, replacing an earlier model."""
-    decided = cases.where(F.col("suspicious").isin(0, 1)).select("suspicious", "features")
-
+    """Fit a logistic regression to the decided cases and save it. An earlier model is never overwritten."""
     # One featureless case of either verdict is a weak prior. It keeps the fit defined, and its scores off
     # 0 and 1, where all verdicts so far are the same.
-    width = cases.agg(F.max(F.size("features"))).first()[0] or 1
-    prior = report_lines(cases.sparkSession, suspicious=(0, 1)).withColumn("features", F.array_repeat(F.lit(0.0), width))
-    training = decided.unionByName(prior).withColumn("features", array_to_vector("features"))
-    LogisticRegression(labelCol="suspicious", regParam=0.01, tol=1e-5).fit(training).write().overwrite().save(model_path)
+    prior = report_lines(cases.sparkSession, suspicious=(0, 1))
+    training = _zero_for_unknown(union_all([cases.where(F.col("suspicious").isin(0, 1)), prior]))
+    stages = [
+        VectorAssembler(inputCols=_feature_names(cases), outputCol="features"),
+        LogisticRegression(labelCol="suspicious", regParam=0.01, tol=1e-5),
+    ]
+    Pipeline(stages=stages).fit(training).save(model_path)
 
 
 def score_cases(cases: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's probability that a case is suspicious, as a ``score`` strictly between 0 and 1."""
-    model = LogisticRegressionModel.load(model_path)
-    judged = model.transform(cases.withColumn("features", array_to_vector("features")))
+    """The saved model's probability that each case is suspicious, as a ``score`` strictly between 0 and 1."""
     score = vector_to_array("probability")[1] * (1 - 2 * _SCORE_MARGIN) + _SCORE_MARGIN
-    return judged.select(*cases.drop("features").columns, score.alias("score"))
+    judged = PipelineModel.load(model_path).transform(cases)
+    return judged.select("review_id", *HOLDING, "activity_date", score.alias("score"))
 
 
 def review_triage_model(

@@ -11,7 +11,6 @@ from tidemark.functions.dates import lookback_end, lookback_start, within
 from tidemark.functions.labels import NO_SEGMENT
 from tidemark.functions.money import lacks_history
 from tidemark.operators.alerts import HOLDER_TRAITS, WATCH_KEY, attach_holders, attach_threshold
-from tidemark.operators.frames import union_all
 from tidemark.operators.joins import lookup, lookup_on_day
 from tidemark.operators.ranking import rank_among
 from tidemark.operators.thresholds import THRESHOLD_GROUP
@@ -34,7 +33,7 @@ def gather_evidence(alerts: DataFrame, trades: DataFrame, windows: Windows) -> D
         *WATCH_KEY, raised, lookback_start(raised, windows).alias("since"), lookback_end(raised, windows).alias("until")
     )
     in_lookback = traded.between(F.col("since"), F.col("until"))
-    in_trigger = F.when(F.col("metric") == AVG, (traded > F.col("until")) & (traded <= raised)).otherwise(traded == raised)
+    in_trigger = traded.between(F.when(F.col("metric") == AVG, F.date_add("until", 1)).otherwise(raised), raised)
     matched = lookup(trades, bounds, ["risk_rating", *HOLDING], "inner", in_lookback | in_trigger)
     window_name = F.when(in_lookback, "lookback").otherwise("trigger").alias("window_name")
     return matched.select(*WATCH_KEY, raised, window_name, "txn_id", "trade_date", "txn_type", "amount_usd")

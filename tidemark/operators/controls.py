@@ -82,8 +82,9 @@ def explain_missing_history(trades: DataFrame, windows: Windows) -> DataFrame:
     """The days on which a holding traded with nothing earlier in either window, and the ``kind`` of each."""
     days = trades.dropna(subset=list(HOLDING)).groupBy(*HOLDING, "trade_date").agg(F.count("*").alias("trade_count"))
     previous = F.col("previous_date")
-    starts = days.withColumn("previous_date", F.lag("trade_date").over(Window.partitionBy(*HOLDING).orderBy("trade_date")))
-    starts = materialize(starts.where(previous.isNull() | (previous < lookback_start("trade_date", windows))), "starts")
+    in_order = Window.partitionBy(*HOLDING).orderBy("trade_date")
+    linked = days.withColumn("previous_date", F.lag("trade_date").over(in_order))
+    starts = materialize(linked.where(previous.isNull() | (previous < lookback_start("trade_date", windows))), "starts")
 
     # A nominee may start in every fund there is, so its first day is aggregated, not found by a window.
     first_days = starts.groupBy("holder_id").agg(F.min("trade_date").alias("first_day"))

@@ -53,7 +53,8 @@ def salted_lookup(
     is_hot = F.col(keys[0]).isin(list(hot))
     salt = F.when(is_hot | F.col(keys[0]).isNull(), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return lookup(facts.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*keys, "_salt"]).drop("_salt")
+    joined = lookup(facts.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*keys, "_salt"])
+    return joined.drop("_salt")
 
 
 def lookup_on_day(facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, bucket_days: int) -> DataFrame:

@@ -44,7 +44,7 @@ def lower_quantiles(
     ranges = _locate(targets.withColumn("_position", lower_position(F.col("percentile"), F.col("value_count"))), keys)
 
     def narrow(known: DataFrame, bucket: Column) -> DataFrame:
-        inside = values.join(F.broadcast(known), list(keys)).where(F.col("_value").between(F.col("_low"), F.col("_high")))
+        inside = values.join(F.broadcast(known), list(keys)).where("_value BETWEEN _low AND _high")
         return _locate(_histogram(inside, wanted, bucket), keys)
 
     for resolution in _RESOLUTIONS[1:]:

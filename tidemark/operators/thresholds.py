@@ -46,6 +46,11 @@ def take_thresholds(
     return lower_quantiles(stored_points, group, "increase", percentiles).withColumnsRenamed(_QUANTILE_NAMES)
 
 
+def calibrate(points: DataFrame, percentiles: Sequence[float] = PERCENTILES) -> DataFrame:
+    """The thresholds of the given points, computed now and stored."""
+    return materialize(take_thresholds(store_increases(points), percentiles), "thresholds")
+
+
 def estimate_thresholds(points: DataFrame, percentiles: Sequence[float], rank_error: float) -> DataFrame:
     """As ``take_thresholds`` within a rank error, without storing the points."""
     estimates = estimated_quantiles(points, THRESHOLD_GROUP, "increase", percentiles, rank_error)

@@ -33,16 +33,14 @@ _RATE_BUCKET_DAYS = 1
 
 @dataclass(frozen=True)
 class ValuationTables:
-    """What the trades of one period are matched with, and the holders and funds that have most of them.
-
-    Trades without transfers among them need no ``navs``.
-    """
+    """What the trades of one period are matched with, and the holders and funds that have most of them."""
 
     holders: DataFrame
     fund_terms: DataFrame
-    navs: DataFrame | None
+    navs: DataFrame
     rates: DataFrame
     hot_keys: Mapping[str, Collection[str]]
+    has_transfers: bool = True
 
 
 def attach_nav(trades: DataFrame, navs: DataFrame) -> DataFrame:
@@ -63,16 +61,15 @@ def value_trades(trades: DataFrame, tables: ValuationTables, nav_for_all: bool =
     Only transfers are valued by the fund's price, so other trades bypass that join and its shuffle,
     unless ``nav_for_all`` asks to see their price too. No trade is lost for want of a match.
     """
-    if tables.navs is None:
-        priced = trades.withColumn("nav", F.lit(None).cast("double"))
-    elif nav_for_all:
+    if nav_for_all:
         priced = attach_nav(trades, tables.navs)
     else:
-        transfers = attach_nav(trades.where(rules.is_transfer()), tables.navs)
+        # Where there can be no transfers the condition is plainly false, and Spark drops the whole branch.
+        transfers = attach_nav(trades.where(rules.is_transfer() & tables.has_transfers), tables.navs)
         priced = union_all([trades.where(~rules.is_transfer()), transfers])
     with_terms = salted_lookup(priced, tables.fund_terms, RULE_KEY, tables.hot_keys["fund_id"], TRADE_IDENTITY)
-    rated = attach_rate(with_terms.withColumn("needed_currency", rules.needed_currency()), tables.rates, "needed_currency")
-    valued = rated.withColumn("amount_usd", rules.amount_usd())
+    with_currency = with_terms.withColumn("needed_currency", rules.needed_currency())
+    valued = attach_rate(with_currency, tables.rates, "needed_currency").withColumn("amount_usd", rules.amount_usd())
     return salted_lookup(valued, tables.holders, ["holder_id"], tables.hot_keys["holder_id"], TRADE_IDENTITY)
 
 

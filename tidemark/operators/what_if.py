@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.alerts import WATCH_KEY
@@ -87,20 +87,11 @@ def label_setting(rows: DataFrame, windows: Windows) -> DataFrame:
 def workload_by_setting(points: DataFrame, alerts: DataFrame, settings: Sequence[Windows]) -> DataFrame:
     """Points, alerts and alerted holders per window setting and metric, and the holders shared with the first."""
     line = [*WINDOW_SETTING, "metric"]
-    per_setting = [
-        F.struct(
-            *[F.lit(getattr(windows, name)).alias(name) for name in WINDOW_SETTING],
-            F.count_if(
-                (F.col("trigger_months") == windows.trigger_months)
-                & (F.col("lookback_months") == windows.lookback_months)
-            ).alias("alerts"),
-        )
-        for windows in settings
-    ]
-    holders = alerts.groupBy("metric", "holder_id").agg(F.array(*per_setting).alias("settings"))
+    is_first = F.least(*[F.col(name) == getattr(settings[0], name) for name in WINDOW_SETTING])
     workload = (
-        holders.select("metric", (F.col("settings")[0]["alerts"] > 0).alias("shared"), F.inline("settings"))
-        .where(F.col("alerts") > 0)
+        alerts.groupBy(*line, "holder_id")
+        .agg(F.count("*").alias("alerts"))
+        .withColumn("shared", F.bool_or(is_first).over(Window.partitionBy("metric", "holder_id")))
         .groupBy(*line)
         .agg(
             F.sum("alerts").alias("alert_count"),

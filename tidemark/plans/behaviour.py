@@ -12,6 +12,7 @@ from tidemark.operators.alerts import HOLDER_TRAITS, attach_holders, by_day
 from tidemark.operators.comparison import MEASURE_COLUMNS, STATE, comparison_by_day
 from tidemark.operators.eligibility import TRADE_IDENTITY
 from tidemark.operators.frames import for_each
+from tidemark.operators.thresholds import calibrate
 from tidemark.plans.monitor import Monitor
 from tidemark.session import side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, SEGMENTS, Period, Settings
@@ -83,7 +84,7 @@ def regrouped_alerts(monitor: Monitor, keys: Sequence[str]) -> DataFrame:
     """Calibrate and detect with trades compared per ``keys``, which must include the holder."""
     thresholds, spans = side_by_side(
         monitor.spark,
-        lambda: monitor.calibrate(monitor.points(keys=keys)),
+        lambda: calibrate(monitor.points(keys=keys), monitor.settings.percentiles),
         lambda: materialize(monitor.compare(keys=keys), "comparisons"),
     )
     return monitor.using(monitor.segments, thresholds).alerts(spans, keys)

@@ -20,7 +20,8 @@ CALIBRATION_POINTS_SQL = f"{m.WITH_SEGMENTS} SELECT * FROM {m.points()}"
 
 DAILY_BREACHES_SQL = f"""
 {m.WITH_THRESHOLDS}
-SELECT as_of, metric, {m.SEGMENTS}, risk_rating, {m.HOLDING}, trigger_value, lookback_value, increase, percentile, threshold
+SELECT as_of, metric, {m.SEGMENTS}, risk_rating, {m.HOLDING},
+       trigger_value, lookback_value, increase, percentile, threshold
 FROM {m.breaches()}"""
 
 

@@ -8,7 +8,8 @@ raised AS (SELECT *, {m.months_before("first_as_of", 1)} AS m, {m.months_before(
 SELECT metric, risk_rating, {m.HOLDING}, first_as_of, if(trade_date <= m, 'lookback', 'trigger') AS window_name,
        txn_id, trade_date, txn_type, amount_usd
 FROM raised JOIN {m.monitored(m.DETECTION_PERIOD)} USING (risk_rating, {m.HOLDING})
-WHERE trade_date > y AND trade_date <= first_as_of AND (trade_date <= m OR metric = 'avg' OR trade_date = first_as_of)"""
+WHERE trade_date > y AND trade_date <= first_as_of
+  AND (trade_date <= m OR metric = 'avg' OR trade_date = first_as_of)"""
 
 ALERT_EPISODES_SQL = f"""
 {m.WITH_THRESHOLDS},
@@ -23,7 +24,8 @@ FROM numbered GROUP BY {m.HOLDING}, episode"""
 REVIEW_HIT_RATES_SQL = f"""
 {m.WITH_THRESHOLDS},
 judged AS (
-    SELECT coalesce(s.quant_segment, 'none') AS quant_segment, suspicious = 1 AS suspected, b.as_of IS NOT NULL AS flagged
+    SELECT coalesce(s.quant_segment, 'none') AS quant_segment,
+           suspicious = 1 AS suspected, b.as_of IS NOT NULL AS flagged
     FROM case_reviews r LEFT JOIN segments s ON s.holder_id = r.holder_id
     LEFT JOIN (SELECT DISTINCT {m.HOLDING}, as_of FROM {m.year_breaches()}) b
            ON b.holder_id = r.holder_id AND b.fund_id = r.fund_id AND b.as_of = r.activity_date
@@ -41,7 +43,8 @@ INVESTIGATION_QUEUE_SQL = f"""
 SELECT risk_rating, holder_id,
        CAST(row_number() OVER (PARTITION BY risk_rating ORDER BY max(trigger_value) DESC, count(*) DESC, holder_id)
             AS INTEGER) AS queue_rank,
-       count(*) AS alert_count, count(DISTINCT fund_id) AS fund_count, count(*) FILTER ({m.NO_HISTORY}) AS no_history_count,
+       count(*) AS alert_count, count(DISTINCT fund_id) AS fund_count,
+       count(*) FILTER ({m.NO_HISTORY}) AS no_history_count,
        max(trigger_value) AS largest_trigger, min(first_as_of) AS first_as_of
 FROM {m.alerts()} GROUP BY risk_rating, holder_id QUALIFY queue_rank <= 100"""
 

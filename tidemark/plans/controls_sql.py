@@ -30,8 +30,11 @@ WITH quotes AS (
 days AS (
     SELECT kind, series_id, day, avg(quote) AS mean, count(DISTINCT quote) AS different,
            lag(day) OVER earlier AS day_before, lag(avg(quote)) OVER earlier AS mean_before
-    FROM quotes WHERE usable GROUP BY kind, series_id, day WINDOW earlier AS (PARTITION BY kind, series_id ORDER BY day)),
-sizes AS (SELECT kind, series_id, count(*) AS quote_count, count(*) FILTER (NOT usable) AS rejected_count FROM quotes GROUP BY ALL)
+    FROM quotes WHERE usable GROUP BY kind, series_id, day
+    WINDOW earlier AS (PARTITION BY kind, series_id ORDER BY day)),
+sizes AS (
+    SELECT kind, series_id, count(*) AS quote_count, count(*) FILTER (NOT usable) AS rejected_count
+    FROM quotes GROUP BY ALL)
 SELECT kind, series_id, quote_count, rejected_count, count(day) AS quoted_days,
        count(*) FILTER (different > 1) AS conflict_days, min(day) AS first_date, max(day) AS last_date,
        CAST(max(day - day_before) AS INTEGER) AS longest_gap_days,
@@ -47,7 +50,8 @@ FROM (
            count(*) FILTER (delay > 0) AS late_count,
            count(*) FILTER (CAST(booked_at AS DATE) > last_day(trade_date)) AS after_month_end_count,
            list(delay ORDER BY delay) FILTER (delay IS NOT NULL) AS sorted
-    FROM (SELECT *, CAST(CAST(booked_at AS DATE) - trade_date AS INTEGER) AS delay FROM {m.eligible("ALL", m.WHOLE_LEDGER)})
+    FROM (SELECT *, CAST(CAST(booked_at AS DATE) - trade_date AS INTEGER) AS delay
+          FROM {m.eligible("ALL", m.WHOLE_LEDGER)})
     GROUP BY ALL)"""
 
 WINDOW_CALENDAR_SQL = f"""
@@ -67,13 +71,15 @@ WITH days AS (
     WHERE holder_id IS NOT NULL AND fund_id IS NOT NULL GROUP BY ALL),
 looked_back AS (
     SELECT *, (SELECT max(e.trade_date) FROM days e
-               WHERE e.holder_id = d.holder_id AND e.fund_id = d.fund_id AND e.trade_date < d.trade_date) AS previous_date,
+               WHERE e.holder_id = d.holder_id AND e.fund_id = d.fund_id
+                 AND e.trade_date < d.trade_date) AS previous_date,
            min(trade_date) OVER (PARTITION BY holder_id) AS first_day
     FROM days d)
 SELECT {m.HOLDING}, trade_date,
        CASE WHEN previous_date IS NOT NULL THEN 'dormant' WHEN first_day < trade_date THEN 'new_fund'
             ELSE 'new_holder' END AS kind, previous_date, trade_count
-FROM looked_back WHERE previous_date IS NULL OR previous_date <= {m.months_before(m.months_before("trade_date", 1), 12)}"""
+FROM looked_back
+WHERE previous_date IS NULL OR previous_date <= {m.months_before(m.months_before("trade_date", 1), 12)}"""
 
 
 def _turnover(grain: str, fund: str, month: str) -> str:

@@ -1,137 +1,40 @@
-"""The monitor's stages over one register: valuation, segmentation, calibration and detection."""
+"""The monitor's stages over one register: segmentation, calibration and detection."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Sequence
-from dataclasses import dataclass, field, replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import within
 from tidemark.functions.money import dollars, ticks
-from tidemark.operators import alerts, comparison, dimensions, quotes, segmentation, thresholds, valuation
-from tidemark.operators.eligibility import ledger_period, select_trades
-from tidemark.operators.joins import find_hot_keys
-from tidemark.session import Once, side_by_side
-from tidemark.settings import DEFAULTS, HOLDING, NO_HISTORY_INCREASE, SEGMENTS, TRANSFER, Period, Scenario, Settings
-from tidemark.sources.register import Register, schemas_with_rating
+from tidemark.operators import alerts, comparison, segmentation, thresholds
+from tidemark.operators.valuation import value_trades
+from tidemark.plans.valuer import Valuer
+from tidemark.session import side_by_side
+from tidemark.settings import HOLDING, NO_HISTORY_INCREASE, SEGMENTS, Period
 from tidemark.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
-class Monitor:
+class Monitor(Valuer):
     """Builds each stage's DataFrame from the source tables.
 
     What several stages need, such as profiles and thresholds, is computed on first use and kept in the
     shared scratch folder. Segments and thresholds that are given are taken as they are.
     """
 
-    register: Register
-    settings: Settings = DEFAULTS
     given_segments: DataFrame | None = None
     given_thresholds: DataFrame | None = None
-    keeps_lookups: bool = False
-    _once: Once = field(default_factory=Once, repr=False)
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Monitor:
-        return cls(Register.from_folder(spark, data_dir, schemas_with_rating(settings.rating_column)), settings)
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.register.spark
 
     def using(self, segments: DataFrame, thresholds: DataFrame | None = None) -> Monitor:
-        """A monitor under the given segments and thresholds. Without thresholds it calibrates its own."""
-        return replace(self, given_segments=segments, given_thresholds=thresholds)
-
-    def for_batches(self) -> Monitor:
-        """A monitor that prepares holders, fund terms and quotes only once, for working on many small ledgers."""
-        return replace(self, keeps_lookups=True)
-
-    def _keep(self, build: Callable[[], DataFrame], name: str, *variant: Hashable) -> DataFrame:
-        return self._once((name, *variant), lambda: materialize(build(), name))
-
-    def _lookup_table(self, build: Callable[[], DataFrame], name: str, *variant: Hashable) -> DataFrame:
-        return self._keep(build, name, *variant) if self.keeps_lookups else build()
-
-    def _tables(self, *names: str) -> list[DataFrame]:
-        self.register.check()
-        return [self.register[name] for name in names]
-
-    def _ledger(self, in_its_place: DataFrame | None = None) -> DataFrame:
-        return self._tables("ledger")[0] if in_its_place is None else in_its_place
-
-    # Valuation
+        """A monitor under the given segments and thresholds.
 
-    @property
-    def whole_period(self) -> Period:
-        """From the ledger's first to its last trade date. Without dated rows, any period is as empty."""
-        found = self._once("whole_period", lambda: ledger_period(self._ledger()))
-        return found or self.settings.segmentation_period
-
-    def trades(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
-        """The eligible rows of the register's ledger, or of ``ledger`` in its place."""
-        return select_trades(self._ledger(ledger), scenario, period)
-
-    def navs(self, period: Period, carry: bool = False) -> DataFrame:
-        spans = partial(quotes.nav_spans, *self._tables("fund_prices"), period, carry)
-        return self._lookup_table(lambda: quotes.clip_spans(spans(), period), "navs", period, carry)
-
-    def rates(self, period: Period, carry: bool = False) -> DataFrame:
-        spans = partial(quotes.rate_spans, *self._tables("fx_rates"), period, carry)
-        return self._lookup_table(lambda: quotes.clip_spans(spans(), period), "rates", period, carry)
-
-    def holder_ratings(self, rating_column: str | None = None) -> DataFrame:
-        column = rating_column or self.settings.rating_column
-        ratings = partial(dimensions.count_holder_ratings, *self._tables("holders", "holder_info"), column)
-        return self._lookup_table(ratings, "ratings", column)
-
-    def valued(
-        self, scenario: Scenario, period: Period, ledger: DataFrame | None = None, audit: bool = False, carry: bool = False
-    ) -> DataFrame:
-        """Every eligible trade with everything that describes it, once per combination of matches.
-
-        ``audit`` shows the fund's price also for trades that do not need it. ``carry`` continues each price
-        and rate at its last quote up to the period's end.
+        Detection needs only each holder's ``quant_segment``. Without thresholds the monitor calibrates its
+        own, for which the segments must have ``qual_segment`` too.
         """
-        tables = self._valuation_tables(scenario, period, ledger, carry, with_navs=audit or carry or TRANSFER in scenario.types)
-        return valuation.value_trades(self.trades(scenario, period, ledger), tables, nav_for_all=audit)
-
-    def _valuation_tables(
-        self, scenario: Scenario, period: Period, ledger: DataFrame | None, carry: bool, with_navs: bool
-    ) -> valuation.ValuationTables:
-        column = self.settings.rating_column
-        holders = partial(dimensions.describe_holders, *self._tables("holders", "holder_info"), column)
-        terms = partial(dimensions.fund_terms, *self._tables("funds", "pricing_rules", "minimum_rules"), scenario.types)
-        return valuation.ValuationTables(
-            *side_by_side(
-                self.spark,
-                lambda: self._lookup_table(holders, "holders"),
-                lambda: self._lookup_table(terms, "terms", scenario.types),
-                lambda: self.navs(period, carry) if with_navs else None,
-                lambda: self.rates(period, carry),
-                lambda: find_hot_keys(self._ledger(ledger).where(within("trade_date", period)), HOLDING),
-            )
-        )
-
-    def activity(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
-        """The valued trades as rows of activity: far cheaper than ``valued`` for stages that only add them up.
-
-        A holder's repeated info rows are not counted yet. They are where the sums meet the holder tables.
-        """
-        cash_types = tuple(code for code in scenario.types if code != TRANSFER)
-        funds, *rules = self._tables("funds", "pricing_rules", "minimum_rules")
-        repeats, trades, rates, navs = side_by_side(
-            self.spark,
-            partial(self._keep, lambda: dimensions.count_repeated_terms(funds, *rules, cash_types), "repeats", cash_types),
-            partial(self.trades, scenario, period, ledger),
-            partial(self.rates, period),
-            lambda: self.navs(period) if TRANSFER in scenario.types else None,
-        )
-        return valuation.weigh_trades(trades, repeats, rates, funds, navs)
+        return replace(self, given_segments=segments, given_thresholds=thresholds)
 
     # Segmentation
 
@@ -157,27 +60,26 @@ class Monitor:
             return self.given_segments
         return self.segments_of(self.settings.segmentation_period)
 
+    def while_segmenting(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Compute and store something that does not need the segments, while they are being computed."""
+        return side_by_side(self.spark, lambda: self.segments, lambda: materialize(build(), "ahead"))[1]
+
     def rated_holders(self, rating_column: str | None = None) -> DataFrame:
         """The monitored holders with both segments, once per distinct rating."""
-        return self._lookup_table(
-            lambda: segmentation.attach_segments(self.holder_ratings(rating_column), self.segments),
-            "rated",
-            rating_column,
-            self.given_segments,
-        )
+
+        def build() -> DataFrame:
+            return segmentation.attach_segments(self.holder_ratings(rating_column), self.segments)
+
+        return self._lookup_table(build, "rated", rating_column, self.given_segments)
 
     def monitored_trades(self, period: Period) -> DataFrame:
         """The trades behind the comparisons, one by one, with segments and amounts rounded to ticks."""
         scenario = self.settings.monitoring_scenario
-        tables, segments = side_by_side(
-            self.spark,
-            lambda: self._valuation_tables(scenario, period, None, carry=False, with_navs=TRANSFER in scenario.types),
-            lambda: self.segments,
-        )
+        tables, _ = side_by_side(self.spark, lambda: self.valuation_tables(scenario, period), lambda: self.segments)
 
         # Segments go onto the holders first, so that the trades are joined by holder only once.
-        tables = replace(tables, holders=segmentation.attach_segments(tables.holders, segments))
-        monitored = valuation.value_trades(self.trades(scenario, period), tables).dropna(subset=["fund_id", *SEGMENTS])
+        tables = replace(tables, holders=segmentation.attach_segments(tables.holders, self.segments))
+        monitored = value_trades(self.trades(scenario, period), tables).dropna(subset=["fund_id", *SEGMENTS])
         return monitored.withColumn("amount_usd", dollars(ticks(F.col("amount_usd"))))
 
     def monitored_activity(self, period: Period | None = None, ledger: DataFrame | None = None) -> DataFrame:
@@ -185,10 +87,6 @@ class Monitor:
         activity = self.activity(self.settings.monitoring_scenario, period or self.settings.detection_period, ledger)
         return activity.where(F.col("fund_id").isNotNull())
 
-    def while_segmenting(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Compute and store something that does not need the segments, while they are being computed."""
-        return side_by_side(self.spark, lambda: self.segments, lambda: materialize(build(), "ahead"))[1]
-
     # Calibration
 
     def points(self, period: Period | None = None, keys: Sequence[str] = HOLDING) -> DataFrame:
@@ -197,21 +95,15 @@ class Monitor:
         increases = self.while_segmenting(
             lambda: thresholds.observed_increases(self.monitored_activity(period), period, self.settings.windows, keys)
         )
-        segments = self.segments
-        if "qual_segment" not in segments.columns:
-            segments = self.rated_holders().select("holder_id", *SEGMENTS).distinct()
-        return thresholds.as_points(increases, segments)
-
-    def calibrate(self, points: DataFrame, percentiles: Sequence[float] | None = None) -> DataFrame:
-        """The thresholds of the given points, computed now and stored."""
-        stored = thresholds.store_increases(points)
-        return materialize(thresholds.take_thresholds(stored, percentiles or self.settings.percentiles), "thresholds")
+        return thresholds.as_points(increases, self.segments)
 
     @property
     def thresholds(self) -> DataFrame:
         if self.given_thresholds is not None:
             return self.given_thresholds
-        return self._once(("thresholds", self.given_segments), lambda: self.calibrate(self.points()))
+        return self._once(
+            ("thresholds", self.given_segments), lambda: thresholds.calibrate(self.points(), self.settings.percentiles)
+        )
 
     def while_calibrating(self, build: Callable[[], DataFrame]) -> DataFrame:
         """As ``while_segmenting``. Under given thresholds there is nothing to wait for, so nothing is stored."""
@@ -235,14 +127,16 @@ class Monitor:
 
     def breaches(self, spans: DataFrame | None = None, keys: Sequence[str] = HOLDING) -> DataFrame:
         """The spans of days on which a compared group stood above its threshold, by default in detection."""
-        return self._above_threshold(comparison.increase_spans, spans, keys)
+        return self._above_threshold(lambda: comparison.increase_spans(self._or_detection(spans, keys), keys))
 
     def alerts(self, spans: DataFrame | None = None, keys: Sequence[str] = HOLDING) -> DataFrame:
         """One alert per distinct breaching state, by default in detection."""
-        return self._above_threshold(comparison.distinct_increases, spans, keys).select(alerts.alert_columns(keys))
+        raised = self._above_threshold(lambda: comparison.distinct_increases(self._or_detection(spans, keys), keys))
+        return raised.select(alerts.alert_columns(keys))
 
-    def _above_threshold(
-        self, increases_of: Callable[..., DataFrame], spans: DataFrame | None, keys: Sequence[str]
-    ) -> DataFrame:
-        increases = self.while_calibrating(lambda: increases_of(self.compare(keys=keys) if spans is None else spans, keys))
+    def _or_detection(self, spans: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        return self.compare(keys=keys) if spans is None else spans
+
+    def _above_threshold(self, find_increases: Callable[[], DataFrame]) -> DataFrame:
+        increases = self.while_calibrating(find_increases)
         return alerts.find_breaches(increases, self.rated_holders(), self.thresholds, self.settings.risk_tiers)

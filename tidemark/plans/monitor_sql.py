@@ -81,7 +81,8 @@ def eligible(scenario: str, period: Dates, ledger: str = LEDGER) -> str:
 
 def holder_dimension(rating: str = "risk_rating") -> str:
     return f"""(
-    SELECT h.holder_id, if(coalesce(holder_type, 'Individual') = 'Individual', 'Individual', 'Corporate') AS qual_segment,
+    SELECT h.holder_id,
+           if(coalesce(holder_type, 'Individual') = 'Individual', 'Individual', 'Corporate') AS qual_segment,
            coalesce(i.{rating}, 'Standard List') AS risk_rating
     FROM holders h LEFT JOIN holder_info i ON i.holder_id = h.holder_id)"""
 
@@ -125,7 +126,8 @@ def valued(scenario: str, period: Dates, ledger: str = LEDGER, rating: str = "ri
     return f"""(
     WITH fx AS {daily_fx(period)}
     SELECT t.*, h.qual_segment, h.risk_rating, f.base_currency, r.price_frequency, r.min_amount, r.min_units,
-           CASE WHEN units_confirmed > 0 THEN units_confirmed WHEN units_allotted > 0 THEN units_allotted ELSE 0 END AS units,
+           CASE WHEN units_confirmed > 0 THEN units_confirmed
+                WHEN units_allotted > 0 THEN units_allotted ELSE 0 END AS units,
            n.quote AS nav, n.quoted_on AS nav_quoted_on, x.quote AS txn_fx, b.quote AS base_fx,
            if(t.txn_type = '05', b.quoted_on, x.quoted_on) AS rate_quoted_on,
            if(t.txn_type = '05', units * n.quote * b.quote, settlement_amount * x.quote) AS amount_usd
@@ -202,7 +204,8 @@ def increases(compared: str, group: str) -> str:
     return f"""(
     SELECT * FROM (
         SELECT as_of, {group}, unnest(['avg', 'peak']) AS metric, unnest([trigger_avg, trigger_peak]) AS trigger_value,
-               unnest([lookback_avg, lookback_peak]) AS lookback_value, unnest([increase_avg, increase_peak]) AS increase
+               unnest([lookback_avg, lookback_peak]) AS lookback_value,
+               unnest([increase_avg, increase_peak]) AS increase
         FROM {compared})
     WHERE increase > 0)"""
 

@@ -6,7 +6,8 @@ HOLDER_PROFILES_SQL = f"SELECT * FROM {m.profiles()}"
 
 PEER_MEANS_SQL = f"""
 SELECT qual_segment, count(*) AS holder_count, avg(avg_daily_amount) AS mean_daily_amount,
-       avg(avg_daily_count) AS mean_daily_count, count(*) FILTER (quant_segment LIKE 'High Value%') AS high_value_holders,
+       avg(avg_daily_count) AS mean_daily_count,
+       count(*) FILTER (quant_segment LIKE 'High Value%') AS high_value_holders,
        count(*) FILTER (quant_segment LIKE '%High Volume') AS high_volume_holders
 FROM {m.segments()} GROUP BY qual_segment"""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import cross_rates, dimensions, quotes, transfers, valuation
 from tidemark.operators.eligibility import TRADE_COLUMNS, select_trades
-from tidemark.plans.monitor import Monitor
+from tidemark.plans.valuer import Valuer
 from tidemark.settings import DEFAULTS, Period, Scenario, Settings
 from tidemark.sources.register import Register, schemas_with_rating
 
@@ -55,25 +55,27 @@ def daily_fx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 def valuation_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each valued trade with the units, price and rates behind its amount, and when they were quoted."""
-    monitor = Monitor.from_folder(spark, data_dir, settings)
-    return valuation.show_factors(monitor.valued(*_scope(settings), audit=True))
+    valuer = Valuer.from_folder(spark, data_dir, settings)
+    tables = valuer.valuation_tables(*_scope(settings))
+    return valuation.show_factors(valuation.value_trades(valuer.trades(*_scope(settings)), tables, nav_for_all=True))
 
 
 def unvalued_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The eligible trades that get no dollar value, and so escape comparison, with the missing factor."""
-    return valuation.explain_unvalued(Monitor.from_folder(spark, data_dir, settings).valued(*_scope(settings)))
+    return valuation.explain_unvalued(Valuer.from_folder(spark, data_dir, settings).valued(*_scope(settings)))
 
 
 def carried_quote_valuation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trades valued at the last known quotes even after a series has ended, with the age of those quotes."""
-    monitor = Monitor.from_folder(spark, data_dir, settings)
-    return valuation.contrast_carried(monitor.valued(*_scope(settings), carry=True))
+    valuer = Valuer.from_folder(spark, data_dir, settings)
+    tables = valuer.valuation_tables(*_scope(settings), carry=True)
+    return valuation.contrast_carried(valuation.value_trades(valuer.trades(*_scope(settings)), tables))
 
 
 def below_minimum_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trades that are smaller than their fund's minimum amount or minimum units."""
-    monitor = Monitor.from_folder(spark, data_dir, settings)
-    return valuation.find_below_minimum(monitor.valued(*_scope(settings)), monitor.rates(settings.segmentation_period))
+    valuer = Valuer.from_folder(spark, data_dir, settings)
+    return valuation.find_below_minimum(valuer.valued(*_scope(settings)), valuer.rates(settings.segmentation_period))
 
 
 def rules_in_force(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,10 +98,10 @@ def cross_rate_valuation(spark: SparkSession, data_dir: str, settings: Settings
 
 def transfer_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every transfer in the ledger whose two sides can be paired, valued once."""
-    monitor = Monitor.from_folder(spark, data_dir, settings)
-    period = monitor.whole_period
-    pairs = transfers.pair_transfers(monitor.trades(settings.segmentation_scenario, period))
-    return transfers.value_transfers(pairs, monitor.register["funds"], monitor.navs(period), monitor.rates(period))
+    valuer = Valuer.from_folder(spark, data_dir, settings)
+    period = valuer.whole_period
+    pairs = transfers.pair_transfers(valuer.trades(settings.segmentation_scenario, period))
+    return transfers.value_transfers(pairs, valuer.register["funds"], valuer.navs(period), valuer.rates(period))
 
 
 def transfer_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -94,7 +94,8 @@ GROUP BY fund_id, trade_date, units HAVING count(DISTINCT holder_id) = 2"""
 
 TRANSFER_GROUPS_SQL = f"""
 WITH RECURSIVE transfers AS MATERIALIZED ({TRANSFER_VALUES_SQL}),
-links AS MATERIALIZED (SELECT holder_a AS a, holder_b AS b FROM transfers UNION SELECT holder_b, holder_a FROM transfers),
+links AS MATERIALIZED (
+    SELECT holder_a AS a, holder_b AS b FROM transfers UNION SELECT holder_b, holder_a FROM transfers),
 reached(holder_id, origin) AS (
     SELECT a, a FROM links GROUP BY a HAVING a < min(b)
     UNION

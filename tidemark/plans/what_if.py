@@ -17,6 +17,7 @@ from tidemark.operators.thresholds import (
     THRESHOLD_GROUP,
     as_points,
     backtest_thresholds,
+    calibrate,
     observed_increases,
     store_increases,
     take_thresholds,
@@ -37,7 +38,7 @@ def threshold_tuning(
     monitor = Monitor.from_folder(spark, data_dir, settings)
     thresholds, increases = side_by_side(
         spark,
-        lambda: monitor.calibrate(monitor.points(), [percent / 100 for percent in percents]),
+        lambda: calibrate(monitor.points(), [percent / 100 for percent in percents]),
         lambda: materialize(distinct_increases(monitor.compare(), HOLDING), "increases"),
     )
     rated = attach_holders(increases, monitor.rated_holders())

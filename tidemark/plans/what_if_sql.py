@@ -45,7 +45,8 @@ LEFT JOIN later USING (metric, {m.SEGMENTS}) GROUP BY metric, {m.SEGMENTS}, perc
 
 
 def _year_alerts(ledger: str) -> str:
-    return f"(SELECT {_WATCHED}, count(*) AS n, max(increase) AS top FROM {m.alerts(m.year_breaches(ledger))} GROUP BY ALL)"
+    raised = m.alerts(m.year_breaches(ledger))
+    return f"(SELECT {_WATCHED}, count(*) AS n, max(increase) AS top FROM {raised} GROUP BY ALL)"
 
 
 CORRECTION_IMPACT_SQL = f"""

@@ -113,6 +113,14 @@ class Scenario:
     def types(self) -> tuple[str, ...]:
         return tuple(self.excluded_subtypes)
 
+    @property
+    def cash_types(self) -> tuple[str, ...]:
+        return tuple(code for code in self.types if code != TRANSFER)
+
+    @property
+    def has_transfers(self) -> bool:
+        return TRANSFER in self.types
+
 
 # Change in behaviour looks at purchases and redemptions; segmentation adds transfers.
 CIB = Scenario("CIB", {PURCHASE: ("1", "2", "3"), REDEMPTION: ("4", "5", "6")})

@@ -69,7 +69,8 @@ class SegmentsStream(BatchwiseJob):
             )
         )
         self.profiles.upsert(registered_totals(totals, self.monitor.holder_ratings()), _add_profiles, step)
-        segmented = segment_holders(profile_holders(self.profiles.read().withColumn("trade_days", F.size("dates").cast("bigint"))))
+        so_far = self.profiles.read().withColumn("trade_days", F.size("dates").cast("bigint"))
+        segmented = segment_holders(profile_holders(so_far))
         figures = [name for name in PROFILES if name not in ("holder_id", *SEGMENTS)]
         self.segments.overwrite(segmented.select("holder_id", *SEGMENTS, *figures))
 
