@@ -20,6 +20,7 @@ from tidemark.jobs.snapshots import Snapshot
 from tidemark.operators.corrections import track_corrections
 from tidemark.settings import DEFAULTS
 from tidemark.sources.folders import Folder
+from tidemark.sources.schemas import THRESHOLDS
 from tidemark.sources.stored_table import Step, StoredTable
 
 YEAR = DEFAULTS.segmentation_period
@@ -58,6 +59,25 @@ def test_new_settings_repeat_their_stage_and_the_later_ones(spark, tmp_path, out
     assert {file.read_text().count("\n") for file in Path(output.path).glob("alerts_*/*.csv")} == {1}
 
 
+def test_repeated_lines_of_an_edited_thresholds_file_are_averaged_and_alert_once(spark, tmp_path, output):
+    ledger = [trade("2016-06-01", 100.0), trade("2017-01-10", 300.0)]
+    data_dir = write_register(tmp_path / "in", ledger=ledger, holders=[("H", None)])
+    header, line = ",".join(THRESHOLDS), "Individual,S,0.75"
+    files = {
+        "segments": "holder_id,quant_segment\nH,S\n",
+        "thresholds_avg": f"{header}\n{line},1.5\n{line},2.5\n",
+        "thresholds_peak": f"{header}\n{line},2\n{line},4\n",
+    }
+    for name, content in files.items():
+        Path(output.path, name).mkdir(parents=True)
+        Path(output.path, name, "edited.csv").write_text(content)
+        Path(output.path, name, "_SUCCESS").touch()
+    main(["detect", "--input", data_dir, "--output", output.path])
+    main(["daily", "--day", "2017-02-01", "--input", data_dir, "--output", output.path])
+    alerts = StoredTable(output / "alert_table").read().select("metric", "first_as_of", "last_as_of")
+    assert_same_rows(alerts, [("avg", day("2017-01-10"), day("2017-02-01"))])
+
+
 def test_nothing_is_written_without_sources_or_saved_thresholds(spark, tmp_path, awkward_dir, output):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         main(["run", "--input", str(tmp_path), "--output", output.path])

@@ -84,7 +84,7 @@ def test_salting_finds_the_hot_key_and_evens_out_the_tasks_without_changing_the_
     task_sizes = [
         row["count"] for row in salted.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     ]
-    assert 7 in hot and max(task_sizes) < 2 * sum(task_sizes) / 8
+    assert hot == [7] and max(task_sizes) < 2 * sum(task_sizes) / 8
     assert_same_rows(salted, facts.join(table, "key", "left").select(*salted.columns))
 
 

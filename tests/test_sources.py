@@ -13,14 +13,17 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.builders import arrow_table, day, frame, trade, write_register
-from tests.comparing import assert_same_rows, plan_of
-from tidemark import CIB, Register
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
+from tidemark import ALL, CIB, Monitor, Register
 from tidemark.jobs.ingest import extract_trades, load_ledger_dump
+from tidemark.jobs.results_sql import VALUED_TRADES_SQL
 from tidemark.operators.eligibility import TRADE_COLUMNS, select_trades
+from tidemark.operators.frames import finite_numbers
+from tidemark.operators.valuation import VALUED_COLUMNS
 from tidemark.settings import DEFAULTS
 from tidemark.sources.csv_files import read_csv, write_csv
 from tidemark.sources.database import Database, open_register
-from tidemark.sources.schemas import TABLES, SchemaError
+from tidemark.sources.schemas import SOURCE_TABLES, TABLES, SchemaError
 from tidemark.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 
 TRICKY_TEXT = [
@@ -137,6 +140,15 @@ def test_a_query_maps_other_names_and_types_onto_a_declared_table(spark, databas
     )
 
 
+def test_trades_can_be_valued_straight_from_a_database(spark, database, awkward_dir):
+    whole, files = Database(database.url.replace("register", "whole")), Register.from_folder(spark, awkward_dir)
+    for name in SOURCE_TABLES:
+        finite_numbers(files[name]).write.jdbc(whole.url, name)
+    year = DEFAULTS.segmentation_period
+    valued = Monitor(open_register(spark, whole, year)).valued(ALL, year)
+    assert_matches_sql(valued.select(*VALUED_COLUMNS), VALUED_TRADES_SQL, awkward_dir)
+
+
 def test_database_errors_are_raised_and_credentials_are_never_shown(spark, database):
     # The password is made up for this test.
     assert "not-a-real-password" not in repr(

@@ -22,6 +22,7 @@ from tidemark.settings import ALL, CIB, DEFAULTS, Period, Settings
 from tidemark.sources.database import Database, open_register
 from tidemark.sources.folders import Folder
 from tidemark.sources.register import Register, schemas_with_rating
+from tidemark.sources.stored_table import Step
 from tidemark.streaming.behaviour import AlertsStream, DailyActivityStream, SegmentsStream
 from tidemark.streaming.feeds import read_feed
 from tidemark.streaming.prices import DailyNavStream
@@ -73,9 +74,24 @@ class Commands:
         """Save a snapshot of a period's valued trades."""
         self._run().snapshot(SCENARIOS[self.args.scenario], self._period()).write()
 
+    def refresh(self) -> None:
+        """Merge a delivery of new ledger rows into a snapshot or, without a delivery, all corrections."""
+        register = self._register()
+        snapshot = self._run().snapshot(SCENARIOS[self.args.scenario], self._period())
+        if not snapshot.table.exists():
+            raise SystemExit("there is no snapshot of this scenario and period; make it with the value command")
+        if self.args.delivery:
+            delivery = Register.from_folder(self.spark, self.args.delivery)
+            snapshot.add_trades(delivery["ledger"], Step(f"delivery {delivery.origin}"))
+        else:
+            snapshot.apply_corrections(register["ledger"], register["corrections"])
+
     def daily(self) -> None:
-        """Merge one day's alerts into the lasting alert table, after those of any days missed."""
-        table = AlertTable(self._run().saved_monitor(), self.output / "alert_table")
+        """Merge a day's alerts into the lasting alert table, which starts from the saved detection, if any."""
+        run = self._run()
+        table = AlertTable(run.saved_monitor(), self.output / "alert_table")
+        if all(map(run.outputs.receipt, STAGES["detection"])):
+            table.start_from(run.outputs.read_by_metric("alerts"))
         table.catch_up(Period(self.args.since or self.args.day, self.args.day))
 
     def backfill(self) -> None:
@@ -199,12 +215,14 @@ def build_parser() -> ArgumentParser:
     command(Commands.run).add_argument("--stop-after", choices=STAGES)
     for method in (Commands.segment, Commands.calibrate, Commands.detect):
         command(method)
-    for method in (Commands.value, Commands.extract, Commands.backfill):
+    for method in (Commands.value, Commands.refresh, Commands.extract, Commands.backfill):
         over_period = command(method)
         over_period.add_argument("--first", **day, required=True)
         over_period.add_argument("--last", **day, required=True)
         if method is not Commands.backfill:
             over_period.add_argument("--scenario", choices=SCENARIOS, required=True)
+        if method is Commands.refresh:
+            over_period.add_argument("--delivery", metavar="FOLDER", help="folder with the new rows as ledger.parquet")
     daily = command(Commands.daily)
     daily.add_argument("--day", **day, required=True)
     daily.add_argument("--since", **day, help="also run each unfinished day from this one on")

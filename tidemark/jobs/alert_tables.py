@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.dates import month_of
 from tidemark.jobs.monitoring import scratch_run
 from tidemark.operators.activity import sum_activity
-from tidemark.operators.alerts import WATCH_KEY, merge_alerts
+from tidemark.operators.alerts import WATCH_KEY, alert_columns, merge_alerts
 from tidemark.plans.monitor import Monitor
 from tidemark.session import in_order
 from tidemark.settings import DEFAULTS, HOLDING, Period, Settings
@@ -34,6 +34,11 @@ class AlertTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def start_from(self, alerts: DataFrame) -> None:
+        """Fill a new table with alerts that were raised before it existed. An existing table is left alone."""
+        if not self.table.exists():
+            self.table.overwrite(alerts.select(alert_columns()))
+
     def detect(self, *runs: Period) -> None:
         """Evaluate each run of days on the year of trades and quotes that ends with it."""
         self._merge_runs("detected", runs, lambda days: self.monitor.monitored_activity(Period.year_ending(days.last)))

@@ -8,7 +8,7 @@ from tidemark.jobs.snapshots import Snapshot
 from tidemark.operators.activity import as_activity
 from tidemark.operators.alerts import show_thresholds
 from tidemark.operators.segmentation import holder_totals, profile_holders, segment_holders
-from tidemark.operators.thresholds import as_points, calibrate, observed_increases, widen_thresholds
+from tidemark.operators.thresholds import as_points, average_repeats, calibrate, observed_increases, widen_thresholds
 from tidemark.plans.monitor import Monitor
 from tidemark.session import side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, Period, Scenario, Settings
@@ -87,7 +87,8 @@ class MonitoringRun:
 
     def saved_monitor(self) -> Monitor:
         """A monitor that detects under the saved segments and thresholds. Fails if any of them is missing."""
-        return self.monitor.using(self.outputs.read("segments"), self.outputs.read_by_metric("thresholds"))
+        thresholds = average_repeats(self.outputs.read_by_metric("thresholds"))
+        return self.monitor.using(self.outputs.read("segments"), thresholds)
 
     def save_segments(self, profiles: DataFrame) -> None:
         self.outputs.save({"profiles": profiles, "segments": segment_holders(profiles)}, self._receipt("segmentation"))

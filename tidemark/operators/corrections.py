@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.money import finite
 from tidemark.functions.valuation import positive
 from tidemark.operators.frames import finite_numbers
 from tidemark.operators.joins import lookup
@@ -15,14 +16,17 @@ CORRECTED_FIELDS = ("settlement_amount", "units_confirmed", "units_allotted")
 
 def _rank() -> Column:
     """1, 2 or 3 by a correction's last positive field; null if it has none and so does not count."""
-    return F.greatest(*[F.when(F.col(name) > 0, rank) for rank, name in enumerate(CORRECTED_FIELDS, start=1)])
+    return F.greatest(*[F.when(finite(name) > 0, rank) for rank, name in enumerate(CORRECTED_FIELDS, start=1)])
+
+
+def _counting(corrections: DataFrame) -> DataFrame:
+    return finite_numbers(corrections.where(F.col("txn_id").isNotNull() & _rank().isNotNull()))
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """Per txn_id the ``winner``: the counting correction of the highest rank, then of the highest id."""
     bid = F.struct(_rank().alias("correction_rank"), "correction_id", "settlement_amount")
-    counting = finite_numbers(corrections).where(F.col("txn_id").isNotNull() & _rank().isNotNull())
-    return merge_winners(counting.select("txn_id", bid.alias("winner")))
+    return merge_winners(_counting(corrections).select("txn_id", bid.alias("winner")))
 
 
 def merge_winners(winners: DataFrame) -> DataFrame:
@@ -64,9 +68,8 @@ def correct_ledger(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
 def agreed_corrections(corrections: DataFrame) -> DataFrame:
     """Per txn_id with a counting correction: the ``outcome``, and the ``agreed`` numbers if all say the same."""
     numbers = F.struct(*CORRECTED_FIELDS)
-    counting = finite_numbers(corrections).where(F.col("txn_id").isNotNull() & _rank().isNotNull())
     unanimous = F.min(numbers) == F.max(numbers)
-    return counting.groupBy("txn_id").agg(
+    return _counting(corrections).groupBy("txn_id").agg(
         F.when(unanimous, F.max(numbers)).alias("agreed"),
         F.when(unanimous, "corrected").otherwise("conflict").alias("outcome"),
     )
@@ -82,9 +85,8 @@ def correct_fields(ledger: DataFrame, agreed: DataFrame) -> DataFrame:
 def refused_corrections(corrections: DataFrame, ledger: DataFrame, agreed: DataFrame) -> DataFrame:
     """The corrections that ``correct_fields`` does not apply, as they came in, each with the ``reason``."""
     booked = lookup(ledger.select("txn_id"), agreed.select("txn_id", "outcome"), ["txn_id"], "inner").distinct()
-    usable = [(F.col(name) > 0) & (F.col(name) < float("inf")) for name in CORRECTED_FIELDS]
     reason = (
-        F.when(~F.greatest(*usable, F.lit(False)), "no_positive_value")
+        F.when(_rank().isNull(), "no_positive_value")
         .when(F.col("outcome").isNull(), "unknown_transaction")
         .when(F.col("outcome") == "conflict", "conflict")
     )

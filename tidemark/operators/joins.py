@@ -36,9 +36,14 @@ def lookup(
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """For each column, the values that seem to be hot, from one scan of just those columns."""
-    frequent = rows.select(*columns).sample(_SAMPLE_SHARE, seed=0).freqItems(list(columns), HOT_SHARE).first()
-    return {name: sorted(set(values) - {None}) for name, values in zip(columns, frequent)}
+    """For each of some columns of one type, the values that are hot in a sample, from one narrow scan."""
+    sampled = rows.select(*columns).sample(_SAMPLE_SHARE, seed=0).unpivot([], list(columns), "column", "value")
+    counts = sampled.select(F.struct("column", "value").alias("key")).rollup("key").agg(F.count("*").alias("size"))
+
+    # The grand total comes first, and no more keys than these can be hot.
+    largest = counts.orderBy(F.desc("size")).take(1 + int(len(columns) / HOT_SHARE))
+    hot = [key for key, size in largest if key and size >= HOT_SHARE * largest[0].size / len(columns)]
+    return {name: sorted({value for column, value in hot if column == name} - {None}) for name in columns}
 
 
 def salted_lookup(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import each_day
+from tidemark.functions.money import finite
 from tidemark.functions.text import ascii_upper
 from tidemark.operators.frames import calendar
 from tidemark.settings import Period
@@ -24,8 +25,8 @@ DOLLAR_SERIES_DAYS = 731
 
 
 def is_valid_quote(value: str) -> Column:
-    """Whether the value is a finite positive number; null if it is missing."""
-    return (F.col(value) > 0) & (F.col(value) < float("inf"))
+    """Whether the value is a finite positive number; null if it is missing or not finite."""
+    return finite(value) > 0
 
 
 def is_dollar_pair() -> Column:

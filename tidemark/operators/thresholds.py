@@ -57,6 +57,11 @@ def estimate_thresholds(points: DataFrame, percentiles: Sequence[float], rank_er
     return estimates.withColumnsRenamed(_QUANTILE_NAMES)
 
 
+def average_repeats(thresholds: DataFrame) -> DataFrame:
+    """One threshold per group and percentile. An edited file may hold several, and each would raise the alert."""
+    return thresholds.groupBy(*THRESHOLD_GROUP, "percentile").agg(F.avg("threshold").alias("threshold"))
+
+
 def wide_columns(percentiles: Sequence[float] = PERCENTILES) -> dict[str, tuple[str, float]]:
     """Column names such as ``avg_p95``, each with its metric and percentile."""
     return {

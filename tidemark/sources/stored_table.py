@@ -55,6 +55,7 @@ class StoredTable:
         self.folder = folder
         self._regroup = regroup and partition is not None
         self._partition = F.lit("all") if partition is None else partition
+        self._known = _Version()
 
     def exists(self) -> bool:
         return self._version().number > 0
@@ -127,9 +128,14 @@ class StoredTable:
         return [f"{self.folder}/{folder}" for folder in written if folder not in used]
 
     def _version(self) -> _Version:
+        """The newest version. Versions are numbered without gaps, so after one listing it is enough to look ahead."""
         versions = self.folder / "versions"
-        published = [name for name in versions.names() if name.endswith(".json")]
-        return _Version(**versions.read_json(published[-1])) if published else _Version()
+        if self._known.number == 0:
+            published = [name for name in versions.names() if name.endswith(".json")]
+            self._known = _Version(**versions.read_json(published[-1])) if published else self._known
+        while versions.contains(_version_file(self._known.number + 1)):
+            self._known = _Version(**versions.read_json(_version_file(self._known.number + 1)))
+        return self._known
 
     def _publish(self, base: _Version, rows: DataFrame, dropped: Collection[str], step: Step | None) -> None:
         number = base.number + 1
@@ -147,7 +153,11 @@ class StoredTable:
             folders.setdefault(unquote(name.removeprefix(f"{_PARTITION}=")), []).append(f"{batch}/{name}")
         steps = {**base.steps, step.name: step.number} if step else base.steps
         version = _Version(number, base.schema or rows.schema.toNullable().jsonValue(), folders, steps)
-        (self.folder / "versions").create_json(f"{number:012d}.json", asdict(version))
+        (self.folder / "versions").create_json(_version_file(number), asdict(version))
+
+
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def _partition_folders(batch: Folder) -> list[str]:
