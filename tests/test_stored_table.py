@@ -31,16 +31,24 @@ def test_an_empty_table_keeps_its_columns(spark, table):
     assert table.read().dtypes == [("id", "int"), ("month", "string")] and table.read().isEmpty()
 
 
-def test_an_upsert_moves_a_row_and_leaves_other_partitions_files_alone(spark, table):
+def test_an_upsert_leaves_other_partitions_files_and_earlier_readers_alone(spark, table):
     before, march = table.read(), table.read(["mar"]).inputFiles()
-    table.upsert(frame(spark, SHAPE, [(1, "feb"), (5, "a/b")]), replacing_by(["id"]), search_by=["id"])
-    assert_same_rows(table.read(), [(1, "feb"), *FIRST[1:], (5, "a/b")])
+    table.upsert(frame(spark, SHAPE, [(1, "jan"), (1, "jan"), (5, "a/b")]), replacing_by(["id"]))
+    assert_same_rows(table.read(), [(1, "jan"), *FIRST, (5, "a/b")])
     assert_same_rows(table.read(["a/b", "dec"]), [(5, "a/b")])
     assert_same_rows(before, FIRST)
     assert table.read(["mar"]).inputFiles() == march
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=jan"]
 
 
+def test_a_row_moves_by_rewriting_only_the_partition_that_held_it(spark, table):
+    moved = frame(spark, SHAPE, [(1, "feb")])
+    months = table.partitions_holding(moved, ["id"])
+    table.replace(months, replacing_by(["id"])(table.read(months), moved))
+    assert months == {"jan"}
+    assert_same_rows(table.read(), [(1, "feb"), *FIRST[1:]])
+
+
 def test_a_step_is_taken_once_even_by_another_process(spark, table):
     for number in (0, 0, 1, 0):
         StoredTable(table.folder, F.col("month")).append(frame(spark, SHAPE, [(9, "jan")]), Step("batch", number))

@@ -66,8 +66,7 @@ class AlertTable:
         pending = [days for days, step in steps.items() if not self.table.has_taken(step)]
         for days, alerts in zip(pending, in_order(self.monitor.spark, [partial(alerts_of, days) for days in pending])):
             months = self.table.partitions_holding(alerts, WATCH_KEY)
-            merged = merge_alerts(alerts.unionByName(self.table.read(months))) if months else alerts
-            self.table.replace(months, merged, steps[days])
+            self.table.replace(months, merge_alerts(self.table.read_with(months, alerts)), steps[days])
 
 
 def daily_alert_merge(

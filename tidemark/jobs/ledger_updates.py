@@ -60,12 +60,12 @@ def current_trade_table(folder: Folder) -> StoredTable:
 
 
 def upsert_delivery(table: StoredTable, delivery: DataFrame) -> None:
-    """Merge ledger rows into a table of current versions. Deliveries may come in any order, and again."""
-    table.upsert(
-        correcting.current_versions(finite_numbers(delivery)),
-        lambda stored, new: correcting.current_versions(stored.unionByName(new)),
-        search_by=["txn_id"],
-    )
+    """Merge ledger rows into a table of current versions. Deliveries may come in any order, and again.
+
+    Only the months that hold another version of a delivered transaction are rewritten.
+    """
+    months = table.partitions_holding(delivery, ["txn_id"])
+    table.replace(months, correcting.current_versions(table.read_with(months, finite_numbers(delivery))))
 
 
 def corrected_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

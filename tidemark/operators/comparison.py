@@ -5,7 +5,7 @@ the lookback and *leaves*. Between such events nothing changes. So each day of a
 events, running sums over a group's events give both windows, and the result is a list of *spans* of
 as-of days with constant figures.
 
-The work is linear in the days traded, whatever the number of as-of days. Activity is summed per day
+That makes at most three rows per day traded, whatever the number of as-of days. Activity is summed per day
 before it is grouped, so a group's size is bounded by the calendar even if it holds most of the trades.
 """
 
@@ -122,6 +122,7 @@ def _running_windows(
     events: DataFrame, keys: Sequence[str], days: Period, windows: Windows, with_late: bool
 ) -> DataFrame:
     """The contents of both windows after each day's last event, and the as-of days for which they hold."""
+    # Only a day's last event has a following one on a later day; all others give empty spans and drop out.
     # Ids tend to share long prefixes. With their hash in front, the sort seldom has to compare text.
     in_order = Window.partitionBy("key_hash", *keys).orderBy("place")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)

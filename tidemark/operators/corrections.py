@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.money import finite
@@ -94,7 +94,10 @@ def refused_corrections(corrections: DataFrame, ledger: DataFrame, agreed: DataF
 
 
 def current_versions(ledger: DataFrame) -> DataFrame:
-    """One whole row per txn_id: the last booked, then the greatest by the other columns in their order."""
+    """One whole row per txn_id: the last booked, then the greatest by the other columns in their order.
+
+    Spark applies the limit on the rank in every task, so a flood of versions of one id is not shuffled.
+    """
     others = [name for name in ledger.columns if name not in ("txn_id", "booked_at")]
-    newest = ledger.groupBy("txn_id").agg(F.max(F.struct("booked_at", *others)).alias("version"))
-    return newest.select("txn_id", "version.*").select(*ledger.columns)
+    newest_first = Window.partitionBy(F.xxhash64("txn_id"), "txn_id").orderBy(*map(F.desc, ["booked_at", *others]))
+    return ledger.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")

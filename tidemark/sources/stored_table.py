@@ -72,6 +72,10 @@ class StoredTable:
         paths = [f"{self.folder}/{folder}" for name in sorted(wanted) for folder in version.folders.get(name, [])]
         return self.folder.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
+    def read_with(self, partitions: Collection[str], rows: DataFrame) -> DataFrame:
+        """``rows`` together with the rows of some partitions. With none named, the table need not exist yet."""
+        return rows.unionByName(self.read(partitions)) if partitions else rows
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
@@ -95,21 +99,14 @@ class StoredTable:
         version = self._version()
         crowded = {name for name, folders in version.folders.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION}
         crowded -= set(partitions)
-        if crowded:
-            rows = rows.unionByName(self.read(crowded))
-        self._publish(version, rows, {*partitions, *crowded}, step)
+        self._publish(version, self.read_with(crowded, rows), {*partitions, *crowded}, step)
 
     def upsert(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        step: Step | None = None,
-        search_by: Sequence[str] = (),
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: Step | None = None
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
+        """Replace the partitions in which ``changes`` fall by ``combine(their rows, changes)``.
 
-        A change is taken to concern its own partition. If its stored counterpart may lie in another,
-        ``search_by`` names the columns by which to find it. Into a new table, ``changes`` go as they are.
+        This suits tables whose key decides the partition. Into a new table, ``changes`` go as they are.
         """
         if self.has_taken(step):
             return
@@ -117,8 +114,8 @@ class StoredTable:
             self.overwrite(changes, step)
             return
         with materialized(changes, "changes") as new:
-            touched = self.partitions_holding(new, search_by) if search_by else self.partitions_of(new)
-            self.replace(touched, combine(self.read(touched), new) if touched else new, step)
+            touched = self.partitions_of(new)
+            self.replace(touched, combine(self.read(touched), new), step)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped updates, which may go once no job is using the table."""
