@@ -35,6 +35,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             # The tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "4m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

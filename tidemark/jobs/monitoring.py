@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.snapshots import Snapshot
@@ -40,20 +42,24 @@ class MonitoringRun:
         self.settings = monitor.settings
         self.output = output
         self.outputs = Outputs(output, monitor.settings.percentiles)
+        self.stage_snapshots = {
+            "segmentation": self.snapshot(self.settings.segmentation_scenario, self.settings.segmentation_period),
+            "calibration": self.snapshot(self.settings.monitoring_scenario, self.settings.calibration_period),
+        }
 
     def snapshot(self, scenario: Scenario, period: Period) -> Snapshot:
         return Snapshot(self.monitor, self.output, scenario, period)
 
     def segmentation(self) -> None:
         """Profile and segment the holders from the snapshot of the segmentation year."""
-        valued = self.snapshot(self.settings.segmentation_scenario, self.settings.segmentation_period).ensure().read()
+        valued = self.stage_snapshots["segmentation"].ensure().read()
         totals = holder_totals(as_activity(valued), ["holder_id", "qual_segment"])
         self.save_segments(profile_holders(materialize(totals, "profiles")))
 
     def calibration(self) -> None:
         """Take thresholds from the snapshot of the calibration year, under the saved segments."""
         segments, period = self.outputs.read("segments"), self.settings.calibration_period
-        valued = self.snapshot(self.settings.monitoring_scenario, period).ensure().read()
+        valued = self.stage_snapshots["calibration"].ensure().read()
         increases = observed_increases(as_activity(valued), period, self.settings.windows, [*HOLDING, "qual_segment"])
         self.save_thresholds(calibrate(as_points(increases, segments), self.settings.percentiles))
 
@@ -65,16 +71,21 @@ class MonitoringRun:
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the stages that are not finished with the same settings, in order, and return their names."""
-        if stop_after not in (None, *STAGES):
-            raise ValueError(f"no stage is called {stop_after}")
+        stages = list(STAGES)
+        if stop_after is not None:
+            stages = stages[: stages.index(stop_after) + 1]
         self.monitor.register.check()
+
+        # The valuations depend on no stage, so those that will be needed are made first and together.
+        remaining = list(dropwhile(self._is_finished, stages))
+        snapshots = [self.stage_snapshots[stage] for stage in remaining if stage in self.stage_snapshots]
+        side_by_side(self.monitor.spark, *[snapshot.ensure for snapshot in snapshots])
+
         done = []
-        for stage, outputs in STAGES.items():
-            if any(self.outputs.receipt(name) != self._receipt(stage) for name in outputs):
+        for stage in remaining:
+            if not self._is_finished(stage):
                 getattr(self, stage)()
                 done.append(stage)
-            if stage == stop_after:
-                break
         return done
 
     def prepare(self) -> MonitoringRun:
@@ -96,6 +107,10 @@ class MonitoringRun:
     def save_thresholds(self, thresholds: DataFrame) -> None:
         self.outputs.save_by_metric("thresholds", thresholds, self._receipt("calibration"))
 
+    def _is_finished(self, stage: str) -> bool:
+        expected = self._receipt(stage)
+        return all(self.outputs.receipt(name) == expected for name in STAGES[stage])
+
     def _receipt(self, stage: str) -> Receipt:
         return {
             "register": self.monitor.register.origin,
@@ -119,8 +134,7 @@ def holder_segments(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def segment_thresholds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the calibration and return the saved percentiles of each segment's increases."""
     run = scratch_run(spark, data_dir, settings)
-    snapshot = run.snapshot(settings.monitoring_scenario, settings.calibration_period)
-    side_by_side(spark, lambda: run.save_segments(run.monitor.profiles()), snapshot.ensure)
+    side_by_side(spark, lambda: run.save_segments(run.monitor.profiles()), run.stage_snapshots["calibration"].ensure)
     run.calibration()
     return run.outputs.read_by_metric("thresholds")
 

@@ -17,12 +17,12 @@ from tidemark.sources.folders import Folder
 from tidemark.sources.schemas import PROFILES
 from tidemark.sources.scratch import materialized
 from tidemark.sources.stored_table import Step, StoredTable
-from tidemark.streaming.feeds import BatchwiseJob
+from tidemark.streaming.feeds import FeedJob
 
 _HOLDING_DAY = (*HOLDING, "trade_date")
 
 
-class DailyActivityStream(BatchwiseJob):
+class DailyActivityStream(FeedJob):
     """Count, total and peak per holding, rating and trade date. A batch rewrites only its trades' months."""
 
     _KEY = (*HOLDING, "risk_rating", "trade_date")
@@ -44,7 +44,7 @@ class DailyActivityStream(BatchwiseJob):
         return self.days.read().select(*self._KEY, "trade_count", "valued_count", *amounts)
 
 
-class SegmentsStream(BatchwiseJob):
+class SegmentsStream(FeedJob):
     """Profiles and segments of the segmentation period.
 
     A stored profile lists its trading days, at most a year's, so that a day seen twice counts once. Every
@@ -90,7 +90,7 @@ def _add_profiles(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-class AlertsStream(BatchwiseJob):
+class AlertsStream(FeedJob):
     """The alerts of the detection days for all trades so far, under the monitor's segments and thresholds.
 
     A late trade can add, change or withdraw alerts of its holding, but of no other. So a batch is added to

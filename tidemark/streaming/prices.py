@@ -10,10 +10,10 @@ from tidemark.operators.joins import lookup
 from tidemark.operators.quotes import fill_days, until_next_quote, usable_quotes
 from tidemark.sources.folders import Folder
 from tidemark.sources.stored_table import Step, StoredTable, replacing_by
-from tidemark.streaming.feeds import BatchwiseJob
+from tidemark.streaming.feeds import FeedJob
 
 
-class DailyNavStream(BatchwiseJob):
+class DailyNavStream(FeedJob):
     """One price per fund and day, from the fund's first quote to its last, however late a quote arrives.
 
     A quote decides the days up to the next quoted day and ends the span of the quote before it. Only those
