@@ -42,12 +42,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
+        self.create_file(name, json.dumps(content, indent=1, sort_keys=True).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Write a new file under a draft name and rename it, so that it appears whole or not at all."""
         file_system, path = self._locate(name)
         _, draft = self._locate(f"_draft-{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
