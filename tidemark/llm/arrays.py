@@ -47,6 +47,23 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return marks
 
 
+def run_lengths(starts: np.ndarray) -> np.ndarray:
+    """The lengths of the runs whose first elements are marked."""
+    return np.diff(np.flatnonzero(starts), append=len(starts))
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` for 64-bit hashes, several times faster: the indexes ride in the low bits of a sort."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    ordered = hashes[order]
+    return order[np.argsort(ordered, kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 
@@ -79,8 +96,9 @@ def size_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Slices of whole texts with about ``limit`` bytes in each."""
-    return size_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    """Slices of whole texts with about ``limit`` bytes in each, or of token lists with about so many tokens."""
+    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    return size_slices(sizes.fill_null(0).to_numpy(), limit)
 
 
 def pack(values: np.ndarray) -> bytes:

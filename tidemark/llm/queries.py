@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 from tidemark.llm.decision_list import DecisionList
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.factorisation import QualityClassifier
+from tidemark.llm.interpolation import score_documents
+from tidemark.llm.jaccard import JaccardJoin
+from tidemark.llm.line_dedup import LineDedup
 from tidemark.llm.mixing import cyclic_weights, plan_mix
+from tidemark.llm.token_files import TokenFiles
+from tidemark.llm.tokenizing import TextEncoder, tokenizer_file
+from tidemark.llm.unigram import UnigramModel, encode_documents
+from tidemark.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+END_ID = 2
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +36,21 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1).alias("held_out")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model that has not seen one fold in five."""
+    scored = score_documents(read_table(spark, data_dir, "documents"), trains=~held_out(5))
+    train_tokens = F.lit(scored.totals.tokens).cast("bigint").alias("train_tokens")
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    return scored.scores.select(
+        "doc_id", held_out(5), "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that lie within two edits of an earlier line of the corpus."""
+    return LineDedup().apply(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the base rules and the rules learned from the labels keep it."""
     docs = read_table(spark, data_dir, "documents")
@@ -53,3 +78,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files into a scratch folder, and report each one's place and checksum there."""
+    encoder = TextEncoder.from_file(tokenizer_file(WORD_TOKENIZER), by_word=True)
+    files = TokenFiles(scratch_folder(spark, "tokens")).write(read_table(spark, data_dir, "documents"), encoder, END_ID)
+    return files.read(as_bytes=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share nine tenths of their three-word shingles."""
+    return JaccardJoin(shingle_words=3, similarity=0.9).components(read_table(spark, data_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = UnigramModel.from_file(tokenizer_file(PIECE_MODEL))
+    return encode_documents(read_table(spark, data_dir, "documents"), model, verify=True)
