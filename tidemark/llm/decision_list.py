@@ -24,6 +24,9 @@ Examples = dict[str, np.ndarray]
 # A rule may fail by an unlucky split, so covering ends only after so many splits in a row gave none.
 _ATTEMPTS = 4
 
+# Conditions compete with their thresholds moved by this share.
+_SLIP = 0.15
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -149,7 +152,7 @@ def _covers(rule: Sequence[Condition], examples: Examples, rows: np.ndarray) ->
 
 
 def _grow(examples: Examples, is_bad: np.ndarray, rows: np.ndarray) -> Rule:
-    """Add the condition of highest gain until the rule covers no good example or nothing gains."""
+    """Add the best rated condition until the rule covers no good example or nothing gains."""
     rule: list[Condition] = []
     while is_bad[rows].any() and not is_bad[rows].all():
         offers = [offer for name, values in examples.items() for offer in _offers(name, values[rows], is_bad[rows])]
@@ -162,21 +165,26 @@ def _grow(examples: Examples, is_bad: np.ndarray, rows: np.ndarray) -> Rule:
 
 
 def _offers(measure: str, values: np.ndarray, is_bad: np.ndarray) -> list[tuple[tuple[float, float], Condition]]:
-    """The best threshold in either direction, rated by FOIL's information gain and then by the gap it lies in."""
-    order = np.argsort(values)
-    values = values[order]
-    cuts = np.flatnonzero(values[1:] > values[:-1])
-    bad_below, all_below = np.cumsum(is_bad[order])[cuts], cuts + 1
-    sides = {False: (bad_below, all_below), True: (is_bad.sum() - bad_below, len(values) - all_below)}
+    """In either direction, the threshold with the highest of FOIL's information gain.
+
+    It is rated by the gain that is left if it slips, and then by the gap that it lies in. A measure that only just
+    separates the examples would reject good documents that it has not seen.
+    """
+    distinct, good, bad = np.unique(values), np.sort(values[~is_bad]), np.sort(values[is_bad])
+    low, high = distinct[:-1], distinct[1:]
+    thresholds = np.minimum((low + high) / 2, np.nextafter(high, low))
+
+    def gains(cuts: np.ndarray, above: bool) -> np.ndarray:
+        hits, misses = (abs(above * len(each) - np.searchsorted(each, cuts, "right")) for each in (bad, good))
+        return hits * np.log2(np.maximum(hits, 1) / np.maximum(hits + misses, 1) / (len(bad) / len(values)))
 
     offers = []
-    for above, (bad, covered) in sides.items():
-        gains = bad * np.log2(np.maximum(bad, 1) / covered / is_bad.mean())
-        if gains.max(initial=0) > 0:
-            low, high = values[cuts[gains.argmax()] + np.arange(2)]
-            threshold = min((low + high) / 2, np.nextafter(high, low))
-            gap = (high - low) / (abs(high) + abs(low))
-            offers.append(((gains.max(), gap), Condition(measure, above, float(threshold))))
+    for above in (False, True):
+        if (gained := gains(thresholds, above)).max(initial=0) > 0:
+            best = gained.argmax()
+            slipped = gains(thresholds[best] * np.array([1 - _SLIP, 1 + _SLIP]), above).min()
+            gap = (high[best] - low[best]) / (abs(high[best]) + abs(low[best]))
+            offers.append(((slipped, gap), Condition(measure, above, float(thresholds[best]))))
     return offers
 
 
