@@ -124,15 +124,17 @@ class CompiledTemplate:
 
     def __init__(self, source: str, constants: Mapping[str, str | int | bool | None] | None = None) -> None:
         self._constants = dict(constants or {})
-        self.tree = fold(parse(source), dict(self._constants))
-        loops = [at for at, each in enumerate(self.tree) if isinstance(each, For) and each.items == Name("messages")]
+        try:
+            self._opening, self._turns, self._closing = self._compile(fold(parse(source), dict(self._constants)))
+        except RecursionError:
+            raise TemplateError("the template is nested too deeply") from None
+
+    def _compile(self, tree: Body) -> tuple[Step, Callable, Step]:
+        loops = [at for at, each in enumerate(tree) if isinstance(each, For) and each.items == Name("messages")]
         if len(loops) != 1:
             raise TemplateError("the template needs exactly one loop over messages at its top level")
-
         generator, at = _Generator(set(self._constants)), loops[0]
-        self._opening = generator.body(self.tree[:at])
-        self._turns = generator.loop(self.tree[at])
-        self._closing = generator.body(self.tree[at + 1 :])
+        return generator.body(tree[:at]), generator.loop(tree[at]), generator.body(tree[at + 1 :])
 
     def render(self, messages: Sequence[dict], before: int = 0, total: int | None = None) -> Rendering:
         """Render a conversation, or the part of one with ``total`` turns that follows the first ``before``."""
