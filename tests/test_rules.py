@@ -1,6 +1,7 @@
 """The rules for single rows, against cases worked out by hand."""
 
 import math
+import sys
 from decimal import Decimal
 from fractions import Fraction
 
@@ -93,9 +94,13 @@ def test_increase(spark):
     assert column(rows, money.increase(F.col("n"), F.col("b"), 99)) == list(cases.values())
 
 
-def test_amounts_become_whole_ticks_with_halves_going_up(spark):
-    amounts = frame(spark, "x double", [(0.00004,), (0.03125,), (-0.03125,), (1e17,), (1e300,), (None,)])
-    assert column(amounts, money.summable(money.ticks(F.col("x")))) == [0, 313, -312, 10**21, None, None]
+def test_amounts_become_whole_ticks_with_halves_going_up_and_none_is_too_large(spark):
+    vast = [2e22, -1e300, sys.float_info.max]
+    amounts = frame(spark, "x double", [(x,) for x in [0.00004, 0.03125, -0.03125, 1e17, *vast, None, math.inf]])
+    total = money.Total.of(money.scaled_ticks(F.col("x")))
+    assert column(amounts, total.ticks)[:4] == [0, 313, -312, 10**21]
+    rounded = [0, 0.0313, -0.0312, 1e17, *vast, None, None]
+    assert column(amounts, money.dollars(total.scaled())) == pytest.approx(rounded, rel=sys.float_info.epsilon)
 
 
 def test_equal_means_tie_even_where_the_totals_exceed_a_double(spark):

@@ -1,7 +1,10 @@
 """Profiles, quadrants and trimming, above all at exact ties."""
 
+from pyspark.sql import functions as F
+
 from tests.builders import day, frame
 from tests.comparing import assert_same_rows
+from tidemark.functions.money import Total
 from tidemark.operators.activity import as_activity
 from tidemark.operators.segmentation import holder_totals, profile_holders, segment_holders
 from tidemark.operators.trimming import segment_against_trimmed_means
@@ -12,7 +15,7 @@ def profiles_of(spark, totals):
     """Profiles of individuals named 0, 1, 2 and so on, from their (ticks, trades, days)."""
     shape = "holder_id string, qual_segment string, total_ticks bigint, trade_count bigint, trade_days bigint"
     rows = frame(spark, shape, [(str(number), "Individual", *figures) for number, figures in enumerate(totals)])
-    return profile_holders(rows.withColumn("total_ticks", rows.total_ticks.cast("decimal(38,0)")))
+    return profile_holders(rows.withColumns(Total(rows.total_ticks.cast("decimal(38,0)"), *[F.lit(0.0)] * 2).columns()))
 
 
 def test_unvalued_trades_count_as_trades_and_days(spark):

@@ -1,20 +1,26 @@
-"""Exact arithmetic on dollar amounts.
+"""Exact arithmetic on dollar amounts of any finite size.
 
 Alerts and calibration points are told apart by their means, so a mean must not depend on the order in
 which Spark happens to add. Amounts are therefore rounded once to *ticks*, whole ten-thousandths of a
 dollar, and ticks are summed as decimals.
+
+In a double, ticks are *scaled* by a power of two. That changes no digit and keeps the largest amounts finite.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TICKS_PER_DOLLAR = 10_000
+SCALED_TICK = 2.0**-64
+SCALED_DOLLAR = TICKS_PER_DOLLAR * SCALED_TICK
 
-# One trade may have 26 digits of ticks, which leaves twelve of a decimal's 38 for sums.
+# A decimal takes the trades with up to 26 digits of ticks, which leaves twelve of its 38 for sums.
 _TICK_DIGITS = 26
 _TICK_TYPE = f"decimal({_TICK_DIGITS},0)"
 
@@ -28,32 +34,77 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def ticks(dollar_amount: Column) -> Column:
-    """An amount rounded to whole ticks, halves upwards, as a double. From 10^22 dollars on it has no value."""
-    scaled = dollar_amount * TICKS_PER_DOLLAR + 0.5
-    size = F.abs(scaled)
-    return F.when(size < _WHOLE_DOUBLES, F.floor(scaled).cast("double")).when(size < 10.0**_TICK_DIGITS, scaled)
+def scaled_ticks(dollar_amount: Column) -> Column:
+    """A finite amount rounded to whole ticks, halves upwards."""
+    ticks = dollar_amount * TICKS_PER_DOLLAR + 0.5
+    already_whole = finite(dollar_amount) * SCALED_DOLLAR
+    return F.when(F.abs(ticks) < _WHOLE_DOUBLES, F.floor(ticks) * SCALED_TICK).otherwise(already_whole)
+
+
+def dollars(scaled: Column) -> Column:
+    return scaled / SCALED_DOLLAR
+
+
+def halves(value: Column) -> tuple[Column, Column]:
+    """A double as two with half its digits each (Dekker 1971). Millions of like size add up without rounding."""
+    spread = value * float(2**27 + 1)
+    high = spread - (spread - value)
+    return high, value - high
+
+
+class Total(NamedTuple):
+    """A sum of rounded amounts, in three parts that are added up separately. A part without amounts is null.
+
+    ``ticks`` is a decimal. An amount too vast for that, from 10^22 dollars on, is kept as its scaled ``halves``.
+    """
+
+    ticks: Column
+    high: Column
+    low: Column
+
+    @classmethod
+    def of(cls, scaled: Column) -> Total:
+        """One result of ``scaled_ticks``. Going through an integer, where one holds it, is much faster."""
+        ticks, size = scaled / SCALED_TICK, F.abs(scaled)
+        vast = size >= 10.0**_TICK_DIGITS * SCALED_TICK
+        decimal = F.when(size < _WHOLE_DOUBLES * SCALED_TICK, ticks.cast("bigint").cast(_TICK_TYPE))
+        return cls(decimal.when(~vast, ticks.cast(_TICK_TYPE)), *(F.when(vast, half) for half in halves(scaled)))
+
+    @classmethod
+    def named(cls, prefix: str = "total") -> Total:
+        return cls(*(F.col(f"{prefix}_{part}") for part in cls._fields))
+
+    def columns(self, prefix: str = "total") -> dict[str, Column]:
+        return {f"{prefix}_{part}": column for part, column in self._asdict().items()}
+
+    def map(self, function: Callable[[Column], Column]) -> Total:
+        return Total(*map(function, self))
+
+    def scaled(self) -> Column:
+        return _add(self.ticks.cast("double") * SCALED_TICK, self.high + self.low)
+
+    def mean(self, count: Column) -> Column:
+        """The scaled mean, such that equal amounts always give the same double; null for a count of 0."""
+        vast = F.try_divide(self.high, count) + F.try_divide(self.low, count)
+        return _add(exact_mean(self.ticks, count) * SCALED_TICK, vast)
 
 
-def summable(tick_count: Column) -> Column:
-    """A result of ``ticks`` as a decimal. Going through an integer, where one holds it, is much faster."""
-    small = F.abs(tick_count) < _WHOLE_DOUBLES
-    return F.when(small, tick_count.cast("bigint").cast(_TICK_TYPE)).otherwise(tick_count.cast(_TICK_TYPE))
+TOTAL_COLUMNS = tuple(f"total_{part}" for part in Total._fields)
 
 
-def dollars(tick_count: Column) -> Column:
-    return tick_count.cast("double") / TICKS_PER_DOLLAR
+def _add(left: Column, right: Column) -> Column:
+    return F.when(right.isNull(), left).otherwise(right + F.coalesce(left, F.lit(0.0)))
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """A decimal total over a count, such that equal fractions always give the same double.
+    """A decimal total over a count, as whole quotient plus remainder: equal fractions give the same double.
 
-    A total too large for a double is first split into its whole quotient and the remainder.
+    A total that an integer holds is divided as one, which gives the same and is much faster.
     """
-    approximate = total.cast("double")
-    split = F.call_function("div", total, count).cast("double") + (total % count).cast("double") / count
-    needs_split = (F.abs(approximate) >= _WHOLE_DOUBLES) & (F.abs(approximate) < _WHOLE_DOUBLES * count)
-    return F.when(needs_split, split).otherwise(F.try_divide(approximate, count))
+    small = total.cast("bigint")
+    of_integers = F.call_function("div", small, count) + small % count / count
+    of_decimals = ((total - total % count) / count).cast("double") + (total % count).cast("double") / count
+    return F.when(count == 0, None).when(F.abs(total) < 10**18, of_integers).otherwise(of_decimals)
 
 
 def increase(trigger: Column, lookback: Column, no_history: float, ratio: Column | None = None) -> Column:

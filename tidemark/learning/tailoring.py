@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.money import Total
 from tidemark.operators.activity import sum_activity
 from tidemark.operators.frames import for_each
 from tidemark.operators.joins import lookup
@@ -39,7 +40,7 @@ _CREDIBLE_TAIL_POINTS = 5
 
 def trading_traits(daily_activity: DataFrame) -> DataFrame:
     """Per holding: how often it trades, and how much its holder's trade sizes usually vary, both as bands."""
-    size = F.log(F.try_divide(F.col("total_ticks").cast("double"), "valued_count"))
+    size = F.log(F.try_divide(Total.named().scaled(), "valued_count"))
     step = F.abs(size - F.lag(size).over(Window.partitionBy(*HOLDING).orderBy("trade_date")))
     holdings = (
         daily_activity.withColumn("step", F.when(step > 1, 1.0).otherwise(step))

@@ -1,8 +1,8 @@
 """Activity: the four figures to which segmentation and comparison reduce any set of trades.
 
-They are ``trade_count``, ``valued_count``, ``total_ticks`` and ``peak_ticks``. Rows of activity can be
-summed in any order and any number of steps, so the trades of a hot holder shrink to one row per day
-inside each task, before anything is shuffled.
+They are ``trade_count``, ``valued_count``, the columns of a ``Total`` and the ``peak`` in scaled ticks. Rows
+of activity can be summed in any order and any number of steps, so the trades of a hot holder shrink to one
+row per day inside each task, before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -13,48 +13,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import within
-from tidemark.functions.money import dollars, exact_mean, summable, ticks
+from tidemark.functions.money import TOTAL_COLUMNS, Total, dollars, scaled_ticks
 from tidemark.settings import Period
 
-ACTIVITY_COLUMNS = ("trade_count", "valued_count", "total_ticks", "peak_ticks")
+_ADDITIVE = ("trade_count", "valued_count", *TOTAL_COLUMNS)
+ACTIVITY_COLUMNS = (*_ADDITIVE, "peak")
 
 
-def as_activity(valued: DataFrame) -> DataFrame:
-    """Turn each row with an ``amount_usd`` into the activity of that one trade."""
-    return valued.withColumn("peak_ticks", ticks(F.col("amount_usd"))).withColumns(
-        {
-            "trade_count": F.lit(1).cast("bigint"),
-            "valued_count": F.col("peak_ticks").isNotNull().cast("bigint"),
-            "total_ticks": summable(F.col("peak_ticks")),
-        }
-    )
+def as_activity(valued: DataFrame, amount: str = "amount_usd") -> DataFrame:
+    """Turn each row with an ``amount`` into the activity of that one trade."""
+    peak = F.col("peak")
+    counts = {"trade_count": F.lit(1).cast("bigint"), "valued_count": peak.isNotNull().cast("bigint")}
+    return valued.withColumn("peak", scaled_ticks(F.col(amount))).withColumns(counts | Total.of(peak).columns())
 
 
 def repeat_activity(activity: DataFrame, copies: str) -> DataFrame:
     """Count each row as often as its ``copies`` column says, or once if that is null, and drop the column."""
-    additive = ("trade_count", "valued_count", "total_ticks")
-    scaled = {name: F.when(F.col(copies) > 1, F.col(name) * F.col(copies)).otherwise(F.col(name)) for name in additive}
-    return activity.withColumns(scaled).drop(copies)
+    times = F.col(copies)
+    repeated = {name: F.when(times > 1, F.col(name) * times).otherwise(F.col(name)) for name in _ADDITIVE}
+    return activity.withColumns(repeated).drop(copies)
 
 
 def sum_activity(activity: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """One row of activity per key. Total and peak are null where no trade has a value."""
-    return activity.groupBy(*keys).agg(
-        F.sum("trade_count").alias("trade_count"),
-        F.sum("valued_count").alias("valued_count"),
-        F.sum("total_ticks").alias("total_ticks"),
-        F.max("peak_ticks").alias("peak_ticks"),
-    )
+    return activity.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _ADDITIVE], F.max("peak").alias("peak"))
 
 
 def mean_amount() -> Column:
     """Aggregate: the mean dollar amount of the valued trades."""
-    return dollars(exact_mean(F.sum("total_ticks"), F.sum("valued_count")))
+    return dollars(Total.named().map(F.sum).mean(F.sum("valued_count")))
 
 
 def peak_amount() -> Column:
     """Aggregate: the largest dollar amount."""
-    return dollars(F.max("peak_ticks"))
+    return dollars(F.max("peak"))
 
 
 def aggregate_range(trades: DataFrame, period: Period, keys: Sequence[str], *aggregates: Column) -> DataFrame:

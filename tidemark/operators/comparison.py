@@ -11,13 +11,13 @@ before it is grouped, so a group's size is bounded by the calendar even if it ho
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import each_day, first_day_beyond, first_day_reaching, lookback_end, within
-from tidemark.functions.money import dollars, exact_mean, increase
+from tidemark.functions.money import Total, dollars, increase
 from tidemark.operators.activity import sum_activity
 from tidemark.settings import AVG, PEAK, Period, Windows
 
@@ -133,7 +133,7 @@ def _running_windows(
         return F.sum(F.when(kind == added_by, F.col(figure)).when(kind == removed_by, -F.col(figure))).over(so_far)
 
     def peak(counts: Column) -> Column:
-        return F.max(F.when(counts, F.col("peak_ticks")))
+        return F.max(F.when(counts, F.col("peak")))
 
     traded_today = (kind == _ENTERS) & (F.col("day") >= days.first)
     if with_late:
@@ -142,35 +142,52 @@ def _running_windows(
         trigger_max = peak(traded_today & F.col("late_until").isNull()).over(today)
         lookback_max = F.greatest(peak(aged_in_order).over(lookback), peak(kind == _LINGERS).over(today))
     else:
-        trigger_max = F.when(traded_today, F.col("peak_ticks"))
+        trigger_max = F.when(traded_today, F.col("peak"))
         lookback_max = peak(kind == _AGES).over(lookback)
 
+    # Taking a vast amount out of a running sum could leave a residue, so those few days are listed instead.
+    vast_day = F.struct("ages_on", "leaves_on", "total_high", "total_low")
+    vast_days = F.collect_list(F.when((kind == _ENTERS) & F.col("total_high").isNotNull(), vast_day))
+
     states = events.withColumn("key_hash", F.xxhash64(*keys)).select(
         *keys,
         F.greatest("day", F.lit(days.first)).alias("first_day"),
         F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(days.last)).alias("last_day"),
         held("trade_count", _ENTERS, _AGES).alias("trigger_trades"),
         held("valued_count", _ENTERS, _AGES).alias("trigger_count"),
-        held("total_ticks", _ENTERS, _AGES).alias("trigger_total"),
+        held("total_ticks", _ENTERS, _AGES).alias("trigger_ticks"),
         held("valued_count", _AGES, _LEAVES).alias("lookback_count"),
-        held("total_ticks", _AGES, _LEAVES).alias("lookback_total"),
+        held("total_ticks", _AGES, _LEAVES).alias("lookback_ticks"),
+        vast_days.over(so_far).alias("vast_days"),
         trigger_max.alias("trigger_max"),
         lookback_max.alias("lookback_max"),
     )
     return states.where((F.col("first_day") <= F.col("last_day")) & (F.col("trigger_trades") > 0))
 
 
+def _vast_parts(window: str, holds: Callable[[Column], Column]) -> dict[str, Column]:
+    """The two double parts of a window's ``Total``, from the listed days that it ``holds``."""
+    inside = F.filter("vast_days", holds)
+
+    def summed(half: str) -> Column:
+        return F.aggregate(inside[f"total_{half}"], F.lit(0.0), lambda total, value: total + value)
+
+    return {f"{window}_{half}": F.when(F.size("vast_days") > 0, summed(half)) for half in ("high", "low")}
+
+
 def _measure(states: DataFrame, keys: Sequence[str], no_history: float) -> DataFrame:
     """Means, peaks and increases. Ratios are taken of whole numbers, so that equal ratios are equal doubles."""
-    means = states.withColumns(
-        {
-            f"{window}_mean": exact_mean(F.col(f"{window}_total"), F.col(f"{window}_count"))
-            for window in ("trigger", "lookback")
-        }
+    today = F.col("first_day")
+    totals = states.withColumns(
+        _vast_parts("trigger", lambda day: day["ages_on"] > today)
+        | _vast_parts("lookback", lambda day: (day["ages_on"] <= today) & (day["leaves_on"] > today))
+    )
+    trigger, lookback = Total.named("trigger"), Total.named("lookback")
+    means = totals.withColumns(
+        {"trigger_mean": trigger.mean(F.col("trigger_count")), "lookback_mean": lookback.mean(F.col("lookback_count"))}
     )
     ratio_of_means = F.try_divide(
-        F.col("trigger_total").cast("double") * F.col("lookback_count"),
-        F.col("lookback_total").cast("double") * F.col("trigger_count"),
+        trigger.scaled() * F.col("lookback_count"), lookback.scaled() * F.col("trigger_count")
     )
     return means.select(
         *keys,

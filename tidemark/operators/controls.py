@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import each_day, first_day_beyond, lookback_end, lookback_start, month_of, within
-from tidemark.functions.money import dollars
+from tidemark.functions.money import Total, dollars
 from tidemark.operators.activity import repeat_activity, sum_activity
 from tidemark.operators.frames import calendar
 from tidemark.operators.joins import lookup
@@ -103,9 +103,19 @@ def total_turnover(activity: DataFrame, holder_ratings: DataFrame) -> DataFrame:
     repeated = holder_ratings.groupBy("holder_id").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 1)
     cells = lookup(sum_activity(activity.dropna(subset="fund_id"), cell), repeated, ["holder_id"])
 
-    types = {"purchases_usd": PURCHASE, "redemptions_usd": REDEMPTION, "transfers_usd": TRANSFER}
-    totals = {name: _sum_where(F.col("txn_type") == code, "total_ticks") for name, code in types.items()}
-    totals["net_usd"] = totals["purchases_usd"] - totals["redemptions_usd"]
+    def total(signs: Mapping[str, int]) -> Column:
+        def signed(part: Column) -> Column:
+            cases = [F.when(F.col("txn_type") == code, part if sign > 0 else -part) for code, sign in signs.items()]
+            return F.sum(F.coalesce(*cases))
+
+        return F.coalesce(Total.named().map(signed).scaled(), F.lit(0.0))
+
+    totals = {
+        "purchases_usd": total({PURCHASE: 1}),
+        "redemptions_usd": total({REDEMPTION: 1}),
+        "transfers_usd": total({TRANSFER: 1}),
+        "net_usd": total({PURCHASE: 1, REDEMPTION: -1}),
+    }
     grains = F.array(*map(F.lit, ("fund_month", "fund", "month", "total")))
     cube = repeat_activity(cells, "copies").cube("fund_id", "trade_month").agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.labels import QUAL_SEGMENTS, quant_segment
-from tidemark.operators.segmentation import MEASURES, daily_average, mean_of, reaches
+from tidemark.functions.money import finite
+from tidemark.operators.segmentation import MEASURES, as_double, daily_average, mean_of, reaches
 
 # One holder in ten who differs from nine equal ones lies exactly three deviations out, and stays. This
 # relative margin keeps the rounding of the deviation from deciding such ties.
@@ -35,7 +36,7 @@ def segment_against_trimmed_means(profiles: DataFrame, deviations: float = 3.0)
         "holder_id",
         "qual_segment",
         quant_segment(*high).alias("quant_segment"),
-        *[F.col(f"{measure}_mean").cast("double").alias(f"{measure}_cutoff") for measure in MEASURES],
+        *[as_double(F.col(f"{measure}_mean")).alias(f"{measure}_cutoff") for measure in MEASURES],
         *[f"{measure}_trimmed" for measure in MEASURES],
     )
 
@@ -45,12 +46,17 @@ def _exceeds(measure: str, limits: Mapping[str, Mapping[str, float]]) -> Column:
     return F.col(f"avg_daily_{measure}") > limit
 
 
+def _without_overflow(aggregate: Callable[[Column], Column], values: Column) -> Column:
+    """Sums and squares of vast values exceed a double. Scaled by a power of two they do not."""
+    return F.coalesce(finite(aggregate(values)), aggregate(values * 2.0**-600) * 2.0**600)
+
+
 def _tighten(profiles: DataFrame, limits: dict[str, dict[str, float]], deviations: float) -> bool:
     """Lower every limit above whose new value a kept holder lies. Returns whether there was any."""
     summaries = []
     for measure in MEASURES:
         kept = F.when(~_exceeds(measure, limits), F.col(f"avg_daily_{measure}"))
-        mean, reach = F.avg(kept), deviations * F.stddev_pop(kept)
+        mean, reach = _without_overflow(F.avg, kept), deviations * _without_overflow(F.stddev_pop, kept)
         limit = mean + reach + (F.abs(mean) + reach) * _TIE_MARGIN
         summaries.append(F.when(F.max(kept) > limit, limit).alias(measure))
 

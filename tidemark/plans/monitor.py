@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.money import dollars, ticks
+from tidemark.functions.money import dollars, scaled_ticks
 from tidemark.operators import alerts, comparison, segmentation, thresholds
 from tidemark.operators.valuation import value_trades
 from tidemark.plans.valuer import Valuer
@@ -80,7 +80,7 @@ class Monitor(Valuer):
         # Segments go onto the holders first, so that the trades are joined by holder only once.
         tables = replace(tables, holders=segmentation.attach_segments(tables.holders, self.segments))
         monitored = value_trades(self.trades(scenario, period), tables).dropna(subset=["fund_id", *SEGMENTS])
-        return monitored.withColumn("amount_usd", dollars(ticks(F.col("amount_usd"))))
+        return monitored.withColumn("amount_usd", dollars(scaled_ticks(F.col("amount_usd"))))
 
     def monitored_activity(self, period: Period | None = None, ledger: DataFrame | None = None) -> DataFrame:
         """The activity that is compared, by default that of the detection period. It needs a fund."""

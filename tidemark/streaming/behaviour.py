@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_of
-from tidemark.functions.money import dollars
+from tidemark.functions.money import Total, dollars
 from tidemark.operators.activity import ACTIVITY_COLUMNS, repeat_activity, sum_activity
 from tidemark.operators.alerts import attach_holders
 from tidemark.operators.joins import lookup
-from tidemark.operators.segmentation import profile_holders, registered_totals, segment_holders
+from tidemark.operators.segmentation import profile_holders, registered_totals, segment_holders, summed_totals
 from tidemark.plans.monitor import Monitor
 from tidemark.settings import HOLDING, SEGMENTS, Period
 from tidemark.sources.folders import Folder
@@ -40,7 +40,7 @@ class DailyActivityStream(FeedJob):
         self.days.upsert(rated, lambda stored, new: sum_activity(stored.unionByName(new), self._KEY), step)
 
     def read(self) -> DataFrame:
-        amounts = [dollars(F.col(f"{figure}_ticks")).alias(f"{figure}_usd") for figure in ("total", "peak")]
+        amounts = [dollars(Total.named().scaled()).alias("total_usd"), dollars(F.col("peak")).alias("peak_usd")]
         return self.days.read().select(*self._KEY, "trade_count", "valued_count", *amounts)
 
 
@@ -63,8 +63,7 @@ class SegmentsStream(FeedJob):
             self.monitor.activity(settings.segmentation_scenario, settings.segmentation_period, batch)
             .groupBy("holder_id")
             .agg(
-                F.coalesce(F.sum("total_ticks"), F.lit(0)).alias("total_ticks"),
-                F.sum("trade_count").alias("trade_count"),
+                *summed_totals(),
                 F.collect_set("trade_date").alias("dates"),
             )
         )
@@ -83,8 +82,7 @@ def _add_profiles(stored: DataFrame, new: DataFrame) -> DataFrame:
         stored.unionByName(new)
         .groupBy("holder_id", "qual_segment")
         .agg(
-            F.sum("total_ticks").alias("total_ticks"),
-            F.sum("trade_count").alias("trade_count"),
+            *summed_totals(),
             F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
         )
     )
