@@ -65,10 +65,15 @@ def test_prices_are_averaged_per_day_and_filled_up_to_the_last_known_quote(spark
 
 
 def test_a_stored_dollar_quote_is_averaged_with_one(spark):
-    rates = quotes.fill_days(quotes.rate_spans(frame(spark, "fx_rates", [("USD", "usd", jan(31), 3.0)]), JANUARY))
+    rates = quotes.daily_rates(frame(spark, "fx_rates", [("USD", "usd", jan(31), 3.0)]), JANUARY)
     assert_same_rows(rates.groupBy("rate").count(), [(1.0, 730), (2.0, 1)])
 
 
+def test_an_old_dollar_quote_holds_until_the_dollars_own_series_begins(spark):
+    old = frame(spark, "fx_rates", [("USD", "USD", day("2015-01-27"), 5.0), ("USD", "USD", day("2015-01-29"), 3.0)])
+    assert_same_rows(quotes.daily_rates(old, JANUARY).groupBy("rate").count(), [(5.0, 2), (3.0, 3), (1.0, 731)])
+
+
 def test_cash_is_valued_by_its_own_currency_and_units_by_the_funds(spark, tmp_path):
     ledger = [
         trade("2017-01-10", 200.0, txn_id="cash", txn_currency="EUR", fund_id="unpriced"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,13 @@ from tidemark.settings import Period, Windows
 NO_MONTH = "none"
 
 
+def day_literal(day: date) -> Column:
+    """PySpark's own conversion fails before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def within(day: str, period: Period) -> Column:
-    return F.col(day).between(period.first, period.last)
+    return F.col(day).between(day_literal(period.first), day_literal(period.last))
 
 
 def month_of(moment: Column | str) -> Column:

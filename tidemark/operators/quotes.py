@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import each_day
+from tidemark.functions.dates import day_literal, each_day
 from tidemark.functions.money import finite
 from tidemark.functions.text import ascii_upper
 from tidemark.operators.frames import calendar
@@ -68,25 +68,43 @@ def nav_spans(fund_prices: DataFrame, period: Period, carry: bool = False) -> Da
 
 
 def rate_spans(fx_rates: DataFrame, period: Period, carry: bool = False) -> DataFrame:
-    """Each currency's dollar ``rate``, as for ``nav_spans``. Stored quotes of the dollar are averaged with 1."""
+    """Each currency's dollar ``rate``, as for ``nav_spans``.
+
+    The dollar itself is quoted at 1 on each of the ``dollar_days``. Those quotes are implied and not listed, so
+    the table does not grow with the period. A stored quote of the dollar is averaged with its day's 1.
+    """
     quoted = fx_rates.where(is_dollar_pair()).withColumnRenamed("buy_rate", "rate")
-    since = min(period.first, Period.days_ending(period.last, DOLLAR_SERIES_DAYS).first)
-    dollar = calendar(fx_rates.sparkSession, Period(since, period.last), "quoted_on")
-    usable = usable_quotes(quoted, ["currency"], "rate", period.last).unionByName(
-        dollar.withColumns({"currency": F.lit(USD), "rate": F.lit(1.0)})
+    usable = usable_quotes(quoted, ["currency"], "rate", period.last)
+    is_dollar, since = F.col("currency") == USD, day_literal(dollar_days(period).first)
+    implied = (is_dollar & (F.col("quoted_on") >= since)).cast("int")
+    mean = ((F.sum("rate") + implied) / (F.count("*") + implied)).alias("rate")
+    spans = until_next_quote(
+        usable.groupBy("currency", "quoted_on").agg(mean), ["currency"], period.last if carry else None
     )
-    return quote_spans(usable, ["currency"], "rate", period.last if carry else None)
+
+    # A stored quote of the dollar holds until the next one, stored or implied.
+    before_implied = F.least(F.when(~F.col("is_last"), F.col("last_day")), F.date_sub(since, 1))
+    last_day = F.when(is_dollar, F.greatest("quoted_on", before_implied)).otherwise(F.col("last_day"))
+    return spans.withColumns({"last_day": last_day, "is_last": F.col("is_last") & ~is_dollar})
+
+
+def dollar_days(period: Period) -> Period:
+    count = min(max(period.day_count, DOLLAR_SERIES_DAYS), period.last.toordinal())
+    return Period.days_ending(period.last, count)
+
+
+def daily_rates(fx_rates: DataFrame, period: Period) -> DataFrame:
+    """The ``rate`` of each currency and ``effective_date``, with the dollar's implied quotes laid out too."""
+    stored = fill_days(rate_spans(fx_rates, period)).select("currency", "effective_date", "rate")
+    implied = calendar(fx_rates.sparkSession, dollar_days(period), "effective_date").withColumn("currency", F.lit(USD))
+    return stored.join(implied, ["currency", "effective_date"], "full").fillna({"rate": 1.0})
 
 
 def clip_spans(spans: DataFrame, period: Period) -> DataFrame:
     """The parts of the spans that lie in the period."""
-    overlapping = spans.where((F.col("last_day") >= period.first) & (F.col("first_day") <= period.last))
-    return overlapping.withColumns(
-        {
-            "first_day": F.greatest("first_day", F.lit(period.first)),
-            "last_day": F.least("last_day", F.lit(period.last)),
-        }
-    )
+    first, last = day_literal(period.first), day_literal(period.last)
+    overlapping = spans.where((F.col("last_day") >= first) & (F.col("first_day") <= last))
+    return overlapping.withColumns({"first_day": F.greatest("first_day", first), "last_day": F.least("last_day", last)})
 
 
 def fill_days(spans: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tidemark.operators.dimensions import RULE_KEY, current_funds
 from tidemark.operators.eligibility import TRADE_IDENTITY
 from tidemark.operators.frames import union_all
 from tidemark.operators.joins import lookup, lookup_on_day, salted_lookup
+from tidemark.operators.quotes import USD
 
 VALUED_COLUMNS = (
     *TRADE_IDENTITY,
@@ -52,7 +53,10 @@ def attach_nav(trades: DataFrame, navs: DataFrame) -> DataFrame:
 def attach_rate(trades: DataFrame, rates: DataFrame, currency: str, name: str = "rate") -> DataFrame:
     """Add the dollar rate of the ``currency`` column on the trade date, named as in ``attach_nav``."""
     names = {"currency": currency, "rate": name, "quoted_on": f"{name}_quoted_on", "is_last": f"{name}_is_last"}
-    return lookup_on_day(trades, rates.withColumnsRenamed(names), [currency], "trade_date", _RATE_BUCKET_DAYS)
+    rated = lookup_on_day(trades, rates.withColumnsRenamed(names), [currency], "trade_date", _RATE_BUCKET_DAYS)
+    implied = {name: F.lit(1.0), names["quoted_on"]: F.col("trade_date")}
+    is_dollar = F.col(currency) == USD
+    return rated.withColumns({each: F.coalesce(each, F.when(is_dollar, value)) for each, value in implied.items()})
 
 
 def value_trades(trades: DataFrame, tables: ValuationTables, nav_for_all: bool = False) -> DataFrame:
@@ -61,6 +65,11 @@ def value_trades(trades: DataFrame, tables: ValuationTables, nav_for_all: bool =
     Only transfers are valued by the fund's price, so other trades bypass that join and its shuffle,
     unless ``nav_for_all`` asks to see their price too. No trade is lost for want of a match.
     """
+    return attach_holder(price_trades(trades, tables, nav_for_all), tables)
+
+
+def price_trades(trades: DataFrame, tables: ValuationTables, nav_for_all: bool = False) -> DataFrame:
+    """``value_trades`` without the holders, who have no part in an amount."""
     if nav_for_all:
         priced = attach_nav(trades, tables.navs)
     else:
@@ -69,8 +78,11 @@ def value_trades(trades: DataFrame, tables: ValuationTables, nav_for_all: bool =
         priced = union_all([trades.where(~rules.is_transfer()), transfers])
     with_terms = salted_lookup(priced, tables.fund_terms, RULE_KEY, tables.hot_keys["fund_id"], TRADE_IDENTITY)
     with_currency = with_terms.withColumn("needed_currency", rules.needed_currency())
-    valued = attach_rate(with_currency, tables.rates, "needed_currency").withColumn("amount_usd", rules.amount_usd())
-    return salted_lookup(valued, tables.holders, ["holder_id"], tables.hot_keys["holder_id"], TRADE_IDENTITY)
+    return attach_rate(with_currency, tables.rates, "needed_currency").withColumn("amount_usd", rules.amount_usd())
+
+
+def attach_holder(trades: DataFrame, tables: ValuationTables) -> DataFrame:
+    return salted_lookup(trades, tables.holders, ["holder_id"], tables.hot_keys["holder_id"], TRADE_IDENTITY)
 
 
 def value_cash(trades: DataFrame, rates: DataFrame) -> DataFrame:

@@ -49,8 +49,7 @@ def daily_nav(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 def daily_fx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One dollar rate per currency and day, from its first quote to its last one up to the period's end."""
-    spans = quotes.rate_spans(Register.from_folder(spark, data_dir)["fx_rates"], settings.segmentation_period)
-    return quotes.fill_days(spans).select("currency", "effective_date", "rate")
+    return quotes.daily_rates(Register.from_folder(spark, data_dir)["fx_rates"], settings.segmentation_period)
 
 
 def valuation_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
