@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import rows_of, run_sql
-from tidemark.operators.estimates import bootstrap_thresholds, estimate_active_holders
+from tidemark.operators.estimates import (
+    bootstrap_thresholds,
+    estimate_active_holders,
+    holder_weight,
+    replicate_thresholds,
+)
 from tidemark.plans import estimates
 from tidemark.plans import monitor_sql as m
 from tidemark.settings import PERCENTILES
@@ -87,6 +92,15 @@ def test_intervals_cover_the_true_median_about_as_often_as_they_claim(spark):
     assert 88 <= sum(row.lower_bound <= 2 <= row.upper_bound for row in intervals) <= 99
 
 
+def test_each_replicate_takes_the_exact_threshold_of_its_weighted_holders(spark):
+    crowded = simulated_points(spark, {"S": (700, 2)}).withColumn("increase", 2 + F.col("increase") / 1e5)
+    weights = [holder_weight("holder_id", F.lit(replicate)) for replicate in range(1, 6)]
+    drawn = crowded.select("increase", *weights).collect()
+    for row in replicate_thresholds(crowded, [0.5, 0.95], replicates=5).collect():
+        sample = sorted(point[0] for point in drawn for _ in range(point[row.replicate]))
+        assert row.threshold == sample[math.floor(row.percentile * (len(sample) - 1))]
+
+
 def test_many_points_of_few_holders_earn_no_trust(spark):
     points = simulated_points(spark, {"few": (8, 250), "many": (2000, 1), "one": (1, 1)})
     found = {row.quant_segment: row for row in bootstrap_thresholds(points, [0.5]).collect()}

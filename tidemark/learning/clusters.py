@@ -19,23 +19,22 @@ _FEATURES = ("log_amount", "log_count")
 Centres = Mapping[str, Sequence[tuple[float, float]]]
 
 
-def cluster_holders(profiles: DataFrame, max_passes: int = 20, tolerance: float = 0.005) -> DataFrame:
+def cluster_holders(profiles: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """K-means with up to four clusters per qualitative segment, on features scaled by their deviation.
 
     The search starts from the means of the four quadrants and no pass makes it worse, so the clusters are
     at least as tight as the quadrants. (Spark's own KMeans cannot be given a start.) A pass is one scan
-    that aggregates both segments into at most eight rows. The search ends when no segment's sum of squared
-    distances falls by more than the share ``tolerance``.
+    that aggregates both segments into at most eight rows. The search ends only when no segment's sum of
+    squared distances falls by more than the share ``tolerance``.
     """
     holders = _scaled_features(profiles)
     centres, _ = _regroup(holders, F.struct(F.lit(0.0).alias("distance"), F.col("quant_segment").alias("cluster_id")))
     costs: dict[str, float] = {}
-    for _ in range(max_passes):
+    settled = False
+    while not settled:
         centres, latest = _regroup(holders, _nearest(centres))
         settled = all(segment in costs and cost >= costs[segment] * (1 - tolerance) for segment, cost in latest.items())
         costs = latest
-        if settled:
-            break
 
     # A centre may have lost its last holder in the final move; numbers go to the used ones only.
     chosen = holders.select("qual_segment", _nearest(centres)["cluster_id"]).distinct().collect()

@@ -19,12 +19,13 @@ from tidemark.sources.scratch import materialize
 # A sketch keeps the 2^12 smallest hashes: it is exact up to 4,096 holders and about 1.6% off beyond.
 _SKETCH_BITS = 12
 
-# Resampling works on this many blocks of holders, and on increases told apart to half a percent.
-_HOLDER_BLOCKS = 512
-_STEPS_PER_LOG_UNIT = 200
+# The first histogram of increases has this many steps per unit of their logarithm. Each later one cuts the step
+# that holds a threshold into this many. Neither affects the result.
+_STEPS_PER_LOG_UNIT = 50
+_CUTS = 256
 
-# The chances that a Poisson count of mean 1 is at most 0, 1, 2 and so on.
-_POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(8)))
+# The chances that a Poisson count of mean 1 is at most 0, 1, 2 and so on, until a double cannot tell them from 1.
+_POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
 
 
 def estimate_active_holders(trades: DataFrame, trailing_months: int = 12) -> DataFrame:
@@ -63,10 +64,9 @@ def bootstrap_thresholds(
 ) -> DataFrame:
     """Each threshold with a confidence interval, and whether it is ``trusted``.
 
-    A holder's points move together, so whole holders are resampled. They are hashed into a fixed number
-    of blocks, each block is reduced to a histogram of increases, and each replicate weighs every block
-    by a Poisson count. The cost of the replicates therefore stops growing with the data. Weights come
-    from hashes, so a rerun or a repeated task gives the same interval.
+    A holder's points move together, so whole holders are resampled: each replicate weighs every holder by a
+    Poisson count and takes the exact threshold of the weighted points. Weights come from hashes, so a rerun
+    or a repeated task gives the same interval.
 
     A threshold is trusted if it rests on ``min_holders`` holders and its interval is at most
     ``max_relative_width`` times as wide as the threshold is high.
@@ -76,8 +76,8 @@ def bootstrap_thresholds(
     holders = stored.groupBy(*THRESHOLD_GROUP).agg(F.count_distinct("holder_id").alias("holder_count"))
 
     tail = (1 - confidence) / 2
-    intervals = _replicate_thresholds(stored, percentiles, replicates).groupBy(*line).agg(
-        F.percentile("low", tail).alias("low"), F.percentile("high", 1 - tail).alias("high")
+    intervals = replicate_thresholds(stored, percentiles, replicates).groupBy(*line).agg(
+        F.percentile("threshold", tail).alias("low"), F.percentile("threshold", 1 - tail).alias("high")
     )
     bounded = take_thresholds(stored, percentiles).join(holders, list(THRESHOLD_GROUP)).join(intervals, line, "left")
     lower, upper = F.least("low", "threshold"), F.greatest("high", "threshold")
@@ -94,34 +94,40 @@ def bootstrap_thresholds(
     )
 
 
-def _replicate_thresholds(points: DataFrame, percentiles: Sequence[float], replicates: int) -> DataFrame:
-    """Per group, percentile and replicate: the ``low`` and ``high`` end of the step that holds the threshold."""
-    block = F.pmod(F.xxhash64("holder_id"), F.lit(_HOLDER_BLOCKS)).alias("block")
-    step = F.floor(F.log("increase") * _STEPS_PER_LOG_UNIT).alias("step")
-    ends = [F.min("low").alias("low"), F.max("high").alias("high")]
-    cells = (
-        points.withColumns({"low": F.col("increase"), "high": F.col("increase")})
-        .groupBy(*THRESHOLD_GROUP, step, block)
-        .agg(F.count("*").alias("size"), *ends)
-    )
-
-    # With all blocks of a step in one task, the replicates are summed where they are made.
-    histograms = (
-        cells.repartition(points.sparkSession.sparkContext.defaultParallelism, *THRESHOLD_GROUP, "step")
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("weight", _poisson_count(F.xxhash64("replicate", "block")))
-        .where(F.col("weight") > 0)
-        .groupBy(*THRESHOLD_GROUP, "step", "replicate")
-        .agg(F.sum(F.col("size") * F.col("weight")).alias("size"), *ends)
-    )
-    in_order = Window.partitionBy(*THRESHOLD_GROUP, "replicate").orderBy("step")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = histograms.withColumns({"so_far": F.sum("size").over(in_order), "total": F.sum("size").over(whole)})
-    position = lower_position(F.col("percentile"), F.col("total"))
-    holds_position = (position >= F.col("so_far") - F.col("size")) & (position < F.col("so_far"))
-    return for_each(running, percentile=percentiles).where(holds_position)
+def replicate_thresholds(points: DataFrame, percentiles: Sequence[float], replicates: int) -> DataFrame:
+    """Per group, percentile and ``replicate``, the ``threshold`` of the points under ``holder_weight``.
 
-
-def _poisson_count(random_bits: Column) -> Column:
-    uniform = F.shiftrightunsigned(random_bits, 11) / float(2**53)
-    return sum((uniform >= chance).cast("int") for chance in _POISSON_STEPS)
+    A weighted histogram shows which step of increases holds each threshold. Those steps are cut finer until
+    a single value is left, so no group is ever sorted. One range per group, percentile and replicate is broadcast.
+    """
+    increase = F.col("increase")
+    stepped = points.withColumn("step", F.floor(F.log(increase) * _STEPS_PER_LOG_UNIT))
+    line = [*THRESHOLD_GROUP, "replicate"]
+
+    def histogram(weighed: DataFrame, *keys: Column | str) -> DataFrame:
+        drawn = weighed.withColumn("weight", holder_weight("holder_id", "replicate")).where(F.col("weight") > 0)
+        sums = [F.sum("weight").alias("size"), F.min(increase).alias("low"), F.max(increase).alias("high")]
+        return drawn.groupBy(*line, "step", *keys).agg(*sums)
+
+    def locate(cells: DataFrame) -> DataFrame:
+        before = F.sum("size").over(Window.partitionBy(*line, "percentile").orderBy("low")) - F.col("size")
+        shifted = cells.withColumn("position", F.col("position") - before)
+        return materialize(shifted.where(F.col("position").between(0, F.col("size") - 1)), "ranges")
+
+    # With the points of a step side by side, their replicates are summed where they are made.
+    together = stepped.repartitionByRange(*THRESHOLD_GROUP, "step", "holder_id")
+    first = histogram(together.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates)))))
+    counted = for_each(first.withColumn("total", F.sum("size").over(Window.partitionBy(*line))), percentile=percentiles)
+    ranges = locate(counted.withColumn("position", lower_position(F.col("percentile"), F.col("total"))))
+    while not ranges.where("low < high").isEmpty():
+        inside = stepped.join(F.broadcast(ranges), [*THRESHOLD_GROUP, "step"]).where("increase BETWEEN low AND high")
+        cut = F.floor(F.try_divide(increase - F.col("low"), F.col("high") - F.col("low")) * _CUTS)
+        ranges = locate(histogram(inside, "percentile", "position", cut.alias("cut")).drop("cut"))
+    return ranges.select(*line, "percentile", F.col("low").alias("threshold"))
+
+
+def holder_weight(holder: Column | str, replicate: Column | str) -> Column:
+    """How often a replicate draws a holder: a Poisson count of mean 1."""
+    uniform = F.shiftrightunsigned(F.xxhash64(replicate, holder), 11) / float(2**53)
+    counts = [F.when(uniform < chance, count) for count, chance in enumerate(_POISSON_STEPS)]
+    return F.coalesce(*counts, F.lit(len(counts)))
