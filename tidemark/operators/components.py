@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import lookup
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, scratch_folder
 
 
 def both_ways(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -25,9 +25,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     remaining = edges.select(F.col(left).alias("a"), F.col(right).alias("b"))
     merges: list[DataFrame] = []
+    held = scratch_folder(edges.sparkSession, "edges")
     while not merges or not remaining.isEmpty():
         merges.append(materialize(_choose_merges(remaining, seed=len(merges)), "merges"))
-        remaining = materialize(_contract(remaining, merges[-1]), "edges")
+        spent, held = held, scratch_folder(edges.sparkSession, "edges")
+        remaining = held.overwrite_parquet(_contract(remaining, merges[-1]))
+        spent.discard()
+    held.discard()
 
     labels = merges.pop()
     for earlier in reversed(merges):
