@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from tests.builders import arrow_table, day, frame, trade, write_register
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tidemark import ALL, CIB, Monitor, Register
-from tidemark.jobs.ingest import extract_trades, load_ledger_dump
+from tidemark.jobs.ingest import extract_trades, load_ledger_dump, rejected_records
 from tidemark.jobs.results_sql import VALUED_TRADES_SQL
 from tidemark.operators.eligibility import TRADE_COLUMNS, select_trades
 from tidemark.operators.frames import finite_numbers
@@ -89,7 +89,7 @@ def test_unreadable_dump_records_go_to_the_quarantine(spark, tmp_path, output):
     (tmp_path / "dump" / "damaged.csv").write_text("\n".join([",".join(TABLES["ledger"]), *damaged, ""]))
 
     assert_same_rows(load_ledger_dump(str(tmp_path / "dump"), output), sound)
-    assert_same_rows(spark.read.parquet(f"{output}/quarantine"), [("damaged.csv", record) for record in damaged])
+    assert_same_rows(rejected_records(output), [("damaged.csv", record) for record in damaged])
 
 
 @pytest.fixture(scope="module")
@@ -140,13 +140,14 @@ def test_a_query_maps_other_names_and_types_onto_a_declared_table(spark, databas
     )
 
 
-def test_trades_can_be_valued_straight_from_a_database(spark, database, awkward_dir):
+def test_trades_can_be_valued_from_a_database_whose_ledger_is_landed_once(spark, database, awkward_dir):
     whole, files = Database(database.url.replace("register", "whole")), Register.from_folder(spark, awkward_dir)
     for name in SOURCE_TABLES:
         finite_numbers(files[name]).write.jdbc(whole.url, name)
     year = DEFAULTS.segmentation_period
     valued = Monitor(open_register(spark, whole, year)).valued(ALL, year)
     assert_matches_sql(valued.select(*VALUED_COLUMNS), VALUED_TRADES_SQL, awkward_dir)
+    assert "JDBCRelation(holders)" in plan_of(valued) and "JDBCRelation(ledger)" not in plan_of(valued)
 
 
 def test_database_errors_are_raised_and_credentials_are_never_shown(spark, database):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,7 @@ class MonitoringRun:
         stages = list(STAGES)
         if stop_after is not None:
             stages = stages[: stages.index(stop_after) + 1]
-        self.monitor.register.check()
+        self.monitor.check()
 
         # The valuations depend on no stage, so those that will be needed are made first and together.
         remaining = list(dropwhile(self._is_finished, stages))
@@ -101,6 +102,11 @@ class MonitoringRun:
         thresholds = average_repeats(self.outputs.read_by_metric("thresholds"))
         return self.monitor.using(self.outputs.read("segments"), thresholds)
 
+    def detected_until(self) -> date | None:
+        """The last day of the saved detection, if there is a finished one."""
+        receipts = [self.outputs.receipt(name) for name in STAGES["detection"]]
+        return date.fromisoformat(receipts[0]["settings"]["detection_end"]) if all(receipts) else None
+
     def save_segments(self, profiles: DataFrame) -> None:
         self.outputs.save({"profiles": profiles, "segments": segment_holders(profiles)}, self._receipt("segmentation"))
 

@@ -13,13 +13,17 @@ from tidemark.functions.dates import within
 from tidemark.operators import dimensions, quotes, valuation
 from tidemark.operators.eligibility import ledger_period, select_trades
 from tidemark.operators.joins import find_hot_keys
-from tidemark.session import Once, side_by_side
+from tidemark.session import Once, broadcast_limit, side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, Period, Scenario, Settings
 from tidemark.sources.register import Register, schemas_with_rating
 from tidemark.sources.scratch import materialize
 
 _HOLDER_TABLES = ("holders", "holder_info")
 _FUND_TABLES = ("funds", "pricing_rules", "minimum_rules")
+_LOOKUPS = (_HOLDER_TABLES, _FUND_TABLES)
+
+# About how many times larger than their Parquet files holders and fund terms are as rows in memory.
+_ROW_EXPANSION = 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,13 +40,20 @@ class Valuer:
     _once: Once = field(default_factory=Once, repr=False)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
-        return cls(Register.from_folder(spark, data_dir, schemas_with_rating(settings.rating_column)), settings)
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, timestamp_dates: bool = False
+    ) -> Self:
+        schemas = schemas_with_rating(settings.rating_column)
+        return cls(Register.from_folder(spark, data_dir, schemas, timestamp_dates), settings)
 
     @property
     def spark(self) -> SparkSession:
         return self.register.spark
 
+    def check(self) -> None:
+        """Fail now if a table or column that the valuation needs is missing, the chosen rating column included."""
+        self.register.check().having("holder_info", self.settings.rating_column)
+
     def for_batches(self) -> Self:
         """A copy that prepares holders, fund terms and quotes only once, for working on many small ledgers."""
         return replace(self, keeps_lookups=True)
@@ -50,10 +61,11 @@ class Valuer:
     @property
     def whole_period(self) -> Period:
         """From the ledger's first to its last trade date. Without dated rows, any period is as empty."""
-        return self._once("whole_period", lambda: ledger_period(self._ledger())) or self.settings.segmentation_period
+        period = self._once("whole_period", lambda: ledger_period(*self._tables("ledger")))
+        return period or self.settings.segmentation_period
 
     def trades(self, scenario: Scenario, period: Period, ledger: DataFrame | None = None) -> DataFrame:
-        return select_trades(self._ledger(ledger), scenario, period)
+        return select_trades(self._ledger(period, ledger), scenario, period)
 
     def navs(self, period: Period, carry: bool = False) -> DataFrame:
         spans = partial(quotes.nav_spans, *self._tables("fund_prices"), period, carry)
@@ -65,7 +77,8 @@ class Valuer:
 
     def holder_ratings(self, rating_column: str | None = None) -> DataFrame:
         column = rating_column or self.settings.rating_column
-        ratings = partial(dimensions.count_holder_ratings, *self._tables(*_HOLDER_TABLES), column)
+        info = self.register.having("holder_info", column)
+        ratings = partial(dimensions.count_holder_ratings, *self._tables("holders"), info, column)
         return self._lookup_table(ratings, "ratings", column)
 
     def valuation_tables(
@@ -81,7 +94,7 @@ class Valuer:
                 lambda: self._lookup_table(terms, "terms", scenario.types),
                 lambda: self.navs(period, carry),
                 lambda: self.rates(period, carry),
-                lambda: find_hot_keys(self._ledger(ledger).where(within("trade_date", period)), HOLDING),
+                lambda: self._hot_keys(period, ledger),
             ),
             has_transfers=scenario.has_transfers,
         )
@@ -106,6 +119,12 @@ class Valuer:
         )
         return valuation.weigh_trades(trades, repeats, rates, self.register["funds"], navs)
 
+    def _hot_keys(self, period: Period, ledger: DataFrame | None) -> dict[str, list]:
+        """Where holders and fund terms are small enough to be broadcast, no key matters and no sample is read."""
+        if all(self.register.size(names) * _ROW_EXPANSION < broadcast_limit(self.spark) for names in _LOOKUPS):
+            return {name: [] for name in HOLDING}
+        return find_hot_keys(self._ledger(period, ledger).where(within("trade_date", period)), HOLDING)
+
     def _keep(self, build: Callable[[], DataFrame], name: str, *variant: Hashable) -> DataFrame:
         return self._once((name, *variant), lambda: materialize(build(), name))
 
@@ -113,8 +132,14 @@ class Valuer:
         return self._keep(build, name, *variant) if self.keeps_lookups else build()
 
     def _tables(self, *names: str) -> list[DataFrame]:
-        self.register.check()
+        self.check()
         return [self.register[name] for name in names]
 
-    def _ledger(self, stand_in: DataFrame | None = None) -> DataFrame:
-        return self._tables("ledger")[0] if stand_in is None else stand_in
+    def _ledger(self, period: Period, stand_in: DataFrame | None) -> DataFrame:
+        """A valuation scans its ledger more than once. A database may change meanwhile, so its rows are landed."""
+        if stand_in is not None:
+            return stand_in
+        (ledger,) = self._tables("ledger")
+        if self.register.folder:
+            return ledger
+        return self._keep(lambda: ledger.where(within("trade_date", period)), "ledger", period)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 import threading
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,13 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a table by itself; negative if it never does."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def in_order(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 4) -> Iterator[Any]:
     """Run actions that do not depend on each other, a few at once, and yield their results in order.
 

@@ -33,6 +33,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        file_system, path = self._locate(name)
+        return file_system.getContentSummary(path).getLength()
+
     def read_json(self, name: str) -> Any:
         file_system, path = self._locate(name)
         stream = file_system.open(path)

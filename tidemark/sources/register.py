@@ -2,51 +2,79 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import Once, side_by_side
-from tidemark.sources.schemas import SOURCE_TABLES, TABLES, Columns, ddl, require_columns
+from tidemark.sources.folders import Folder
+from tidemark.sources.schemas import SOURCE_TABLES, TABLES, Columns, ddl, require_columns, usable_columns
 
 TableReader = Callable[[str, Columns], DataFrame]
 
 
-def read_parquet_table(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
+def read_parquet_table(
+    spark: SparkSession, folder: str, timestamp_dates: bool, name: str, columns: Columns
+) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the declared columns.
 
     Spark would fill a declared column that the files lack with nulls, so the stored schema is checked first.
     """
     path = f"{folder}/{name}.parquet"
-    require_columns(name, columns, dict(spark.read.parquet(path).dtypes))
-    return spark.read.schema(ddl(columns)).parquet(path)
+    found = dict(spark.read.parquet(path).dtypes)
+    dates = [column for column, kind in columns.items() if kind == "date" and timestamp_dates]
+    timed = {column: found[column] for column in dates if found.get(column, "").startswith("timestamp")}
+    usable = usable_columns(name, columns, found | dict.fromkeys(timed, "date"))
+    table = spark.read.schema(ddl(usable | timed)).parquet(path)
+    return table.withColumns({column: F.col(column).cast("date") for column in timed})
 
 
 class Register:
     """Opens source tables on first use: ``register["ledger"]``.
 
     ``origin`` says where the tables come from. Saved results record it, so that a result made from one
-    register is never reused for another.
+    register is never reused for another. ``folder`` is None unless the tables are files.
     """
 
     def __init__(
-        self, spark: SparkSession, read: TableReader, origin: str, schemas: Mapping[str, Columns] = TABLES
+        self,
+        spark: SparkSession,
+        read: TableReader,
+        origin: str,
+        schemas: Mapping[str, Columns] = TABLES,
+        folder: Folder | None = None,
     ) -> None:
         self.spark = spark
         self.origin = origin
+        self.folder = folder
         self._read = read
         self._schemas = schemas
         self._once = Once()
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, schemas: Mapping[str, Columns] = TABLES) -> Register:
-        folder = str(folder).rstrip("/")
-        return cls(spark, partial(read_parquet_table, spark, folder), folder, schemas)
+    def from_folder(
+        cls, spark: SparkSession, folder: str, schemas: Mapping[str, Columns] = TABLES, timestamp_dates: bool = False
+    ) -> Register:
+        """With ``timestamp_dates``, a date may be stored as a timestamp and is taken as its calendar day."""
+        files = Folder(spark, folder)
+        return cls(spark, partial(read_parquet_table, spark, files.path, timestamp_dates), files.path, schemas, files)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._once(name, lambda: self._read(name, self._schemas[name]))
 
+    def having(self, name: str, *columns: str) -> DataFrame:
+        """A table for a job that needs some of its optional columns."""
+        declared = self._schemas[name]
+        require_columns(name, {column: declared[column] for column in columns}, dict(self[name].dtypes))
+        return self[name]
+
+    def size(self, names: Sequence[str]) -> float:
+        """The stored bytes of some tables; infinite where that is not known."""
+        return sum(self.folder.size(f"{name}.parquet") for name in names) if self.folder else math.inf
+
     def check(self, names: Sequence[str] = SOURCE_TABLES) -> Register:
         """Open the tables now, so that a missing table or column fails a job before it writes anything."""
         opening = [partial(self.__getitem__, name) for name in names]
@@ -54,6 +82,6 @@ class Register:
         return self
 
 
-def schemas_with_rating(rating_column: str) -> dict[str, Columns]:
-    """The declared schemas, with ``rating_column`` among the text columns of holder_info."""
-    return {**TABLES, "holder_info": {**TABLES["holder_info"], rating_column: "string"}}
+def schemas_with_rating(*rating_columns: str) -> dict[str, Columns]:
+    """The declared schemas, with ``rating_columns`` among the text columns of holder_info."""
+    return {**TABLES, "holder_info": {**TABLES["holder_info"], **dict.fromkeys(rating_columns, "string")}}

@@ -53,6 +53,9 @@ TABLES: dict[str, Columns] = {
     },
 }
 
+# Columns that few jobs use. A table may lack them, and those jobs ask for them by name.
+OPTIONAL_COLUMNS = frozenset({"booked_at", "received_at", "risk_rating", "proposed_rating"})
+
 # The eight tables that a valuation reads.
 SOURCE_TABLES = (
     "ledger",
@@ -93,6 +96,19 @@ ALERTS: Columns = {
     "lookback_value": "double",
     "increase": "double",
 }
+FREQUENCY_ALERTS: Columns = {
+    "qual_segment": "string",
+    "quant_segment": "string",
+    "risk_rating": "string",
+    "holder_id": "string",
+    "fund_id": "string",
+    "first_as_of": "date",
+    "last_as_of": "date",
+    "trigger_count": "bigint",
+    "usual_count": "double",
+    "increase": "double",
+    "threshold": "double",
+}
 
 
 class SchemaError(ValueError):
@@ -103,6 +119,13 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def usable_columns(table: str, declared: Columns, found: Columns) -> Columns:
+    """The declared columns without the optional ones that are not found with their type. All others must be."""
+    usable = {name: kind for name, kind in declared.items() if name not in OPTIONAL_COLUMNS or found.get(name) == kind}
+    require_columns(table, usable, found)
+    return usable
+
+
 def require_columns(table: str, declared: Columns, found: Columns) -> None:
     """Raise unless every declared column is found with its type. Further columns are allowed."""
     faults = [
