@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.activity import sum_activity
 from tidemark.operators.alerts import WATCH_KEY
 from tidemark.operators.casework import count_without_history
 from tidemark.operators.frames import report_lines, union_all
 from tidemark.operators.thresholds import THRESHOLD_GROUP
-from tidemark.settings import METRICS, Windows
+from tidemark.settings import HOLDING, METRICS, Windows
 
 WINDOW_SETTING = ("trigger_months", "lookback_months")
 
@@ -23,10 +24,30 @@ def _in_view(view: str, value: Column | str) -> Column:
     return F.when(F.col("view") == view, F.col(value) if isinstance(value, str) else value)
 
 
+def _listed_in_both_views(rows: DataFrame, condition: Column) -> DataFrame:
+    both = F.array(F.lit("before"), F.lit("after"))
+    return rows.withColumn("view", F.explode(F.when(condition, both).otherwise(F.array("view"))))
+
+
+def ledger_views(corrected_ledger: DataFrame) -> DataFrame:
+    """A corrected row once as it was "before" and once "after"; any other row once, as "shared"."""
+    viewed = _listed_in_both_views(corrected_ledger.withColumn("view", F.lit("shared")), F.col("corrected"))
+    amount = F.when(F.col("view") == "before", F.col("original_amount")).otherwise(F.col("settlement_amount"))
+    return viewed.withColumn("settlement_amount", amount)
+
+
+def activity_views(activity: DataFrame) -> DataFrame:
+    """The daily activity of ``ledger_views``. Only a holding with a corrected trade gets two whole views."""
+    shared = F.col("view") == "shared"
+    days = sum_activity(activity, [*HOLDING, "trade_date", "view"])
+    marked = days.withColumn("differs", F.bool_or(~shared).over(Window.partitionBy(*HOLDING)))
+    return _listed_in_both_views(marked, shared & F.col("differs"))
+
+
 def contrast_corrections(alerts: DataFrame) -> DataFrame:
     """Per watched holding: its alerts in the views "before" and "after", and what became of them."""
     views = ("before", "after")
-    counted = alerts.groupBy(*WATCH_KEY).agg(
+    counted = _listed_in_both_views(alerts, F.col("view") == "shared").groupBy(*WATCH_KEY).agg(
         *[F.count_if(F.col("view") == view).alias(f"alerts_{view}") for view in views],
         *[F.max(_in_view(view, "increase")).alias(f"increase_{view}") for view in views],
     )

@@ -25,6 +25,7 @@ from tidemark.operators.thresholds import (
 from tidemark.plans.monitor import Monitor
 from tidemark.session import side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, NO_HISTORY_INCREASE, Period, Settings, Windows
+from tidemark.sources.register import Register, schemas_with_rating
 from tidemark.sources.scratch import materialize
 
 CANDIDATE_PERCENTS = (*range(50, 100, 5), 99)
@@ -91,15 +92,15 @@ def correction_impact(spark: SparkSession, data_dir: str, settings: Settings = D
     monitor = Monitor.from_folder(spark, data_dir, settings)
     days, keys = settings.monitored_year, [*HOLDING, "view"]
     corrected = correct_ledger(monitor.register["ledger"], monitor.register["corrections"])
-    amount = F.when(F.col("view") == "before", F.col("original_amount")).otherwise(F.col("settlement_amount"))
-    ledgers = for_each(corrected, view=("before", "after")).withColumn("settlement_amount", amount)
-    activity = monitor.monitored_activity(settings.history(days), ledgers)
-    return what_if.contrast_corrections(monitor.alerts(monitor.compare(activity, days, keys), keys))
+    activity = monitor.monitored_activity(settings.history(days), what_if.ledger_views(corrected))
+    spans = monitor.compare(what_if.activity_views(activity), days, keys)
+    return what_if.contrast_corrections(monitor.alerts(spans, keys))
 
 
 def late_booking_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The breaches that late bookings delay, hide or falsely raise, by replaying each day with what it knew."""
     monitor = Monitor.from_folder(spark, data_dir, settings)
+    monitor.register.having("ledger", "booked_at")
     keys = [*HOLDING, "view"]
     activity = for_each(monitor.monitored_activity(), view=("full", "live"))
     known_on = F.when(F.col("view") == "live", F.to_date("booked_at"))
@@ -111,7 +112,8 @@ def rating_change_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, proposed_column: str = "proposed_rating"
 ) -> DataFrame:
     """How each holder's alerts would change if another column of holder_info were the risk rating."""
-    monitor = Monitor.from_folder(spark, data_dir, settings)
+    schemas = schemas_with_rating(settings.rating_column, proposed_column)
+    monitor = Monitor(Register.from_folder(spark, data_dir, schemas), settings)
     increases = monitor.while_calibrating(lambda: distinct_increases(monitor.compare(), HOLDING))
     columns = {"current": settings.rating_column, "proposed": proposed_column}
     holders = union_all(monitor.rated_holders(name).withColumn("view", F.lit(view)) for view, name in columns.items())
