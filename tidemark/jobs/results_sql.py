@@ -112,3 +112,29 @@ SOURCE_VALIDATION_SQL = " UNION ALL ".join(
     for table in SOURCE_TABLES
     for check, count in _failed_rows(table).items()
 )
+
+
+def _trade_counts(period: m.Dates, days: m.Dates, group: str, no_history: int) -> str:
+    return f"""(
+    SELECT as_of, {group}, count(*) FILTER (trade_date > m) AS trigger_count,
+           nullif(count(*) FILTER (trade_date <= m), 0) AS earlier,
+           count(DISTINCT strftime(trade_date, '%Y-%m')) FILTER (trade_date <= m) AS months,
+           earlier / months AS usual_count,
+           CASE WHEN earlier IS NULL THEN {no_history}
+                WHEN trigger_count * months > earlier THEN trigger_count * months / earlier ELSE 0 END AS increase
+    FROM (SELECT as_of, {m.months_before("as_of", 1)} AS m FROM (SELECT {m.each_day(*days)} AS as_of))
+    JOIN {m.monitored(period)} ON trade_date > {m.months_before("m", 12)} AND trade_date <= as_of
+    GROUP BY as_of, {group} HAVING trigger_count > 0)"""
+
+
+_WATCHED = f"{m.SEGMENTS}, risk_rating, {m.HOLDING}"
+
+FREQUENCY_ALERTS_SQL = f"""
+{m.WITH_SEGMENTS},
+points AS (
+    SELECT DISTINCT 'count' AS metric, {m.SEGMENTS}, {m.HOLDING}, trigger_count, usual_count, increase
+    FROM {_trade_counts(m.YEAR_2016, m.YEAR_2016, f"{m.SEGMENTS}, {m.HOLDING}", 0)} WHERE increase > 0)
+SELECT {_WATCHED}, min(as_of) AS first_as_of, max(as_of) AS last_as_of, trigger_count, usual_count, increase, threshold
+FROM {_trade_counts(m.DETECTION_PERIOD, m.DETECTION_DAYS, _WATCHED, 1_000_000)}
+JOIN {m.thresholds("points")} USING ({m.SEGMENTS})
+WHERE percentile = CAST({m.TIER} AS DOUBLE) AND increase > threshold GROUP BY ALL"""

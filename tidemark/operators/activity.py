@@ -20,11 +20,11 @@ _ADDITIVE = ("trade_count", "valued_count", *TOTAL_COLUMNS)
 ACTIVITY_COLUMNS = (*_ADDITIVE, "peak")
 
 
-def as_activity(valued: DataFrame, amount: str = "amount_usd") -> DataFrame:
-    """Turn each row with an ``amount`` into the activity of that one trade."""
+def as_activity(valued: DataFrame) -> DataFrame:
+    """Turn each row with an ``amount_usd`` into the activity of that one trade."""
     peak = F.col("peak")
     counts = {"trade_count": F.lit(1).cast("bigint"), "valued_count": peak.isNotNull().cast("bigint")}
-    return valued.withColumn("peak", scaled_ticks(F.col(amount))).withColumns(counts | Total.of(peak).columns())
+    return valued.withColumn("peak", scaled_ticks(F.col("amount_usd"))).withColumns(counts | Total.of(peak).columns())
 
 
 def repeat_activity(activity: DataFrame, copies: str) -> DataFrame:

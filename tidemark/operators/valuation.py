@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import valuation as rules
+from tidemark.functions.money import finite
 from tidemark.operators.activity import as_activity, repeat_activity
 from tidemark.operators.dimensions import RULE_KEY, current_funds
 from tidemark.operators.eligibility import TRADE_IDENTITY
@@ -170,3 +171,24 @@ def find_below_minimum(valued: DataFrame, rates: DataFrame) -> DataFrame:
         for flag, (size, minimum) in checks.items()
     }
     return limits.withColumns(flags).where(F.col("below_amount") | F.col("below_units"))
+
+
+def reconcile_settlements(trades: DataFrame, tables: ValuationTables, limit: float) -> DataFrame:
+    """The purchases and redemptions whose settlement is not within a factor ``limit`` of their units' worth.
+
+    Holders only repeat rows, so they are joined to the few findings rather than to all trades.
+    """
+    priced = attach_rate(price_trades(trades, tables, nav_for_all=True), tables.rates, "base_currency", "fund_rate")
+    expected = finite(F.try_divide(rules.units() * F.col("nav") * F.col("fund_rate"), "rate"))
+    settled, ratio = F.col("settlement_amount"), F.try_divide("settlement_amount", "expected_amount")
+    finding = (
+        F.when(settled.isNull() | (settled == 0), "no_amount")
+        .when(settled < 0, "negative")
+        .when(ratio > limit, "too_high")
+        .when(ratio < 1 / limit, "too_low")
+    )
+    checked = priced.withColumn("expected_amount", expected).where(F.col("expected_amount") != 0)
+    findings = checked.withColumns({"ratio": ratio, "finding": finding}).dropna(subset="finding")
+    return attach_holder(findings, tables).select(
+        *TRADE_IDENTITY, "txn_currency", "base_currency", "settlement_amount", "expected_amount", "ratio", "finding"
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import controls
 from tidemark.operators.eligibility import count_exclusions, select_trades
 from tidemark.operators.quotes import profile_series
+from tidemark.operators.redemptions import find_quick_redemptions
 from tidemark.plans.monitor import Monitor
 from tidemark.settings import DEFAULTS, Settings
 from tidemark.sources.register import Register
@@ -27,7 +28,7 @@ def quote_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_delays(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How late each month's trades reached the ledger, which tells how far back a daily run must look."""
-    ledger = Register.from_folder(spark, data_dir)["ledger"]
+    ledger = Register.from_folder(spark, data_dir).having("ledger", "booked_at")
     return controls.measure_delays(select_trades(ledger, settings.segmentation_scenario))
 
 
@@ -44,6 +45,14 @@ def no_history_trades(spark: SparkSession, data_dir: str, settings: Settings = D
     return controls.explain_missing_history(trades, settings.windows)
 
 
+def quick_redemptions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_days: int = 7, share: float = 0.5
+) -> DataFrame:
+    """Purchases that are mostly redeemed again within days, which no comparison of sizes shows."""
+    trades = select_trades(Register.from_folder(spark, data_dir)["ledger"], settings.monitoring_scenario)
+    return find_quick_redemptions(trades, max_days, share)
+
+
 def fund_turnover(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Control totals of the valuation over the whole ledger, by fund and month."""
     monitor = Monitor.from_folder(spark, data_dir, settings)

@@ -113,3 +113,22 @@ SELECT *, trade_count / sum(trade_count) OVER (PARTITION BY trade_month) AS trad
 FROM (SELECT {_MONTH} AS trade_month, status, count(*) AS trade_count, count(DISTINCT holder_id) AS holder_count,
              coalesce(sum(abs(amount_usd)), 0) AS gross_usd
       FROM judged GROUP BY ALL)"""
+
+# Units lie on a stack. A purchase has lost those of its units above the lowest level that the stack has fallen to.
+QUICK_REDEMPTIONS_SQL = f"""
+WITH days AS (
+    SELECT {m.HOLDING}, trade_date,
+           sum(if(txn_type = '02', ticks, 0)) AS bought, sum(if(txn_type = '03', ticks, 0)) AS sold
+    FROM (SELECT *, CAST(floor(10000 * if(units_confirmed > 0, units_confirmed, greatest(units_allotted, 0)) + 0.5)
+                         AS HUGEINT) AS ticks
+          FROM {m.eligible("CIB", m.WHOLE_LEDGER)})
+    GROUP BY ALL),
+levels AS (SELECT *, sum(bought - sold) OVER (PARTITION BY {m.HOLDING} ORDER BY trade_date) AS level FROM days),
+losses AS (
+    SELECT {m.HOLDING}, p.trade_date AS purchase_date, p.bought, l.trade_date AS day,
+           least(p.bought, p.level + p.sold - l.level) AS lost
+    FROM levels p JOIN levels l USING ({m.HOLDING})
+    WHERE p.bought > 0 AND l.trade_date - p.trade_date BETWEEN 0 AND 7)
+SELECT {m.HOLDING}, purchase_date, bought / 10000 AS purchased_units, max(lost) / 10000 AS redeemed_units,
+       max(lost) / bought AS redeemed_share, first(day ORDER BY lost DESC, day) AS last_redeemed_on
+FROM losses GROUP BY {m.HOLDING}, purchase_date, bought HAVING 2 * max(lost) > bought"""

@@ -27,7 +27,8 @@ def eligible_trades(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def holder_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every registered holder with a qualitative segment and the risk rating from a chosen column."""
     register = Register.from_folder(spark, data_dir, schemas_with_rating(settings.rating_column))
-    return dimensions.describe_holders(register["holders"], register["holder_info"], settings.rating_column)
+    holder_info = register.having("holder_info", settings.rating_column)
+    return dimensions.describe_holders(register["holders"], holder_info, settings.rating_column)
 
 
 def current_funds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,15 @@ def below_minimum_trades(spark: SparkSession, data_dir: str, settings: Settings
     return valuation.find_below_minimum(valuer.valued(*_scope(settings)), valuer.rates(settings.segmentation_period))
 
 
+def settlement_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, limit: float = 1.5, period: Period | None = None
+) -> DataFrame:
+    """Missing or mistyped settlement amounts, found against units and price, by default in the whole ledger."""
+    valuer = Valuer.from_folder(spark, data_dir, settings)
+    scope = settings.monitoring_scenario, period or valuer.whole_period
+    return valuation.reconcile_settlements(valuer.trades(*scope), valuer.valuation_tables(*scope), limit)
+
+
 def rules_in_force(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every eligible trade with the rules that applied on its date, rather than the latest ones."""
     register = Register.from_folder(spark, data_dir).check(["ledger", "pricing_rules", "minimum_rules"])

@@ -107,3 +107,11 @@ totals AS (
 SELECT holder_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
        (SELECT count(*) FROM links WHERE a = holder_id) AS partner_count, group_transfers, group_usd
 FROM members JOIN totals USING (group_id)"""
+
+SETTLEMENT_RECONCILIATION_SQL = f"""
+SELECT {m.TRADE}, txn_currency, base_currency, settlement_amount, units * nav * base_fx / txn_fx AS expected_amount,
+       settlement_amount / expected_amount AS ratio,
+       CASE WHEN coalesce(settlement_amount, 0) = 0 THEN 'no_amount' WHEN settlement_amount < 0 THEN 'negative'
+            WHEN ratio > 1.5 THEN 'too_high' WHEN ratio < 1 / 1.5 THEN 'too_low' END AS finding
+FROM {m.valued("ALL", m.WHOLE_LEDGER)}
+WHERE txn_type <> '05' AND isfinite(expected_amount) AND expected_amount <> 0 AND finding IS NOT NULL"""
