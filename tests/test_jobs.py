@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import day, frame, trade, write_register
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.stopping import stopped_before_publishing
 from tidemark import ALL, Monitor, Period, Register
 from tidemark.cli import REPORTS, main
@@ -87,7 +87,7 @@ def test_nothing_is_written_without_sources_or_saved_thresholds(spark, tmp_path,
 
 
 def test_a_stopped_backfill_resumes_even_in_steps_of_another_length(finished, awkward_dir, output):
-    with stopped_before_publishing(f"{output}/versions", after=1):
+    with stopped_before_publishing(f"{output}/versions", after=2):
         AlertTable(finished.saved_monitor(), output).backfill(YEAR, months_per_step=5)
     table = AlertTable(finished.saved_monitor(), output)
     table.backfill(YEAR, months_per_step=7)
@@ -123,10 +123,10 @@ def test_snapshot_deliveries_count_once_when_stopped_or_repeated(spark, tmp_path
     late = [trade("2017-02-05", 3.0, txn_id="a")] * 2
     monitor = Monitor.from_folder(spark, write_register(tmp_path / "in", ledger=first))
     snapshot = Snapshot(monitor, output, ALL, YEAR).ensure()
-    ledger, corrections = frame(spark, "ledger", first + late), frame(spark, "corrections", [(1, "a", 9.0)])
+    corrections = frame(spark, "corrections", [(1, "a", 9.0)])
     deliveries = [
         lambda: snapshot.add_trades(frame(spark, "ledger", late), Step("late")),
-        lambda: snapshot.apply_corrections(ledger, corrections),
+        lambda: snapshot.apply_corrections(corrections),
     ]
     for deliver in deliveries:
         with stopped_before_publishing():
@@ -151,6 +151,22 @@ def test_the_strongest_correction_wins_whatever_the_order_of_deliveries(spark, o
         )
 
 
+def test_a_first_correction_run_writes_each_row_once_and_one_file_per_month(spark, awkward_dir, output, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = ledger_updates.correct_stored_ledger(Register.from_folder(spark, awkward_dir), output)
+    months = ledger_updates.corrected_table(output).partitions_of(stored)
+    assert len(list(Path(output.path).rglob("*.parquet"))) == len(stored.inputFiles()) == len(months)
+
+
+def test_a_booking_year_reaches_the_scan_as_a_range(spark, tmp_path):
+    moments = [datetime(2016, 12, 31, 23, 59, 59, 999_999), datetime(2017, 1, 1), datetime.max, None]
+    ledger = Register.from_folder(spark, write_register(tmp_path, ledger=[trade(booked_at=each) for each in moments]))
+    deliveries = [ledger_updates.booked_in(ledger["ledger"], year) for year in (2016, 2017, 9999, None)]
+    assert [[row.booked_at for row in each.collect()] for each in deliveries] == [[each] for each in moments]
+    pushed = next(line for line in plan_of(deliveries[1]).splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(booked_at,2017" in pushed and "LessThan(booked_at,2018" in pushed
+
+
 def test_refused_field_corrections_are_quarantined_with_the_reason(spark, tmp_path, output):
     corrections = [
         (1, "a", 5.0),

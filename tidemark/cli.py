@@ -6,12 +6,12 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs import history, ingest, ledger_updates
+from tidemark.jobs import frequency, history, ingest, ledger_updates
 from tidemark.jobs.alert_tables import AlertTable
 from tidemark.jobs.monitoring import STAGES, MonitoringRun
 from tidemark.learning import anomalies, clusters, tailoring, trade_size, triage
@@ -76,27 +76,36 @@ class Commands:
 
     def refresh(self) -> None:
         """Merge a delivery of new ledger rows into a snapshot or, without a delivery, all corrections."""
-        register = self._register()
         snapshot = self._run().snapshot(SCENARIOS[self.args.scenario], self._period())
         if not snapshot.table.exists():
             raise SystemExit("there is no snapshot of this scenario and period; make it with the value command")
         if self.args.delivery:
-            delivery = Register.from_folder(self.spark, self.args.delivery)
+            delivery = Register.from_folder(self.spark, self.args.delivery, timestamp_dates=self.args.timestamp_dates)
             snapshot.add_trades(delivery["ledger"], Step(f"delivery {delivery.origin}"))
         else:
-            snapshot.apply_corrections(register["ledger"], register["corrections"])
+            snapshot.apply_corrections(snapshot.monitor.register["corrections"])
 
     def daily(self) -> None:
-        """Merge a day's alerts into the lasting alert table, which starts from the saved detection, if any."""
-        run = self._run()
+        """Merge the alerts of a day, and of any unfinished day before it, into the lasting alert table."""
+        run, day, since = self._run(), self.args.day, self.args.since
         table = AlertTable(run.saved_monitor(), self.output / "alert_table")
-        if all(map(run.outputs.receipt, STAGES["detection"])):
+        detected_until = run.detected_until()
+        if detected_until:
             table.start_from(run.outputs.read_by_metric("alerts"))
-        table.catch_up(Period(self.args.since or self.args.day, self.args.day))
+        table.run_daily(day, since or (detected_until + timedelta(days=1) if detected_until else day))
+        if since:
+            table.catch_up(Period(since, day))
 
     def backfill(self) -> None:
         """Detect on every day of a period with complete lookbacks, resuming after a stop."""
-        AlertTable(self._run().saved_monitor(), self.output / "backfill").backfill(self._period())
+        table = AlertTable(self._run().saved_monitor(), self.output / "backfill")
+        table.backfill(self._period(), restart=self.args.restart)
+
+    def frequency(self) -> None:
+        """Calibrate and detect on the number of trades."""
+        monitor, folder = self._monitor(), self.output / "frequency"
+        frequency.calibrate_frequency(monitor, folder)
+        frequency.detect_frequency(monitor, folder)
 
     def history(self) -> None:
         """Extend the dated histories of segments and thresholds."""
@@ -114,7 +123,7 @@ class Commands:
     def upsert(self) -> None:
         """Merge the input's ledger, as one delivery, into the table of current transactions."""
         table = ledger_updates.current_trade_table(self.output / "current_trades")
-        ledger_updates.upsert_delivery(table, self._register()["ledger"])
+        ledger_updates.upsert_delivery(table, self._register().having("ledger", "booked_at"))
 
     def validate(self) -> None:
         """Check the source tables and quarantine the failing rows."""
@@ -168,7 +177,7 @@ class Commands:
     def _register(self) -> Register:
         schemas = schemas_with_rating(self.settings.rating_column)
         if not self.args.database:
-            return Register.from_folder(self.spark, self._input(), schemas)
+            return Register.from_folder(self.spark, self._input(), schemas, self.args.timestamp_dates)
         ends = (self.settings.segmentation_end, self.settings.calibration_end, self.settings.detection_end)
         loaded = Period(Period.year_ending(min(ends)).first, max(ends))
         return open_register(self.spark, self._database(), loaded, schemas)
@@ -202,6 +211,9 @@ def build_parser() -> ArgumentParser:
     common.add_argument(
         "--rating-column", default=DEFAULTS.rating_column, help="holder_info column with the risk rating"
     )
+    common.add_argument(
+        "--timestamp-dates", action="store_true", help="take dates that the files store as timestamps as their days"
+    )
 
     parser = ArgumentParser(prog="tidemark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -213,19 +225,21 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     command(Commands.run).add_argument("--stop-after", choices=STAGES)
-    for method in (Commands.segment, Commands.calibrate, Commands.detect):
+    for method in (Commands.segment, Commands.calibrate, Commands.detect, Commands.frequency):
         command(method)
     for method in (Commands.value, Commands.refresh, Commands.extract, Commands.backfill):
         over_period = command(method)
         over_period.add_argument("--first", **day, required=True)
         over_period.add_argument("--last", **day, required=True)
-        if method is not Commands.backfill:
+        if method is Commands.backfill:
+            over_period.add_argument("--restart", action="store_true", help="discard what earlier backfills found")
+        else:
             over_period.add_argument("--scenario", choices=SCENARIOS, required=True)
         if method is Commands.refresh:
             over_period.add_argument("--delivery", metavar="FOLDER", help="folder with the new rows as ledger.parquet")
     daily = command(Commands.daily)
     daily.add_argument("--day", **day, required=True)
-    daily.add_argument("--since", **day, help="also run each unfinished day from this one on")
+    daily.add_argument("--since", **day, help="start here, not after the saved detection; unfinished days are resumed")
     command(Commands.history).add_argument("--dates", **day, nargs="+", required=True)
     command(Commands.correct).add_argument(
         "--by-field", action="store_true", help="correct units too; refuse conflicts"

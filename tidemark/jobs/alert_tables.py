@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,22 @@ from tidemark.functions.dates import month_of
 from tidemark.jobs.monitoring import scratch_run
 from tidemark.operators.activity import sum_activity
 from tidemark.operators.alerts import WATCH_KEY, alert_columns, merge_alerts
+from tidemark.operators.frames import content_hash
+from tidemark.operators.thresholds import THRESHOLD_COLUMNS
 from tidemark.plans.monitor import Monitor
 from tidemark.session import in_order
 from tidemark.settings import DEFAULTS, HOLDING, Period, Settings
-from tidemark.sources.folders import Folder
-from tidemark.sources.scratch import materialize
+from tidemark.sources.folders import Folder, TemporaryFolder
+from tidemark.sources.schemas import ALERTS, ddl
+from tidemark.sources.scratch import scratch_folder
 from tidemark.sources.stored_table import Step, StoredTable
 
+_DAILY_START = "daily_start.json"
+
+
+class StaleTableError(ValueError):
+    """A table was begun under other inputs than those of the job that would continue it."""
+
 
 class AlertTable:
     """Alerts stored by the month in which they were first raised.
@@ -47,26 +56,55 @@ class AlertTable:
         """Make the daily run of each of ``days``."""
         self.detect(*days.single_days())
 
-    def backfill(self, days: Period, months_per_step: int = 6) -> None:
+    def run_daily(self, day: date, first_day: date) -> None:
+        """Make the run of ``day`` and of every earlier one that is unfinished.
+
+        The first call records ``first_day`` as the start of the daily runs. Later calls go back as far as that.
+        """
+        folder = self.table.folder
+        if not folder.contains(_DAILY_START):
+            folder.create_json(_DAILY_START, first_day.isoformat())
+        self.catch_up(Period(min(date.fromisoformat(folder.read_json(_DAILY_START)), day), day))
+
+    def backfill(self, days: Period, months_per_step: int = 6, restart: bool = False) -> None:
         """Evaluate ``days`` with complete lookbacks, in steps of some months.
 
-        The trades are valued once and kept as daily activity, which every step and every restart reads.
+        The trades are valued once and kept as daily activity, which every step and every resumed run reads. A table
+        that was begun under another register, settings, segments or thresholds is refused. ``restart`` empties it
+        and values the trades again, which is also the way after the register has changed in place.
         """
+        basis = Step(f"basis: {self._basis()}")
+        if self.table.exists() and not (restart or self.table.has_taken(basis)):
+            raise StaleTableError(f"{self.table.folder} holds alerts of other inputs; restart or use another folder")
+        if restart or not self.table.exists():
+            no_alerts = self.monitor.spark.read.schema(ddl({"metric": "string", **ALERTS})).parquet()
+            self.table.overwrite(no_alerts, basis._replace(number=self.table.version_number()))
+
         history = self.monitor.settings.history(days)
-        activity = StoredTable(self.table.folder / f"activity/{history}")
+        activity = StoredTable(self.table.folder / f"activity/{self.table.last_taken(basis.name)}_{history}")
         if not activity.exists():
             activity.overwrite(sum_activity(self.monitor.monitored_activity(history), [*HOLDING, "trade_date"]))
         self._merge_runs(f"backfilled from {history}", days.split(months_per_step), lambda _: activity.read())
 
+    def _basis(self) -> str:
+        monitor, settings = self.monitor, self.monitor.settings
+        rules = (settings.monitoring_scenario, settings.windows, settings.rating_column, settings.risk_tiers)
+        tables = (monitor.segments.select("holder_id", "quant_segment"), monitor.thresholds.select(*THRESHOLD_COLUMNS))
+        return "; ".join(map(str, (monitor.register.origin, *rules, *map(content_hash, tables))))
+
     def _merge_runs(self, kind: str, runs: Sequence[Period], activity_for: Callable[[Period], DataFrame]) -> None:
-        def alerts_of(days: Period) -> DataFrame:
-            return materialize(self.monitor.alerts(self.monitor.compare(activity_for(days), days)), "alerts")
+        def alerts_of(days: Period) -> tuple[TemporaryFolder, DataFrame]:
+            alerts = self.monitor.alerts(self.monitor.compare(activity_for(days), days))
+            scratch = scratch_folder(self.monitor.spark, "alerts")
+            return scratch, scratch.overwrite_parquet(alerts)
 
         steps = {days: Step(f"{kind}: {days}") for days in runs}
         pending = [days for days, step in steps.items() if not self.table.has_taken(step)]
-        for days, alerts in zip(pending, in_order(self.monitor.spark, [partial(alerts_of, days) for days in pending])):
+        results = in_order(self.monitor.spark, [partial(alerts_of, days) for days in pending])
+        for days, (scratch, alerts) in zip(pending, results):
             months = self.table.partitions_holding(alerts, WATCH_KEY)
             self.table.replace(months, merge_alerts(self.table.read_with(months, alerts)), steps[days])
+            scratch.discard()
 
 
 def daily_alert_merge(

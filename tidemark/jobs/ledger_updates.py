@@ -12,32 +12,30 @@ from tidemark.session import side_by_side
 from tidemark.sources.folders import Folder
 from tidemark.sources.register import Register
 from tidemark.sources.schemas import TABLES
-from tidemark.sources.scratch import materialize, scratch_folder
+from tidemark.sources.scratch import materialize, materialized, scratch_folder
 from tidemark.sources.stored_table import StoredTable
 
 
 def corrected_table(folder: Folder) -> StoredTable:
-    """A copy of the ledger by trade month whose rows remember the correction that they carry.
-
-    A ledger lies roughly in date order, so its wide rows are written where they are read.
-    """
-    return StoredTable(folder, month_of("trade_date"), regroup=False)
+    """A copy of the ledger by trade month whose rows remember the correction that they carry."""
+    return StoredTable(folder, month_of("trade_date"))
 
 
 def merge_corrections(table: StoredTable, corrections: DataFrame) -> None:
     """Overwrite settlement amounts in a stored ledger, rewriting only the months with a corrected trade."""
-    winners = materialize(correcting.winning_corrections(corrections), "winners")
-    months = table.partitions_holding(winners, ["txn_id"])
-    table.replace(months, correcting.apply_corrections(table.read(months), winners))
+    with materialized(correcting.winning_corrections(corrections), "winners") as winners:
+        months = table.partitions_holding(winners, ["txn_id"])
+        table.replace(months, correcting.apply_corrections(table.read(months), winners))
 
 
 def correct_stored_ledger(register: Register, folder: Folder) -> DataFrame:
-    """Merge the register's corrections into the stored copy of its ledger, making that copy if absent."""
+    """Merge the register's corrections into the stored copy of its ledger. A new copy is written corrected."""
     register.check(["ledger", "corrections"])
     table = corrected_table(folder)
-    if not table.exists():
-        table.overwrite(correcting.track_corrections(register["ledger"]))
-    merge_corrections(table, register["corrections"])
+    if table.exists():
+        merge_corrections(table, register["corrections"])
+    else:
+        table.overwrite(correcting.correct_ledger(register["ledger"], register["corrections"]))
     return table.read()
 
 
@@ -68,6 +66,14 @@ def upsert_delivery(table: StoredTable, delivery: DataFrame) -> None:
     table.replace(months, correcting.current_versions(table.read_with(months, finite_numbers(delivery))))
 
 
+def booked_in(ledger: DataFrame, year: int | None) -> DataFrame:
+    """The rows booked in a year, or those without a booking time, by a range that reaches the scan."""
+    if year is None:
+        return ledger.where(F.isnull("booked_at"))
+    start, end = (F.lit(f"{each:04}-01-01").cast("timestamp_ntz") for each in (year, year + 1))
+    return ledger.where((F.col("booked_at") >= start) & (F.col("booked_at") < end))
+
+
 def corrected_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after all corrections of settlement amounts, with a flag on the corrected rows."""
     stored = correct_stored_ledger(Register.from_folder(spark, data_dir), scratch_folder(spark, "ledger"))
@@ -82,10 +88,9 @@ def field_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every transaction, loaded from the ledger one booking year at a time."""
-    ledger = Register.from_folder(spark, data_dir)["ledger"]
+    ledger = Register.from_folder(spark, data_dir).having("ledger", "booked_at")
     table = current_trade_table(scratch_folder(spark, "trades"))
-    booking_year = F.year("booked_at")
-    years = [row[0] for row in ledger.select(booking_year).distinct().collect()]
+    years = [row[0] for row in ledger.select(F.year("booked_at")).distinct().collect()]
     for year in sorted(years, key=lambda each: each or 0) or [None]:
-        upsert_delivery(table, ledger.where(booking_year.eqNullSafe(year)))
+        upsert_delivery(table, booked_in(ledger, year))
     return table.read()

@@ -8,24 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_of, within
-from tidemark.operators.corrections import correct_ledger
+from tidemark.functions.valuation import cash_value, is_transfer
+from tidemark.operators.corrections import apply_corrections, no_correction, winning_corrections
 from tidemark.operators.valuation import VALUED_COLUMNS
 from tidemark.plans.monitor import Monitor
-from tidemark.settings import ALL, DEFAULTS, Period, Scenario
+from tidemark.settings import ALL, DEFAULTS, Period, Scenario, Settings
 from tidemark.sources.folders import Folder
-from tidemark.sources.scratch import scratch_folder
-from tidemark.sources.stored_table import Step, StoredTable, replacing_by
+from tidemark.sources.scratch import materialized, scratch_folder
+from tidemark.sources.stored_table import Step, StoredTable
 
 
 class Snapshot:
-    """The valued trades of one scenario and period, stored by trade month under an output folder."""
+    """The valued trades of one scenario and period, stored by trade month under an output folder.
+
+    A stored row also keeps its rate and the correction that it carries, so it can be corrected without the ledger.
+    """
+
+    _STORED = (*VALUED_COLUMNS, "rate", "correction_rank", "correction_id")
 
     def __init__(self, monitor: Monitor, output: Folder, scenario: Scenario, period: Period) -> None:
         self.monitor = monitor
         self.scenario = scenario
         self.period = period
         self.table = StoredTable(output / f"snapshots/{scenario.name}_{period}", month_of("trade_date"))
-        self._made = Step(f"valued {monitor.register.origin} as {scenario} by {monitor.settings.rating_column}")
+        self._made = Step(f"rated {monitor.register.origin} as {scenario} by {monitor.settings.rating_column}")
 
     def write(self, ledger: DataFrame | None = None) -> None:
         """Value the register's ledger, or ``ledger`` in its place, replacing any earlier snapshot."""
@@ -40,25 +46,47 @@ class Snapshot:
     def read(self, dates: Period | None = None) -> DataFrame:
         """All saved rows, or those of some dates, for which only their months are opened."""
         if dates is None:
-            return self.table.read()
+            return self.table.read().select(*VALUED_COLUMNS)
         months = [piece.first.isoformat()[:7] for piece in dates.split(months=1)]
-        return self.table.read(months).where(within("trade_date", dates))
+        return self.table.read(months).where(within("trade_date", dates)).select(*VALUED_COLUMNS)
 
     def add_trades(self, delivery: DataFrame, step: Step) -> None:
         """Add newly booked ledger rows of any trade date. Equal rows are distinct trades, so the delivery is
         recognised by its ``step`` and added only once."""
         self.table.append(self._value(delivery), step)
 
-    def apply_corrections(self, ledger: DataFrame, corrections: DataFrame) -> None:
-        """Value the corrected transactions again and exchange their rows, in the months that hold any.
+    def apply_corrections(self, corrections: DataFrame) -> None:
+        """Give the stored purchases and redemptions their corrected values, in the months that hold any.
 
-        ``ledger`` must be all rows added so far and ``corrections`` all corrections so far.
+        No row is added or removed. Corrections may come in any order, and again; trades that are added later need
+        them again.
         """
-        corrected = correct_ledger(ledger, corrections).where("corrected")
-        self.table.upsert(self._value(corrected), replacing_by(["txn_id"]))
+        with materialized(winning_corrections(corrections), "winners") as winners:
+            months = self.table.partitions_holding(winners, ["txn_id"])
+            blank = {"settlement_amount": F.lit(None).cast("double"), "corrected": F.lit(False)}
+            rows = apply_corrections(self.table.read(months).withColumns(blank), winners)
+            amount = F.when(F.col("corrected") & ~is_transfer(), cash_value()).otherwise(F.col("amount_usd"))
+            self.table.replace(months, rows.withColumn("amount_usd", amount).select(*self._STORED))
 
     def _value(self, ledger: DataFrame | None) -> DataFrame:
-        return self.monitor.valued(self.scenario, self.period, ledger).select(*VALUED_COLUMNS)
+        valued = self.monitor.valued(self.scenario, self.period, ledger)
+        return valued.withColumns(no_correction()).select(*self._STORED)
+
+
+def import_register(
+    export_dir: str,
+    output: Folder,
+    rating_column: str = DEFAULTS.rating_column,
+    timestamp_dates: bool = False,
+    scenario: Scenario = ALL,
+    period: Period = DEFAULTS.segmentation_period,
+) -> DataFrame:
+    """Value and snapshot a register as its owner exports it: with its own rating column, without the columns that
+    no valuation uses and, with ``timestamp_dates``, with times of day on its dates."""
+    monitor = Monitor.from_folder(output.spark, export_dir, Settings(rating_column=rating_column), timestamp_dates)
+    snapshot = Snapshot(monitor, output, scenario, period)
+    snapshot.write()
+    return snapshot.read()
 
 
 def _scratch_snapshot(spark: SparkSession, data_dir: str, scenario: Scenario, period: Period) -> Snapshot:
@@ -84,9 +112,10 @@ def snapshot_slice(
 def snapshot_refresh(spark: SparkSession, data_dir: str, taken_on: date = date(2017, 12, 1)) -> DataFrame:
     """The snapshot as it stood before ``taken_on``, brought up to date with later bookings and all corrections."""
     snapshot = _scratch_snapshot(spark, data_dir, ALL, DEFAULTS.segmentation_period)
-    ledger, corrections = snapshot.monitor.register["ledger"], snapshot.monitor.register["corrections"]
+    register = snapshot.monitor.register
+    ledger, corrections = register.having("ledger", "booked_at"), register["corrections"]
     booked_later = (F.to_date("booked_at") >= taken_on).eqNullSafe(True)
     snapshot.write(ledger.where(~booked_later))
     snapshot.add_trades(ledger.where(booked_later), Step(f"booked from {taken_on}"))
-    snapshot.apply_corrections(ledger, corrections)
+    snapshot.apply_corrections(corrections)
     return snapshot.read()

@@ -36,14 +36,12 @@ def merge_winners(winners: DataFrame) -> DataFrame:
 
 def track_corrections(ledger: DataFrame) -> DataFrame:
     """Add the columns in which a ledger row remembers its own amount and the correction that it carries."""
-    return finite_numbers(ledger).withColumns(
-        {
-            "corrected": F.lit(False),
-            "original_amount": F.col("settlement_amount"),
-            "correction_rank": F.lit(None).cast("int"),
-            "correction_id": F.lit(None).cast("bigint"),
-        }
-    )
+    own = {"corrected": F.lit(False), "original_amount": F.col("settlement_amount")}
+    return finite_numbers(ledger).withColumns(own | no_correction())
+
+
+def no_correction() -> dict[str, Column]:
+    return {"correction_rank": F.lit(None).cast("int"), "correction_id": F.lit(None).cast("bigint")}
 
 
 def apply_corrections(tracked: DataFrame, winners: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def finite_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name, data_type in rows.dtypes if data_type == "double"})
 
 
+def content_hash(rows: DataFrame) -> int:
+    """A number that changes with any row of a table, but not with their order."""
+    return int(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()[0] or 0)
+
+
 def calendar(spark: SparkSession, period: Period, name: str) -> DataFrame:
     """One row for each day of the period."""
     days = spark.range(0, period.day_count, numPartitions=1)
