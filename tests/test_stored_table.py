@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tidemark.sources import stored_table
-from tidemark.sources.stored_table import Step, StoredTable, replacing_by
+from tidemark.sources.stored_table import Step, StoredTable
 
 SHAPE = "id int, month string"
 FIRST = [(1, "jan"), (2, "jan"), (3, "feb"), (4, "mar")]
@@ -31,9 +31,9 @@ def test_an_empty_table_keeps_its_columns(spark, table):
     assert table.read().dtypes == [("id", "int"), ("month", "string")] and table.read().isEmpty()
 
 
-def test_an_upsert_leaves_other_partitions_files_and_earlier_readers_alone(spark, table):
+def test_an_update_leaves_other_partitions_files_and_earlier_readers_alone(spark, table):
     before, march = table.read(), table.read(["mar"]).inputFiles()
-    table.upsert(frame(spark, SHAPE, [(1, "jan"), (1, "jan"), (5, "a/b")]), replacing_by(["id"]))
+    table.replace(["jan"], table.read_with(["jan"], frame(spark, SHAPE, [(1, "jan"), (5, "a/b")])))
     assert_same_rows(table.read(), [(1, "jan"), *FIRST, (5, "a/b")])
     assert_same_rows(table.read(["a/b", "dec"]), [(5, "a/b")])
     assert_same_rows(before, FIRST)
@@ -44,7 +44,7 @@ def test_an_upsert_leaves_other_partitions_files_and_earlier_readers_alone(spark
 def test_a_row_moves_by_rewriting_only_the_partition_that_held_it(spark, table):
     moved = frame(spark, SHAPE, [(1, "feb")])
     months = table.partitions_holding(moved, ["id"])
-    table.replace(months, replacing_by(["id"])(table.read(months), moved))
+    table.replace(months, table.read(months).where("id != 1").union(moved))
     assert months == {"jan"}
     assert_same_rows(table.read(), [(1, "feb"), *FIRST[1:]])
 
@@ -70,3 +70,13 @@ def test_many_appends_do_not_pile_up_folders(spark, table, monkeypatch):
         table.append(frame(spark, SHAPE, [(9, "jan")]), Step("batch", number))
     assert_same_rows(table.read(), FIRST + [(9, "jan")] * 5)
     assert len(table.read(["jan"]).inputFiles()) <= 3
+
+
+def test_small_appends_never_rewrite_a_large_folder(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 3)
+    table.overwrite(spark.range(50_000).select(F.col("id").cast("int"), F.lit("jan").alias("month")))
+    large = set(table.read().inputFiles())
+    for number in range(7):
+        table.append(frame(spark, SHAPE, [(9, "jan")]), Step("batch", number))
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 4
+    assert table.read().count() == 50_007

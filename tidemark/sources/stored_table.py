@@ -10,8 +10,9 @@ There must be one writer at a time. Nothing is ever deleted here; see ``unused_f
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -21,11 +22,10 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.joins import lookup
 from tidemark.sources.folders import Folder
-from tidemark.sources.scratch import materialized
 
 _PARTITION = "part"
 
-# A partition that appends have spread over this many folders is rewritten as one by the next update.
+# Once appends have spread a partition over this many folders, the next update merges its small ones.
 MAX_FOLDERS_PER_PARTITION = 16
 
 
@@ -47,21 +47,29 @@ class _Version:
 class StoredTable:
     """The table in ``folder``, divided by ``partition``: a short, never null text computed from each row.
 
-    Before a write, rows are shuffled so that a small partition becomes one file and a large one many.
-    Pass ``regroup=False`` to spare that shuffle where rows come roughly grouped by partition already.
+    Before a write, rows are shuffled so that a small partition becomes one file and a large one many. Within a
+    file they are ordered by ``sort_by``.
     """
 
-    def __init__(self, folder: Folder, partition: Column | None = None, regroup: bool = True) -> None:
+    def __init__(self, folder: Folder, partition: Column | None = None, sort_by: Sequence[str] = ()) -> None:
         self.folder = folder
-        self._regroup = regroup and partition is not None
+        self._divided = partition is not None
         self._partition = F.lit("all") if partition is None else partition
+        self._sort_by = sort_by
         self._known = _Version()
 
     def exists(self) -> bool:
-        return self._version().number > 0
+        return self.version_number() > 0
+
+    def version_number(self) -> int:
+        return self._version().number
+
+    def last_taken(self, name: str) -> int:
+        """The number of the last step of that name, or -1."""
+        return self._version().steps.get(name, -1)
 
     def has_taken(self, step: Step | None) -> bool:
-        return step is not None and self._version().steps.get(step.name, -1) >= step.number
+        return step is not None and self.last_taken(step.name) >= step.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or of some of its partitions. Later updates do not show in it."""
@@ -69,8 +77,7 @@ class StoredTable:
         if version.schema is None:
             raise FileNotFoundError(f"no complete table in {self.folder}")
         wanted = version.folders if partitions is None else partitions
-        paths = [f"{self.folder}/{folder}" for name in sorted(wanted) for folder in version.folders.get(name, [])]
-        return self.folder.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self._read_folders(version, [each for name in sorted(wanted) for each in version.folders.get(name, [])])
 
     def read_with(self, partitions: Collection[str], rows: DataFrame) -> DataFrame:
         """``rows`` together with the rows of some partitions. With none named, the table need not exist yet."""
@@ -97,25 +104,12 @@ class StoredTable:
         if self.has_taken(step):
             return
         version = self._version()
-        crowded = {name for name, folders in version.folders.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION}
-        crowded -= set(partitions)
-        self._publish(version, self.read_with(crowded, rows), {*partitions, *crowded}, step)
-
-    def upsert(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: Step | None = None
-    ) -> None:
-        """Replace the partitions in which ``changes`` fall by ``combine(their rows, changes)``.
-
-        This suits tables whose key decides the partition. Into a new table, ``changes`` go as they are.
-        """
-        if self.has_taken(step):
-            return
-        if not self.exists():
-            self.overwrite(changes, step)
-            return
-        with materialized(changes, "changes") as new:
-            touched = self.partitions_of(new)
-            self.replace(touched, combine(self.read(touched), new), step)
+        dropped = [folder for name in partitions for folder in version.folders.get(name, [])]
+        staying = [folders for name, folders in version.folders.items() if name not in partitions]
+        merged = [folder for folders in staying for folder in self._due_for_merging(folders)]
+        if merged:
+            rows = rows.unionByName(self._read_folders(version, merged))
+        self._publish(version, rows, {*dropped, *merged}, step)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped updates, which may go once no job is using the table."""
@@ -124,6 +118,21 @@ class StoredTable:
         written = [f"data/{batch}/{name}" for batch in data.names() for name in _partition_folders(data / batch)]
         return [f"{self.folder}/{folder}" for folder in written if folder not in used]
 
+    def _read_folders(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        return self.folder.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
+    def _due_for_merging(self, folders: Sequence[str]) -> list[str]:
+        """The smallest folders of a crowded partition, up to the last that those below it outweigh.
+
+        A merge thus at least doubles the size of every row's folder, and n appends rewrite a row log n times.
+        """
+        if len(folders) < MAX_FOLDERS_PER_PARTITION:
+            return []
+        sizes, by_size = zip(*sorted((self.folder.size(folder), folder) for folder in folders))
+        outweighed = [count for count, total in enumerate(accumulate(sizes), 1) if total >= 2 * sizes[count - 1]]
+        return list(by_size[: max(outweighed, default=0)])
+
     def _version(self) -> _Version:
         """The newest version. Versions are numbered without gaps, so after one listing it is enough to look ahead."""
         versions = self.folder / "versions"
@@ -141,11 +150,11 @@ class StoredTable:
             rows = rows.to(StructType.fromJson(base.schema))
 
         placed = rows.withColumn(_PARTITION, self._partition)
-        if self._regroup:
-            placed = placed.hint("rebalance", _PARTITION)
+        if self._divided:
+            placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._sort_by)
         placed.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{batch}")
 
-        folders = {name: list(listed) for name, listed in base.folders.items() if name not in dropped}
+        folders = {name: [each for each in listed if each not in dropped] for name, listed in base.folders.items()}
         for name in _partition_folders(self.folder / batch):
             folders.setdefault(unquote(name.removeprefix(f"{_PARTITION}=")), []).append(f"{batch}/{name}")
         steps = {**base.steps, step.name: step.number} if step else base.steps
@@ -159,12 +168,3 @@ def _version_file(number: int) -> str:
 
 def _partition_folders(batch: Folder) -> list[str]:
     return [name for name in batch.names() if name.startswith(f"{_PARTITION}=")]
-
-
-def replacing_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A ``combine`` for ``upsert`` under which the changes take the place of all stored rows with their keys."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return lookup(stored, changes.select(*keys).distinct(), keys, "anti").unionByName(changes)
-
-    return combine

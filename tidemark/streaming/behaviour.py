@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_of
 from tidemark.functions.money import Total, dollars
+from tidemark.operators import segmentation
 from tidemark.operators.activity import ACTIVITY_COLUMNS, repeat_activity, sum_activity
 from tidemark.operators.alerts import attach_holders
-from tidemark.operators.joins import lookup
-from tidemark.operators.segmentation import profile_holders, registered_totals, segment_holders, summed_totals
+from tidemark.operators.frames import union_all
 from tidemark.plans.monitor import Monitor
 from tidemark.settings import HOLDING, SEGMENTS, Period
 from tidemark.sources.folders import Folder
 from tidemark.sources.schemas import PROFILES
 from tidemark.sources.scratch import materialized
 from tidemark.sources.stored_table import Step, StoredTable
-from tidemark.streaming.feeds import FeedJob
+from tidemark.streaming.feeds import BATCH, FeedJob
+from tidemark.streaming.state import KeyedState, current
 
 _HOLDING_DAY = (*HOLDING, "trade_date")
 
 
 class DailyActivityStream(FeedJob):
-    """Count, total and peak per holding, rating and trade date. A batch rewrites only its trades' months."""
+    """Count, total and peak per holding, rating and trade date.
+
+    Activity adds up, so a batch upserts its days by appending what it adds to them, and reads no state at all.
+    """
 
     _KEY = (*HOLDING, "risk_rating", "trade_date")
 
@@ -37,83 +41,77 @@ class DailyActivityStream(FeedJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         arrived = sum_activity(self.monitor.monitored_activity(self.period, batch), _HOLDING_DAY)
         rated = repeat_activity(attach_holders(arrived, self.holders), "copies").select(*self._KEY, *ACTIVITY_COLUMNS)
-        self.days.upsert(rated, lambda stored, new: sum_activity(stored.unionByName(new), self._KEY), step)
+        self.days.append(rated, step)
 
     def read(self) -> DataFrame:
         amounts = [dollars(Total.named().scaled()).alias("total_usd"), dollars(F.col("peak")).alias("peak_usd")]
-        return self.days.read().select(*self._KEY, "trade_count", "valued_count", *amounts)
+        return sum_activity(self.days.read(), self._KEY).select(*self._KEY, "trade_count", "valued_count", *amounts)
 
 
 class SegmentsStream(FeedJob):
     """Profiles and segments of the segmentation period.
 
-    A stored profile lists its trading days, at most a year's, so that a day seen twice counts once. Every
-    trade moves the peer means and may relabel anyone, so the segments are published whole after each batch.
+    A stored profile lists its trading days, at most a year's, so that a day seen twice counts once. Every trade
+    moves the peer means and may relabel anyone. A batch therefore publishes the segments by publishing the sums
+    behind those means, renewed for its own buckets of holders, and each label follows when it is read.
     """
 
     def __init__(self, monitor: Monitor, folder: Folder) -> None:
         super().__init__(folder)
         self.monitor = monitor.for_batches()
-        self.profiles = StoredTable(folder / "profiles")
-        self.segments = StoredTable(folder / "segments")
+        self.profiles = KeyedState(folder / "profiles", ["holder_id"])
+        self.peer_sums = StoredTable(folder / "segments")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         settings = self.monitor.settings
-        totals = (
-            self.monitor.activity(settings.segmentation_scenario, settings.segmentation_period, batch)
-            .groupBy("holder_id")
-            .agg(
-                *summed_totals(),
-                F.collect_set("trade_date").alias("dates"),
-            )
-        )
-        self.profiles.upsert(registered_totals(totals, self.monitor.holder_ratings()), _add_profiles, step)
-        so_far = self.profiles.read().withColumn("trade_days", F.size("dates").cast("bigint"))
-        segmented = segment_holders(profile_holders(so_far))
-        figures = [name for name in PROFILES if name not in ("holder_id", *SEGMENTS)]
-        self.segments.overwrite(segmented.select("holder_id", *SEGMENTS, *figures))
+        activity = self.monitor.activity(settings.segmentation_scenario, settings.segmentation_period, batch)
+        dates = F.collect_set("trade_date").alias("dates")
+        totals = activity.groupBy("holder_id").agg(*segmentation.summed_totals(), dates)
+        with materialized(segmentation.registered_totals(totals, self.monitor.holder_ratings()), "totals") as arrived:
+            self.profiles.append(arrived, step)
+            touched = _add_profiles(self.profiles.buckets_of(arrived))
+            sums = segmentation.peer_sums(touched, self.profiles.bucket().alias("bucket"))
+            if self.peer_sums.exists():
+                buckets = arrived.select(self.profiles.bucket().alias("bucket")).distinct()
+                sums = sums.unionByName(self.peer_sums.read().join(buckets, "bucket", "anti"))
+            self.peer_sums.overwrite(sums, step)
 
     def read(self) -> DataFrame:
-        return self.segments.read()
+        published = self.profiles.read().where(F.col("batch") <= self.peer_sums.last_taken(BATCH))
+        segmented = segmentation.segment_holders(_add_profiles(published), self.peer_sums.read())
+        figures = [name for name in PROFILES if name not in ("holder_id", *SEGMENTS)]
+        return segmented.select("holder_id", *SEGMENTS, *figures)
 
 
-def _add_profiles(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy("holder_id", "qual_segment")
-        .agg(
-            *summed_totals(),
-            F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-        )
-    )
+def _add_profiles(changes: DataFrame) -> DataFrame:
+    trade_days = F.size(F.array_distinct(F.flatten(F.collect_set("dates")))).cast("bigint").alias("trade_days")
+    totals = changes.groupBy("holder_id", "qual_segment").agg(*segmentation.summed_totals(), trade_days)
+    return segmentation.profile_holders(totals)
 
 
 class AlertsStream(FeedJob):
     """The alerts of the detection days for all trades so far, under the monitor's segments and thresholds.
 
     A late trade can add, change or withdraw alerts of its holding, but of no other. So a batch is added to
-    the stored daily activity, and only its own holdings are compared again and have their alerts exchanged.
+    the stored daily activity, and only its own holdings are compared again and have their alerts replaced.
     """
 
     def __init__(self, monitor: Monitor, folder: Folder) -> None:
         super().__init__(folder)
         self.monitor = monitor.for_batches()
-        self.activity = StoredTable(folder / "activity")
-        self.alerts = StoredTable(folder / "alerts", month_of("first_as_of"))
+        self.activity = KeyedState(folder / "activity", HOLDING)
+        self.alerts = KeyedState(folder / "alerts", HOLDING)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         days = sum_activity(self.monitor.monitored_activity(ledger=batch), _HOLDING_DAY)
         with materialized(days, "activity") as arrived:
-            if not (self.alerts.exists() and arrived.isEmpty()):
-                self.activity.append(arrived, step)
-                self._revise(arrived.select(*HOLDING).distinct(), step)
+            self.activity.append(arrived, step)
+            revised = self.monitor.alerts(self.monitor.compare(self.activity.matching(arrived)))
 
-    def _revise(self, holdings: DataFrame, step: Step) -> None:
-        raised = self.monitor.alerts(self.monitor.compare(lookup(self.activity.read(), holdings, HOLDING, "semi")))
-        months = self.alerts.partitions_holding(holdings, HOLDING)
-        if months:
-            raised = raised.unionByName(lookup(self.alerts.read(months), holdings, HOLDING, "anti"))
-        self.alerts.replace(months, raised, step)
+            # A row without a metric withdraws what its holding had before.
+            if self.alerts.table.exists():
+                revised = union_all([revised, self.alerts.matching(arrived).select(*HOLDING).distinct()])
+            self.alerts.append(revised, step, replaces=F.isnull("metric"))
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return current(self.alerts.read(), HOLDING).dropna(subset="metric")

@@ -5,33 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import month_of
-from tidemark.operators.joins import lookup
 from tidemark.operators.quotes import fill_days, until_next_quote, usable_quotes
 from tidemark.sources.folders import Folder
-from tidemark.sources.stored_table import Step, StoredTable, replacing_by
+from tidemark.sources.stored_table import Step
 from tidemark.streaming.feeds import FeedJob
+from tidemark.streaming.state import KeyedState, current
 
 
 class DailyNavStream(FeedJob):
     """One price per fund and day, from the fund's first quote to its last, however late a quote arrives.
 
     A quote decides the days up to the next quoted day and ends the span of the quote before it. Only those
-    two spans are filled in again, and only the months that they touch are rewritten.
+    two spans are filled in again, and their days replace the stored ones.
     """
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.quotes = StoredTable(folder / "quotes")
-        self.prices = StoredTable(folder / "prices", month_of("effective_date"))
+        self.quotes = KeyedState(folder / "quotes", ["fund_id"])
+        self.prices = KeyedState(folder / "prices", ["fund_id"])
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         usable = usable_quotes(batch, ["fund_id"], "nav")
         arrived = usable.groupBy("fund_id", "quoted_on").agg(F.sum("nav").alias("total"), F.count("*").alias("quotes"))
-        self.quotes.append(arrived.withColumn("batch", F.lit(step.number).cast("bigint")), step)
+        self.quotes.append(arrived, step)
 
         quoted_days = (
-            lookup(self.quotes.read(), usable.select("fund_id").distinct(), ["fund_id"], "semi")
+            self.quotes.matching(usable)
             .groupBy("fund_id", "quoted_on")
             .agg(
                 F.sum("quotes").alias("quote_count"),
@@ -42,7 +41,7 @@ class DailyNavStream(FeedJob):
         with_next = Window.partitionBy("fund_id").orderBy("quoted_on").rowsBetween(0, 1)
         spans = until_next_quote(quoted_days, ["fund_id"]).withColumn("changed", F.max("is_new").over(with_next))
         days = fill_days(spans.where("changed")).select("fund_id", "effective_date", "quoted_on", "quote_count", "nav")
-        self.prices.upsert(days, replacing_by(["fund_id", "effective_date"]), step)
+        self.prices.append(days, step, replaces=True)
 
     def read(self) -> DataFrame:
-        return self.prices.read()
+        return current(self.prices.read(), ["fund_id", "effective_date"])

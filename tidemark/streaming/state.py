@@ -1,0 +1,63 @@
+"""State that a batch can look up and change at the cost of the batch, not of the history."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.joins import lookup
+from tidemark.sources.folders import Folder
+from tidemark.sources.stored_table import Step, StoredTable
+
+_LAYOUT_FILE = "layout.json"
+
+# Up to this many keys are named in the scan itself, so that Parquet skips the pages of all others.
+_NAMED_KEYS = 256
+
+
+class KeyedState:
+    """Rows that are only ever appended, stored in hash buckets of their ``keys`` and sorted within them.
+
+    Each row carries its ``batch``. One that ``replaces`` hides the rows of its key from earlier batches, once
+    ``current`` folds them. A new table gets as many buckets as the session has shuffle partitions, and keeps them.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str]) -> None:
+        if not folder.contains(_LAYOUT_FILE):
+            folder.create_json(_LAYOUT_FILE, {"buckets": int(folder.spark.conf.get("spark.sql.shuffle.partitions"))})
+        self.keys = keys
+        self._buckets = folder.read_json(_LAYOUT_FILE)["buckets"]
+        self.table = StoredTable(folder, self.bucket().cast("string"), sort_by=["key_hash"])
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._buckets))
+
+    def append(self, rows: DataFrame, step: Step, replaces: Column | bool = False) -> None:
+        marks = {"key_hash": F.xxhash64(*self.keys), "batch": F.lit(step.number).cast("bigint")}
+        self.table.append(rows.withColumns(marks | {"replaces": F.lit(replaces)}), step)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def buckets_of(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the buckets in which the keys of ``wanted`` lie."""
+        return self.table.read(self.table.partitions_of(wanted))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``. No other bucket is opened."""
+        keys = wanted.select(*self.keys).distinct()
+        hashes = [row[0] for row in keys.select(F.xxhash64(*self.keys)).take(_NAMED_KEYS + 1)]
+        if len(hashes) > _NAMED_KEYS:
+            rows = self.buckets_of(wanted)
+        else:
+            rows = self.table.read({str(each % self._buckets) for each in hashes}).where(F.col("key_hash").isin(hashes))
+        return lookup(rows, keys, self.keys, "semi")
+
+
+def current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a ``KeyedState`` that no later one with the same ``keys`` replaces, without the state's marks."""
+    replaced = rows.where("replaces").groupBy(*keys).agg(F.max("batch").alias("replaced_in"))
+    standing = lookup(rows, replaced, keys, "anti", F.col("batch") < F.col("replaced_in"))
+    return standing.drop("key_hash", "batch", "replaces")
