@@ -79,7 +79,7 @@ STORY = {
         *[by("X", "F", "2016-05-01"), by("X", "G", "2017-01-30", 50.0, txn_id="x2", booked_at=datetime(2017, 2, 5))],
         *[by("Y", "G", "2017-01-31", 80.0, txn_id="y1"), by("U", "F", "2017-01-05", 70.0)],
         *[by(holder, None, "2017-12-01", 2000.0 - spent) for holder, spent in zip("ANXYUK", (350, 400, 50, 80, 70, 0))],
-        *[by(*holding, "2016-11-01", size) for *holding, size in zip("?AZKY", ["F", None, *"FFH"], (-5.0, 6.0, 7.0, 8.0, None))],
+        *map(by, "?AZKY", ["F", None, "F", "F", "H"], ["2016-11-01"] * 5, (-5.0, 6.0, 7.0, 8.0, None)),
     ],
     "corrections": [(1, "a2", 200.0), (2, "n2", 900.0)],
     "case_reviews": [
@@ -167,7 +167,7 @@ CASES = {
     ),
     controls.booking_delays: (
         {
-            "ledger": [trade(jan(10), booked_at=datetime(2017, *on, 23, 59)) for on in [(1, 9), (1, 10), (1, 31), (2, 1)]]
+            "ledger": [trade(jan(10), booked_at=datetime(2017, *on, 23)) for on in [(1, 9), (1, 10), (1, 31), (2, 1)]]
             + [trade(jan(10)), trade("2017-02-01")]
         },
         [("2017-01", 5, 1, 2, 1, 0, 21, 21, 22), ("2017-02", 1, 1, 0, 0, None, None, None, None)],

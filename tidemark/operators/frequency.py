@@ -43,7 +43,8 @@ def _count_spans(activity: DataFrame, days: Period, windows: Windows) -> DataFra
     marked = daily.withColumns({name: (~month.eqNullSafe(other)).cast("int") for name, other in ends.items()})
 
     def event(day: Column, *changes: Column | int) -> Column:
-        return F.struct(day.alias("day"), *[F.lit(by).cast("bigint").alias(name) for name, by in zip(_FIGURES, changes)])
+        named = [F.lit(change).cast("bigint").alias(name) for name, change in zip(_FIGURES, changes)]
+        return F.struct(day.alias("day"), *named)
 
     events = F.array(
         event(traded, trades, 0, 0),
