@@ -25,7 +25,7 @@ DOCUMENTS = pa.schema(
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ("id", "row", "key", "size", "count", "counts", "kept", "score", "ids", "tag", "line", "label", "part", "a.b")
+CLASHING = "id row key size count counts kept score ids tag line label part a.b".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -14,7 +14,7 @@ from tidemark.llm.chat_audit import conversation_digests
 from tidemark.llm.template_compiler import CompiledTemplate, fold
 from tidemark.llm.template_syntax import Constant, Name, Output, TemplateError, parse
 
-MESSAGES = [{"role": "user", "content": " Hi "}, {"role": "assistant", "content": "😀!"}, {"role": "user", "content": ""}]
+MESSAGES = [{"role": role, "content": said} for role, said in [("user", " Hi "), ("assistant", "😀!"), ("user", "")]]
 
 
 def each_turn(body: str) -> str:

@@ -67,7 +67,8 @@ def test_scores_are_those_of_the_interpolated_counts(rows, scored):
     assert (scored.totals.vocabulary, scored.totals.tokens) == (vocabulary, total)
 
     def expected(doc_id, text):
-        mixed = [scored.weights[bucket] @ values for bucket, values in (estimates(e, counts, vocabulary) for e in events(text))]
+        estimated = [estimates(event, counts, vocabulary) for event in events(text)]
+        mixed = [scored.weights[bucket] @ values for bucket, values in estimated]
         seen = [counts[0][event[0]] for event in events(text)]
         base = sum(math.log10((each + 0.5) / (total + 0.5 * (vocabulary + 1))) for each in seen)
         return doc_id, trains(doc_id), len(seen), sum(map(bool, seen)), base, sum(map(math.log10, mixed))

@@ -59,7 +59,7 @@ def test_the_banded_distance_is_the_full_one_up_to_its_bound(spark, bound):
 def test_exactly_the_lines_with_an_earlier_match_go(spark):
     rows, dedup = crowded_documents(0), LineDedup()
     lines = {(doc_id, at): line for doc_id, text in rows for at, line in enumerate(text.split("\n"))}
-    going = {place for place in lines if any(other < place and match(dedup, lines[place], lines[other]) for other in lines)}
+    going = {later for earlier, later in combinations(sorted(lines), 2) if match(dedup, lines[earlier], lines[later])}
 
     result = dedup.apply(documents(spark, rows))
     assert "Python" not in plan_of(result)

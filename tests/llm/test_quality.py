@@ -43,8 +43,8 @@ def training(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 300])
 def test_counts_match_brute_force(count):
-    rng = random.Random(count)
-    texts = ["".join(rng.choices(["a ", "a ", "B ", "é#", "\n", "\n", "\t"], k=rng.randrange(25))) for _ in range(count)]
+    rng, bits = random.Random(count), ["a ", "a ", "B ", "é#", "\n", "\n", "\t"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(count)]
     texts += [text for _, text in odd_documents()] if count else [None]
     array = pa.array(texts, pa.string())
     counts = count_structure(array, Words.of(array))

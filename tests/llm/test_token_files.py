@@ -69,7 +69,9 @@ def test_a_tokenizer_that_keeps_white_space_cannot_go_by_word(tokenizer_dir):
         TextEncoder.from_file(f"{tokenizer_dir}/byte_bpe_50k.json", by_word=True)
 
 
-@pytest.mark.parametrize("name, by_word, end_id", [("word_bpe_49k.json", True, 2), ("byte_bpe_50k.json", False, 70_000)])
+@pytest.mark.parametrize(
+    "name, by_word, end_id", [("word_bpe_49k.json", True, 2), ("byte_bpe_50k.json", False, 70_000)]
+)
 def test_files_hold_every_document_in_order(spark, output, tokenizer_dir, set_conf, name, by_word, end_id):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng, path = random.Random(0), f"{tokenizer_dir}/{name}"

@@ -64,7 +64,8 @@ class TokenFiles:
         texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
         order = [F.asc_nulls_last("id"), F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        files = map_batches(ordered, partial(_write_range, str(self.folder), shared, end_id, width, file_tokens), _FILES)
+        write_range = partial(_write_range, str(self.folder), shared, end_id, width, file_tokens)
+        files = map_batches(ordered, write_range, _FILES)
 
         # One row per file passes through this window.
         start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
