@@ -66,12 +66,15 @@ def test_scores_are_those_of_the_interpolated_counts(rows, scored):
     vocabulary, total = sum(len(gram) == 1 for gram in counts[0]), counts[1][()]
     assert (scored.totals.vocabulary, scored.totals.tokens) == (vocabulary, total)
 
+    def score(text, deleted):
+        estimated = [estimates(event, counts, vocabulary, count(deleted)) for event in events(text)]
+        return sum(math.log10(scored.weights[bucket] @ values) for bucket, values in estimated)
+
     def expected(doc_id, text):
-        estimated = [estimates(event, counts, vocabulary) for event in events(text)]
-        mixed = [scored.weights[bucket] @ values for bucket, values in estimated]
         seen = [counts[0][event[0]] for event in events(text)]
         base = sum(math.log10((each + 0.5) / (total + 0.5 * (vocabulary + 1))) for each in seen)
-        return doc_id, trains(doc_id), len(seen), sum(map(bool, seen)), base, sum(map(math.log10, mixed))
+        own = [text] if trains(doc_id) else []
+        return doc_id, trains(doc_id), len(seen), sum(map(bool, seen)), base, score(text, []), score(text, own)
 
     assert_same_rows(scored.scores, [expected(*row) for row in rows])
 
@@ -107,4 +110,4 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 
 def test_without_training_rows_every_score_is_zero(spark):
     scores = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(None).cast("boolean"), order=2).scores
-    assert_same_rows(scores, [(1, False, 3, 0, 0.0, 0.0), (2, False, 1, 0, 0.0, 0.0)])
+    assert_same_rows(scores, [(1, False, 3, 0, 0.0, 0.0, 0.0), (2, False, 1, 0, 0.0, 0.0, 0.0)])

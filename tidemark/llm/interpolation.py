@@ -30,6 +30,8 @@ MAX_ORDER = 4
 _OCTAVES = 64
 _STEPS = 16
 
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, deleted_score double"
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -61,7 +63,8 @@ def score_documents(
 
     Tokens are the words, lower-cased from A to Z, and one end token; all unknown words count as one word. The
     scores have one row per input row: its id, ``trained``, ``n_tokens``, ``n_known``, the log10 probability of the
-    text as ``score``, and as ``base_score`` that under a unigram model that adds a half to each count.
+    text as ``score``, and as ``base_score`` that under a unigram model that adds a half to each count. A model
+    favours the texts that it has counted, so filter by ``deleted_score``, which leaves out the row's own counts.
 
     A null text is empty and has the end token only. A null ``trains`` is false, and without training rows every
     score is 0. Repeated rows count again; ids are only carried along and other columns are ignored.
@@ -81,10 +84,9 @@ def score_documents(
         cell, tokens, *estimates = (each.to_numpy() for each in workspace.store(cells, "cells").toArrow().columns)
         weights = learn_weights(cell // _STEPS ** (order + 1), tokens, np.array(estimates))
 
-        schema = StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double")
-        scores = corpus.map(counts, partial(_score, totals, weights), schema.add("tag", corpus.tag_type))
-        scores = store(scores, "scores")
-    named = scores.select(F.col("tag.id").alias(id_col), "tag.trained", "n_tokens", "n_known", "base_score", "score")
+        schema = StructType.fromDDL(_SCORES).add("tag", corpus.tag_type)
+        scores = store(corpus.map(counts, partial(_score, totals, weights), schema), "scores")
+    named = scores.select(F.col("tag.id").alias(id_col), "tag.trained", *scores.drop("tag").columns)
     return Scored(named, weights.T.reshape(order + 1, _OCTAVES, order + 1), totals)
 
 
@@ -114,6 +116,7 @@ class _Tokens:
     def __init__(self, block: Block) -> None:
         self.hashes = np.insert(block.hashes, np.cumsum(block.lengths), hash_words(pa.array([""]))[0])
         self.lengths = block.lengths + 1
+        self.documents = owners(self.lengths).astype(np.int32)
         self.trained = np.repeat(block.tags.field("trained").to_numpy(zero_copy_only=False), self.lengths)
 
     def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,28 +126,27 @@ class _Tokens:
         ordered = hashes[positions]
         return ordered, positions, run_starts(ordered)
 
-    def counts(self, length: int, elsewhere: np.ndarray, deleted: bool) -> np.ndarray:
-        """The training count of the n-gram that ends at each token, if ``deleted`` without the token's document."""
+    def counts(self, length: int, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The training count of the n-gram that ends at each token, with and without the token's own document."""
         _, positions, starts = self.ngrams(length)
-        runs = run_lengths(starts)
-        ordered = np.repeat(elsewhere + sums(self.trained[positions], runs), runs)
-        if deleted:
-            in_document = run_lengths(starts | run_starts(owners(self.lengths)[positions]))
-            ordered -= np.repeat(in_document, in_document) * self.trained[positions]
-        counts = np.empty(len(positions), np.int64)
-        counts[positions] = ordered
-        return counts
+        runs, in_document = run_lengths(starts), run_lengths(starts | run_starts(self.documents[positions]))
+        counts, own = np.empty((2, len(positions)), np.int64)
+        counts[positions] = np.repeat(elsewhere + sums(self.trained[positions], runs), runs)
+        own[positions] = np.repeat(in_document, in_document)
+        return counts, counts - own * self.trained
 
     def estimates(self, counts: Sequence[np.ndarray], totals: Totals, deleted: bool) -> tuple[np.ndarray, np.ndarray]:
         """Each token's bucket, and a row of its estimates for each order."""
-        contexts = np.repeat(totals.tokens - deleted * self.lengths, self.lengths)
+        firsts = offsets(self.lengths)[:-1]
+        left_out = self.trained[firsts] & deleted
+        contexts = np.repeat(totals.tokens - left_out * self.lengths, self.lengths)
         buckets = np.where(contexts > 0, _OCTAVES, 0)
         estimates = np.empty((len(counts) + 1, len(buckets)))
         estimates[0] = 1 / (totals.vocabulary + 1)
         for length, count in enumerate(counts, 1):
             if length > 1:
                 contexts = np.roll(counts[length - 2], 1)
-                contexts[offsets(self.lengths)[:-1]] = totals.documents - deleted
+                contexts[firsts] = totals.documents - left_out
                 np.copyto(buckets, length * _OCTAVES + np.frexp(contexts)[1] - 1, where=contexts > 0)
             np.divide(count, np.maximum(contexts, 1), out=estimates[length])
         return buckets, estimates
@@ -163,7 +165,7 @@ def _held_out_cells(totals: Totals, block: Block, *elsewhere: np.ndarray) -> pa.
     fixed by the order, so the held-out counts of any corpus can be collected.
     """
     tokens = _Tokens(block)
-    counts = [tokens.counts(length, others, deleted=True) for length, others in enumerate(elsewhere, 1)]
+    counts = [tokens.counts(length, others)[1] for length, others in enumerate(elsewhere, 1)]
     buckets, estimates = tokens.estimates(counts, totals, deleted=True)
     cells, estimates = buckets[tokens.trained], estimates.compress(tokens.trained, axis=1)
     estimates /= estimates.max(axis=0)
@@ -178,16 +180,21 @@ def _held_out_cells(totals: Totals, block: Block, *elsewhere: np.ndarray) -> pa.
 
 def _score(totals: Totals, weights: np.ndarray, block: Block, *elsewhere: np.ndarray) -> pa.Table:
     tokens = _Tokens(block)
-    counts = [tokens.counts(length, others, deleted=False) for length, others in enumerate(elsewhere, 1)]
-    buckets, estimates = tokens.estimates(counts, totals, deleted=False)
-    mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights, estimates))
+    counts, without_own = zip(*(tokens.counts(length, others) for length, others in enumerate(elsewhere, 1)))
+
+    def log_probability(seen: Sequence[np.ndarray], deleted: bool) -> np.ndarray:
+        buckets, estimates = tokens.estimates(seen, totals, deleted)
+        mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights, estimates))
+        return sums(np.log10(mixed), tokens.lengths)
+
     base = (counts[0] + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1))
     return pa.table(
         {
             "n_tokens": tokens.lengths,
             "n_known": sums(counts[0] > 0, tokens.lengths),
             "base_score": sums(np.log10(base), tokens.lengths),
-            "score": sums(np.log10(mixed), tokens.lengths),
+            "score": log_probability(counts, deleted=False),
+            "deleted_score": log_probability(without_own, deleted=True),
             "tag": block.tags,
         }
     )

@@ -37,10 +37,13 @@ def held_out(folds: int) -> Column:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a trigram model that has not seen one fold in five."""
+    """Each document's log10 probability under a trigram model that has not seen one fold in five.
+
+    The perplexity leaves out the document's own counts, so it can be compared across all folds.
+    """
     scored = score_documents(read_table(spark, data_dir, "documents"), trains=~held_out(5))
     train_tokens = F.lit(scored.totals.tokens).cast("bigint").alias("train_tokens")
-    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    perplexity = F.pow(10, -F.col("deleted_score") / F.col("n_tokens")).alias("perplexity")
     return scored.scores.select(
         "doc_id", held_out(5), "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity
     )
