@@ -7,7 +7,8 @@ or repeated ids are allowed, and an empty table passes through as an empty table
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tidemark.llm.queries import MAX_EPOCHS, PIECE_MODEL, SOURCE_WEIGHTS, read_t
 from tidemark.llm.runtime import Workspace, store
 from tidemark.llm.tokenizing import tokenizer_file
 from tidemark.llm.unigram import UnigramModel, encode_documents
+from tidemark.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier:
             docs = workspace.store(stage(spark, docs, sf_dir), name)
         return store(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", metavar="FOLDER", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", metavar="FOLDER", required=True, help="a new folder for the token ids")
+    args = parser.parse_args(argv)
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
