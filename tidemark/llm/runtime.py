@@ -107,9 +107,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     An operator then needs the disk of its largest step instead of that of all steps together.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
