@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, let, may_be_within
 from tidemark.llm.identity import document_key
+from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Workspace, store
 from tidemark.llm.words import WORD_PATTERN
 from tidemark.operators.joins import lookup
 
+# Lines count as equal if they agree in these 128 bits of hash.
+_FINGERPRINT = ["hash", "second_hash"]
+
 
 @dataclass(frozen=True)
 class LineDedup:
@@ -81,51 +85,49 @@ class LineDedup:
         start, stop = ((length * float(cut) / (self.max_edits + 1)).cast("int") for cut in (segment, segment + 1))
         return F.xxhash64(length, F.lit(segment), F.col("line").substr(start + (shift + 1), stop - start))
 
-    def _segment_keys(self) -> Column:
-        """The keys under which a line is indexed. Together they also identify it."""
-        return F.array(*(self._key(0, segment, 0) for segment in range(self.max_edits + 1)))
-
-    def _shifted_keys(self) -> Column:
-        """The other keys that a line probes with.
+    def _keys(self) -> Column:
+        """The keys that a line probes with. The first, one per segment, are those under which it is indexed.
 
         Some segment i survives with at most i edits before it and ``max_edits`` - i after it, which bounds how far
         it can have moved from either end.
         """
         edits = self.max_edits
-        keys = [
-            self._key(shorter_by, segment, shift)
+        choices = [
+            (shorter_by, segment, shift)
             for shorter_by in range(edits + 1)
             for segment in range(edits + 1)
             for shift in range(-segment, segment + 1)
-            if abs(shorter_by - shift) <= edits - segment and (shorter_by or shift)
+            if abs(shorter_by - shift) <= edits - segment
         ]
-        return F.array(*keys).cast("array<bigint>")
+        return F.array(*(self._key(*choice) for choice in sorted(choices, key=lambda each: (each[0], abs(each[2])))))
 
     def _distinct_lines(self, texts: DataFrame) -> DataFrame:
-        keyed = _occurrences(texts).withColumns({"segments": self._segment_keys(), "shifted": self._shifted_keys()})
-        lines = keyed.groupBy(F.col("segments")[0].alias("lead"), "segments", "length").agg(
-            F.min("place").alias("place"), F.count("*").alias("copies"), F.first("shifted").alias("shifted")
+        filled = _occurrences(texts).where(F.col("line").rlike(WORD_PATTERN)).withColumn("length", F.length("line"))
+        keyed = filled.withColumn("keys", self._keys())
+        lines = keyed.groupBy(*_FINGERPRINT, "length").agg(
+            F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys")
         )
-        return lines.drop("lead").withColumn("number", F.monotonically_increasing_id())
+        return lines.withColumn("number", F.monotonically_increasing_id())
 
     def _suspects(self, workspace: Workspace, texts: DataFrame, lines: DataFrame) -> DataFrame:
         """The lines that meet another in an index, with their text and the ``entries`` by which they do."""
         long_lines = lines.where(F.col("length") >= self.min_chars)
-        index = long_lines.select("number", F.explode("segments").alias("key"))
-        probes = long_lines.select("number", F.explode(F.concat("segments", "shifted")).alias("key"))
-
-        alone = F.when(F.count("*") == 1, F.min("number"))
-        buckets = index.groupBy("key").agg(alone.alias("alone"))
-        hits = lookup(probes, buckets, ["key"], "left_semi", ~F.col("alone").eqNullSafe(F.col("number")))
-        hits = workspace.store(hits, "hits")
-        struck = lookup(index, hits.select("key").distinct(), ["key"], "left_semi")
-
-        entries = hits.withColumn("probes", F.lit(True)).unionByName(struck.withColumn("probes", F.lit(False)))
-        met = entries.groupBy("number").agg(F.collect_list(F.struct("key", "probes")).alias("entries"))
-        met = workspace.store(met.join(lines.select("number", "place"), "number"), "met")
-
-        holding = lookup(texts, met.select("place.doc").distinct(), ["doc"], "left_semi")
-        found = lookup(_occurrences(holding), met, ["place"], "inner").dropDuplicates(["number"])
+        index = long_lines.select("number", F.explode(F.slice("keys", 1, self.max_edits + 1)).alias("key"))
+        probes = long_lines.select("number", F.posexplode("keys").alias("probe", "key"))
+
+        buckets = index.groupBy("key").agg(F.when(F.count("*") == 1, F.min("number")).alias("alone"))
+        hits = lookup(probes, buckets, ["key"], "inner", ~F.col("alone").eqNullSafe(F.col("number")))
+
+        # Lines that share a bucket each hit it with their own segment. One that is alone is named by its hits.
+        indexed = F.when(F.col("probe") <= self.max_edits, F.col("number")).otherwise(F.col("alone"))
+        sides = [F.struct(F.col("number"), F.lit(True)), F.struct(indexed.alias("number"), F.lit(False))]
+        entries = hits.select("key", F.inline(F.array(*sides)).alias("number", "probes")).dropna(subset="number")
+        met = entries.groupBy("number").agg(F.collect_set(F.struct("key", "probes")).alias("entries"))
+        met = workspace.store(met, "met")
+        placed = workspace.store(met.join(likely_in(lines.select("number", "place"), met, ["number"]), "number"), "met")
+
+        nearby = likely_in(_occurrences(texts).select("place", "line"), placed, ["place"])
+        found = lookup(nearby, placed, ["place"], "inner").dropDuplicates(["number"])
         return workspace.store(found.withColumn("parity", bigram_parity(F.col("line"))), "suspects")
 
     def _matches(self, suspects: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -146,7 +148,7 @@ class LineDedup:
         return pairs.withColumn("distance", F.explode(F.array(distance))).where(F.col("distance").isNotNull())
 
     def _earlier_matches(self, workspace: Workspace, suspects: DataFrame) -> DataFrame:
-        """One earlier ``match`` for each line that has any.
+        """The ``place`` of each line that has an earlier match, with the ``earlier_place`` and ``distance`` of one.
 
         Every line first tries the earliest line of its buckets. That settles a crowd of near copies without
         forming its pairs; only the lines still open are compared with the rest of their buckets.
@@ -159,31 +161,28 @@ class LineDedup:
         settled = workspace.store(settled, "settled")
         still_open = _entries(suspects.join(settled, "number", "left_anti"))
         matches = settled.unionByName(self._matches(suspects, still_open, entries).select("number", match))
-        return matches.groupBy("number").agg(F.min("match").alias("match"))
+        chosen = matches.groupBy("number").agg(F.min("match").alias("match"))
+        return chosen.join(suspects, "number").select("place", "match.*")
 
     def _removals(self, texts: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
         """Per document, the lines that go: a line's later copies, and its first too if it has an earlier match."""
-        affected = lines.join(matches, "number", "left").where((F.col("copies") > 1) | F.col("match").isNotNull())
-        affected = affected.select(F.col("segments")[0].alias("lead"), "segments", F.col("place").alias("first"), "match")
-        occurrences = _occurrences(texts).select("place", self._segment_keys().alias("segments"))
-        found = lookup(occurrences.withColumn("lead", F.col("segments")[0]), affected, ["lead", "segments"], "inner")
-
-        copy = F.struct(F.col("first").alias("earlier_place"), F.lit(0).alias("distance"))
-        found = found.withColumn("match", F.when(F.col("place") > F.col("first"), copy).otherwise(F.col("match")))
+        repeated = lines.where(F.col("copies") > 1).select(*_FINGERPRINT, F.col("place").alias("earlier_place"))
+        occurrences = likely_in(_occurrences(texts).drop("line"), repeated, _FINGERPRINT)
+        copies = lookup(occurrences, repeated, _FINGERPRINT, "inner", F.expr("earlier_place < place"))
+        going = copies.select("place", "earlier_place", F.lit(0).alias("distance")).unionByName(matches)
         removal = F.struct(
             "place.line_no",
-            "match.distance",
-            F.col("match.earlier_place.doc.id").alias("earlier_id"),
-            F.col("match.earlier_place.line_no").alias("earlier_line_no"),
+            "distance",
+            F.col("earlier_place.doc.id").alias("earlier_id"),
+            F.col("earlier_place.line_no").alias("earlier_line_no"),
         )
-        going = found.where(F.col("match").isNotNull()).groupBy("place.doc")
-        return going.agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+        return going.groupBy("place.doc").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    filled = lines.where(F.col("line").rlike(WORD_PATTERN))
-    return filled.select(F.struct("doc", "line_no").alias("place"), "line", F.length("line").alias("length"))
+    hashes = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_FINGERPRINT)]
+    return lines.select(F.struct("doc", "line_no").alias("place"), "line", *hashes)
 
 
 def _entries(suspects: DataFrame) -> DataFrame:

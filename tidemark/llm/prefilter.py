@@ -1,0 +1,25 @@
+"""Dropping rows ahead of a shuffle that cannot match in the join after it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_BITS_PER_KEY = 32
+_MAX_WORDS = 1 << 22
+
+
+def likely_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, a stored table, and a few others.
+
+    A bitmap of hashed keys is broadcast, in at most ``_MAX_WORDS`` rows. Beyond some tens of millions of keys it
+    fills up and lets more others pass, but it never holds back a match.
+    """
+    words = min(wanted.count() * _BITS_PER_KEY // 64 + 1, _MAX_WORDS)
+    hashed = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(hashed, 6) % words
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
