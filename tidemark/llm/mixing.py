@@ -8,6 +8,7 @@ A target of 2.4 epochs then means two copies of every document and a third of a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tidemark.llm.words import word_count
 from tidemark.operators.joins import lookup
 from tidemark.operators.ranking import rank_among
 
-# A draw has 63 bits, of which the first 14 name its bucket.
-_BUCKET_SHIFT = 49
+# A draw has 63 bits. A bucket holds the draws that agree in all but so many, from all draws down to a single one.
+_BUCKET_BITS = (63, 55, 47, 0)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
@@ -59,7 +60,7 @@ def plan_mix(
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 1).alias("draw"),
     )
     with Workspace() as workspace:
-        sizes = workspace.store(drawn.drop("row"), "sizes").withColumn("bucket", F.shiftright("draw", _BUCKET_SHIFT))
+        sizes = workspace.store(drawn.drop("row"), "sizes")
         sources = workspace.store(_weighted_sources(sizes, weights), "sources")
         quotas = store(_quotas(sizes, water_fill(sources, max_epochs, budget_share)), "quotas")
 
@@ -113,22 +114,20 @@ def _weighted_sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
 def _quotas(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the whole ``epochs`` and the ``last_draw`` that still belongs to the fractional one.
 
-    Documents fill the fraction in the order of their draws. Bucket totals show in which bucket it ends, and only
-    that bucket's documents are put in order, so no task sees more than a sliver of a large source.
+    Documents fill the fraction in the order of their draws. Totals of ever finer buckets show in which document
+    it ends, so no task sees more than a sliver of a large source. That document is taken if most of it fits.
     """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = targets.withColumns({"epochs": epochs, "fraction": F.col("target") - epochs * F.col("source_size")})
 
-    def words_before(order: str) -> Column:
-        return F.sum("words").over(Window.partitionBy("key").orderBy(order)) - F.col("words")
-
-    buckets = sizes.groupBy("key", "bucket").agg(F.sum("size").alias("words")).join(targets, "key")
-    buckets = buckets.withColumn("room", F.col("fraction") - words_before("bucket"))
-    last = buckets.where((F.col("room") > 0) & (F.col("room") <= F.col("words"))).select("key", "bucket", "room")
-
-    draws = lookup(sizes, last, ["key", "bucket"], "inner").groupBy("key", "bucket", "room", "draw")
-    draws = draws.agg(F.sum("size").alias("words"))
-    fits = words_before("draw") + F.col("words") / 2 < F.col("room")
-    reach = F.when(fits, F.col("draw")).otherwise(F.shiftleft("bucket", _BUCKET_SHIFT) - 1)
-    ends = draws.select("key", reach.alias("reach")).groupBy("key").agg(F.max("reach").alias("last_draw"))
-    return targets.join(ends, "key", "left").fillna({"last_draw": -1})
+    ends = targets.select("key", F.lit(0).cast("bigint").alias("bucket"), F.col("fraction").alias("room"))
+    before = F.sum("words").over(Window.partitionBy("key").orderBy("bucket")) - F.col("words")
+    for coarse, fine in pairwise(_BUCKET_BITS):
+        placed = sizes.withColumn("bucket", F.shiftright("draw", coarse))
+        inside = lookup(placed, ends.drop("words"), ["key", "bucket"], "inner")
+        buckets = inside.groupBy("key", "room", F.shiftright("draw", fine).alias("bucket"))
+        filled = buckets.agg(F.sum("size").alias("words")).withColumn("room", F.col("room") - before)
+        ends = filled.where((F.col("room") > 0) & (F.col("room") <= F.col("words")))
+
+    last_draw = F.col("bucket") - (F.col("room") <= F.col("words") / 2).cast("bigint")
+    return targets.join(ends.select("key", last_draw.alias("last_draw")), "key", "left").fillna({"last_draw": -1})
