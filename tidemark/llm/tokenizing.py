@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain
@@ -18,6 +19,9 @@ from tidemark.llm.words import Words, hash_words
 _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 23
 
+# New words are encoded many to a text, each followed by this word, whose id then shows where they end.
+_SEPARATOR = "^"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -48,9 +52,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has. A null text is empty."""
         if not self.by_word:
-            encoded = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32)
-            return ids, np.fromiter(map(len, encoded), np.int64)
+            return _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
         words = Words.of(texts)
         pool, starts, lengths = self._cache.look_up(words.vocabulary)
         return pool[ranges(starts[words.codes], lengths[words.codes])], words.total(lengths)
@@ -72,6 +74,7 @@ class _WordCache:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        self._separator, _ = _encode_each(tokenizer, [_SEPARATOR])
         self._slots = np.zeros(_CACHE_SLOTS, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
         self._pool, self._used = np.empty(_CACHE_IDS, np.uint32), 0
 
@@ -84,7 +87,8 @@ class _WordCache:
         found = self._slots[places]
 
         new = np.flatnonzero(found["hash"] != hashes)
-        ids, lengths = self._encode(words.take(new).to_numpy(zero_copy_only=False))
+        groups = list(batched(words.take(new).to_numpy(zero_copy_only=False), 128)) or [()]
+        ids, lengths = map(np.concatenate, zip(*map(self._encode, groups)))
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
@@ -93,13 +97,18 @@ class _WordCache:
         self._slots[places[new]] = found[new]
         return self._pool, found["start"].copy(), found["length"].copy()
 
-    def _encode(self, words: np.ndarray) -> tuple[list[int], np.ndarray]:
-        ids, lengths = [], [np.zeros(0, np.int64)]
-        for some in batched(words, 128):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return ids, np.concatenate(lengths)
+    def _encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = f" {_SEPARATOR} ".join([*words, ""])
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        if len(self._separator) == 1 and np.count_nonzero(ends := ids == self._separator) == len(words):
+            return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        return _encode_each(self._tokenizer, words)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    encoded = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32)
+    return ids, np.fromiter(map(len, encoded), np.int64)
 
 
 def _load(definition: str) -> Tokenizer:
