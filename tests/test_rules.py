@@ -97,10 +97,13 @@ def test_increase(spark):
 def test_amounts_become_whole_ticks_with_halves_going_up_and_none_is_too_large(spark):
     vast = [2e22, -1e300, sys.float_info.max]
     amounts = frame(spark, "x double", [(x,) for x in [0.00004, 0.03125, -0.03125, 1e17, *vast, None, math.inf]])
-    total = money.Total.of(money.scaled_ticks(F.col("x")))
+    scaled = money.scaled_ticks(F.col("x"))
+    total, count = money.Total.of(scaled), scaled.isNotNull().cast("bigint")
     assert column(amounts, total.ticks)[:4] == [0, 313, -312, 10**21]
-    rounded = [0, 0.0313, -0.0312, 1e17, *vast, None, None]
-    assert column(amounts, money.dollars(total.scaled())) == pytest.approx(rounded, rel=sys.float_info.epsilon)
+    for figure, unvalued in ((total.scaled(), 0), (total.mean(count), None)):
+        *valued, missing, infinite = column(amounts, money.dollars(figure))
+        assert valued == pytest.approx([0, 0.0313, -0.0312, 1e17, *vast], rel=sys.float_info.epsilon)
+        assert missing == infinite == unvalued
 
 
 def test_equal_means_tie_even_where_the_totals_exceed_a_double(spark):

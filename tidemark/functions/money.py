@@ -81,30 +81,32 @@ class Total(NamedTuple):
         return Total(*map(function, self))
 
     def scaled(self) -> Column:
-        return _add(self.ticks.cast("double") * SCALED_TICK, self.high + self.low)
+        """The sum as one double; 0 without amounts."""
+        return _or_zero(self.ticks.cast("double")) * SCALED_TICK + _or_zero(self.high + self.low)
 
     def mean(self, count: Column) -> Column:
         """The scaled mean, such that equal amounts always give the same double; null for a count of 0."""
-        vast = F.try_divide(self.high, count) + F.try_divide(self.low, count)
-        return _add(exact_mean(self.ticks, count) * SCALED_TICK, vast)
+        vast = _or_zero(self.high / count + self.low / count)
+        return F.when(count > 0, _or_zero(exact_mean(self.ticks, count)) * SCALED_TICK + vast)
 
 
 TOTAL_COLUMNS = tuple(f"total_{part}" for part in Total._fields)
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.when(right.isNull(), left).otherwise(right + F.coalesce(left, F.lit(0.0)))
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0.0))
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """A decimal total over a count, as whole quotient plus remainder: equal fractions give the same double.
+    """A decimal total over a positive count, as whole quotient plus remainder: equal fractions give the same double.
 
-    A total that an integer holds is divided as one, which gives the same and is much faster.
+    A total that a double holds exactly is divided as an integer, which gives the same and is much faster.
     """
-    small = total.cast("bigint")
+    approximate = total.cast("double")
+    small, remainder = approximate.cast("bigint"), total % count
     of_integers = F.call_function("div", small, count) + small % count / count
-    of_decimals = ((total - total % count) / count).cast("double") + (total % count).cast("double") / count
-    return F.when(count == 0, None).when(F.abs(total) < 10**18, of_integers).otherwise(of_decimals)
+    of_decimals = ((total - remainder) / count).cast("double") + remainder.cast("double") / count
+    return F.when(F.abs(approximate) < _WHOLE_DOUBLES, of_integers).otherwise(of_decimals)
 
 
 def increase(trigger: Column, lookback: Column, no_history: float, ratio: Column | None = None) -> Column:

@@ -44,7 +44,8 @@ class DailyActivityStream(FeedJob):
         self.days.append(rated, step)
 
     def read(self) -> DataFrame:
-        amounts = [dollars(Total.named().scaled()).alias("total_usd"), dollars(F.col("peak")).alias("peak_usd")]
+        total = F.when(F.col("valued_count") > 0, Total.named().scaled())
+        amounts = [dollars(total).alias("total_usd"), dollars(F.col("peak")).alias("peak_usd")]
         return sum_activity(self.days.read(), self._KEY).select(*self._KEY, "trade_count", "valued_count", *amounts)
 
 
