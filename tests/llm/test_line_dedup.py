@@ -31,7 +31,8 @@ def edited(rng: random.Random, line: str, edits: int) -> str:
 
 def crowded_documents(seed: int) -> list[tuple[int, str]]:
     rng = random.Random(seed)
-    stems = ["".join(rng.choices("ab cé😀", k=length)) for length in (5, 11, 12, 13, 14, 19, 26, 33)] + ["", " "]
+    stems = ["".join(rng.choices("ab cé😀", k=length)) for length in (5, 11, 12, 13, 14, 19, 26, 33)]
+    stems += ["", " ", "plain letters only"]
     lines = [edited(rng, rng.choice(stems), rng.randrange(4)) for _ in range(200)]
     return [(doc_id, "\n".join(lines[doc_id::40])) for doc_id in rng.sample(range(40), 40)]
 

@@ -83,7 +83,8 @@ class LineDedup:
         """Hashes the substring of ``line`` that lies ``shift`` off a segment of a line so much shorter."""
         length = F.col("length") - shorter_by
         start, stop = ((length * float(cut) / (self.max_edits + 1)).cast("int") for cut in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.col("line").substr(start + (shift + 1), stop - start))
+        cuts = [F.col(form).substr(start + (shift + 1), stop - start).cast("binary") for form in ("ascii", "line")]
+        return F.xxhash64(length, F.lit(segment), F.coalesce(*cuts))
 
     def _keys(self) -> Column:
         """The keys that a line probes with. The first, one per segment, are those under which it is indexed.
@@ -103,7 +104,10 @@ class LineDedup:
 
     def _distinct_lines(self, texts: DataFrame) -> DataFrame:
         filled = _occurrences(texts).where(F.col("line").rlike(WORD_PATTERN)).withColumn("length", F.length("line"))
-        keyed = filled.withColumn("keys", self._keys())
+
+        # Cutting a string walks over its characters. Where each is one byte, the bytes can be cut directly.
+        as_ascii = F.when(F.octet_length("line") == F.col("length"), F.col("line").cast("binary"))
+        keyed = filled.withColumn("ascii", as_ascii).withColumn("keys", self._keys())
         lines = keyed.groupBy(*_FINGERPRINT, "length").agg(
             F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys")
         )
@@ -112,11 +116,13 @@ class LineDedup:
     def _suspects(self, workspace: Workspace, texts: DataFrame, lines: DataFrame) -> DataFrame:
         """The lines that meet another in an index, with their text and the ``entries`` by which they do."""
         long_lines = lines.where(F.col("length") >= self.min_chars)
-        index = long_lines.select("number", F.explode(F.slice("keys", 1, self.max_edits + 1)).alias("key"))
+        index = long_lines.select("number", F.explode(F.slice("keys", 1, self.max_edits + 1)).alias("bucket"))
         probes = long_lines.select("number", F.posexplode("keys").alias("probe", "key"))
+        buckets = index.groupBy("bucket").agg(F.when(F.count("*") == 1, F.min("number")).alias("alone"))
 
-        buckets = index.groupBy("key").agg(F.when(F.count("*") == 1, F.min("number")).alias("alone"))
-        hits = lookup(probes, buckets, ["key"], "inner", ~F.col("alone").eqNullSafe(F.col("number")))
+        # As in ``lookup``, a join key of its own lets Spark split a hot one. A single integer is also radix-sorted.
+        same_key = F.bitwise_not("key") == F.bitwise_not("bucket")
+        hits = probes.join(buckets, same_key & ~F.col("alone").eqNullSafe(F.col("number")))
 
         # Lines that share a bucket each hit it with their own segment. One that is alone is named by its hits.
         indexed = F.when(F.col("probe") <= self.max_edits, F.col("number")).otherwise(F.col("alone"))
