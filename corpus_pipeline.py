@@ -17,10 +17,12 @@ from tidemark.llm.exact_dedup import drop_exact_duplicates
 from tidemark.llm.jaccard import JaccardJoin
 from tidemark.llm.mixing import cyclic_weights, plan_mix, repeat_rows
 from tidemark.llm.queries import MAX_EPOCHS, PIECE_MODEL, SOURCE_WEIGHTS, read_table
-from tidemark.llm.runtime import Workspace, store
+from tidemark.llm.runtime import Workspace
 from tidemark.llm.tokenizing import tokenizer_file
 from tidemark.llm.unigram import UnigramModel, encode_documents
 from tidemark.session import build_session
+from tidemark.sources.folders import Folder
+from tidemark.sources.scratch import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +60,26 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. The result lies in the shared folder until the application ends."""
+    return write_tokens(spark, sf_dir, scratch_folder(spark, "pipeline") / "tokens")
+
+
+def write_tokens(spark: SparkSession, sf_dir: str, output: Folder) -> DataFrame:
+    """Apply the stages to ``documents`` and write the last one's result to ``output``, which must not exist.
+
+    Each earlier result is written as Parquet to the shared folder and read again. It is removed, with the tables
+    that its operator stored, as soon as no stage needs it.
+    """
+    if output.contains(""):
+        raise FileExistsError(f"{output} exists already")
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (last_name, last_stage) = STAGES
-    with Workspace() as workspace:
+    *earlier, (_, last_stage) = STAGES
+    with Workspace() as workspace, workspace.holding_results():
         for name, stage in earlier:
-            docs = workspace.store(stage(spark, docs, sf_dir), name)
-        return store(last_stage(spark, docs, sf_dir), last_name)
+            docs = workspace.replace(stage(spark, docs, sf_dir), name)
+        tokens = last_stage(spark, docs, sf_dir)
+        tokens.write.parquet(output.path, compression="zstd")
+    return spark.read.schema(tokens.schema).parquet(output.path)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -72,7 +87,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--input", metavar="FOLDER", required=True, help="holds documents.parquet and labels.parquet")
     parser.add_argument("--output", metavar="FOLDER", required=True, help="a new folder for the token ids")
     args = parser.parse_args(argv)
-    run(build_session(), args.input).write.parquet(args.output)
+    spark = build_session()
+    write_tokens(spark, args.input, Folder(spark, args.output))
 
 
 if __name__ == "__main__":

@@ -1,16 +1,17 @@
 """The queries and the pipeline on folders of tables: against SQL, planted cases and held-out labels."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import assert_matches_sql, documents, labelled_prose, odd_documents, prose, write_corpus
-from tidemark.llm import queries, queries_sql
+from tests.llm.corpora import assert_matches_sql, bag, documents, labelled_prose, odd_documents, prose, write_corpus
+from tidemark.llm import queries, queries_sql, runtime
 from tidemark.llm.unigram import UnigramModel, decode_documents
 from tidemark.session import in_order
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, scratch_folder
 
 PROSE = labelled_prose(300)
 LABELS = [(doc_id, label) for doc_id, _, label in PROSE[:200]]
@@ -76,3 +77,29 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, tokenizer_di
 
     texts, model = {row[0]: row[1] for row in rows}, UnigramModel.from_file(f"{tokenizer_dir}/{queries.PIECE_MODEL}")
     assert all(text == texts[doc_id] for doc_id, text in decode_documents(docs, model).collect())
+
+
+def test_the_command_frees_finished_stages_and_refuses_a_used_output(spark, tmp_path, tokenizer_dir, monkeypatch):
+    made, held = [], []
+
+    def recorded_folder(*given):
+        made.append(scratch_folder(*given))
+        return made[-1]
+
+    def tables():
+        return [Path(folder.path).name.split("-")[1] for folder in made if folder.contains("_SUCCESS")]
+
+    def last_stage(*given):
+        held.extend(tables())
+        return corpus_pipeline.encode_pieces(*given)
+
+    monkeypatch.setattr(runtime, "scratch_folder", recorded_folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("sentencepiece", last_stage)])
+    rows = [(doc_id, text, "a") for doc_id, text, label in PROSE[:20] if label]
+    command = ["--input", write_corpus(tmp_path, rows * 2), "--output", str(tmp_path / "tokens")]
+    corpus_pipeline.main(command)
+    assert held == ["source_mix"] and tables() == []
+
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(command)
+    assert bag(spark.read.parquet(command[-1]).select("doc_id", "round_trip")) == bag((row[0], True) for row in rows)

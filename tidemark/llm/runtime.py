@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -24,6 +25,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 Batches = Iterator[pa.RecordBatch]
 
+_result_holder: ContextVar[Workspace | None] = ContextVar("result_holder", default=None)
+
 
 @cache
 def prepare(spark: SparkSession) -> None:
@@ -72,7 +75,12 @@ def text_function(
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared scratch folder, where they stay until the application ends."""
+    """Compute ``rows`` once into the shared scratch folder.
+
+    They stay until the application ends, unless a workspace is ``holding_results``.
+    """
+    if holder := _result_holder.get():
+        return holder.store(rows, purpose)
     return _write(rows, scratch_folder(rows.sparkSession, purpose))
 
 
@@ -87,6 +95,22 @@ class Workspace:
         self._folders.append(folder)
         return _write(rows, folder)
 
+    def replace(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Store ``rows``, which may derive from the tables stored here so far, and then remove those."""
+        stored = self.store(rows, purpose)
+        while len(self._folders) > 1:
+            self._folders.pop(0).discard()
+        return stored
+
+    @contextmanager
+    def holding_results(self) -> Iterator[None]:
+        """The tables behind the results of operators called in this block belong to this workspace too."""
+        before = _result_holder.set(self)
+        try:
+            yield
+        finally:
+            _result_holder.reset(before)
+
     def __enter__(self) -> Workspace:
         return self
 
