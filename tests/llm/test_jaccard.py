@@ -7,7 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import CLASHING, bag, documents, odd_documents, prose, words_of
+from tests.comparing import plan_of
+from tests.llm.corpora import CLASHING, bag, documents, odd_documents, prose, words_of, write_corpus
 from tidemark.llm import set_skipping
 from tidemark.llm.corpus_counts import Layout
 from tidemark.llm.jaccard import JaccardJoin
@@ -56,17 +57,27 @@ def test_components_and_links_are_those_of_all_pairs(spark, join):
     assert bag(join.components(documents(spark, rows))) == bag(brute_force(rows, join.shingle_words, join.similarity))
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_one_whole_row_of_each_group_stays(spark, set_conf, broadcast_limit):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     text = " ".join(f"w{number}" for number in range(10))
     exactly_at_the_threshold, just_below = text.removesuffix(" w9"), text.replace("w0 w1", "w1") + " extra"
     rows = [(5, text), (3, exactly_at_the_threshold), (3, exactly_at_the_threshold), (None, text.upper())]
-    rows += [(9, just_below), (3, "other"), (6, None), (7, "")]
-    docs = documents(spark, rows)
+    rows += [(9, just_below), (3, "other"), (6, None), (7, ""), (None, None), (None, "alone")]
+    docs = documents(spark, [*rows, rows[0], *rows[-2:]])
     kept = JaccardJoin(1, 0.9).keep_one(docs)
     assert kept.columns == docs.columns and set(CLASHING) <= set(kept.first())
     assert bag(kept.select("doc_id", "text")) == bag([rows[1], *rows[4:]])
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(1, "a b"), (2, "A B"), (3, "c")])
+    kept = JaccardJoin().keep_one(spark.read.parquet(f"{folder}/documents.parquet"))
+    assert [row.doc_id for row in kept.collect()] == [1, 3]
+    executed, _ = plan_of(kept).split("== Initial Plan ==")
+    assert "ShuffleQueryStage" not in executed
+
+
 @pytest.mark.parametrize("similarity", ["1", "9/10", "4/5", "1/2"])
 def test_a_tile_finds_every_pair_once_and_derives_answers(similarity, monkeypatch):
     rng, threshold = random.Random(2), Fraction(similarity)

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from tidemark.llm.arrays import hash_order, list_array, list_parts, offsets, owners, ranges, run_lengths, run_starts
 from tidemark.llm.corpus_counts import Block, Corpus, Layout
 from tidemark.llm.identity import document_key
+from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Batches, Workspace, map_batches, store
 from tidemark.llm.set_skipping import Threshold, Tile
 from tidemark.llm.words import ngram_hashes
@@ -74,11 +75,18 @@ class JaccardJoin:
         """Of each component the row with the least id, unchanged and with all its columns, whatever those are named.
 
         A hash of the text decides between equal ids, and rows equal in id and text count as one.
+
+        Only the keys that lose rows are listed. Texts stay where they are if that list is within the session's
+        broadcast limit, and are shuffled once otherwise.
         """
         key = document_key(id_col, text_col)
-        firsts = self._components(docs, key, F.col(text_col)).where("id = component_id").select("id").distinct()
-        rows = docs.select(key.alias("id"), F.struct("*").alias("row")).dropDuplicates(["id"])
-        return rows.join(firsts, "id", "left_semi").select("row.*")
+        keys = self._components(docs, key, F.col(text_col)).groupBy("id", F.expr("id = component_id").alias("stays"))
+        losing = store(keys.count().where("NOT stays OR count > 1").drop("count"), "losing")
+        repeated = losing.where("stays")
+
+        rows = docs.select(key.alias("id"), F.struct("*").alias("row"))
+        one_of_each = lookup(likely_in(rows, repeated, ["id"]), repeated, ["id"], "left_semi").dropDuplicates(["id"])
+        return lookup(rows, losing, ["id"], "left_anti").unionByName(one_of_each).select("row.*")
 
     def _components(self, docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
         threshold = Threshold(self._fraction)
