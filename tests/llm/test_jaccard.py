@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import plan_of
 from tests.llm.corpora import CLASHING, bag, documents, odd_documents, prose, words_of, write_corpus
-from tidemark.llm import set_skipping
+from tidemark.llm import jaccard, set_skipping
 from tidemark.llm.corpus_counts import Layout
 from tidemark.llm.jaccard import JaccardJoin
 from tidemark.llm.set_skipping import Threshold, Tile
@@ -57,6 +57,37 @@ def test_components_and_links_are_those_of_all_pairs(spark, join):
     assert bag(join.components(documents(spark, rows))) == bag(brute_force(rows, join.shingle_words, join.similarity))
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch) -> list[int]:
+    """Fills with the number of rows that each pass of the join sends to its tiles."""
+    counts, run = [], jaccard.map_batches
+    monkeypatch.setattr(jaccard, "map_batches", lambda tiles, *rest: counts.append(tiles.count()) or run(tiles, *rest))
+    return counts
+
+
+def test_groups_are_those_of_all_pairs_where_crowds_have_strays(spark, tiled_rows):
+    rng, stem = random.Random(3), [f"s{number}" for number in range(400)]
+    sliding = [" ".join(stem[start : start + 60]) for start in range(0, 340, 3)]
+    borderline = [" ".join(f"t{at}" for at in range(150) if rng.random() > 0.03) for _ in range(150)]
+    rows = families(5) + odd_documents() + list(enumerate(sliding + borderline, 20_000))
+    groups = JaccardJoin(5, 0.8, chunk_weight=1500).groups(documents(spark, rows))
+    assert bag(groups) == bag(row[:3] for row in brute_force(rows, 5, 0.8))
+    assert len(tiled_rows) == 2
+
+
+@pytest.mark.parametrize("edits", [1, 3], ids=["all alike", "alike through the original"])
+def test_a_crowd_of_near_copies_is_grouped_in_linear_work(spark, tiled_rows, edits):
+    rng, rows = random.Random(edits), []
+    for doc_id in range(600):
+        changed = rng.sample(range(5, 195, 5), edits if doc_id != 300 else 0)
+        rows.append((doc_id, " ".join(f"u{doc_id}" if at in changed else f"w{at}" for at in range(200))))
+    groups = JaccardJoin(5, 0.8, chunk_weight=5000).groups(documents(spark, rows))
+    assert bag(groups) == bag((doc_id, 196, 0) for doc_id, _ in rows)
+
+    # The crowd has over fifty chunks, and a set would travel to a tile with each.
+    assert sum(tiled_rows) < 10 * len(rows)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_one_whole_row_of_each_group_stays(spark, set_conf, broadcast_limit):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
