@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparing import plan_of
 from tests.llm.corpora import bag, documents, words_of
+from tidemark.llm import line_dedup
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.line_dedup import LineDedup
 
@@ -82,6 +83,39 @@ def test_the_edit_join_finds_every_pair(spark):
     assert bag(dedup.links(documents(spark, rows))) == bag(expected)
 
 
+def test_splitting_the_buckets_of_a_template_spares_most_pairs_and_loses_none(spark, monkeypatch):
+    rng = random.Random(4)
+    templates = ["{} was filled into the same long sentence", "Überall the same: {} and the same again here"]
+    lines = [rng.choice(templates).format("".join(rng.choices("abcé😀", k=10))) for _ in range(700)]
+    lines = list(dict.fromkeys(lines + [edited(rng, rng.choice(lines), rng.randrange(1, 4)) for _ in range(500)]))
+    meetings, split = [], line_dedup.split_crowded
+
+    def counting(workspace, entries, *rest):
+        finer = split(workspace, entries, *rest)
+        for each in (entries, finer):
+            buckets = each.groupBy("key").agg(F.expr("count_if(probes) * count_if(NOT probes) AS pairs"))
+            meetings.append(buckets.agg(F.sum("pairs")).first()[0])
+        return finer
+
+    monkeypatch.setattr(line_dedup, "split_crowded", counting)
+    docs = documents(spark, enumerate(lines))
+    found = LineDedup(crowd_lines=20).links(docs)
+
+    texts = docs.select("doc_id", "text")
+    pairs = texts.toDF("a", "line").join(texts.toDF("b", "earlier_line"), F.expr("b < a"))
+    distances = pairs.select("line", "earlier_line", F.levenshtein("line", "earlier_line", 2).alias("distance"))
+    assert bag(found) == bag(distances.where("distance >= 0")) and found.count() > 300
+    assert meetings[1] < meetings[0] / 4
+
+
+def test_lines_that_only_match_within_a_split_bucket_go(spark):
+    rng = random.Random(6)
+    originals = [f"This opening is shared by all lines: {rng.getrandbits(64):016x}" for _ in range(200)]
+    copies = [line[:-9] + "_" + line[-8 - number % 2 :] for number, line in enumerate(originals[100:])]
+    result = LineDedup(crowd_lines=20).apply(documents(spark, enumerate(originals + copies)))
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(originals + [""] * len(copies)))
+
+
 def test_odd_rows(spark):
     long_line = "".join(random.Random(0).choices("abcdefg ", k=200_000))
     rows = [(1, None), (2, ""), (3, "\n \n\n"), (4, "twice\ntwice"), (4, "twice\ntwice"), (None, "twice\ntwicE")]

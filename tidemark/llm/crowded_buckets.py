@@ -1,0 +1,75 @@
+"""Splitting the crowded buckets of a segment index, in Spark functions only.
+
+Lines filled into one template share a segment without being near copies, and comparing them would take quadratic
+work. But segments need not be equally long: however a line is cut into one more segment than the edits allowed, a
+near copy holds one of them. The lines of a crowded bucket are therefore cut again, so that each segment gets an
+equal share of what tells them apart, and two lines meet only if they share one of the new segments too.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.llm.runtime import Workspace
+from tidemark.operators.frames import union_all
+from tidemark.operators.joins import lookup
+
+# Each level multiplies a line's entries. Buckets that are still crowded after the last are joined as they are.
+_LEVELS = 4
+
+
+def split_crowded(
+    workspace: Workspace, entries: DataFrame, lines: DataFrame, max_edits: int, crowd_lines: int
+) -> DataFrame:
+    """``entries`` with the buckets that index more than ``crowd_lines`` lines replaced by finer ones.
+
+    An entry has a bucket's ``key``, the ``number`` of one of the ``lines``, and whether that line ``probes`` the
+    bucket or is indexed in it. Two lines within ``max_edits`` that met before still meet.
+    """
+    final = []
+    for _ in range(_LEVELS):
+        sizes = entries.where("NOT probes").groupBy("key").count()
+        crowded = workspace.store(sizes.where(F.col("count") > crowd_lines), "crowded")
+        if crowded.isEmpty():
+            break
+        members = lookup(lookup(entries, crowded, ["key"], "left_semi"), lines.select("number", "line"), ["number"])
+        members = workspace.store(members, "crowds")
+        cuts = workspace.store(_balanced_cuts(members.where("NOT probes"), max_edits + 1), "cuts")
+        final.append(lookup(entries, cuts, ["key"], "left_anti"))
+        finer = lookup(members, cuts, ["key"], "inner").withColumn("key", F.explode(_finer_keys(max_edits)))
+        entries = workspace.store(finer.select(*entries.columns), "entries")
+    return union_all([*final, entries])
+
+
+def _balanced_cuts(indexed: DataFrame, segments: int) -> DataFrame:
+    """The ``cuts`` of each bucket in which they promise to spare half the pairs, from 0 to its lines' length.
+
+    A position's entropy is the negative logarithm of the chance that two lines agree there.
+    """
+    characters = indexed.select("key", F.posexplode(F.split("line", "")).alias("position", "character"))
+    counts = characters.groupBy("key", "position", "character").count()
+    entropy = 2 * F.log(F.sum("count")) - F.log(F.sum(F.pow("count", 2)))
+    positions = counts.groupBy("key", "position").agg(entropy.alias("entropy"))
+
+    whole = Window.partitionBy("key")
+    middle = F.sum("entropy").over(whole.orderBy("position")) - F.col("entropy") / 2
+    segment = F.least(F.try_divide(middle * segments, F.sum("entropy").over(whole)).cast("int"), F.lit(segments - 1))
+    cuts = [F.count_if(F.col("segment") < each).cast("int") for each in range(segments + 1)]
+    agreeing = sum(F.exp(-F.sum((F.col("segment") == each).cast("int") * F.col("entropy"))) for each in range(segments))
+    buckets = positions.withColumn("segment", segment).groupBy("key")
+    return buckets.agg(F.array(*cuts).alias("cuts"), agreeing.alias("pairs_left")).where("pairs_left <= 0.5")
+
+
+def _finer_keys(max_edits: int) -> Column:
+    """The keys of an indexed line's new segments, or of the substrings of a probing line that could be one."""
+    cuts = F.col("cuts")
+    longer_by = F.length("line") - cuts[max_edits + 1]
+
+    def key(segment: int, shift: int) -> Column:
+        possible = F.when(F.col("probes"), F.abs(longer_by - shift) <= max_edits - segment).otherwise(shift == 0)
+        substring = F.col("line").substr(cuts[segment] + (shift + 1), cuts[segment + 1] - cuts[segment])
+        return F.when(possible, F.xxhash64("key", F.lit(segment), substring))
+
+    keys = [key(segment, shift) for segment in range(max_edits + 1) for shift in range(-segment, segment + 1)]
+    return F.array_distinct(F.array_compact(F.array(*keys)))

@@ -6,6 +6,7 @@ length, segment number and segment. Each line probes the indexes of the lengths
 substrings that could be such a segment, and pairs that meet are verified by their banded edit distance.
 
 Equal lines are reduced to one first. Only hashes go through the large join; texts are fetched for its hits.
+A bucket that many different lines share is split by further segments before any of its pairs is formed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.crowded_buckets import split_crowded
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, let, may_be_within
 from tidemark.llm.identity import document_key
 from tidemark.llm.prefilter import likely_in
@@ -32,10 +34,12 @@ class LineDedup:
 
     Shorter lines must be equal, because a few edits turn one of them into something else. Lines end at a line feed,
     are numbered from 0 and ordered by document id, null last, and then by number. Blank lines match nothing.
+    Buckets of more than ``crowd_lines`` are split, which has no effect on which lines match or go.
     """
 
     max_edits: int = 2
     min_chars: int = 12
+    crowd_lines: int = 4096
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits < self.min_chars:
@@ -76,7 +80,8 @@ class LineDedup:
         texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
         with Workspace() as workspace:
             suspects = self._suspects(workspace, texts, workspace.store(self._distinct_lines(texts), "lines"))
-            matches = self._matches(suspects, _entries(suspects), _entries(suspects))
+            entries = self._entries(workspace, suspects)
+            matches = self._matches(suspects, entries, entries)
             return store(matches.select("line", "earlier_line", "distance"), "line-links")
 
     def _key(self, shorter_by: int, segment: int, shift: int) -> Column:
@@ -136,6 +141,10 @@ class LineDedup:
         found = lookup(nearby, placed, ["place"], "inner").dropDuplicates(["number"])
         return workspace.store(found.withColumn("parity", bigram_parity(F.col("line"))), "suspects")
 
+    def _entries(self, workspace: Workspace, suspects: DataFrame) -> DataFrame:
+        entries = suspects.select("number", "place", "parity", F.inline("entries"))
+        return split_crowded(workspace, entries, suspects, self.max_edits, self.crowd_lines)
+
     def _matches(self, suspects: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
         """The verified pairs in which a line of ``later`` probes or is probed by an earlier one of ``earlier``."""
         earlier = earlier.withColumn("probes", ~F.col("probes")).withColumnsRenamed(
@@ -159,13 +168,13 @@ class LineDedup:
         Every line first tries the earliest line of its buckets. That settles a crowd of near copies without
         forming its pairs; only the lines still open are compared with the rest of their buckets.
         """
-        entries = _entries(suspects)
+        entries = self._entries(workspace, suspects)
         earliest = entries.groupBy("key", "probes").agg(F.min(F.struct("place", "number", "parity")).alias("line"))
         match = F.struct("earlier_place", "distance").alias("match")
 
         settled = self._matches(suspects, entries, earliest.select("key", "probes", "line.*")).select("number", match)
         settled = workspace.store(settled, "settled")
-        still_open = _entries(suspects.join(settled, "number", "left_anti"))
+        still_open = entries.join(settled, "number", "left_anti")
         matches = settled.unionByName(self._matches(suspects, still_open, entries).select("number", match))
         chosen = matches.groupBy("number").agg(F.min("match").alias("match"))
         return chosen.join(suspects, "number").select("place", "match.*")
@@ -189,7 +198,3 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashes = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_FINGERPRINT)]
     return lines.select(F.struct("doc", "line_no").alias("place"), "line", *hashes)
-
-
-def _entries(suspects: DataFrame) -> DataFrame:
-    return suspects.select("number", "place", "parity", F.inline("entries"))
