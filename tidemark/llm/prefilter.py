@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BITS_PER_KEY = 32
-_MAX_WORDS = 1 << 22
+_BITS_PER_KEY = 16
+_PAGE_WORDS = 16
+_MAX_PAGES = 1 << 18
 
 
 def likely_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys occur in ``wanted``, a stored table, and a few others.
 
-    A bitmap of hashed keys is broadcast, in at most ``_MAX_WORDS`` rows. Beyond some tens of millions of keys it
-    fills up and lets more others pass, but it never holds back a match.
+    A bitmap of at most 32 MB is broadcast, in which each key sets two bits of one word. Beyond some tens of millions
+    of keys it fills up and lets more others pass, but it never holds back a match.
     """
-    words = min(wanted.count() * _BITS_PER_KEY // 64 + 1, _MAX_WORDS)
-    hashed = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(hashed, 6) % words
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    pages = min(wanted.count() * _BITS_PER_KEY // (64 * _PAGE_WORDS) + 1, _MAX_PAGES)
+
+    def drawn(skipped_bits: int, choices: int) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64(*keys), skipped_bits) % choices).cast("int")
+
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), drawn(skipped, 64)) for skipped in (0, 6))
+    bits, word, page = one.bitwiseOR(other), drawn(12, _PAGE_WORDS), drawn(32, pages)
+    marks = wanted.select(page.alias("_page"), word.alias("word"), bits.alias("bits"))
+    words = [F.bit_or(F.when(F.col("word") == each, F.col("bits")).otherwise(0)) for each in range(_PAGE_WORDS)]
+    bitmap = marks.groupBy("_page").agg(F.array(*words).alias("_words"))
+    is_marked = F.get("_words", word).bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(bitmap), (page == F.col("_page")) & is_marked, "left_semi")
