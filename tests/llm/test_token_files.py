@@ -4,6 +4,7 @@ import io
 import random
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import bag, documents, odd_documents, prose
-from tidemark.llm import tokenizing
+from tidemark.llm import token_files, tokenizing
 from tidemark.llm.seekable import CorruptFileError, SeekableReader, SeekableWriter
 from tidemark.llm.token_files import TokenFiles
 from tidemark.llm.tokenizing import TextEncoder
@@ -51,6 +52,13 @@ def test_a_cut_file_is_refused(part):
         SeekableReader(io.BytesIO(seekable_file()[part]))
 
 
+def test_a_folder_on_s3_may_be_spelled_as_spark_spells_it(monkeypatch):
+    monkeypatch.setattr(token_files, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=str)))
+    # Made-up addresses, which are never opened.
+    assert token_files._file_system("s3a://example/tokens") == "s3://example/tokens"
+    assert token_files._file_system("hdfs:///tokens") == "hdfs:///tokens"
+
+
 def test_encoding_by_word_equals_the_library_even_with_a_tiny_cache(tokenizer_dir, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 16)
     monkeypatch.setattr(tokenizing, "_CACHE_IDS", 300)

@@ -10,6 +10,7 @@ Executors reach the folder through ``pyarrow.fs``, so it may be any shared folde
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
@@ -93,7 +94,9 @@ class TokenFiles:
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+    """Hadoop, and so Spark, spells the scheme of S3 differently from Arrow."""
+    uri = re.sub("^s3[an]:", "s3:", folder)
+    return fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), folder)
 
 
 def _encode(encoder: TextEncoder, end_id: int, width: int, batches: Batches) -> Iterator[Document]:
