@@ -58,34 +58,46 @@ def test_components_and_links_are_those_of_all_pairs(spark, join):
 
 
 @pytest.fixture
-def tiled_rows(monkeypatch) -> list[int]:
-    """Fills with the number of rows that each pass of the join sends to its tiles."""
-    counts, run = [], jaccard.map_batches
-    monkeypatch.setattr(jaccard, "map_batches", lambda tiles, *rest: counts.append(tiles.count()) or run(tiles, *rest))
+def planned(monkeypatch) -> dict[str, int]:
+    """Fills with the numbers of rows that a join puts into ``tiles`` and into ``circles``."""
+    counts, plan_tiles = {}, jaccard.plan_tiles
+
+    def counting(*given):
+        tiling = plan_tiles(*given)
+        counts.update({name: rows.count() for name, rows in tiling._asdict().items()})
+        return tiling
+
+    monkeypatch.setattr(jaccard, "plan_tiles", counting)
     return counts
 
 
-def test_groups_are_those_of_all_pairs_where_crowds_have_strays(spark, tiled_rows):
+@pytest.mark.parametrize("method, columns", [(JaccardJoin.components, 4), (JaccardJoin.groups, 3)])
+def test_crowds_with_strays_give_the_result_of_all_pairs(spark, planned, method, columns):
     rng, stem = random.Random(3), [f"s{number}" for number in range(400)]
     sliding = [" ".join(stem[start : start + 60]) for start in range(0, 340, 3)]
-    borderline = [" ".join(f"t{at}" for at in range(150) if rng.random() > 0.03) for _ in range(150)]
-    rows = families(5) + odd_documents() + list(enumerate(sliding + borderline, 20_000))
-    groups = JaccardJoin(5, 0.8, chunk_weight=1500).groups(documents(spark, rows))
-    assert bag(groups) == bag(row[:3] for row in brute_force(rows, 5, 0.8))
-    assert len(tiled_rows) == 2
+    thinned = [" ".join(f"t{at}" for at in range(150) if rng.random() > rate) for rate in [0.01, 0.02, 0.04] * 60]
+    tight = [" ".join(f"t{at}" for at in range(150) if at != gap) for gap in range(0, 150, 3)]
+    rows = families(5) + odd_documents() + list(enumerate(sliding + thinned + thinned[:9] + tight, 20_000))
+    found = method(JaccardJoin(5, 0.8, chunk_weight=1500), documents(spark, rows))
+    assert bag(found) == bag(row[:columns] for row in brute_force(rows, 5, 0.8))
+    assert planned["circles"] > 30 and planned["tiles"] > 0
 
 
-@pytest.mark.parametrize("edits", [1, 3], ids=["all alike", "alike through the original"])
-def test_a_crowd_of_near_copies_is_grouped_in_linear_work(spark, tiled_rows, edits):
+@pytest.mark.parametrize(
+    "method, edits, links",
+    [(JaccardJoin.components, 1, [599]), (JaccardJoin.groups, 3, [])],
+    ids=["all linked", "linked through the original"],
+)
+def test_a_crowd_of_near_copies_takes_linear_work(spark, planned, method, edits, links):
     rng, rows = random.Random(edits), []
     for doc_id in range(600):
-        changed = rng.sample(range(5, 195, 5), edits if doc_id != 300 else 0)
+        changed = rng.sample(range(200), edits if doc_id != 300 else 0)
         rows.append((doc_id, " ".join(f"u{doc_id}" if at in changed else f"w{at}" for at in range(200))))
-    groups = JaccardJoin(5, 0.8, chunk_weight=5000).groups(documents(spark, rows))
-    assert bag(groups) == bag((doc_id, 196, 0) for doc_id, _ in rows)
+    found = method(JaccardJoin(5, 0.8, chunk_weight=2000), documents(spark, rows))
+    assert bag(found) == bag((doc_id, 196, 0, *links) for doc_id, _ in rows)
 
-    # The crowd has over fifty chunks, and a set would travel to a tile with each.
-    assert sum(tiled_rows) < 10 * len(rows)
+    # The crowd fills over forty chunks, and without its circle a set would travel to a tile with each.
+    assert planned["tiles"] < len(rows)
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])

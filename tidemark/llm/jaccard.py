@@ -8,8 +8,9 @@
 4. A bundle is cut into tiles of bounded size, and each tile is joined by set-relation skipping. It reports a
    spanning forest and a number of links per set, never the pairs themselves.
 
-Counting every link takes a tile for every two chunks of a bundle. Where only the groups are wanted, a crowded
-bundle gets one tile per chunk, and only the sets that this leaves outside its largest group meet all the others.
+A crowd of near copies needs tiles only for the sets that lie far from its pivot. Jaccard distance is a metric, so
+all sets within half the allowed distance of the pivot are linked with each other, and all within the whole
+distance are at least connected through it.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -21,7 +22,6 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import batched, groupby, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,25 +36,13 @@ from tidemark.llm.identity import document_key
 from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Batches, Workspace, map_batches, store
 from tidemark.llm.set_skipping import Threshold, Tile
+from tidemark.llm.tiling import plan_tiles
 from tidemark.llm.words import ngram_hashes
 from tidemark.operators.components import connected_components
 from tidemark.operators.joins import lookup
 
 _BANDS_PER_OCTAVE = 8
 
-# A set weighs its shingles and this much more, which bounds a tile's pairs as well as its memory.
-_SET_WEIGHT = 256
-
-# A bundle of more chunks than this is a crowd. For a smaller one, all tiles cost less than a second pass.
-_CROWD_CHUNKS = 8
-
-
-class _Links(NamedTuple):
-    """The ``forest`` of all tiles, and ``labels`` that give the ``component`` of each ``set`` in it."""
-
-    forest: DataFrame
-    labels: DataFrame
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -86,7 +74,7 @@ class JaccardJoin:
         return self._components(docs, F.col(id_col), F.col(text_col), count_links=True).withColumnRenamed("id", id_col)
 
     def groups(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """As ``components`` without ``n_links``, which makes the work on a crowd of near copies linear in its size."""
+        """As ``components`` without ``n_links``, which spares the comparisons within a loose crowd of near copies."""
         return self._components(docs, F.col(id_col), F.col(text_col), count_links=False).withColumnRenamed("id", id_col)
 
     def keep_one(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,9 +112,10 @@ class JaccardJoin:
             sets = workspace.store(sets, "sets")
 
             bundles = workspace.store(self._bundles(sets), "bundles")
-            heavy = workspace.store(self._heavy_bundles(bundles), "heavy-bundles")
-            find_links = self._every_link if count_links else self._connecting_links
-            verdicts = self._verdicts(sets.drop("tokens"), *find_links(workspace, sets, bundles, heavy))
+            closeness = (1 + self._fraction) / 2 if count_links else self._fraction
+            tiles, circles = plan_tiles(workspace, sets, bundles, closeness, self.chunk_weight)
+            forest = map_batches(tiles, partial(_join_tiles, threshold), "set bigint, root bigint, links bigint")
+            verdicts = self._verdicts(sets.drop("tokens"), workspace.store(forest.unionByName(circles), "forest"))
 
             columns = ["id", "n_shingles", "fingerprint"]
             compared = lookup(documents.select(*columns), verdicts, ["fingerprint"], "inner")
@@ -153,89 +142,20 @@ class JaccardJoin:
         prefixes = sets.select("*", F.posexplode(F.slice("tokens", 1, prefix_length)).alias("place", "token"))
         entries = prefixes.withColumn("band", F.explode(F.sequence(band("n_shingles"), band(reach))))
         probing = F.when(F.col("band") == band("n_shingles"), F.col("place"))
-        weight = F.least(F.col("n_shared") + _SET_WEIGHT, F.lit(self.chunk_weight)).alias("weight")
         n_rarer = F.expr("n_shingles - n_shared + place").alias("n_rarer")
-        entries = entries.select("token", "band", "set", weight, n_rarer, probing.alias("place"))
+        entries = entries.select("token", "band", "set", "n_shared", n_rarer, probing.alias("place"))
 
         lists = entries.groupBy("token", "band").agg(
             F.min("set").alias("bundle"), ((F.count("*") > 1) & (F.count("place") > 0)).alias("has_pairs")
         )
         listed = lookup(entries, lists.where("has_pairs"), ["token", "band"], "inner")
-        return listed.groupBy("set", "weight", "bundle").agg(
+        return listed.groupBy("set", "n_shared", "bundle").agg(
             F.collect_list("place").alias("places"), F.min("n_rarer").alias("n_rarer")
         )
 
-    def _chunks(self, weight: Column) -> Column:
-        return F.ceil(weight / self.chunk_weight)
-
-    def _heavy_bundles(self, bundles: DataFrame) -> DataFrame:
-        """The bundles of several ``chunks``. The ``pivot`` is the most typical set: that with fewest rare shingles."""
-        pivot = F.min(F.struct("n_rarer", "set"))["set"]
-        weighed = bundles.groupBy("bundle").agg(self._chunks(F.sum("weight")).alias("chunks"), pivot.alias("pivot"))
-        return weighed.where("chunks > 1")
-
-    def _every_link(self, workspace: Workspace, sets: DataFrame, bundles: DataFrame, heavy: DataFrame) -> _Links:
-        """Join every two chunks of every bundle."""
-        forest = workspace.store(self._forest(sets, _in_chunks(bundles, heavy), _below(F.col("chunks"))), "forest")
-        return _Links(forest, _labels(forest))
-
-    def _connecting_links(self, workspace: Workspace, sets: DataFrame, bundles: DataFrame, heavy: DataFrame) -> _Links:
-        """Enough links to give the same components as all of them.
-
-        Each chunk of a crowd is first joined with itself and the pivot only, which mostly connects the whole crowd.
-        A pair that is then left out lies within one component, so a link between the two would change nothing.
-        """
-        crowded, every_chunk = F.col("chunks") > _CROWD_CHUNKS, _below(F.col("chunks"))
-        visits = F.when(crowded & (F.col("set") == F.col("pivot")), every_chunk).otherwise(F.array("chunk"))
-        members = _in_chunks(bundles, heavy).withColumn("chunk", F.explode(visits))
-        others = F.when(crowded, F.array("chunk")).otherwise(every_chunk)
-        forest = workspace.store(self._forest(sets, members, others), "forest")
-        labels, crowds = _labels(forest), heavy.where(crowded)
-        if crowds.isEmpty():
-            return _Links(forest, labels)
-
-        labels = workspace.store(labels, "labels")
-        members = lookup(lookup(bundles, crowds, ["bundle"], "left_semi"), labels, ["set"])
-        members = workspace.store(self._strays_first(members), "strays")
-        if members.isEmpty():
-            return _Links(forest, labels)
-
-        others = F.when(F.col("chunk") < F.col("stray_chunks"), every_chunk).otherwise(_below(F.col("stray_chunks")))
-        more = workspace.store(self._forest(sets, members, others), "forest")
-        edges = labels.withColumnRenamed("component", "root").unionByName(more.drop("links"))
-        return _Links(forest.unionByName(more), _labels(edges))
-
-    def _strays_first(self, members: DataFrame) -> DataFrame:
-        """Chunk anew the bundles with sets outside their largest ``component``; those fill the ``stray_chunks``."""
-        members = members.withColumn("component", F.coalesce("component", "set"))
-        shares = members.groupBy("bundle", "component").agg(F.sum("weight").alias("weight"))
-        cuts = shares.groupBy("bundle").agg(
-            F.max(F.struct("weight", "component"))["component"].alias("core"),
-            self._chunks(F.max("weight")).alias("core_chunks"),
-            self._chunks(F.sum("weight") - F.max("weight")).alias("stray_chunks"),
-        )
-        strays, draw = F.col("stray_chunks"), F.xxhash64("set")
-        in_core = F.when(F.col("component") == F.col("core"), strays + F.pmod(draw, "core_chunks"))
-        return lookup(members, cuts.where(strays > 0), ["bundle"], "inner").withColumns(
-            {"chunk": in_core.otherwise(F.pmod(draw, strays)), "chunks": strays + F.col("core_chunks")}
-        )
-
-    def _forest(self, sets: DataFrame, members: DataFrame, others: Column) -> DataFrame:
-        """Join each member's ``chunk`` with the ``others`` of its bundle, among which it may be itself."""
-        members = lookup(members, sets.select("set", "n_shingles", "copies", "tokens"), ["set"], "inner")
-        members = members.withColumn("other", F.explode(others))
-
-        tile = F.least("chunk", "other") * F.col("chunks") + F.greatest("chunk", "other")
-        side = F.signum(F.col("chunk") - F.col("other"))
-        tiled = members.select(
-            "bundle", tile.alias("tile"), side.alias("side"), "set", "n_shingles", "copies", "tokens", "places"
-        )
-        tiles = tiled.repartition("bundle", "tile").sortWithinPartitions("bundle", "tile", "n_shingles", "set")
-        join = partial(_join_tiles, Threshold(self._fraction))
-        return map_batches(tiles, join, "set bigint, root bigint, links bigint")
-
-    def _verdicts(self, sets: DataFrame, forest: DataFrame, labels: DataFrame) -> DataFrame:
+    def _verdicts(self, sets: DataFrame, forest: DataFrame) -> DataFrame:
         """For each set, the ``n_links`` of any of its documents and the ``least_id`` in its component."""
+        labels = connected_components(forest.where("set != root"), "set", "root").withColumnRenamed("node", "set")
         links = forest.groupBy("set").agg(F.sum("links").alias("links"))
 
         # A set's documents overlap in exactly their shared shingles.
@@ -248,19 +168,6 @@ class JaccardJoin:
         return lookup(labelled, least, ["component"]).select("fingerprint", "n_links", "least_id")
 
 
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
-def _in_chunks(bundles: DataFrame, heavy: DataFrame) -> DataFrame:
-    members = lookup(bundles, heavy, ["bundle"]).fillna({"chunks": 1})
-    return members.withColumn("chunk", F.pmod(F.xxhash64("set"), "chunks"))
-
-
-def _labels(edges: DataFrame) -> DataFrame:
-    return connected_components(edges.where("set != root"), "set", "root").withColumnRenamed("node", "set")
-
-
 def _shingles(words: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a shingle and a document that holds it, ordered by shingle."""
     counts = np.maximum(block.lengths - words + 1, block.lengths > 0)
@@ -326,7 +233,8 @@ def _spanning_forest(threshold: Threshold, members: pa.RecordBatch) -> np.ndarra
     owned[tile.starts[owners(n_places)] + places] = True
 
     roots, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
-    for member, partners in tile.links(owned, sides if sides.any() else None):
+    camps = [members["circle"].to_numpy(), *([sides] if sides.any() else [])]
+    for member, partners in tile.links(owned, *camps):
         links[member] += copies[partners].sum()
         links[partners] += copies[member]
         joining = np.zeros(len(sets), bool)

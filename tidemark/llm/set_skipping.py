@@ -55,8 +55,8 @@ class Tile:
     def tokens_of(self, member: int) -> np.ndarray:
         return self.tokens[self.starts[member] : self.starts[member + 1]]
 
-    def links(self, owned: np.ndarray, sides: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set with the earlier sets that are similar to it, if given ``sides`` with those of the other side.
+    def links(self, owned: np.ndarray, *camps: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the earlier sets that are similar to it and differ from it in each of the ``camps``.
 
         A pair may meet in several tiles. It counts only where the later set's entry in ``tokens`` for the first
         token that they share is marked as ``owned``.
@@ -69,8 +69,8 @@ class Tile:
         for member in probes[np.argsort(least_hashes[probes], kind="stable")].tolist():
             candidates, first_shared = index.probe(member)
             wanted = (candidates < member) & owned[self.starts[member] + first_shared]
-            if sides is not None:
-                wanted &= sides[candidates] != sides[member]
+            for camp in camps:
+                wanted &= camp[candidates] != camp[member]
             if wanted.any():
                 candidates = candidates[wanted]
                 needed = self.threshold.least_overlap(self.sizes[member], self.sizes[candidates])
