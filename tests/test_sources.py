@@ -169,3 +169,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+@pytest.mark.parametrize("own_file", ["notes.txt", "part-time.csv", "a=b", "year=2017/notes.txt"])
+def test_only_an_earlier_result_is_overwritten(spark, output, own_file):
+    write_csv(spark.range(3), output.path)
+    assert output.overwrite_parquet(spark.range(2)).count() == 2
+
+    own = Path(output.path, own_file)
+    own.parent.mkdir(exist_ok=True)
+    own.write_text("kept")
+    for write in (output.overwrite_parquet, lambda rows: write_csv(rows, output.path)):
+        with pytest.raises(FileExistsError, match=own.name):
+            write(spark.range(1))
+    assert own.read_text() == "kept"

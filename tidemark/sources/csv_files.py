@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from tidemark.sources.folders import Folder
 from tidemark.sources.schemas import Columns, ddl
 
 # Holds the text of a record that does not fit the declared columns; null for all others.
@@ -27,9 +28,9 @@ _FORMAT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite the folder with one file per task. A result without rows keeps its header."""
+    """Write one file per task, in place of any earlier result. A result without rows keeps its header."""
     writer = rows.write.mode("overwrite").options(**_FORMAT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.csv(str(path))
+    writer.csv(Folder(rows.sparkSession, path).replaceable_path())
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

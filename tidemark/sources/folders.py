@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What a finished or stopped write leaves in a result's folder: Spark's files, a receipt or its draft, and checksums.
+_RESULT_FILE = re.compile(r"\.?(part-\d+-.*|_SUCCESS|_temporary|spark-staging-.*|_receipt\.json|_draft-\w+)(\.crc)?")
+
 
 class Folder:
     """A folder as the session's Hadoop configuration sees it. It need not exist yet."""
@@ -61,11 +65,24 @@ class Folder:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def replaceable_path(self) -> str:
+        """The path, for a writer that overwrites it. A folder with anything but an earlier result is refused."""
+        for name in self.names():
+            if "=" in name and self._is_folder(name):
+                (self / name).replaceable_path()
+            elif not _RESULT_FILE.fullmatch(name):
+                raise FileExistsError(f"{self} cannot be overwritten: {name} is no part of an earlier result")
+        return self.path
+
     def overwrite_parquet(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as this folder's content and return them as read from there."""
-        rows.write.mode("overwrite").parquet(self.path)
+        """Write ``rows`` in place of this folder's earlier result, if any, and return them as read from there."""
+        rows.write.mode("overwrite").parquet(self.replaceable_path())
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def _is_folder(self, name: str) -> bool:
+        file_system, path = self._locate(name)
+        return file_system.getFileStatus(path).isDirectory()
+
     def _locate(self, name: str = "") -> tuple[Any, Any]:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
