@@ -65,7 +65,8 @@ def test_encoding_by_word_equals_the_library_even_with_a_tiny_cache(tokenizer_di
     path, rng = f"{tokenizer_dir}/word_bpe_49k.json", random.Random(0)
     library, encoder = Tokenizer.from_file(path), TextEncoder.from_file(path, by_word=True)
     bits = [*"ab'sΣİé1.^ \t\n\x0b\x0c\r\x1c\x85 ́ \x00😀", "<|endoftext|>", "'re", " ", " the "]
-    for _ in range(100):
+    bits += [*",!?;:日J̌", "word", "<|ENDOFTEXT|>", " plain words "]
+    for _ in range(500):
         texts = ["".join(rng.choices(bits, k=rng.randrange(20))) for _ in range(5)]
         ids, lengths = encoder.encode(pa.array(texts))
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,9 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tidemark.llm.arrays import offsets, ranges
+from tidemark.llm.arrays import binary_array, offsets, ranges, text_bytes
 from tidemark.llm.words import Words, hash_words
 
 _CACHE_SLOTS = 1 << 22
@@ -22,6 +25,9 @@ _CACHE_IDS = 1 << 23
 # New words are encoded many to a text, each followed by this word, whose id then shows where they end.
 _SEPARATOR = "^"
 
+# By byte: punctuation that commonly trails a word, and the letters after which it is set apart.
+_IS_MARK, _IS_LETTER = (np.isin(np.arange(256), list(each.encode())) for each in (".,!?;:", string.ascii_letters))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -32,8 +38,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
-    ``by_word`` is for tokenizers that drop white space and never look across it. A text's ids are then those of its
-    words in turn, and the library is asked only about words that this process has not met lately.
+    ``by_word`` is for tokenizers that drop white space and look neither across it nor from a letter to punctuation.
+    A text's ids are then those of its words in turn, and the library is asked only about words that this process
+    has not met lately.
     """
 
     definition: str
@@ -43,8 +50,9 @@ class TextEncoder:
     @classmethod
     def from_file(cls, path: str, by_word: bool = False) -> TextEncoder:
         definition = Path(path).read_text(encoding="utf-8")
-        tokenizer, probe = _load(definition), " One two,  three\n\tfour\x0b5\x0c6\r\n"
-        whole, *words = tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
+        tokenizer, probe = _load(definition), " One two,  three\n\tfour\x0b5\x0c6\r\nA. b! c? d;e: it's."
+        apart = _set_marks_apart(pa.array([probe]))[0].as_py()
+        whole, *words = tokenizer.encode_batch([probe, *apart.split()], add_special_tokens=False)
         if by_word and whole.ids != [each for word in words for each in word.ids]:
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
         return cls(definition, by_word, max(tokenizer.get_vocab().values()) + 1)
@@ -53,7 +61,7 @@ class TextEncoder:
         """The ids of all texts, and how many each has. A null text is empty."""
         if not self.by_word:
             return _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
-        words = Words.of(texts)
+        words = Words.of(_set_marks_apart(texts))
         pool, starts, lengths = self._cache.look_up(words.vocabulary)
         return pool[ranges(starts[words.codes], lengths[words.codes])], words.total(lengths)
 
@@ -77,6 +85,7 @@ class _WordCache:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._separator, _ = _encode_each(tokenizer, [_SEPARATOR])
+        self._ends_word = _word_endings(tokenizer)
         self._slots = np.zeros(_CACHE_SLOTS, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
         self._pool, self._used = np.empty(_CACHE_IDS, np.uint32), 0
 
@@ -89,8 +98,10 @@ class _WordCache:
         found = self._slots[places]
 
         new = np.flatnonzero(found["hash"] != hashes)
-        groups = list(batched(words.take(new).to_numpy(zero_copy_only=False), 128)) or [()]
-        ids, lengths = map(np.concatenate, zip(*map(self._encode, groups)))
+        is_plain = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        plain, others = (words.take(new[mask]).to_numpy(zero_copy_only=False) for mask in (is_plain, ~is_plain))
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        ids, lengths = map(np.concatenate, zip(self._encode_plain(plain), *map(self._encode, batched(others, 128))))
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
@@ -99,6 +110,12 @@ class _WordCache:
         self._slots[places[new]] = found[new]
         return self._pool, found["start"].copy(), found["length"].copy()
 
+    def _encode_plain(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters alone need no separator if each has just one id that ends a word."""
+        ids, _ = _encode_each(self._tokenizer, [" ".join(group) for group in batched(words, 128)])
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else _encode_each(self._tokenizer, words)
+
     def _encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         joined = f" {_SEPARATOR} ".join([*words, ""])
         ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
@@ -107,6 +124,24 @@ class _WordCache:
         return _encode_each(self._tokenizer, words)
 
 
+def _set_marks_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and punctuation, so that a word is the same word with and without it."""
+    content, lengths = text_bytes(texts)
+    marks = np.flatnonzero(_IS_MARK.take(content))
+    marks = marks[_IS_LETTER[content[marks - 1]]]
+    added = np.diff(np.searchsorted(marks, offsets(lengths)))
+    return binary_array(np.insert(content, marks, ord(" ")), lengths + added).view(pa.string())
+
+
+def _word_endings(tokenizer: Tokenizer) -> np.ndarray:
+    """Marks the ids that end a word; none unless the vocabulary has such an id for every last byte."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    marked = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+        marked[[each for token, each in vocabulary.items() if token.endswith(suffix)]] = True
+    return marked
+
+
 def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     encoded = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
     ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32)
