@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparing import plan_of
 from tests.llm.corpora import bag, documents, words_of
-from tidemark.llm import line_dedup
+from tidemark.llm import line_dedup, long_lines
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.line_dedup import LineDedup
 
@@ -116,6 +116,67 @@ def test_lines_that_only_match_within_a_split_bucket_go(spark):
     assert bag(result.select("doc_id", "text")) == bag(enumerate(originals + [""] * len(copies)))
 
 
+def prose(rng: random.Random, words: int) -> list[str]:
+    return ["".join(rng.choices("abcdefghé😀", k=rng.randrange(4, 8))) for _ in range(words)]
+
+
+def pairs_within_bound(docs, percent: int):
+    texts = docs.select("doc_id", "text")
+    pairs = texts.toDF("a", "line").join(texts.toDF("b", "earlier_line"), F.expr("b < a"))
+    distances = pairs.select("line", "earlier_line", F.levenshtein("line", "earlier_line").alias("distance"))
+    return distances.where(f"distance <= greatest(2, greatest(length(line), length(earlier_line)) * {percent} div 100)")
+
+
+def test_a_line_with_one_word_replaced_goes(spark):
+    rng = random.Random(7)
+    originals = [prose(rng, words) for words in (25, 40, 90, 400)]
+    copies = [[*words[:at], "ZZZZZ", *words[at + 1 :]] for words in originals for at in (0, 12, len(words) - 1)]
+    lines = [" ".join(words) for words in originals + copies]
+    result = LineDedup().apply(documents(spark, enumerate(lines)))
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(lines[:4] + [""] * len(copies)))
+
+
+def test_the_bound_is_a_twentieth_of_the_longer_line_at_any_length(spark):
+    rng, lines, expected = random.Random(8), [], []
+    for length, filler, excess in product((59, 60, 79, 80, 105, 169, 360, 640, 3000), ("", "_"), (0, 1)):
+        line, edits = rng.choices("abcdefghé😀", k=length), length // 20 + excess
+        changed = {(2 * each + 1) * length // (2 * edits + 1) for each in range(edits)}
+        pair = ["".join(line), "".join(filler if at in changed else each for at, each in enumerate(line))]
+        lines += rng.sample(pair, 2)
+        expected += [] if excess else [(lines[-1], lines[-2], edits)]
+    assert bag(LineDedup().links(documents(spark, enumerate(lines)))) == bag(expected)
+
+
+@pytest.mark.parametrize("percent", [0, 5, 20])
+def test_the_edit_join_finds_every_pair_across_ranges_of_lengths(spark, monkeypatch, percent):
+    monkeypatch.setattr(long_lines, "_RANGE_SEGMENTS", 130 * percent)
+    rng = random.Random(percent)
+    stems = ["".join(rng.choices("ab cé😀", k=length)) for length in (24, 55, 57, 60, 72, 102, 162)] + ["ab" * 50]
+    lines = dict.fromkeys(edited(rng, stem, rng.randrange(len(stem) // 12 + 1)) for stem in stems * 30)
+    docs = documents(spark, enumerate(lines))
+    found = LineDedup(edit_percent=percent).links(docs)
+    assert bag(found) == bag(pairs_within_bound(docs, percent)) and found.count() > 100
+
+
+def test_cutting_long_lines_with_a_shared_passage_again_spares_most_pairs_and_loses_none(spark, monkeypatch):
+    rng = random.Random(9)
+    passage = prose(rng, 7)
+    lines = [" ".join(passage + prose(rng, 13)) for _ in range(120)]
+    lines = dict.fromkeys(lines + [edited(rng, rng.choice(lines), rng.randrange(3, 11)) for _ in range(80)])
+    meetings, recut = [], long_lines.LongLines._recut_crowded
+
+    def counting(self, workspace, entries, lines):
+        finer = recut(self, workspace, entries, lines)
+        meetings.extend(long_lines._sizes(each).agg(F.sum("pairs")).first()[0] for each in (entries, finer))
+        return finer
+
+    monkeypatch.setattr(long_lines.LongLines, "_recut_crowded", counting)
+    docs = documents(spark, enumerate(lines))
+    found = LineDedup(crowd_lines=1).links(docs)
+    assert bag(found) == bag(pairs_within_bound(docs, 5)) and found.count() > 30
+    assert meetings[1] < meetings[0] / 4
+
+
 def test_odd_rows(spark):
     long_line = "".join(random.Random(0).choices("abcdefg ", k=200_000))
     rows = [(1, None), (2, ""), (3, "\n \n\n"), (4, "twice\ntwice"), (4, "twice\ntwice"), (None, "twice\ntwicE")]

@@ -1,4 +1,4 @@
-"""Edit distance up to a small bound, as Spark expressions. Edits insert, delete or replace one code point."""
+"""Edit distance up to a bound, as Spark expressions. Edits insert, delete or replace one code point."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # The band and the carry of an addition on it must fit into a signed 64-bit integer.
 MAX_EDITS = 30
 
+# From this length on, a narrow band is tried before a wide one, which then costs far more.
+_NARROW_FIRST_CHARS = 10_000
+_NARROW_EDITS = 4
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
@@ -47,6 +51,14 @@ def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column
     return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance)
 
 
+def wide_edit_distance(left: Column, right: Column, bound: Column) -> Column:
+    """As ``bounded_edit_distance``, for a ``bound`` of any size that may differ from row to row."""
+    worth_trying = (F.length(left) >= _NARROW_FIRST_CHARS) & (bound >= _NARROW_EDITS)
+    narrow = F.when(worth_trying, bounded_edit_distance(left, right, _NARROW_EDITS))
+    wide = let(F.call_function("levenshtein", left, right, bound), lambda found: F.when(found >= 0, found))
+    return F.coalesce(narrow, wide)
+
+
 def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     """Myers's bit-parallel algorithm in a diagonal band (Hyyrö 2003).
 

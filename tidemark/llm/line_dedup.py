@@ -1,9 +1,10 @@
-"""Removing lines that repeat an earlier line up to a few edits, in Spark functions only.
+"""Removing lines that repeat an earlier line up to a small share of edits, in Spark functions only.
 
 The edit join partitions lines into segments (Li, Deng, Wang and Feng 2011). Cut a line into one more segment than
 the edits allowed, and any near copy holds one of them unchanged, close to where it was. Lines are indexed by their
 length, segment number and segment. Each line probes the indexes of the lengths up to its own with the few
 substrings that could be such a segment, and pairs that meet are verified by their banded edit distance.
+Lines that are long enough for their bound to grow are indexed and probed as ``long_lines`` describes.
 
 Equal lines are reduced to one first. Only hashes go through the large join; texts are fetched for its hits.
 A bucket that many different lines share is split by further segments before any of its pairs is formed.
@@ -11,14 +12,16 @@ A bucket that many different lines share is split by further segments before any
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.crowded_buckets import split_crowded
-from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, let, may_be_within
+from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, let, may_be_within, wide_edit_distance
 from tidemark.llm.identity import document_key
+from tidemark.llm.long_lines import LongLines
 from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Workspace, store
 from tidemark.llm.words import WORD_PATTERN
@@ -27,10 +30,16 @@ from tidemark.operators.joins import lookup
 # Lines count as equal if they agree in these 128 bits of hash.
 _FINGERPRINT = ["hash", "second_hash"]
 
+_ENTRY_FIELDS = ["place", "number", "length", "parity", "first", "last"]
+_BEYOND_ANY_LENGTH = 1 << 31
+
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Two lines match if they are equal, or if both have ``min_chars`` and lie within ``max_edits``.
+    """Two lines match if they are equal, or if both have ``min_chars`` and lie within their bound of edits.
+
+    The bound is ``edit_percent`` of the longer line's length, rounded down, or ``max_edits`` if that is more. It has
+    no upper limit. An ``edit_percent`` of 0 allows ``max_edits`` at every length.
 
     Shorter lines must be equal, because a few edits turn one of them into something else. Lines end at a line feed,
     are numbered from 0 and ordered by document id, null last, and then by number. Blank lines match nothing.
@@ -40,10 +49,13 @@ class LineDedup:
     max_edits: int = 2
     min_chars: int = 12
     crowd_lines: int = 4096
+    edit_percent: int = 5
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits < self.min_chars:
             raise ValueError("max_edits must not be negative and must be less than min_chars")
+        if self.edit_percent not in range(50):
+            raise ValueError("edit_percent must be a whole number from 0 to 49")
 
     def apply(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Remove every line that matches an earlier one. No two lines that stay match each other.
@@ -58,8 +70,7 @@ class LineDedup:
         texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
         with Workspace() as workspace:
             lines = workspace.store(self._distinct_lines(texts), "lines")
-            suspects = self._suspects(workspace, texts, lines)
-            removed = store(self._removals(texts, lines, self._earlier_matches(workspace, suspects)), "removed-lines")
+            removed = store(self._removals(texts, lines, self._earlier_matches(workspace, lines)), "removed-lines")
 
         def without_removed(parts: Column) -> Column:
             staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed.line_no"))
@@ -79,11 +90,22 @@ class LineDedup:
         """The whole edit join: every two different lines that match, as ``line``, ``earlier_line``, ``distance``."""
         texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
         with Workspace() as workspace:
-            suspects = self._suspects(workspace, texts, workspace.store(self._distinct_lines(texts), "lines"))
-            entries = self._entries(workspace, suspects)
-            matches = self._matches(suspects, entries, entries)
+            lines = workspace.store(self._distinct_lines(texts), "lines")
+            entries = self._entries(workspace, lines)
+            matches = self._matches(workspace, lines, entries, entries)
             return store(matches.select("line", "earlier_line", "distance"), "line-links")
 
+    @property
+    def _long_from(self) -> int:
+        """The least length at which a line may differ from a longer one by more than ``max_edits``."""
+        if not self.edit_percent:
+            return _BEYOND_ANY_LENGTH
+        return max(math.ceil((self.max_edits + 1) * (100 - self.edit_percent) / self.edit_percent), self.min_chars)
+
+    def _bound(self) -> Column:
+        longer = F.greatest("length", "earlier_length").cast("bigint")
+        return F.greatest((longer * self.edit_percent / 100).cast("int"), F.lit(self.max_edits))
+
     def _key(self, shorter_by: int, segment: int, shift: int) -> Column:
         """Hashes the substring of ``line`` that lies ``shift`` off a segment of a line so much shorter."""
         length = F.col("length") - shorter_by
@@ -110,19 +132,22 @@ class LineDedup:
     def _distinct_lines(self, texts: DataFrame) -> DataFrame:
         filled = _occurrences(texts).where(F.col("line").rlike(WORD_PATTERN)).withColumn("length", F.length("line"))
 
-        # Cutting a string walks over its characters. Where each is one byte, the bytes can be cut directly.
-        as_ascii = F.when(F.octet_length("line") == F.col("length"), F.col("line").cast("binary"))
-        keyed = filled.withColumn("ascii", as_ascii).withColumn("keys", self._keys())
-        lines = keyed.groupBy(*_FINGERPRINT, "length").agg(
-            F.min("place").alias("place"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+        # Grouping by length first stores the lines in its order, so a scan for some lengths skips the others.
+        lines = filled.groupBy("length", *_FINGERPRINT).agg(
+            F.min("place").alias("place"), F.count("*").alias("copies"), F.first("line").alias("line")
         )
         return lines.withColumn("number", F.monotonically_increasing_id())
 
-    def _suspects(self, workspace: Workspace, texts: DataFrame, lines: DataFrame) -> DataFrame:
-        """The lines that meet another in an index, with their text and the ``entries`` by which they do."""
-        long_lines = lines.where(F.col("length") >= self.min_chars)
-        index = long_lines.select("number", F.explode(F.slice("keys", 1, self.max_edits + 1)).alias("bucket"))
-        probes = long_lines.select("number", F.posexplode("keys").alias("probe", "key"))
+    def _short_entries(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
+        """The entries by which two lines meet if the shorter allows no more than ``max_edits``."""
+        lines = lines.where(F.col("length").between(self.min_chars, self._long_from + self.max_edits - 1))
+
+        # Cutting a string walks over its characters. Where each is one byte, the bytes can be cut directly.
+        as_ascii = F.when(F.octet_length("line") == F.col("length"), F.col("line").cast("binary"))
+        keyed = lines.withColumn("ascii", as_ascii).select("number", self._keys().alias("keys"))
+        keyed = workspace.store(keyed, "keys")
+        index = keyed.select("number", F.explode(F.slice("keys", 1, self.max_edits + 1)).alias("bucket"))
+        probes = keyed.select("number", F.posexplode("keys").alias("probe", "key"))
         buckets = index.groupBy("bucket").agg(F.when(F.count("*") == 1, F.min("number")).alias("alone"))
 
         # As in ``lookup``, a join key of its own lets Spark split a hot one. A single integer is also radix-sorted.
@@ -134,50 +159,61 @@ class LineDedup:
         sides = [F.struct(F.col("number"), F.lit(True)), F.struct(indexed.alias("number"), F.lit(False))]
         entries = hits.select("key", F.inline(F.array(*sides)).alias("number", "probes")).dropna(subset="number")
         met = entries.groupBy("number").agg(F.collect_set(F.struct("key", "probes")).alias("entries"))
-        met = workspace.store(met, "met")
-        placed = workspace.store(met.join(likely_in(lines.select("number", "place"), met, ["number"]), "number"), "met")
-
-        nearby = likely_in(_occurrences(texts).select("place", "line"), placed, ["place"])
-        found = lookup(nearby, placed, ["place"], "inner").dropDuplicates(["number"])
-        return workspace.store(found.withColumn("parity", bigram_parity(F.col("line"))), "suspects")
-
-    def _entries(self, workspace: Workspace, suspects: DataFrame) -> DataFrame:
-        entries = suspects.select("number", "place", "parity", F.inline("entries"))
+        suspects = met.join(lines.select("number", "place", "length", "line"), "number")
+        suspects = workspace.store(suspects.withColumn("parity", bigram_parity(F.col("line"))), "suspects")
+        entries = suspects.select("number", "place", "length", "parity", F.inline("entries"))
         return split_crowded(workspace, entries, suspects, self.max_edits, self.crowd_lines)
 
-    def _matches(self, suspects: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _entries(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
+        """Where lines meet. Short ones bring their ``parity``, long ones the ``first`` and ``last`` place of a key."""
+        entries = self._short_entries(workspace, lines)
+        met = LongLines(self.edit_percent, self._long_from, self.crowd_lines).entries(workspace, lines)
+        placed = workspace.store(lookup(met, lines.select("number", "place", "length"), ["number"], "inner"), "met")
+        return entries.unionByName(placed, allowMissingColumns=True)
+
+    def _matches(self, workspace: Workspace, lines: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
         """The verified pairs in which a line of ``later`` probes or is probed by an earlier one of ``earlier``."""
         earlier = earlier.withColumn("probes", ~F.col("probes")).withColumnsRenamed(
-            {name: f"earlier_{name}" for name in ("number", "place", "parity")}
+            {name: f"earlier_{name}" for name in _ENTRY_FIELDS}
         )
-        plausible = may_be_within(F.col("parity"), F.col("earlier_parity"), self.max_edits)
+        bound = self._bound()
+        moved_by = F.greatest(F.col("first") - F.col("earlier_last"), F.col("earlier_first") - F.col("last"))
+        close = F.coalesce(may_be_within(F.col("parity"), F.col("earlier_parity"), self.max_edits), moved_by <= bound)
+        plausible = close & (F.abs(F.col("length") - F.col("earlier_length")) <= bound)
         pairs = lookup(later, earlier, ["key", "probes"], "inner", plausible & F.expr("earlier_place < place"))
-        pairs = pairs.select("number", "earlier_number", "earlier_place").distinct()
+        pairs = pairs.select("number", "earlier_number", bound.alias("bound")).distinct()
+        pairs = workspace.store(pairs, "pairs")
 
-        spelled = suspects.select("number", "line")
+        wanted = pairs.select(F.explode(F.array("number", "earlier_number")).alias("number"))
+        spelled = workspace.store(likely_in(lines.select("number", "place", "line"), wanted, ["number"]), "spelled")
         pairs = lookup(pairs, spelled, ["number"], "inner")
-        pairs = lookup(pairs, spelled.toDF("earlier_number", "earlier_line"), ["earlier_number"], "inner")
+        earlier_spelled = spelled.toDF("earlier_number", "earlier_place", "earlier_line")
+        pairs = lookup(pairs, earlier_spelled, ["earlier_number"], "inner")
+
+        texts = F.col("line"), F.col("earlier_line")
+        narrow, wide = bounded_edit_distance(*texts, self.max_edits), wide_edit_distance(*texts, F.col("bound"))
+        distance = F.when(F.col("bound") == self.max_edits, narrow).otherwise(wide)
 
         # Exploding keeps Spark from computing the distance once more for the filter.
-        distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), self.max_edits)
         return pairs.withColumn("distance", F.explode(F.array(distance))).where(F.col("distance").isNotNull())
 
-    def _earlier_matches(self, workspace: Workspace, suspects: DataFrame) -> DataFrame:
+    def _earlier_matches(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
         """The ``place`` of each line that has an earlier match, with the ``earlier_place`` and ``distance`` of one.
 
         Every line first tries the earliest line of its buckets. That settles a crowd of near copies without
         forming its pairs; only the lines still open are compared with the rest of their buckets.
         """
-        entries = self._entries(workspace, suspects)
-        earliest = entries.groupBy("key", "probes").agg(F.min(F.struct("place", "number", "parity")).alias("line"))
+        entries = self._entries(workspace, lines)
+        earliest = entries.groupBy("key", "probes").agg(F.min(F.struct(*_ENTRY_FIELDS)).alias("line"))
         match = F.struct("earlier_place", "distance").alias("match")
 
-        settled = self._matches(suspects, entries, earliest.select("key", "probes", "line.*")).select("number", match)
-        settled = workspace.store(settled, "settled")
+        def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
+            return self._matches(workspace, lines, later, earlier).select("number", "place", match)
+
+        settled = workspace.store(matches(entries, earliest.select("key", "probes", "line.*")), "settled")
         still_open = entries.join(settled, "number", "left_anti")
-        matches = settled.unionByName(self._matches(suspects, still_open, entries).select("number", match))
-        chosen = matches.groupBy("number").agg(F.min("match").alias("match"))
-        return chosen.join(suspects, "number").select("place", "match.*")
+        found = settled.unionByName(matches(still_open, entries))
+        return found.groupBy("place").agg(F.min("match").alias("match")).select("place", "match.*")
 
     def _removals(self, texts: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
         """Per document, the lines that go: a line's later copies, and its first too if it has an earlier match."""

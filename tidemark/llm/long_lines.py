@@ -1,0 +1,158 @@
+"""The segment index of lines whose edit bound grows with their length, in Spark functions only.
+
+Probing every length, segment and shift takes cubic work in the bound. These lines are therefore cut into segments of
+a width that lines of similar length share, still one more than the edits allowed, and a line probes with each of its
+substrings of that width. That is about one probe per character at any bound, and most never pass a bitmap of the
+index. Those that do are keyed by the few classes of length and position that they could match, which keeps the
+buckets of common phrases small.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.llm.prefilter import likely_in
+from tidemark.llm.runtime import Workspace
+from tidemark.operators.frames import union_all
+from tidemark.operators.joins import lookup
+
+# Lengths are indexed in ranges of about so many segments, which the bitmap can tell apart. No result depends on it.
+_RANGE_SEGMENTS = 10_000_000
+
+
+@dataclass(frozen=True)
+class LongLines:
+    """Brings together any two lines of at least ``min_length`` that differ by ``percent`` of the longer or less."""
+
+    percent: int
+    min_length: int
+    crowd_lines: int
+
+    def entries(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
+        """The buckets in which ``lines`` meet, each of which has a ``number``, a ``length`` and its ``line``.
+
+        An entry has a bucket's ``key``, a line's ``number``, whether it ``probes`` the bucket or is indexed in it,
+        and the ``first`` and ``last`` position at which it does.
+        """
+        lines = lines.where(F.col("length") >= self.min_length)
+        met = [self._meetings(workspace, lines, *lengths) for lengths in self._ranges(lines)]
+        return self._recut_crowded(workspace, union_all(met), lines)
+
+    def _count(self, length: Column) -> Column:
+        """One more than the most edits by which a line may differ from a longer one."""
+        return _quotient(length.cast("bigint") * self.percent, 100 - self.percent) + 1
+
+    def _width(self, length: Column, parts: int) -> Column:
+        """A width at which a line has room for its segments, divided into ``parts``. It never falls with length."""
+        length, rest = length.cast("bigint"), 100 - self.percent
+        return F.greatest(_quotient(length * rest, (length * self.percent + rest) * parts), F.lit(1))
+
+    def _ranges(self, lines: DataFrame) -> Iterator[tuple[int, int]]:
+        shortest, longest, held = self.min_length, self.min_length, 0
+        for length, segments in sorted(lines.groupBy("length").agg(F.sum(self._count(F.col("length")))).collect()):
+            if held and held + segments > _RANGE_SEGMENTS:
+                yield shortest, longest
+                shortest, held = length, 0
+            longest, held = length, held + segments
+        yield shortest, longest
+
+    def _length_class(self, length: Column) -> Column:
+        return (F.log(length) / -math.log1p(-self.percent / 100)).cast("int")
+
+    def _zone(self, start: Column, length_class: Column) -> Column:
+        """Positions fall into zones about twice as long as the edits that a class of lengths allows."""
+        length = F.exp(length_class * -math.log1p(-self.percent / 100))
+        return _quotient(F.greatest(start, F.lit(0)), F.ceil(length * (self.percent / 50)))
+
+    def _own_key(self) -> Column:
+        length_class = self._length_class(F.col("length"))
+        return F.xxhash64("content", length_class, self._zone(F.col("start"), length_class))
+
+    def _probes(self, lines: DataFrame, index: DataFrame, parts: int) -> DataFrame:
+        """The substrings that could be a segment in ``index`` of a matching line which is no longer."""
+        length, start, length_class = F.col("length"), F.col("start"), F.col("length_class")
+        edits = _quotient(length.cast("bigint") * self.percent, 100)
+        shortest = F.greatest(length - edits, F.lit(self.min_length))
+        widths = F.sequence(self._width(shortest, parts), self._width(length, parts))
+        substrings = _substrings(lines, F.explode(widths), F.sequence(F.lit(0), length - F.col("width")))
+
+        classes = F.sequence(self._length_class(shortest), self._length_class(length))
+        zones = F.sequence(self._zone(start - edits, length_class), self._zone(start + edits, length_class))
+        probes = likely_in(substrings, index, ["content"]).withColumn("length_class", F.explode(classes))
+        probes = probes.withColumn("zone", F.explode(zones))
+        return likely_in(probes.withColumn("key", F.xxhash64("content", length_class, "zone")), index, ["key"])
+
+    def _meetings(self, workspace: Workspace, lines: DataFrame, shortest: int, longest: int) -> DataFrame:
+        """The entries by which the lines of a range of lengths are met."""
+        length, width, start = F.col("length"), F.col("width"), F.col("start")
+        last_start = (self._count(length) - 1) * width
+        indexed = lines.where(length.between(shortest, longest))
+        probing = lines.where(length.between(shortest, longest * 100 // (100 - self.percent)))
+
+        # A line's own segments all pass the bitmaps. Their rows in the index serve as its probes instead.
+        own = (start % width == 0) & (start <= last_start) & (width == self._width(length, 1)) & (length <= longest)
+        with Workspace() as scratch:
+            index = _substrings(indexed, self._width(length, 1), F.sequence(F.lit(0), last_start, width))
+            index = scratch.store(index.select("content", self._own_key().alias("key"), "number", "start"), "segments")
+            probes = self._probes(probing, index, 1).where(~(own & (F.col("key") == self._own_key())))
+            index, probes = index.drop("content"), scratch.store(probes.select("key", "number", "start"), "probes")
+
+            both = index.withColumn("indexed", F.lit(True)).unionByName(probes.withColumn("indexed", F.lit(False)))
+            shared = both.groupBy("key").agg(((F.count("*") > 1) & F.bool_or("indexed")).alias("shared"))
+            shared = scratch.store(shared.where("shared").select("key"), "shared")
+            met = lookup(likely_in(both, shared, ["key"]), shared, ["key"], "left_semi")
+            roles = F.array_distinct(F.array(F.lit(True), ~F.col("indexed")))
+            return workspace.store(_as_entries(met.withColumn("probes", F.explode(roles))), "entries")
+
+    def _recut_crowded(self, workspace: Workspace, entries: DataFrame, lines: DataFrame) -> DataFrame:
+        """Replace the buckets that index more than ``crowd_lines`` lines, if that spares half their pairs.
+
+        Any segments will do as long as they do not overlap. The lines of those buckets are cut twice as finely and
+        indexed by their rarest pieces, which lie outside a passage or template that they share.
+        """
+        sizes = _sizes(entries)
+        crowded = workspace.store(sizes.where(F.col("indexed") > self.crowd_lines), "crowded")
+        if crowded.isEmpty():
+            return entries
+        members = lookup(entries, crowded, ["key"], "left_semi").select("number").distinct()
+        members = workspace.store(members, "crowds")
+        crowds = likely_in(lines.select("number", "length", "line"), members, ["number"]).join(members, "number")
+        crowds = workspace.store(crowds, "crowds")
+
+        length, width = F.col("length"), F.col("width")
+        pieces = _substrings(crowds, self._width(length, 2), F.sequence(F.lit(0), length - width, width))
+        pieces = pieces.withColumn("key", self._own_key())
+        rank = F.row_number().over(Window.partitionBy("number").orderBy("count", "start"))
+        ranked = lookup(pieces, pieces.groupBy("key").count(), ["key"], "inner").withColumn("rank", rank)
+        index = workspace.store(ranked.where(F.col("rank") <= self._count(length)).select(*pieces.columns), "segments")
+        probes = self._probes(crowds, index, 2).select(*index.columns).withColumn("probes", F.lit(True))
+        finer = workspace.store(_as_entries(index.withColumn("probes", F.lit(False)).unionByName(probes)), "entries")
+
+        before, after = (each.agg(F.sum("pairs")).first()[0] for each in (crowded, _sizes(finer)))
+        return lookup(entries, crowded, ["key"], "left_anti").unionByName(finer) if 2 * after <= before else entries
+
+
+def _substrings(lines: DataFrame, width: Column, starts: Column) -> DataFrame:
+    # Cutting a string walks over its characters. At four bytes for each, they can be cut directly.
+    wide = lines.select("number", "length", F.encode("line", "UTF-32").alias("wide"), width.alias("width"))
+    content = F.xxhash64(F.col("wide").substr(4 * F.col("start") + 1, 4 * F.col("width")))
+    return wide.withColumn("start", F.explode(starts)).withColumn("content", content).drop("wide")
+
+
+def _as_entries(substrings: DataFrame) -> DataFrame:
+    places = [F.min("start").alias("first"), F.max("start").alias("last")]
+    return substrings.groupBy("key", "number", "probes").agg(*places)
+
+
+def _sizes(entries: DataFrame) -> DataFrame:
+    indexed, probing = F.count_if(~F.col("probes")), F.count_if("probes").cast("double")
+    return entries.groupBy("key").agg(indexed.alias("indexed"), (indexed * probing).alias("pairs"))
+
+
+def _quotient(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor)).cast("int")

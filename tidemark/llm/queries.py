@@ -50,7 +50,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that lie within two edits of an earlier line of the corpus."""
+    """Each document without the lines that are 95% alike to an earlier line or lie within two edits of one."""
     return LineDedup().apply(read_table(spark, data_dir, "documents"))
 
 
