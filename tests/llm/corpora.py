@@ -23,9 +23,10 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
+ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "id row key size count counts kept score ids tag line label part a.b".split()
+CLASHING = "id row key size count counts kept score ids tag line label part offset leaf block rank copies a.b".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -66,12 +67,19 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
 
 
 def labels(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    return spark.createDataFrame(_label_table(rows))
+    return spark.createDataFrame(_table(LABELS, rows))
 
 
-def write_corpus(folder: Path, rows: Iterable[Sequence], labelled: Iterable[Sequence] = ()) -> str:
+def items(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(_table(ITEMS, rows)).withColumns({name: F.lit(name) for name in CLASHING})
+
+
+def write_corpus(
+    folder: Path, rows: Iterable[Sequence], labelled: Iterable[Sequence] = (), asked: Iterable[Sequence] = ()
+) -> str:
+    pq.write_table(_table(ITEMS, asked), folder / "benchmark.parquet")
     pq.write_table(_document_table(rows), folder / "documents.parquet")
-    pq.write_table(_label_table(labelled), folder / "labels.parquet")
+    pq.write_table(_table(LABELS, labelled), folder / "labels.parquet")
     return str(folder)
 
 
@@ -94,7 +102,8 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The columns that the SQL returns are the result's, in type and rows."""
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         expected = connection.sql(sql).to_arrow_table()
     actual = result.select(*expected.column_names).toArrow()
     assert actual.schema.types == expected.schema.types
@@ -109,5 +118,5 @@ def _document_table(rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist(records, DOCUMENTS)
 
 
-def _label_table(rows: Iterable[Sequence]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(LABELS.names, row)) for row in rows], LABELS)
+def _table(schema: pa.Schema, rows: Iterable[Sequence]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -15,13 +15,14 @@ from tidemark.sources.scratch import materialize, scratch_folder
 
 PROSE = labelled_prose(300)
 LABELS = [(doc_id, label) for doc_id, _, label in PROSE[:200]]
+ITEMS = [(doc_id, text[40:300]) for doc_id, text, _ in PROSE[:12]] + [(12, None), (13, "ÄRGER, two-words!")]
 
 
 @pytest.fixture(scope="module")
 def corpus_dir(tmp_path_factory):
     rows = [(doc_id, text, ["a", "b", "b", None][doc_id % 4]) for doc_id, text, _ in PROSE]
     rows += [(doc_id + 1000, text + " more", "c") for doc_id, text, _ in PROSE[:20]] + odd_documents()
-    return write_corpus(tmp_path_factory.mktemp("corpus"), rows, LABELS)
+    return write_corpus(tmp_path_factory.mktemp("corpus"), rows, LABELS, ITEMS)
 
 
 @pytest.mark.parametrize(
@@ -32,6 +33,8 @@ def corpus_dir(tmp_path_factory):
         (queries.source_mix, queries_sql.SOURCE_TARGETS_SQL),
         (queries.exact_copies, queries_sql.EQUAL_TEXT_GROUPS_SQL),
         (queries.near_copies, queries_sql.SHINGLE_LINKS_SQL),
+        (queries.benchmark_matches, queries_sql.BM25_RANKING_SQL),
+        (queries.deduplicated_passages, queries_sql.REPEATED_WINDOWS_SQL),
     ],
     ids=lambda each: getattr(each, "__name__", ""),
 )
@@ -44,7 +47,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path, tokenizer_dir):
     everything = [
         *(corpus_pipeline.run, queries.language_model_scores, queries.deduplicated_lines, queries.quality_verdicts),
         *(queries.source_mix, queries.quality_scores, queries.exact_copies, queries.token_file_contents),
-        *(queries.near_copies, queries.sentence_pieces),
+        *(queries.near_copies, queries.sentence_pieces, queries.benchmark_matches, queries.deduplicated_passages),
     ]
     assert not any(in_order(spark, [lambda query=query: query(spark, folder).collect() for query in everything]))
 

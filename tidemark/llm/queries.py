@@ -1,6 +1,7 @@
 """The corpus operators applied to whole tables of a folder, each as a function of (spark, data_dir).
 
-``documents`` has doc_id, text, lang, source and n_chars; ``labels`` has doc_id and quality.
+``documents`` has doc_id, text, lang, source and n_chars; ``labels`` has doc_id and quality; ``benchmark`` has
+item_id and text.
 """
 
 from __future__ import annotations
@@ -8,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.butterfly import digest, proof_siblings
 from tidemark.llm.decision_list import DecisionList
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.factorisation import QualityClassifier
 from tidemark.llm.interpolation import score_documents
 from tidemark.llm.jaccard import JaccardJoin
+from tidemark.llm.lexical_search import LexicalSearch
 from tidemark.llm.line_dedup import LineDedup
+from tidemark.llm.manifest import Manifest
 from tidemark.llm.mixing import cyclic_weights, plan_mix
+from tidemark.llm.substring_dedup import SubstringDedup
 from tidemark.llm.token_files import TokenFiles
 from tidemark.llm.tokenizing import TextEncoder, tokenizer_file
 from tidemark.llm.unigram import UnigramModel, encode_documents
@@ -99,3 +104,23 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = UnigramModel.from_file(tokenizer_file(PIECE_MODEL))
     return encode_documents(read_table(spark, data_dir, "documents"), model, verify=True)
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each row of a copy checked against the Merkle manifest of the documents, with a digest in place of its proof."""
+    checked = Manifest.build(docs, scratch_folder(docs.sparkSession, "manifest")).verify(copy)
+    proof = digest(proof_siblings("proof")).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item's twenty best documents by BM25: where to look for leaked test questions."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return LexicalSearch(top=20).search(docs, items)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in thirteen that an earlier one holds too, and a digest of the others."""
+    cleaned = SubstringDedup(window=13).apply(read_table(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""DuckDB SQL over ``documents`` for those columns of the corpus queries that no learned model or sample decides."""
+"""DuckDB SQL over the tables for those columns of the corpus queries that no learned model or sample decides."""
 
 import string
 
@@ -101,3 +101,48 @@ links AS (
 SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(n_links, 0) AS n_links
 FROM split LEFT JOIN sizes USING (n) LEFT JOIN links USING (n)
 """
+
+_TERMS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BM25_RANKING_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS n, doc_id, {_TERMS} AS terms FROM documents),
+corpus AS (SELECT count(*) FILTER (len(terms) > 0) AS n_docs, sum(len(terms)) AS n_terms FROM docs),
+held AS (
+    SELECT n, doc_id, length, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT n, doc_id, len(terms) AS length, unnest(terms) AS term FROM docs) GROUP BY n, doc_id, length, term
+),
+impacts AS (
+    SELECT n, doc_id, term, CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1))) AS BIGINT)
+         * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * length * n_docs // n_terms))) AS impact
+    FROM held, corpus
+),
+asked AS (SELECT item_id, text, unnest({_TERMS}) AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)),
+scores AS (
+    SELECT item_id, text, doc_id, CAST(sum(impact) AS BIGINT) AS score
+    FROM asked JOIN impacts USING (term) GROUP BY item_id, text, n, doc_id HAVING score > 0
+)
+SELECT item_id, CAST(row_number() OVER best_first AS INTEGER) AS rank, doc_id, score
+FROM scores WINDOW best_first AS (PARTITION BY item_id, text ORDER BY score DESC, doc_id NULLS LAST) QUALIFY rank <= 20
+"""
+
+REPEATED_WINDOWS_SQL = f"""
+WITH {_split("coalesce(text, '')")},
+spelled AS MATERIALIZED (SELECT n, doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+windows AS (
+    SELECT n, doc_id, place, string_agg(word, ' ') OVER ahead AS thirteen
+    FROM spelled WINDOW ahead AS (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
+),
+firsts AS (SELECT *, min(doc_id) OVER (PARTITION BY thirteen) AS first_id FROM windows),
+covered AS (
+    SELECT DISTINCT n, place + k AS place FROM firsts, range(13) AS steps(k)
+    WHERE first_id < doc_id OR first_id IS NOT NULL AND doc_id IS NULL
+),
+kept AS (
+    SELECT n, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM spelled ANTI JOIN covered USING (n, place) GROUP BY n
+)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(kept.text, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (n)
+"""
