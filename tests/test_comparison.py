@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import date, timedelta
 from fractions import Fraction
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import day, frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tidemark.operators.activity import aggregate_range, as_activity, mean_amount, peak_amount
 from tidemark.operators.comparison import MEASURE_COLUMNS, compare_windows, comparison_by_day
 from tidemark.operators.thresholds import observed_increases
@@ -91,10 +92,30 @@ def test_short_runs_of_days_under_any_windows(spark, seed, last, day_count, wind
     check(spark, seed, Period.days_ending(last, day_count), windows, hide_late)
 
 
+@pytest.mark.parametrize("since", ["2016-01-31", "2016-02-01"])
+def test_ignoring_earlier_trades_whether_or_not_any_then_leaves_the_lookback(spark, since):
+    trades, days = random_trades(4), Period(day("2016-12-01"), day("2017-03-01"))
+    activity = as_activity(frame(spark, SHAPE, trades))
+    spans = compare_windows(activity, ["holder_id"], days, Windows(), NO_HISTORY, since=day(since) + timedelta(days=1))
+    expected = brute_force([row for row in trades if row[1] > day(since)], days, Windows(), hide_late=False)
+    assert_same_rows(comparison_by_day(spans).select("holder_id", "as_of", *MEASURE_COLUMNS), expected)
+
+
+def test_peaks_that_fall_every_day_are_found_by_running_frames_alone(spark):
+    trades = [("a", day("2015-06-01") + timedelta(days=offset), 900.0 - offset, None) for offset in range(500)]
+    days, windows = Period(day("2015-07-15"), day("2016-10-31")), Windows(1, 3)
+    spans = compare_windows(as_activity(frame(spark, SHAPE, trades)), ["holder_id"], days, windows, NO_HISTORY)
+    by_day = comparison_by_day(spans).select("holder_id", "as_of", *MEASURE_COLUMNS)
+    assert_same_rows(by_day, brute_force(trades, days, windows, hide_late=False))
+
+    # Spark evaluates every other kind of frame anew for each row. The one from 1 to 1 is the next event's day.
+    assert set(re.findall(r"specifiedwindowframe\(\w+, ([\w-]+)", plan_of(spans))) == {"unboundedpreceding", "1"}
+
+
 def test_one_day_agrees_with_an_aggregate_over_its_lookback(spark):
     activity, as_of = as_activity(frame(spark, SHAPE, random_trades(3))), day("2017-03-31")
     spans = compare_windows(activity, ["holder_id"], Period(as_of, as_of), Windows(), NO_HISTORY)
-    past = aggregate_range(activity, Windows().lookback(as_of), ["holder_id"], mean_amount(), peak_amount())
+    past = aggregate_range(activity, Windows().lookback(as_of), ["holder_id"], mean_amount(activity), peak_amount())
     expected = spans.select("holder_id").join(past, "holder_id", "left")
     assert_same_rows(spans.select("holder_id", "lookback_avg", "lookback_peak"), expected)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, frame, trade
-from tidemark.functions import money
+from tidemark.functions import limbs, money
 from tidemark.functions.dates import first_day_beyond, first_day_reaching, lookback_end, lookback_start, month_of
 from tidemark.functions.eligibility import exclusion_reason
 from tidemark.functions.valuation import units
@@ -99,7 +99,7 @@ def test_amounts_become_whole_ticks_with_halves_going_up_and_none_is_too_large(s
     amounts = frame(spark, "x double", [(x,) for x in [0.00004, 0.03125, -0.03125, 1e17, *vast, None, math.inf]])
     scaled = money.scaled_ticks(F.col("x"))
     total, count = money.Total.of(scaled), scaled.isNotNull().cast("bigint")
-    assert column(amounts, total.ticks)[:4] == [0, 313, -312, 10**21]
+    assert column(amounts, total.limbs[0])[:4] == [0, 313, -312, 10**21]
     for figure, unvalued in ((total.scaled(), 0), (total.mean(count), None)):
         *valued, missing, infinite = column(amounts, money.dollars(figure))
         assert valued == pytest.approx([0, 0.0313, -0.0312, 1e17, *vast], rel=sys.float_info.epsilon)
@@ -109,7 +109,7 @@ def test_amounts_become_whole_ticks_with_halves_going_up_and_none_is_too_large(s
 def test_equal_means_tie_even_where_the_totals_exceed_a_double(spark):
     total, count = 1_234_567_890_123_457, 7
     factors = [1, 3, 11, 1001, 999_983]
-    means = [money.exact_mean(F.lit(Decimal(total * factor)), F.lit(count * factor)) for factor in factors]
+    means = [limbs.to_double([F.lit(Decimal(total * factor))], 1.0, F.lit(count * factor)) for factor in factors]
     assert set(spark.range(1).select(*means).first()) == {float(Fraction(total, count))}
 
 

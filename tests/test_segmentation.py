@@ -1,10 +1,15 @@
 """Profiles, quadrants and trimming, above all at exact ties."""
 
-from pyspark.sql import functions as F
+import math
+import random
+from fractions import Fraction
+
+import pyarrow as pa
+import pytest
 
 from tests.builders import day, frame
 from tests.comparing import assert_same_rows
-from tidemark.functions.money import Total
+from tidemark.functions import limbs
 from tidemark.operators.activity import as_activity
 from tidemark.operators.segmentation import holder_totals, profile_holders, segment_holders
 from tidemark.operators.trimming import segment_against_trimmed_means
@@ -13,9 +18,34 @@ from tidemark.sources.schemas import PROFILES
 
 def profiles_of(spark, totals):
     """Profiles of individuals named 0, 1, 2 and so on, from their (ticks, trades, days)."""
-    shape = "holder_id string, qual_segment string, total_ticks bigint, trade_count bigint, trade_days bigint"
-    rows = frame(spark, shape, [(str(number), "Individual", *figures) for number, figures in enumerate(totals)])
-    return profile_holders(rows.withColumns(Total(rows.total_ticks.cast("decimal(38,0)"), *[F.lit(0.0)] * 2).columns()))
+    ticks, trades, days = zip(*totals)
+    count = max(abs(each) for each in ticks).bit_length() // limbs.LIMB_BITS + 1
+    columns = {"holder_id": list(map(str, range(len(totals)))), "qual_segment": ["Individual"] * len(totals)}
+    for place, values in enumerate(zip(*(limbs.from_integer(each, count) for each in ticks))):
+        columns[f"total_{place}"] = pa.array(values, pa.decimal128(38))
+    return profile_holders(spark.createDataFrame(pa.table(columns | {"trade_count": trades, "trade_days": days})))
+
+
+def plain_segments(totals, trim: bool):
+    """Each holder's segment in fractions, against the mean of all holders or of those that trimming keeps."""
+    verdicts = []
+    for values in ([Fraction(figures[measure], figures[2]) for figures in totals] for measure in (0, 1)):
+        kept, staying = None, values
+        while staying != kept:
+            kept, mean = staying, sum(staying) / len(staying)
+            variance = sum((value - mean) ** 2 for value in kept) / len(kept)
+            staying = [value for value in kept if not (trim and value > mean and (value - mean) ** 2 > 9 * variance)]
+        verdicts.append(["High" if value >= mean else "Low" for value in values])
+    return [(str(number), f"{value} Value {volume} Volume") for number, (value, volume) in enumerate(zip(*verdicts))]
+
+
+def just_off_the_mean(level: int, side: int):
+    """Holder 0 has ``level`` a day, and the mean differs from that by less than 10^-20, to one ``side``."""
+    primes = [359, 353, 349, 347, 337, 331, 317, 313]
+    parts = [side * pow(math.prod(primes) // days, -1, days) % days for days in primes]
+    surplus = round(sum(map(Fraction, parts, primes)))
+    others = [(level * days + part, 10 * days + part, days) for part, days in zip(parts, primes)]
+    return [(level, 10, 1), (level - surplus, 10 - surplus, 1), *others]
 
 
 def test_unvalued_trades_count_as_trades_and_days(spark):
@@ -44,6 +74,24 @@ def test_a_holder_exactly_on_the_mean_is_high_although_no_double_holds_it(spark)
     )
 
 
+@pytest.mark.parametrize("level, side", [(50, 1), (10**19, 1), (10**19, -1), (-(10**60), 1), (10**300, -1)])
+def test_no_difference_from_the_mean_is_too_small_to_count_at_any_size(spark, level, side):
+    totals = just_off_the_mean(level, side)
+    expected = plain_segments(totals, trim=False)
+    assert expected[0][1] == ("Low Value Low Volume" if side > 0 else "High Value High Volume")
+    assert_same_rows(segment_holders(profiles_of(spark, totals)).select("holder_id", "quant_segment"), expected)
+
+
+@pytest.mark.parametrize("level", [0, 10**45])
+def test_trimming_equals_trimming_in_fractions(spark, level):
+    rng = random.Random(1)
+    days = [rng.randrange(1, 367) for _ in range(80)]
+    totals = [(level * n + int(rng.lognormvariate(9, 1) * n) - 9000, int(rng.lognormvariate(1, 1) * n), n) for n in days]
+    trimmed = segment_against_trimmed_means(profiles_of(spark, totals)).select("holder_id", "quant_segment")
+    assert plain_segments(totals, trim=True) != plain_segments(totals, trim=False)
+    assert_same_rows(trimmed, plain_segments(totals, trim=True))
+
+
 def test_equal_holders_are_all_high_however_the_rows_are_divided(spark):
     profiles = profiles_of(spark, [(1_000_001, 10, 3)] * 1000).repartition(7)
     assert_same_rows(segment_holders(profiles).groupBy("quant_segment").count(), [("High Value High Volume", 1000)])

@@ -2,7 +2,7 @@
 
 Alerts and calibration points are told apart by their means, so a mean must not depend on the order in
 which Spark happens to add. Amounts are therefore rounded once to *ticks*, whole ten-thousandths of a
-dollar, and ticks are summed as decimals.
+dollar, and ticks are summed as whole numbers. A sum or mean becomes a double only at the end.
 
 In a double, ticks are *scaled* by a power of two. That changes no digit and keeps the largest amounts finite.
 """
@@ -11,21 +11,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import limbs
+
 TICKS_PER_DOLLAR = 10_000
 SCALED_TICK = 2.0**-64
 SCALED_DOLLAR = TICKS_PER_DOLLAR * SCALED_TICK
 
-# A decimal takes the trades with up to 26 digits of ticks, which leaves twelve of its 38 for sums.
-_TICK_DIGITS = 26
-_TICK_TYPE = f"decimal({_TICK_DIGITS},0)"
-
-# Below this a double holds every whole number; above it a double holds nothing else.
-_WHOLE_DOUBLES = float(2**53)
+# So many limbs hold the ticks of the largest double.
+ALL_LIMBS = 13
 
 
 def finite(value: Column | str) -> Column:
@@ -38,75 +36,63 @@ def scaled_ticks(dollar_amount: Column) -> Column:
     """A finite amount rounded to whole ticks, halves upwards."""
     ticks = dollar_amount * TICKS_PER_DOLLAR + 0.5
     already_whole = finite(dollar_amount) * SCALED_DOLLAR
-    return F.when(F.abs(ticks) < _WHOLE_DOUBLES, F.floor(ticks) * SCALED_TICK).otherwise(already_whole)
+    return F.when(F.abs(ticks) < limbs.WHOLE_DOUBLES, F.floor(ticks) * SCALED_TICK).otherwise(already_whole)
 
 
 def dollars(scaled: Column) -> Column:
     return scaled / SCALED_DOLLAR
 
 
-def halves(value: Column) -> tuple[Column, Column]:
-    """A double as two with half its digits each (Dekker 1971). Millions of like size add up without rounding."""
-    spread = value * float(2**27 + 1)
-    high = spread - (spread - value)
-    return high, value - high
+def limbs_for(largest_amount: float) -> int:
+    """How many limbs the ticks of amounts up to that size can reach, with a bit to spare: one up to 10^20 dollars."""
+    if math.isinf(largest_amount):
+        return ALL_LIMBS
+    return (math.ceil(largest_amount) * TICKS_PER_DOLLAR).bit_length() // limbs.LIMB_BITS + 1
 
 
-class Total(NamedTuple):
-    """A sum of rounded amounts, in three parts that are added up separately. A part without amounts is null.
+@dataclass(frozen=True)
+class Total:
+    """An exact sum of rounded amounts: the ``limbs`` of its ticks, each of which is added up by itself.
 
-    ``ticks`` is a decimal. An amount too vast for that, from 10^22 dollars on, is kept as its scaled ``halves``.
+    A table holds them as the columns total_0, total_1 and so on, and may leave out those that none of its amounts
+    reaches. No result depends on how many it has.
     """
 
-    ticks: Column
-    high: Column
-    low: Column
+    limbs: tuple[Column, ...]
 
     @classmethod
-    def of(cls, scaled: Column) -> Total:
-        """One result of ``scaled_ticks``. Going through an integer, where one holds it, is much faster."""
-        ticks, size = scaled / SCALED_TICK, F.abs(scaled)
-        vast = size >= 10.0**_TICK_DIGITS * SCALED_TICK
-        decimal = F.when(size < _WHOLE_DOUBLES * SCALED_TICK, ticks.cast("bigint").cast(_TICK_TYPE))
-        return cls(decimal.when(~vast, ticks.cast(_TICK_TYPE)), *(F.when(vast, half) for half in halves(scaled)))
+    def of(cls, scaled: Column, limb_count: int = ALL_LIMBS) -> Total:
+        """One result of ``scaled_ticks``."""
+        return cls(tuple(limbs.split(scaled, SCALED_TICK, limb_count)))
 
     @classmethod
-    def named(cls, prefix: str = "total") -> Total:
-        return cls(*(F.col(f"{prefix}_{part}") for part in cls._fields))
+    def held_in(cls, rows: DataFrame, prefix: str = "total") -> Total:
+        return cls(tuple(map(F.col, total_columns(rows, prefix))))
 
     def columns(self, prefix: str = "total") -> dict[str, Column]:
-        return {f"{prefix}_{part}": column for part, column in self._asdict().items()}
+        return {f"{prefix}_{place}": limb for place, limb in enumerate(self.limbs)}
+
+    def aliased(self, prefix: str = "total") -> list[Column]:
+        return [limb.alias(name) for name, limb in self.columns(prefix).items()]
 
     def map(self, function: Callable[[Column], Column]) -> Total:
-        return Total(*map(function, self))
+        return Total(tuple(map(function, self.limbs)))
+
+    def __sub__(self, other: Total) -> Total:
+        return Total(tuple(ours - theirs for ours, theirs in zip(self.limbs, other.limbs, strict=True)))
 
     def scaled(self) -> Column:
-        """The sum as one double; 0 without amounts."""
-        return _or_zero(self.ticks.cast("double")) * SCALED_TICK + _or_zero(self.high + self.low)
+        """The nearest double to the sum; 0 without amounts."""
+        return limbs.to_double(self.limbs, SCALED_TICK)
 
     def mean(self, count: Column) -> Column:
-        """The scaled mean, such that equal amounts always give the same double; null for a count of 0."""
-        vast = _or_zero(self.high / count + self.low / count)
-        return F.when(count > 0, _or_zero(exact_mean(self.ticks, count)) * SCALED_TICK + vast)
-
+        """The scaled mean, such that equal means always give the same double; null for a count of 0."""
+        return F.when(count > 0, limbs.to_double(self.limbs, SCALED_TICK, count))
 
-TOTAL_COLUMNS = tuple(f"total_{part}" for part in Total._fields)
 
-
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0.0))
-
-
-def exact_mean(total: Column, count: Column) -> Column:
-    """A decimal total over a positive count, as whole quotient plus remainder: equal fractions give the same double.
-
-    A total that a double holds exactly is divided as an integer, which gives the same and is much faster.
-    """
-    approximate = total.cast("double")
-    small, remainder = approximate.cast("bigint"), total % count
-    of_integers = F.call_function("div", small, count) + small % count / count
-    of_decimals = ((total - remainder) / count).cast("double") + remainder.cast("double") / count
-    return F.when(F.abs(approximate) < _WHOLE_DOUBLES, of_integers).otherwise(of_decimals)
+def total_columns(rows: DataFrame, prefix: str = "total") -> list[str]:
+    present = set(rows.columns)
+    return [name for place in range(ALL_LIMBS) if (name := f"{prefix}_{place}") in present]
 
 
 def increase(trigger: Column, lookback: Column, no_history: float, ratio: Column | None = None) -> Column:

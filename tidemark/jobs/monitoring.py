@@ -60,8 +60,9 @@ class MonitoringRun:
     def calibration(self) -> None:
         """Take thresholds from the snapshot of the calibration year, under the saved segments."""
         segments, period = self.outputs.read("segments"), self.settings.calibration_period
-        valued = self.stage_snapshots["calibration"].ensure().read()
-        increases = observed_increases(as_activity(valued), period, self.settings.windows, [*HOLDING, "qual_segment"])
+        activity = as_activity(self.stage_snapshots["calibration"].ensure().read())
+        keys = [*HOLDING, "qual_segment"]
+        increases = observed_increases(activity, period, self.settings.windows, keys, since=period.first)
         self.save_thresholds(calibrate(as_points(increases, segments), self.settings.percentiles))
 
     def detection(self) -> None:

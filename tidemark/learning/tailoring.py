@@ -40,7 +40,7 @@ _CREDIBLE_TAIL_POINTS = 5
 
 def trading_traits(daily_activity: DataFrame) -> DataFrame:
     """Per holding: how often it trades, and how much its holder's trade sizes usually vary, both as bands."""
-    size = F.log(F.try_divide(Total.named().scaled(), "valued_count"))
+    size = F.log(F.try_divide(Total.held_in(daily_activity).scaled(), "valued_count"))
     step = F.abs(size - F.lag(size).over(Window.partitionBy(*HOLDING).orderBy("trade_date")))
     holdings = (
         daily_activity.withColumn("step", F.when(step > 1, 1.0).otherwise(step))

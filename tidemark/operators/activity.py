@@ -13,35 +13,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import within
-from tidemark.functions.money import TOTAL_COLUMNS, Total, dollars, scaled_ticks
+from tidemark.functions.money import Total, dollars, finite, limbs_for, scaled_ticks, total_columns
 from tidemark.settings import Period
 
-_ADDITIVE = ("trade_count", "valued_count", *TOTAL_COLUMNS)
-ACTIVITY_COLUMNS = (*_ADDITIVE, "peak")
 
+def limbs_needed(rows: DataFrame, amount: Column) -> int:
+    """The limbs that a ``Total`` of these amounts needs, from one scan of them."""
+    return limbs_for(rows.agg(F.max(F.abs(finite(amount)))).first()[0] or 0.0)
 
-def as_activity(valued: DataFrame) -> DataFrame:
-    """Turn each row with an ``amount_usd`` into the activity of that one trade."""
-    peak = F.col("peak")
+
+def as_activity(valued: DataFrame, limb_count: int | None = None) -> DataFrame:
+    """Turn each row with an ``amount_usd`` into the activity of that one trade, by default in the limbs needed."""
+    amount, peak = F.col("amount_usd"), F.col("peak")
+    total = Total.of(peak, limb_count or limbs_needed(valued, amount))
     counts = {"trade_count": F.lit(1).cast("bigint"), "valued_count": peak.isNotNull().cast("bigint")}
-    return valued.withColumn("peak", scaled_ticks(F.col("amount_usd"))).withColumns(counts | Total.of(peak).columns())
+    return valued.withColumn("peak", scaled_ticks(amount)).withColumns(counts | total.columns())
+
+
+def _additive(activity: DataFrame) -> list[str]:
+    return ["trade_count", "valued_count", *total_columns(activity)]
 
 
 def repeat_activity(activity: DataFrame, copies: str) -> DataFrame:
     """Count each row as often as its ``copies`` column says, or once if that is null, and drop the column."""
     times = F.col(copies)
-    repeated = {name: F.when(times > 1, F.col(name) * times).otherwise(F.col(name)) for name in _ADDITIVE}
+    repeated = {name: F.when(times > 1, F.col(name) * times).otherwise(F.col(name)) for name in _additive(activity)}
     return activity.withColumns(repeated).drop(copies)
 
 
 def sum_activity(activity: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """One row of activity per key. Total and peak are null where no trade has a value."""
-    return activity.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _ADDITIVE], F.max("peak").alias("peak"))
+    sums = [F.sum(name).alias(name) for name in _additive(activity)]
+    return activity.groupBy(*keys).agg(*sums, F.max("peak").alias("peak"))
 
 
-def mean_amount() -> Column:
+def mean_amount(activity: DataFrame) -> Column:
     """Aggregate: the mean dollar amount of the valued trades."""
-    return dollars(Total.named().map(F.sum).mean(F.sum("valued_count")))
+    return dollars(Total.held_in(activity).map(F.sum).mean(F.sum("valued_count")))
 
 
 def peak_amount() -> Column:

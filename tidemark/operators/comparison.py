@@ -11,22 +11,23 @@ before it is grouped, so a group's size is bounded by the calendar even if it ho
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import each_day, first_day_beyond, first_day_reaching, lookback_end, within
+from tidemark.functions.dates import day_literal, each_day, first_day_beyond, first_day_reaching, lookback_end, within
 from tidemark.functions.money import Total, dollars, increase
 from tidemark.operators.activity import sum_activity
 from tidemark.settings import AVG, PEAK, Period, Windows
 
 # Kinds of event. LINGERS repeats, day by day, the peak of activity that was booked straight into the
-# lookback: being out of date order, it is not found by the window frame that finds all other peaks.
+# lookback: being out of date order, it is not found by the running maxima that find all other peaks.
 _ENTERS, _AGES, _LEAVES, _LINGERS = range(4)
 
 # Events are ordered on a calendar whose months all have 32 days of 32 places, so that any number of
-# months is a fixed distance and can bound a window frame.
+# months is a fixed distance.
 _DAY_WIDTH = 32
 _MONTH_WIDTH = 32 * _DAY_WIDTH
 
@@ -43,6 +44,7 @@ def compare_windows(
     windows: Windows,
     no_history: float,
     known_on: Column | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """Spans of the as-of ``days`` on which a group has a trade in its trigger window.
 
@@ -51,11 +53,14 @@ def compare_windows(
     ``increase_peak`` hold on ``first_day`` only. Rows with a null key belong to no group.
 
     With ``known_on``, activity is invisible on the as-of days before that date; null means always known.
+    With ``since``, earlier activity is ignored. If then none can leave the lookback, that saves a sort.
     """
+    if since:
+        activity = activity.where(F.col("trade_date") >= day_literal(since))
     daily = _daily_activity(activity, keys, days, windows, known_on)
-    with_late = known_on is not None
+    with_late, with_leaving = known_on is not None, not since or since < windows.lookback(days.last).first
     events = _events(daily.repartition(*keys), days, windows, with_late)
-    return _measure(_running_windows(events, keys, days, windows, with_late), keys, no_history)
+    return _measure(_running_windows(events, keys, days, windows, with_late, with_leaving), keys, no_history)
 
 
 def _daily_activity(
@@ -119,71 +124,65 @@ def _events(daily: DataFrame, days: Period, windows: Windows, with_late: bool) -
 
 
 def _running_windows(
-    events: DataFrame, keys: Sequence[str], days: Period, windows: Windows, with_late: bool
+    events: DataFrame, keys: Sequence[str], days: Period, windows: Windows, with_late: bool, with_leaving: bool
 ) -> DataFrame:
-    """The contents of both windows after each day's last event, and the as-of days for which they hold."""
-    # Only a day's last event has a following one on a later day; all others give empty spans and drop out.
+    """The contents of both windows after each day's last event, and the as-of days for which they hold.
+
+    A peak cannot be taken out of a running maximum. So the places are cut into blocks of a lookback's length, back
+    from the last as-of day (van Herk 1992). A lookback then holds what has aged since its block began and what will
+    leave before it ends: one running maximum forwards and one backwards.
+    """
+    last_place = _place(day_literal(windows.lookback(days.last).last)) + (_DAY_WIDTH - 1)
+    block = F.ceil((F.col("place") - last_place) / (windows.lookback_months * _MONTH_WIDTH))
+    blocks = ["block"] if with_leaving else []
+
     # Ids tend to share long prefixes. With their hash in front, the sort seldom has to compare text.
-    in_order = Window.partitionBy("key_hash", *keys).orderBy("place")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    lookback = in_order.rangeBetween(1 - windows.lookback_months * _MONTH_WIDTH, 0)
+    events = events.withColumns({"key_hash": F.xxhash64(*keys), "block": block})
+    in_order = Window.partitionBy("key_hash", *keys).orderBy(*blocks, "place")
+    in_block = Window.partitionBy("key_hash", *keys, *blocks)
     kind = F.col("kind")
 
-    def held(figure: str, added_by: int, removed_by: int) -> Column:
-        return F.sum(F.when(kind == added_by, F.col(figure)).when(kind == removed_by, -F.col(figure))).over(so_far)
+    def held(figure: Column, added_by: int, removed_by: int) -> Column:
+        change = F.when(kind == added_by, figure).when(kind == removed_by, -figure)
+        return F.sum(change).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
     def peak(counts: Column) -> Column:
         return F.max(F.when(counts, F.col("peak")))
 
-    traded_today = (kind == _ENTERS) & (F.col("day") >= days.first)
+    aged, left, traded_today = kind == _AGES, kind == _LEAVES, (kind == _ENTERS) & (F.col("day") >= days.first)
+    trigger_max, lingering = F.when(traded_today, F.col("peak")), F.lit(None)
     if with_late:
-        today = in_order.rangeBetween(0, 0)
-        aged_in_order = (kind == _AGES) & (F.col("place") == F.col("ages_at"))
+        today = in_block.orderBy("place").rangeBetween(0, 0)
+        in_time = ~(F.col("late_until") >= F.col("ages_on")).eqNullSafe(True)
+        aged, left, lingering = aged & in_time, left & in_time, peak(kind == _LINGERS).over(today)
         trigger_max = peak(traded_today & F.col("late_until").isNull()).over(today)
-        lookback_max = F.greatest(peak(aged_in_order).over(lookback), peak(kind == _LINGERS).over(today))
-    else:
-        trigger_max = F.when(traded_today, F.col("peak"))
-        lookback_max = peak(kind == _AGES).over(lookback)
+    aged_so_far = peak(aged).over(in_block.orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
 
-    # Taking a vast amount out of a running sum could leave a residue, so those few days are listed instead.
-    vast_day = F.struct("ages_on", "leaves_on", "total_high", "total_low")
-    vast_days = F.collect_list(F.when((kind == _ENTERS) & F.col("total_high").isNotNull(), vast_day))
-
-    states = events.withColumn("key_hash", F.xxhash64(*keys)).select(
-        *keys,
-        F.greatest("day", F.lit(days.first)).alias("first_day"),
-        F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(days.last)).alias("last_day"),
-        held("trade_count", _ENTERS, _AGES).alias("trigger_trades"),
-        held("valued_count", _ENTERS, _AGES).alias("trigger_count"),
-        held("total_ticks", _ENTERS, _AGES).alias("trigger_ticks"),
-        held("valued_count", _AGES, _LEAVES).alias("lookback_count"),
-        held("total_ticks", _AGES, _LEAVES).alias("lookback_ticks"),
-        vast_days.over(so_far).alias("vast_days"),
-        trigger_max.alias("trigger_max"),
-        lookback_max.alias("lookback_max"),
+    # Only a day's last event has a following one on a later day; all others give empty spans and drop out.
+    total = Total.held_in(events)
+    states = events.withColumns(
+        {
+            "first_day": F.greatest("day", F.lit(days.first)),
+            "last_day": F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(days.last)),
+            "trigger_trades": held(F.col("trade_count"), _ENTERS, _AGES),
+            "trigger_count": held(F.col("valued_count"), _ENTERS, _AGES),
+            "lookback_count": held(F.col("valued_count"), _AGES, _LEAVES),
+            **total.map(lambda limb: held(limb, _ENTERS, _AGES)).columns("trigger"),
+            **total.map(lambda limb: held(limb, _AGES, _LEAVES)).columns("lookback"),
+            "trigger_max": trigger_max,
+            "lookback_max": F.greatest(aged_so_far, lingering),
+        }
     )
+    if with_leaving:
+        yet_to_leave = peak(left).over(in_block.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1))
+        states = states.withColumn("lookback_max", F.greatest("lookback_max", yet_to_leave))
     return states.where((F.col("first_day") <= F.col("last_day")) & (F.col("trigger_trades") > 0))
 
 
-def _vast_parts(window: str, holds: Callable[[Column], Column]) -> dict[str, Column]:
-    """The two double parts of a window's ``Total``, from the listed days that it ``holds``."""
-    inside = F.filter("vast_days", holds)
-
-    def summed(half: str) -> Column:
-        return F.aggregate(inside[f"total_{half}"], F.lit(0.0), lambda total, value: total + value)
-
-    return {f"{window}_{half}": F.when(F.size("vast_days") > 0, summed(half)) for half in ("high", "low")}
-
-
 def _measure(states: DataFrame, keys: Sequence[str], no_history: float) -> DataFrame:
     """Means, peaks and increases. Ratios are taken of whole numbers, so that equal ratios are equal doubles."""
-    today = F.col("first_day")
-    totals = states.withColumns(
-        _vast_parts("trigger", lambda day: day["ages_on"] > today)
-        | _vast_parts("lookback", lambda day: (day["ages_on"] <= today) & (day["leaves_on"] > today))
-    )
-    trigger, lookback = Total.named("trigger"), Total.named("lookback")
-    means = totals.withColumns(
+    trigger, lookback = Total.held_in(states, "trigger"), Total.held_in(states, "lookback")
+    means = states.withColumns(
         {"trigger_mean": trigger.mean(F.col("trigger_count")), "lookback_mean": lookback.mean(F.col("lookback_count"))}
     )
     ratio_of_means = F.try_divide(

@@ -108,7 +108,7 @@ def total_turnover(activity: DataFrame, holder_ratings: DataFrame) -> DataFrame:
             cases = [F.when(F.col("txn_type") == code, part if sign > 0 else -part) for code, sign in signs.items()]
             return F.sum(F.coalesce(*cases))
 
-        return Total.named().map(signed).scaled()
+        return Total.held_in(cells).map(signed).scaled()
 
     totals = {
         "purchases_usd": total({PURCHASE: 1}),

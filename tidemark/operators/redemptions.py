@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.limbs import SUM_TYPE
 from tidemark.functions.money import Total, dollars, scaled_ticks
 from tidemark.functions.valuation import units
+from tidemark.operators.activity import limbs_needed
 from tidemark.settings import HOLDING, PURCHASE, REDEMPTION
 
 
@@ -16,17 +18,17 @@ def find_quick_redemptions(trades: DataFrame, max_days: int, share: float) -> Da
     Under that order, redemptions reach a purchase only as far as they exceed what was bought after it. So a
     purchase needs to see just its own next days, and the most by which they ever do is what it has lost.
     """
-    moved = Total.of(scaled_ticks(units()))
+    moved = Total.of(scaled_ticks(units()), limbs_needed(trades, units()))
 
     def summed(code: str, prefix: str) -> list[Column]:
         total = moved.map(lambda part: F.coalesce(F.sum(F.when(F.col("txn_type") == code, part)), F.lit(0)))
-        return [part.alias(name) for name, part in total.columns(prefix).items()]
+        return total.aliased(prefix)
 
     days = trades.dropna(subset=list(HOLDING)).groupBy(*HOLDING, "trade_date")
     days = days.agg(*summed(PURCHASE, "bought"), *summed(REDEMPTION, "sold"))
-    bought, sold = Total.named("bought"), Total.named("sold")
+    bought, sold = Total.held_in(days, "bought"), Total.held_in(days, "sold")
 
-    outflow = [(out - into).alias(name) for name, out, into in zip(Total._fields, sold, bought)]
+    outflow = (sold - bought).aliased("net")
     soon = Window.partitionBy(*HOLDING).orderBy(F.unix_date("trade_date")).rangeBetween(0, max_days)
     purchases = days.withColumns(
         {
@@ -37,10 +39,10 @@ def find_quick_redemptions(trades: DataFrame, max_days: int, share: float) -> Da
     )
 
     def state(net: Total, used: Column, day: Column) -> Column:
-        return F.struct(*net, used, day).cast("struct<ticks:decimal(38,0),high:double,low:double,used:double,day:date>")
+        return F.struct(*net.map(lambda limb: limb.cast(SUM_TYPE)).aliased("net"), used.alias("used"), day.alias("day"))
 
     def advance(before: Column, day: Column) -> Column:
-        net = Total(*(before[name] + day[name] for name in Total._fields))
+        net = Total(tuple(before[name] + day[name] for name in moved.columns("net")))
         used = F.greatest(before["used"], F.least(net.scaled(), F.col("purchased")))
         return state(net, used, F.when(used > before["used"], day["trade_date"]).otherwise(before["day"]))
 

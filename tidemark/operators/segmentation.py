@@ -3,117 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.labels import NO_SEGMENT, quant_segment
-from tidemark.functions.money import SCALED_DOLLAR, TICKS_PER_DOLLAR, TOTAL_COLUMNS, Total, dollars, halves
+from tidemark.functions.money import Total, dollars, total_columns
 from tidemark.operators.joins import lookup
-
-# Daily averages are compared as decimals, whose sums do not depend on row order. Rounding the averages
-# and their mean can part two equal numbers by one unit in the last place, so that much counts as a tie.
-_AVERAGE_TYPE = "decimal(37,12)"
-_LAST_PLACE = 1e-12
-
-# The decimal holds the sum of 10^11 averages below this many ticks. A larger one is kept in a double beside it.
-_DECIMAL_TICKS = Decimal(10**19)
-
-# What holders are split by: dollars per trading day, and trades per trading day.
-MEASURES = ("amount", "count")
-_SUMS = ("holders", "exact", "high", "low")
+from tidemark.operators.peers import PeerMeans
 
 
 def holder_totals(activity: DataFrame, keys: Sequence[str] = ("holder_id",)) -> DataFrame:
     """Ticks, trades and trading days per holder. Unvalued trades count as trades worth nothing."""
     days = F.count_distinct("trade_date").alias("trade_days")
-    return activity.dropna(subset=list(keys)).groupBy(*keys).agg(*summed_totals(), days)
+    return activity.dropna(subset=list(keys)).groupBy(*keys).agg(*summed_totals(activity), days)
 
 
-def summed_totals() -> list[Column]:
+def summed_totals(activity: DataFrame) -> list[Column]:
     """Aggregates: the columns of the ``Total``, 0 without valued trades, and the ``trade_count``."""
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*TOTAL_COLUMNS, "trade_count")]
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*total_columns(activity), "trade_count")]
 
 
 def registered_totals(totals: DataFrame, holder_ratings: DataFrame) -> DataFrame:
     """The totals of registered holders, with their segment, counting every trade once per info row."""
     holders = holder_ratings.groupBy("holder_id", "qual_segment").agg(F.sum("copies").alias("copies"))
-    scaled = {total: F.col(total) * F.col("copies") for total in (*TOTAL_COLUMNS, "trade_count")}
+    scaled = {total: F.col(total) * F.col("copies") for total in (*total_columns(totals), "trade_count")}
     return totals.join(holders, "holder_id").withColumns(scaled).drop("copies")
 
 
 def profile_holders(totals: DataFrame) -> DataFrame:
     """Add the total in dollars and the amount and number of trades per trading day."""
+    total = Total.held_in(totals).scaled()
     return totals.withColumns(
         {
-            "total_amount": dollars(Total.named().scaled()),
-            "avg_daily_amount": dollars(Total.named().scaled() / F.col("trade_days")),
+            "total_amount": dollars(total),
+            "avg_daily_amount": dollars(total / F.col("trade_days")),
             "avg_daily_count": F.col("trade_count") / F.col("trade_days"),
         }
     )
 
 
-def daily_average(measure: str) -> Column:
-    """A profile's amount or count per trading day: a decimal, ``exact``, plus the scaled ``rest`` too vast for it."""
-    days = F.col("trade_days")
-    if measure == "amount":
-        total = Total.named()
-        fits = F.abs(total.ticks) < _DECIMAL_TICKS * days
-        exact = F.when(fits, total.ticks / TICKS_PER_DOLLAR).otherwise(0)
-        vast = total.high / days + total.low / days
-        rest = F.when(fits, vast).otherwise(total.scaled() / days)
-    else:
-        exact, rest = F.col("trade_count"), F.lit(0.0)
-    return F.struct((exact.cast(_AVERAGE_TYPE) / days).cast(_AVERAGE_TYPE).alias("exact"), rest.alias("rest"))
-
-
-def _summands(average: Column) -> list[Column]:
-    return [average.isNotNull().cast("bigint"), average["exact"], *halves(average["rest"])]
-
-
-def _mean(count: Column, exact: Column, high: Column, low: Column) -> Column:
-    rest = F.try_divide(high, count) + F.try_divide(low, count)
-    return F.struct(F.try_divide(exact, count).cast(_AVERAGE_TYPE).alias("exact"), rest.alias("rest"))
-
-
-def mean_of(average: Column) -> Column:
-    """Aggregate: the mean of ``daily_average`` values, in their form."""
-    return _mean(*map(F.sum, _summands(average)))
-
-
-def as_double(mean: Column) -> Column:
-    return mean["exact"].cast("double") + dollars(mean["rest"])
-
-
-def reaches(average: Column, mean: Column) -> Column:
-    """Whether a ``daily_average`` is at or above a ``mean_of`` such averages."""
-    lead = (average["exact"] - mean["exact"]).cast("double") + _LAST_PLACE
-    return lead * SCALED_DOLLAR + (average["rest"] - mean["rest"]) >= 0
-
-
-def peer_sums(profiles: DataFrame, *parts: Column) -> DataFrame:
-    """What the peer means follow from, per qualitative segment and any further ``parts`` of the profiles."""
-    averaged = profiles.withColumns({measure: daily_average(measure) for measure in MEASURES})
-    sums = [
-        F.sum(summand).alias(f"{measure}_{name}")
-        for measure in MEASURES
-        for name, summand in zip(_SUMS, _summands(F.col(measure)))
-    ]
-    return averaged.groupBy("qual_segment", *parts).agg(*sums)
-
-
-def segment_holders(profiles: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+def segment_holders(profiles: DataFrame, means: PeerMeans | None = None) -> DataFrame:
     """Add ``quant_segment``, with the peer means and the two verdicts behind it.
 
-    The means are aggregated and broadcast, one row per qualitative segment. A window would put all
-    holders in two tasks. ``profiles`` is read twice unless their ``peer_sums`` are given.
+    Unless the ``means`` are given, they are taken from ``profiles`` now, so those should be stored.
     """
-    means = (peer_sums(profiles) if sums is None else sums).groupBy("qual_segment").agg(
-        *[_mean(*[F.sum(f"{measure}_{name}") for name in _SUMS]).alias(f"mean_{measure}") for measure in MEASURES]
-    )
-    verdicts = {f"high_{measure}": reaches(daily_average(measure), F.col(f"mean_{measure}")) for measure in MEASURES}
-    judged = profiles.join(F.broadcast(means), "qual_segment").withColumns(verdicts)
+    judged = (means or PeerMeans.of(profiles)).judge(profiles)
     return judged.withColumn("quant_segment", quant_segment(F.col("high_amount"), F.col("high_count")))
 
 
@@ -121,8 +56,8 @@ def summarise_peers(segmented: DataFrame) -> DataFrame:
     """Each qualitative segment's two cut-offs and the number of holders who reach them."""
     return segmented.groupBy("qual_segment").agg(
         F.count("*").alias("holder_count"),
-        F.max(as_double(F.col("mean_amount"))).alias("mean_daily_amount"),
-        F.max(as_double(F.col("mean_count"))).alias("mean_daily_count"),
+        F.max("mean_amount").alias("mean_daily_amount"),
+        F.max("mean_count").alias("mean_daily_count"),
         F.count_if("high_amount").alias("high_value_holders"),
         F.count_if("high_count").alias("high_volume_holders"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,11 @@ THRESHOLD_COLUMNS = (*THRESHOLD_GROUP, "percentile", "threshold")
 _QUANTILE_NAMES = {"value_count": "point_count", "quantile": "threshold"}
 
 
-def observed_increases(activity: DataFrame, days: Period, windows: Windows, keys: Sequence[str] = HOLDING) -> DataFrame:
+def observed_increases(
+    activity: DataFrame, days: Period, windows: Windows, keys: Sequence[str] = HOLDING, since: date | None = None
+) -> DataFrame:
     """The distinct increases over the as-of ``days``. Trading without history is no observation of one."""
-    return distinct_increases(compare_windows(activity, keys, days, windows, no_history=0.0), keys)
+    return distinct_increases(compare_windows(activity, keys, days, windows, no_history=0.0, since=since), keys)
 
 
 def as_points(increases: DataFrame, segments: DataFrame) -> DataFrame:

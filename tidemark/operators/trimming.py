@@ -3,67 +3,80 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.labels import QUAL_SEGMENTS, quant_segment
-from tidemark.functions.money import finite
-from tidemark.operators.segmentation import MEASURES, as_double, daily_average, mean_of, reaches
+from tidemark.functions import limbs
+from tidemark.operators.peers import COHORT, MEASURES, PeerMeans, mark_reaching, measure_columns
+from tidemark.operators.segmentation import segment_holders
 
-# One holder in ten who differs from nine equal ones lies exactly three deviations out, and stays. This
-# relative margin keeps the rounding of the deviation from deciding such ties.
-_TIE_MARGIN = 1e-12
+
+@dataclass(frozen=True)
+class _Spread:
+    """The daily averages that are still kept of one segment and measure."""
+
+    holders: Fraction
+    mean: Fraction
+    variance: Fraction
+
+    def largest_total(self, days: int, deviations: float) -> int:
+        """The largest whole total over so many days that is no more than ``deviations`` above the mean."""
+        centre, squared_reach = self.mean * days, self.variance * (Fraction(deviations) * days) ** 2
+        reach = math.isqrt(math.floor(squared_reach * centre.denominator**2))
+        return (centre.numerator + reach) // centre.denominator
 
 
 def segment_against_trimmed_means(profiles: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Segment all holders by means from which those too far above are removed, again until none is.
 
-    Only high values go, so who is still kept is told by one upper limit per qualitative segment and
-    measure. Each pass is therefore a scan of ``profiles``, which should be stored, into four summaries.
+    Only high values go, so who is still kept is told by one bar per cohort and measure. Each pass is therefore a scan
+    of ``profiles``, which should be stored, into a few sums per cohort. Every comparison is exact.
     """
-    limits = {measure: dict.fromkeys(QUAL_SEGMENTS, math.inf) for measure in MEASURES}
-    while _tighten(profiles, limits, deviations):
-        pass
+    cohorts = [tuple(cohort) for cohort in profiles.select(*COHORT).distinct().collect()]
+    passes: list[Mapping[tuple[str, str], _Spread]] = []
 
-    marked = profiles.withColumns({f"{measure}_trimmed": _exceeds(measure, limits) for measure in MEASURES})
-    means = marked.groupBy("qual_segment").agg(
-        *[mean_of(F.when(~F.col(f"{each}_trimmed"), daily_average(each))).alias(f"{each}_mean") for each in MEASURES]
-    )
-    high = [reaches(daily_average(measure), F.col(f"{measure}_mean")) for measure in MEASURES]
-    return marked.join(F.broadcast(means), "qual_segment").select(
+    def bar(segment: str, measure: str, days: int) -> int:
+        return 1 + min(spreads[segment, measure].largest_total(days, deviations) for spreads in passes)
+
+    marked = profiles.withColumns({f"{measure}_trimmed": F.lit(False) for measure in MEASURES})
+    while (kept := _spreads(marked)) not in passes:
+        passes.append(kept)
+        marked = mark_reaching(profiles, cohorts, bar, "{}_trimmed")
+
+    return segment_holders(marked, PeerMeans(cohorts, {peers: spread.mean for peers, spread in kept.items()})).select(
         "holder_id",
         "qual_segment",
-        quant_segment(*high).alias("quant_segment"),
-        *[as_double(F.col(f"{measure}_mean")).alias(f"{measure}_cutoff") for measure in MEASURES],
+        "quant_segment",
+        *[F.col(f"mean_{measure}").alias(f"{measure}_cutoff") for measure in MEASURES],
         *[f"{measure}_trimmed" for measure in MEASURES],
     )
 
 
-def _exceeds(measure: str, limits: Mapping[str, Mapping[str, float]]) -> Column:
-    limit = F.coalesce(*[F.when(F.col("qual_segment") == segment, top) for segment, top in limits[measure].items()])
-    return F.col(f"avg_daily_{measure}") > limit
-
-
-def _without_overflow(aggregate: Callable[[Column], Column], values: Column) -> Column:
-    """Sums and squares of vast values exceed a double. Scaled by a power of two they do not."""
-    return F.coalesce(finite(aggregate(values)), aggregate(values * 2.0**-600) * 2.0**600)
-
-
-def _tighten(profiles: DataFrame, limits: dict[str, dict[str, float]], deviations: float) -> bool:
-    """Lower every limit above whose new value a kept holder lies. Returns whether there was any."""
-    summaries = []
-    for measure in MEASURES:
-        kept = F.when(~_exceeds(measure, limits), F.col(f"avg_daily_{measure}"))
-        mean, reach = _without_overflow(F.avg, kept), deviations * _without_overflow(F.stddev_pop, kept)
-        limit = mean + reach + (F.abs(mean) + reach) * _TIE_MARGIN
-        summaries.append(F.when(F.max(kept) > limit, limit).alias(measure))
-
-    tightened = False
-    for summary in profiles.groupBy("qual_segment").agg(*summaries).collect():
-        for measure in MEASURES:
-            if summary[measure] is not None:
-                limits[measure][summary.qual_segment] = summary[measure]
-                tightened = True
-    return tightened
+def _spreads(marked: DataFrame) -> dict[tuple[str, str], _Spread]:
+    """Multiplying out (1 + total)² digit by digit gives the count, twice the sum and the sum of squares at once."""
+
+    def terms(names: list[str]) -> Column:
+        one = F.struct(F.lit(0).alias("place"), F.lit(1).alias("digit"), F.lit(0).alias("degree"))
+        digits = limbs.digits([F.col(name) for name in names])
+        return F.concat(F.array(one), F.transform(digits, lambda term: term.withField("degree", F.lit(1))))
+
+    measures = [
+        F.struct(F.lit(measure).alias("measure"), F.when(~F.col(f"{measure}_trimmed"), terms(names)).alias("terms"))
+        for measure, names in measure_columns(marked).items()
+    ]
+    pairs = marked.select(*COHORT, F.inline(F.array(*measures)))
+    pairs = pairs.withColumn("a", F.explode("terms")).withColumn("b", F.explode("terms"))
+    products = pairs.groupBy(*COHORT, "measure", F.expr("a.degree + b.degree"), F.expr("a.place + b.place"))
+
+    sums = defaultdict(lambda: [Fraction(0)] * 3)
+    for segment, days, measure, degree, place, total in products.agg(F.expr("sum(a.digit * b.digit)")).collect():
+        sums[segment, measure][degree] += Fraction(int(total) << limbs.DIGIT_BITS * place, days**degree)
+    return {
+        peers: _Spread(count, doubled / (2 * count), squares / count - (doubled / (2 * count)) ** 2)
+        for peers, (count, doubled, squares) in sums.items()
+    }

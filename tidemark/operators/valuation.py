@@ -101,8 +101,28 @@ def value_units(moved: DataFrame, funds: DataFrame, navs: DataFrame, rates: Data
     return attach_rate(listed, rates, "base_currency").withColumn("amount_usd", rules.transfer_value(F.col("units")))
 
 
+def bound_amounts(ledger: DataFrame, fx_rates: DataFrame, fund_prices: DataFrame | None) -> float:
+    """A dollar amount that no trade exceeds in size: the product of the largest factors, from one narrow scan.
+
+    ``fund_prices`` may be None if there are no transfers.
+    """
+    factors = [(ledger, {"cash": F.col("settlement_amount")}), (fx_rates, {"rate": F.col("buy_rate")})]
+    if fund_prices is not None:
+        factors[0][1]["units"] = F.greatest(finite("units_confirmed"), finite("units_allotted"))
+        factors.append((fund_prices, {"nav": F.col("nav")}))
+    found = union_all(table.withColumns(columns).select(*columns) for table, columns in factors)
+    largest = found.agg(*[F.max(F.abs(finite(name))).alias(name) for name in found.columns]).first().asDict()
+    cash, units, nav, rate = (max(largest.get(name) or 1.0, 1.0) for name in ("cash", "units", "nav", "rate"))
+    return max(cash, units * nav) * rate
+
+
 def weigh_trades(
-    trades: DataFrame, repeated_terms: DataFrame, rates: DataFrame, funds: DataFrame, navs: DataFrame | None
+    trades: DataFrame,
+    repeated_terms: DataFrame,
+    rates: DataFrame,
+    funds: DataFrame,
+    navs: DataFrame | None,
+    limb_count: int,
 ) -> DataFrame:
     """Trades as rows of activity that add up to what ``value_trades`` gives, short of its holder join.
 
@@ -110,10 +130,10 @@ def weigh_trades(
     meet only the exchange rates and the few funds with repeats, and reach the first aggregate without a
     shuffle. ``navs`` may be None if there are no transfers.
     """
-    parts = [as_activity(value_cash(trades.where(~rules.is_transfer()), rates))]
+    parts = [as_activity(value_cash(trades.where(~rules.is_transfer()), rates), limb_count)]
     if navs is not None:
         moved = trades.where(rules.is_transfer()).withColumn("units", rules.units())
-        parts.append(repeat_activity(as_activity(value_units(moved, funds, navs, rates)), "versions"))
+        parts.append(repeat_activity(as_activity(value_units(moved, funds, navs, rates), limb_count), "versions"))
     return repeat_activity(lookup(union_all(parts), repeated_terms, RULE_KEY), "copies")
 
 

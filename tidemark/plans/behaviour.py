@@ -33,12 +33,13 @@ def range_aggregate(
     The phase "detection" keeps a holder's ratings apart, and the phase "thresholds" pools them.
     """
     monitor = Monitor.from_folder(spark, data_dir, settings)
+    activity = monitor.monitored_activity()
     holdings = aggregate_range(
-        monitor.monitored_activity(),
+        activity,
         dates or settings.windows.lookback(settings.detection_end),
         HOLDING,
         F.sum("trade_count").alias("trades"),
-        mean_amount().alias("avg_amount"),
+        mean_amount(activity).alias("avg_amount"),
         peak_amount().alias("peak_amount"),
     )
     phased = for_each(attach_holders(holdings, monitor.rated_holders()), phase=("detection", "thresholds"))

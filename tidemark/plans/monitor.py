@@ -91,9 +91,9 @@ class Monitor(Valuer):
 
     def points(self, period: Period | None = None, keys: Sequence[str] = HOLDING) -> DataFrame:
         """The calibration points of a period, each of whose days is an as-of day."""
-        period = period or self.settings.calibration_period
+        period, windows = period or self.settings.calibration_period, self.settings.windows
         increases = self.while_segmenting(
-            lambda: thresholds.observed_increases(self.monitored_activity(period), period, self.settings.windows, keys)
+            lambda: thresholds.observed_increases(self.monitored_activity(period), period, windows, keys, period.first)
         )
         return thresholds.as_points(increases, self.segments)
 
@@ -117,9 +117,10 @@ class Monitor(Valuer):
         self, activity: DataFrame | None = None, days: Period | None = None, keys: Sequence[str] = HOLDING
     ) -> DataFrame:
         """Spans of comparisons, by default of the detection period's activity on the detection days."""
-        activity = self.monitored_activity() if activity is None else activity
-        days = days or self.settings.detection_days
-        return comparison.compare_windows(activity, keys, days, self.settings.windows, NO_HISTORY_INCREASE)
+        days, since = days or self.settings.detection_days, None
+        if activity is None:
+            activity, since = self.monitored_activity(), self.settings.detection_period.first
+        return comparison.compare_windows(activity, keys, days, self.settings.windows, NO_HISTORY_INCREASE, since=since)
 
     def compare_with_full_history(self, days: Period) -> DataFrame:
         """Comparisons on ``days``, from a valuation that reaches back as far as their lookbacks."""

@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.dates import within
+from tidemark.functions.money import ALL_LIMBS, limbs_for
 from tidemark.operators import dimensions, quotes, valuation
 from tidemark.operators.eligibility import ledger_period, select_trades
 from tidemark.operators.joins import find_hot_keys
@@ -31,7 +32,7 @@ class Valuer:
     """Builds valued trades from the source tables.
 
     Where a method takes a ``ledger``, those rows stand in for the register's: one delivery, say, or the
-    ledger after corrections.
+    ledger after corrections. For ``trades`` and ``activity`` it may be a stream.
     """
 
     register: Register
@@ -110,14 +111,23 @@ class Valuer:
         A holder's repeated info rows are not counted yet. They are where the sums meet the holder tables.
         """
         count_repeats = partial(dimensions.count_repeated_terms, *self._tables(*_FUND_TABLES), scenario.cash_types)
-        repeats, trades, rates, navs = side_by_side(
+        repeats, trades, rates, navs, limb_count = side_by_side(
             self.spark,
             lambda: self._keep(count_repeats, "repeats", scenario.cash_types),
             lambda: self.trades(scenario, period, ledger),
             lambda: self.rates(period),
             lambda: self.navs(period) if scenario.has_transfers else None,
+            lambda: self._limb_count(scenario, period, ledger),
         )
-        return valuation.weigh_trades(trades, repeats, rates, self.register["funds"], navs)
+        return valuation.weigh_trades(trades, repeats, rates, self.register["funds"], navs, limb_count)
+
+    def _limb_count(self, scenario: Scenario, period: Period, ledger: DataFrame | None) -> int:
+        """Totals get only the limbs that the trades can reach. A feed may bring any amount."""
+        rows = self._ledger(period, ledger).where(within("trade_date", period))
+        if rows.isStreaming:
+            return ALL_LIMBS
+        prices = self.register["fund_prices"] if scenario.has_transfers else None
+        return limbs_for(valuation.bound_amounts(rows, self.register["fx_rates"], prices))
 
     def _hot_keys(self, period: Period, ledger: DataFrame | None) -> dict[str, list]:
         """Where holders and fund terms are small enough to be broadcast, no key matters and no sample is read."""
