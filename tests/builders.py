@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.settings import shift_months
 from tidemark.sources.schemas import TABLES, Columns, ddl
+from tidemark.streaming.feeds import read_feed
 
 Row = Mapping | Sequence
 
@@ -69,6 +70,18 @@ def write_register(folder: Path, base: Path | None = None, **tables: Iterable[Ro
     return str(folder)
 
 
+class Feed:
+    """A source table that arrives in a folder, each delivery being one batch of the ``stream``."""
+
+    def __init__(self, spark: SparkSession, table: str, folder: Path) -> None:
+        self.columns, self.folder, self.deliveries = TABLES[table], folder / table, count()
+        self.folder.mkdir()
+        self.stream = read_feed(spark, self.folder, table, files_per_batch=1)
+
+    def deliver(self, rows: Iterable[Row]) -> None:
+        pq.write_table(arrow_table(self.columns, rows), self.folder / f"{next(self.deliveries)}.parquet")
+
+
 def write_awkward_register(folder: Path, base: Path | None = None, seed: int = 0) -> str:
     """A random register crowded with month ends, ties, repeats, nulls, odd ids and unusable numbers."""
     rng = random.Random(seed)

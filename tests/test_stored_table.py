@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import assert_same_rows
-from tidemark.sources import stored_table
 from tidemark.sources.stored_table import Step, StoredTable
 
 SHAPE = "id int, month string"
@@ -64,19 +63,11 @@ def test_a_failed_update_changes_nothing_and_can_be_repeated(spark, table):
     assert table.read().count() == 10
 
 
-def test_many_appends_do_not_pile_up_folders(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 3)
-    for number in range(5):
+def test_appends_rewrite_nothing_and_a_partition_can_be_made_one_folder_again(spark, table):
+    first = set(table.read().inputFiles())
+    for number in range(3):
         table.append(frame(spark, SHAPE, [(9, "jan")]), Step("batch", number))
-    assert_same_rows(table.read(), FIRST + [(9, "jan")] * 5)
-    assert len(table.read(["jan"]).inputFiles()) <= 3
-
-
-def test_small_appends_never_rewrite_a_large_folder(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 3)
-    table.overwrite(spark.range(50_000).select(F.col("id").cast("int"), F.lit("jan").alias("month")))
-    large = set(table.read().inputFiles())
-    for number in range(7):
-        table.append(frame(spark, SHAPE, [(9, "jan")]), Step("batch", number))
-    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 4
-    assert table.read().count() == 50_007
+    assert first < set(table.read().inputFiles())
+    table.replace(["jan"], table.read(["jan"]))
+    assert len(table.read(["jan"]).inputFiles()) == 1
+    assert_same_rows(table.read(), FIRST + [(9, "jan")] * 3)

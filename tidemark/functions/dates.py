@@ -26,6 +26,11 @@ def month_of(moment: Column | str) -> Column:
     return F.coalesce(F.substring_index(F.to_date(moment).cast("string"), "-", 2), F.lit(NO_MONTH))
 
 
+def week_of(day: Column | str) -> Column:
+    """The week's Monday as yyyy-MM-dd, or "none" for a missing date."""
+    return F.coalesce(F.trunc(day, "week").cast("string"), F.lit(NO_MONTH))
+
+
 def each_day(first: Column | str, last: Column | str) -> Column:
     """One row for each day from ``first`` to ``last``, which must not be the earlier of the two."""
     return F.explode(F.sequence(first, last))

@@ -2,30 +2,49 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_of
 from tidemark.operators import corrections as correcting
 from tidemark.operators.frames import finite_numbers
-from tidemark.session import side_by_side
+from tidemark.operators.joins import find_hot_keys
+from tidemark.session import byte_setting, side_by_side
+from tidemark.sources.buckets import Buckets
 from tidemark.sources.folders import Folder
 from tidemark.sources.register import Register
 from tidemark.sources.schemas import TABLES
 from tidemark.sources.scratch import materialize, materialized, scratch_folder
 from tidemark.sources.stored_table import StoredTable
 
+# A bucket is spread over a file per month, so it is as large as several input partitions.
+_PARTITIONS_PER_BUCKET = 8
+
 
 def corrected_table(folder: Folder) -> StoredTable:
     """A copy of the ledger by trade month whose rows remember the correction that they carry."""
     return StoredTable(folder, month_of("trade_date"))
 
 
+def transaction_buckets(register: Register) -> Buckets:
+    """Buckets by txn_id to suit the ledger's size or, where that is not known, one per shuffle partition."""
+    spark, size = register.spark, register.size(["ledger"])
+    wanted = size / (_PARTITIONS_PER_BUCKET * byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    count = int(spark.conf.get("spark.sql.shuffle.partitions")) if math.isinf(size) else math.floor(wanted) + 1
+    hot = find_hot_keys(register["ledger"], ["txn_id"])["txn_id"] if count > 1 else []
+    return Buckets("txn_id", min(count, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))), hot)
+
+
 def merge_corrections(table: StoredTable, corrections: DataFrame) -> None:
-    """Overwrite settlement amounts in a stored ledger, rewriting only the months with a corrected trade."""
+    """Overwrite settlement amounts in a stored ledger, rewriting only the months with a corrected trade.
+
+    The corrections go to the ledger's buckets, each of which is read, corrected and written by one task.
+    """
     with materialized(correcting.winning_corrections(corrections), "winners") as winners:
-        months = table.partitions_holding(winners, ["txn_id"])
-        table.replace(months, correcting.apply_corrections(table.read(months), winners))
+        months = table.partitions_of(table.joined(winners, "txn_id", "semi"))
+        table.replace(months, correcting.take_winners(table.joined(winners, "txn_id", "left", months)), in_place=True)
 
 
 def correct_stored_ledger(register: Register, folder: Folder) -> DataFrame:
@@ -35,7 +54,9 @@ def correct_stored_ledger(register: Register, folder: Folder) -> DataFrame:
     if table.exists():
         merge_corrections(table, register["corrections"])
     else:
-        table.overwrite(correcting.correct_ledger(register["ledger"], register["corrections"]))
+        buckets = transaction_buckets(register)
+        corrected = correcting.correct_ledger(buckets.with_lanes(register["ledger"]), register["corrections"])
+        table.overwrite(corrected, buckets=buckets)
     return table.read()
 
 

@@ -8,6 +8,7 @@ row per day inside each task, before anything is shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ def as_activity(valued: DataFrame, limb_count: int | None = None) -> DataFrame:
     return valued.withColumn("peak", scaled_ticks(amount)).withColumns(counts | total.columns())
 
 
+def without_empty_limbs(stored: DataFrame) -> DataFrame:
+    """Drop the higher limbs of the total that no row uses, which spares later steps their work."""
+    higher = total_columns(stored)[1:]
+    used = stored.agg(F.count("*"), *[F.bool_or(F.col(name) != 0).alias(name) for name in higher]).first()
+    return stored.drop(*takewhile(lambda name: not used[name], reversed(higher)))
+
+
 def _additive(activity: DataFrame) -> list[str]:
     return ["trade_count", "valued_count", *total_columns(activity)]
 

@@ -57,14 +57,14 @@ def compare_windows(
     """
     if since:
         activity = activity.where(F.col("trade_date") >= day_literal(since))
-    daily = _daily_activity(activity, keys, days, windows, known_on)
+    daily = comparable_activity(activity, keys, days, windows, known_on)
     with_late, with_leaving = known_on is not None, not since or since < windows.lookback(days.last).first
     events = _events(daily.repartition(*keys), days, windows, with_late)
     return _measure(_running_windows(events, keys, days, windows, with_late, with_leaving), keys, no_history)
 
 
-def _daily_activity(
-    activity: DataFrame, keys: Sequence[str], days: Period, windows: Windows, known_on: Column | None
+def comparable_activity(
+    activity: DataFrame, keys: Sequence[str], days: Period, windows: Windows, known_on: Column | None = None
 ) -> DataFrame:
     """Activity per group, trade date and, where it arrives late for some as-of day, ``late_until``."""
     relevant = activity.where(within("trade_date", windows.reach(days))).dropna(subset=list(keys))

@@ -23,15 +23,15 @@ def _counting(corrections: DataFrame) -> DataFrame:
     return finite_numbers(corrections.where(F.col("txn_id").isNotNull() & _rank().isNotNull()))
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """Per txn_id the ``winner``: the counting correction of the highest rank, then of the highest id."""
+def correction_bids(corrections: DataFrame) -> DataFrame:
+    """The counting corrections, each as a ``bid`` for its txn_id. Bids compare by rank, then by id."""
     bid = F.struct(_rank().alias("correction_rank"), "correction_id", "settlement_amount")
-    return merge_winners(_counting(corrections).select("txn_id", bid.alias("winner")))
+    return _counting(corrections).select("txn_id", bid.alias("bid"))
 
 
-def merge_winners(winners: DataFrame) -> DataFrame:
-    """The overall winners among the winners of several deliveries."""
-    return winners.groupBy("txn_id").agg(F.max("winner").alias("winner"))
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """Per txn_id the ``winner``, its highest bid."""
+    return correction_bids(corrections).groupBy("txn_id").agg(F.max("bid").alias("winner"))
 
 
 def track_corrections(ledger: DataFrame) -> DataFrame:
@@ -49,13 +49,17 @@ def apply_corrections(tracked: DataFrame, winners: DataFrame) -> DataFrame:
 
     Deliveries of corrections can thus be applied in any order and any number of times.
     """
+    return take_winners(lookup(tracked, winners, ["txn_id"]))
+
+
+def take_winners(matched: DataFrame) -> DataFrame:
+    """``apply_corrections`` for rows that already have their ``winner``."""
     offered = F.struct("winner.correction_rank", "winner.correction_id")
     wins = F.col("winner").isNotNull() & (offered > F.struct("correction_rank", "correction_id"))
     changes = {
         name: F.when(wins, F.col(f"winner.{name}")).otherwise(F.col(name))
         for name in ("settlement_amount", "correction_rank", "correction_id")
     }
-    matched = lookup(tracked, winners, ["txn_id"])
     return matched.withColumns({**changes, "corrected": F.col("corrected") | wins}).drop("winner")
 
 

@@ -22,6 +22,11 @@ SESSION_CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression adds several calls into the JVM to each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No state of a stream ever expires, so it is kept on disk, and a batch checkpoints only what it changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -34,8 +39,11 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which Spark broadcasts a table by itself; negative if it never does."""
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 

@@ -26,6 +26,11 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    def qualified(self) -> Folder:
+        """The same folder by its full address, for users of a path that do not know the default file system."""
+        file_system, path = self._locate()
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def contains(self, name: str) -> bool:
         file_system, path = self._locate(name)
         return file_system.exists(path)

@@ -27,9 +27,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """As ``materialize``, for one block only: a job that never ends must not leave a table per batch."""
-    folder = scratch_folder(rows.sparkSession, purpose)
+def materialized(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """As ``materialize``, for one block only: a job that never ends must not leave a table per batch.
+
+    The table belongs to ``spark``, by default the session of ``rows``.
+    """
+    folder = scratch_folder(spark or rows.sparkSession, purpose)
     try:
         yield folder.overwrite_parquet(rows)
     finally:

@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -21,13 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.joins import lookup
+from tidemark.sources.buckets import Buckets
 from tidemark.sources.folders import Folder
 
 _PARTITION = "part"
 
-# Once appends have spread a partition over this many folders, the next update merges its small ones.
-MAX_FOLDERS_PER_PARTITION = 16
-
 
 class Step(NamedTuple):
     """Names an update so that it happens once. Numbered steps of one name must be taken in order."""
@@ -42,20 +39,19 @@ class _Version:
     schema: dict[str, Any] | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     steps: dict[str, int] = field(default_factory=dict)
+    buckets: Sequence | None = None
 
 
 class StoredTable:
     """The table in ``folder``, divided by ``partition``: a short, never null text computed from each row.
 
-    Before a write, rows are shuffled so that a small partition becomes one file and a large one many. Within a
-    file they are ordered by ``sort_by``.
+    Before a write, rows are shuffled so that a small partition becomes one file and a large one many.
     """
 
-    def __init__(self, folder: Folder, partition: Column | None = None, sort_by: Sequence[str] = ()) -> None:
+    def __init__(self, folder: Folder, partition: Column | None = None) -> None:
         self.folder = folder
         self._divided = partition is not None
         self._partition = F.lit("all") if partition is None else partition
-        self._sort_by = sort_by
         self._known = _Version()
 
     def exists(self) -> bool:
@@ -64,6 +60,10 @@ class StoredTable:
     def version_number(self) -> int:
         return self._version().number
 
+    def buckets(self) -> Buckets | None:
+        stored = self._version().buckets
+        return stored and Buckets(*stored)
+
     def last_taken(self, name: str) -> int:
         """The number of the last step of that name, or -1."""
         return self._version().steps.get(name, -1)
@@ -76,8 +76,15 @@ class StoredTable:
         version = self._version()
         if version.schema is None:
             raise FileNotFoundError(f"no complete table in {self.folder}")
-        wanted = version.folders if partitions is None else partitions
-        return self._read_folders(version, [each for name in sorted(wanted) for each in version.folders.get(name, [])])
+        paths = [f"{self.folder}/{folder}" for folder in self._folders(partitions)]
+        return self.folder.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
+    def joined(self, table: DataFrame, key: str, how: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """``read``, joined to ``table``. Rows that are stored in buckets by ``key`` are not shuffled for it."""
+        rows, folders, buckets = self.read(partitions), self._folders(partitions), self.buckets()
+        if not (folders and buckets and buckets.key == key):
+            return lookup(rows, table, [key], how)
+        return buckets.join(buckets.read(rows.sparkSession, rows.schema, self._address(), folders), table, how)
 
     def read_with(self, partitions: Collection[str], rows: DataFrame) -> DataFrame:
         """``rows`` together with the rows of some partitions. With none named, the table need not exist yet."""
@@ -92,24 +99,23 @@ class StoredTable:
             return set()
         return self.partitions_of(lookup(self.read(), wanted.select(*keys).distinct(), keys, "semi"))
 
-    def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Start the table afresh with ``rows``, forgetting all earlier steps."""
-        self._publish(_Version(self._version().number), rows, (), step)
+    def overwrite(self, rows: DataFrame, step: Step | None = None, buckets: Buckets | None = None) -> None:
+        """Start the table afresh with ``rows``, forgetting all earlier steps. Later updates keep the ``buckets``."""
+        self._publish(_Version(self._version().number, buckets=buckets), rows, (), step)
 
     def append(self, rows: DataFrame, step: Step) -> None:
         self.replace((), rows, step)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, step: Step | None = None) -> None:
-        """Drop the given partitions and add ``rows``, at once, unless ``step`` was taken before."""
-        if self.has_taken(step):
-            return
-        version = self._version()
-        dropped = [folder for name in partitions for folder in version.folders.get(name, [])]
-        staying = [folders for name, folders in version.folders.items() if name not in partitions]
-        merged = [folder for folders in staying for folder in self._due_for_merging(folders)]
-        if merged:
-            rows = rows.unionByName(self._read_folders(version, merged))
-        self._publish(version, rows, {*dropped, *merged}, step)
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, step: Step | None = None, in_place: bool = False
+    ) -> None:
+        """Drop the given partitions and add ``rows``, at once, unless ``step`` was taken before.
+
+        Rows that are still ``in_place`` in their buckets need no shuffle. Each append adds a folder to a partition;
+        replacing it by its own rows makes them one again.
+        """
+        if not self.has_taken(step):
+            self._publish(self._version(), rows, partitions, step, in_place)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped updates, which may go once no job is using the table."""
@@ -118,20 +124,13 @@ class StoredTable:
         written = [f"data/{batch}/{name}" for batch in data.names() for name in _partition_folders(data / batch)]
         return [f"{self.folder}/{folder}" for folder in written if folder not in used]
 
-    def _read_folders(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.folder}/{folder}" for folder in folders]
-        return self.folder.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+    def _folders(self, partitions: Collection[str] | None) -> list[str]:
+        folders = self._version().folders
+        return [each for name in sorted(folders if partitions is None else partitions) for each in folders.get(name, [])]
 
-    def _due_for_merging(self, folders: Sequence[str]) -> list[str]:
-        """The smallest folders of a crowded partition, up to the last that those below it outweigh.
-
-        A merge thus at least doubles the size of every row's folder, and n appends rewrite a row log n times.
-        """
-        if len(folders) < MAX_FOLDERS_PER_PARTITION:
-            return []
-        sizes, by_size = zip(*sorted((self.folder.size(folder), folder) for folder in folders))
-        outweighed = [count for count, total in enumerate(accumulate(sizes), 1) if total >= 2 * sizes[count - 1]]
-        return list(by_size[: max(outweighed, default=0)])
+    def _address(self) -> str:
+        """The catalog would take a relative path to lie in its warehouse."""
+        return self.folder.qualified().path
 
     def _version(self) -> _Version:
         """The newest version. Versions are numbered without gaps, so after one listing it is enough to look ahead."""
@@ -143,22 +142,28 @@ class StoredTable:
             self._known = _Version(**versions.read_json(_version_file(self._known.number + 1)))
         return self._known
 
-    def _publish(self, base: _Version, rows: DataFrame, dropped: Collection[str], step: Step | None) -> None:
+    def _publish(
+        self, base: _Version, rows: DataFrame, dropped: Collection[str], step: Step | None, in_place: bool = False
+    ) -> None:
         number = base.number + 1
         batch = f"data/{number}-{uuid.uuid4().hex[:12]}"
         if base.schema is not None:
             rows = rows.to(StructType.fromJson(base.schema))
 
-        placed = rows.withColumn(_PARTITION, self._partition)
-        if self._divided:
-            placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._sort_by)
-        placed.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{batch}")
+        placed, buckets = rows.withColumn(_PARTITION, self._partition), base.buckets and Buckets(*base.buckets)
+        if buckets:
+            placed = placed.withColumn("_bucket", buckets.number())
+            placed = placed if in_place else placed.hint("rebalance", _PARTITION, "_bucket")
+            buckets.write(placed.drop("_bucket"), f"{self._address()}/{batch}", _PARTITION)
+        else:
+            placed = placed.hint("rebalance", _PARTITION) if self._divided else placed
+            placed.write.partitionBy(_PARTITION).parquet(f"{self.folder}/{batch}")
 
-        folders = {name: [each for each in listed if each not in dropped] for name, listed in base.folders.items()}
+        folders = {name: list(listed) for name, listed in base.folders.items() if name not in dropped}
         for name in _partition_folders(self.folder / batch):
             folders.setdefault(unquote(name.removeprefix(f"{_PARTITION}=")), []).append(f"{batch}/{name}")
         steps = {**base.steps, step.name: step.number} if step else base.steps
-        version = _Version(number, base.schema or rows.schema.toNullable().jsonValue(), folders, steps)
+        version = _Version(number, base.schema or rows.schema.toNullable().jsonValue(), folders, steps, buckets)
         (self.folder / "versions").create_json(_version_file(number), asdict(version))
 
 

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import month_of
+from tidemark.functions.dates import day_literal, week_of
 from tidemark.functions.money import Total, dollars
 from tidemark.operators import segmentation
-from tidemark.operators.activity import ACTIVITY_COLUMNS, repeat_activity, sum_activity
+from tidemark.operators.activity import repeat_activity, sum_activity, without_empty_limbs
 from tidemark.operators.alerts import attach_holders
-from tidemark.operators.frames import union_all
+from tidemark.operators.comparison import comparable_activity
+from tidemark.operators.joins import lookup
 from tidemark.plans.monitor import Monitor
 from tidemark.settings import HOLDING, SEGMENTS, Period
 from tidemark.sources.folders import Folder
 from tidemark.sources.schemas import PROFILES
 from tidemark.sources.scratch import materialized
 from tidemark.sources.stored_table import Step, StoredTable
-from tidemark.streaming.feeds import BATCH, FeedJob
-from tidemark.streaming.state import KeyedState, current
+from tidemark.streaming.feeds import FeedJob, upsert
 
 _HOLDING_DAY = (*HOLDING, "trade_date")
 
@@ -26,93 +26,94 @@ _HOLDING_DAY = (*HOLDING, "trade_date")
 class DailyActivityStream(FeedJob):
     """Count, total and peak per holding, rating and trade date.
 
-    Activity adds up, so a batch upserts its days by appending what it adds to them, and reads no state at all.
+    The state is the exact activity of each holding and day. A batch rewrites the weeks of the days that it changes.
     """
 
-    _KEY = (*HOLDING, "risk_rating", "trade_date")
-
     def __init__(self, monitor: Monitor, folder: Folder, period: Period) -> None:
         super().__init__(folder)
         self.monitor = monitor.for_batches()
         self.period = period
         self.holders = self.monitor.rated_holders()
-        self.days = StoredTable(folder / "activity", month_of("trade_date"))
+        self.days = StoredTable(folder / "activity", week_of("trade_date"))
 
-    def apply(self, batch: DataFrame, step: Step) -> None:
-        arrived = sum_activity(self.monitor.monitored_activity(self.period, batch), _HOLDING_DAY)
-        rated = repeat_activity(attach_holders(arrived, self.holders), "copies").select(*self._KEY, *ACTIVITY_COLUMNS)
-        self.days.append(rated, step)
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return sum_activity(self.monitor.monitored_activity(self.period, feed), _HOLDING_DAY)
 
-    def read(self) -> DataFrame:
-        total = F.when(F.col("valued_count") > 0, Total.named().scaled())
+    def publish(self, changes: DataFrame, step: Step) -> None:
+        rated = repeat_activity(attach_holders(without_empty_limbs(changes), self.holders), "copies")
+        total = F.when(F.col("valued_count") > 0, Total.held_in(rated).scaled())
         amounts = [dollars(total).alias("total_usd"), dollars(F.col("peak")).alias("peak_usd")]
-        return sum_activity(self.days.read(), self._KEY).select(*self._KEY, "trade_count", "valued_count", *amounts)
+        days = rated.select(*HOLDING, "risk_rating", "trade_date", "trade_count", "valued_count", *amounts)
+        upsert(self.days, days, _HOLDING_DAY, step)
+
+    def read(self) -> DataFrame:
+        return self.days.read()
 
 
 class SegmentsStream(FeedJob):
     """Profiles and segments of the segmentation period.
 
-    A stored profile lists its trading days, at most a year's, so that a day seen twice counts once. Every trade
-    moves the peer means and may relabel anyone. A batch therefore publishes the segments by publishing the sums
-    behind those means, renewed for its own buckets of holders, and each label follows when it is read.
+    The state is each holder's totals and a bit for every day of the period, so that a day seen twice counts once.
+    Every trade moves the peer means and may relabel anyone, so each batch publishes the segments of all holders.
     """
 
     def __init__(self, monitor: Monitor, folder: Folder) -> None:
         super().__init__(folder)
         self.monitor = monitor.for_batches()
-        self.profiles = KeyedState(folder / "profiles", ["holder_id"])
-        self.peer_sums = StoredTable(folder / "segments")
-
-    def apply(self, batch: DataFrame, step: Step) -> None:
-        settings = self.monitor.settings
-        activity = self.monitor.activity(settings.segmentation_scenario, settings.segmentation_period, batch)
-        dates = F.collect_set("trade_date").alias("dates")
-        totals = activity.groupBy("holder_id").agg(*segmentation.summed_totals(), dates)
-        with materialized(segmentation.registered_totals(totals, self.monitor.holder_ratings()), "totals") as arrived:
-            self.profiles.append(arrived, step)
-            touched = _add_profiles(self.profiles.buckets_of(arrived))
-            sums = segmentation.peer_sums(touched, self.profiles.bucket().alias("bucket"))
-            if self.peer_sums.exists():
-                buckets = arrived.select(self.profiles.bucket().alias("bucket")).distinct()
-                sums = sums.unionByName(self.peer_sums.read().join(buckets, "bucket", "anti"))
-            self.peer_sums.overwrite(sums, step)
+        self.profiles = StoredTable(folder / "profiles")
+        self.segments = StoredTable(folder / "segments")
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        scenario, period = self.monitor.settings.segmentation_scenario, self.monitor.settings.segmentation_period
+        activity = self.monitor.activity(scenario, period, feed)
+        days = _distinct_days("trade_date", period).alias("trade_days")
+        return activity.groupBy("holder_id").agg(*segmentation.summed_totals(activity), days)
+
+    def publish(self, changes: DataFrame, step: Step) -> None:
+        totals = segmentation.registered_totals(changes, self.monitor.holder_ratings())
+        upsert(self.profiles, segmentation.profile_holders(totals), ["holder_id"], step)
+        segmented = segmentation.segment_holders(without_empty_limbs(self.profiles.read()))
+        figures = [name for name in PROFILES if name not in ("holder_id", *SEGMENTS)]
+        self.segments.overwrite(segmented.select("holder_id", *SEGMENTS, *figures), step)
 
     def read(self) -> DataFrame:
-        published = self.profiles.read().where(F.col("batch") <= self.peer_sums.last_taken(BATCH))
-        segmented = segmentation.segment_holders(_add_profiles(published), self.peer_sums.read())
-        figures = [name for name in PROFILES if name not in ("holder_id", *SEGMENTS)]
-        return segmented.select("holder_id", *SEGMENTS, *figures)
+        return self.segments.read()
 
 
-def _add_profiles(changes: DataFrame) -> DataFrame:
-    trade_days = F.size(F.array_distinct(F.flatten(F.collect_set("dates")))).cast("bigint").alias("trade_days")
-    totals = changes.groupBy("holder_id", "qual_segment").agg(*segmentation.summed_totals(), trade_days)
-    return segmentation.profile_holders(totals)
+def _distinct_days(day: str, period: Period) -> Column:
+    """Aggregate: how many days of the period occur. A stream has no distinct counts, and this state has a fixed size."""
+    number = F.datediff(day, day_literal(period.first))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64)
+    words = [F.when(number.between(start, start + 63), bit).otherwise(0) for start in range(0, period.day_count, 64)]
+    return sum(F.bit_count(F.bit_or(word)) for word in words).cast("bigint")
 
 
 class AlertsStream(FeedJob):
     """The alerts of the detection days for all trades so far, under the monitor's segments and thresholds.
 
-    A late trade can add, change or withdraw alerts of its holding, but of no other. So a batch is added to
-    the stored daily activity, and only its own holdings are compared again and have their alerts replaced.
+    The state is each holding's activity on the dates that those days can tell apart: about sixty by default, however
+    long the feed runs. A late trade can add, change or withdraw alerts of its holding, but of no other. So only the
+    batch's holdings are picked out of the stored activity, compared again and have their alerts replaced.
     """
 
     def __init__(self, monitor: Monitor, folder: Folder) -> None:
         super().__init__(folder)
         self.monitor = monitor.for_batches()
-        self.activity = KeyedState(folder / "activity", HOLDING)
-        self.alerts = KeyedState(folder / "alerts", HOLDING)
-
-    def apply(self, batch: DataFrame, step: Step) -> None:
-        days = sum_activity(self.monitor.monitored_activity(ledger=batch), _HOLDING_DAY)
-        with materialized(days, "activity") as arrived:
-            self.activity.append(arrived, step)
-            revised = self.monitor.alerts(self.monitor.compare(self.activity.matching(arrived)))
-
-            # A row without a metric withdraws what its holding had before.
-            if self.alerts.table.exists():
-                revised = union_all([revised, self.alerts.matching(arrived).select(*HOLDING).distinct()])
-            self.alerts.append(revised, step, replaces=F.isnull("metric"))
+        self.activity = StoredTable(folder / "activity", week_of("trade_date"))
+        self.alerts = StoredTable(folder / "alerts")
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        activity, settings = self.monitor.monitored_activity(ledger=feed), self.monitor.settings
+        return comparable_activity(activity, HOLDING, settings.detection_days, settings.windows)
+
+    def publish(self, changes: DataFrame, step: Step) -> None:
+        upsert(self.activity, changes, _HOLDING_DAY, step)
+        holdings = changes.select(*HOLDING)
+        with materialized(lookup(self.activity.read(), holdings, HOLDING, "semi"), "activity") as activity:
+            alerts = self.monitor.alerts(self.monitor.compare(without_empty_limbs(activity)))
+            if self.alerts.exists():
+                alerts = alerts.unionByName(lookup(self.alerts.read(), holdings, HOLDING, "anti"))
+            self.alerts.overwrite(alerts, step)
 
     def read(self) -> DataFrame:
-        return current(self.alerts.read(), HOLDING).dropna(subset="metric")
+        return self.alerts.read()

@@ -2,46 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.quotes import fill_days, until_next_quote, usable_quotes
+from tidemark.functions.dates import month_of
+from tidemark.operators.joins import lookup
+from tidemark.operators.quotes import fill_days, usable_quotes
 from tidemark.sources.folders import Folder
-from tidemark.sources.stored_table import Step
-from tidemark.streaming.feeds import FeedJob
-from tidemark.streaming.state import KeyedState, current
+from tidemark.sources.scratch import materialized
+from tidemark.sources.stored_table import Step, StoredTable
+from tidemark.streaming.feeds import FeedJob, upsert
+
+_FUND_DAY = ("fund_id", "effective_date")
+
+# One mistyped date can add centuries of days. Those outside these years share a partition.
+_USUAL_YEARS = (1970, 2069)
 
 
 class DailyNavStream(FeedJob):
     """One price per fund and day, from the fund's first quote to its last, however late a quote arrives.
 
-    A quote decides the days up to the next quoted day and ends the span of the quote before it. Only those
-    two spans are filled in again, and their days replace the stored ones.
+    The state is the mean quote of each fund and day, and each fund's calendar of quoted days. A quote decides the
+    days up to the next quoted day and ends the span of the one before it. The calendar names both, so a batch opens
+    only the months of those two spans.
     """
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.quotes = KeyedState(folder / "quotes", ["fund_id"])
-        self.prices = KeyedState(folder / "prices", ["fund_id"])
-
-    def apply(self, batch: DataFrame, step: Step) -> None:
-        usable = usable_quotes(batch, ["fund_id"], "nav")
-        arrived = usable.groupBy("fund_id", "quoted_on").agg(F.sum("nav").alias("total"), F.count("*").alias("quotes"))
-        self.quotes.append(arrived, step)
-
-        quoted_days = (
-            self.quotes.matching(usable)
-            .groupBy("fund_id", "quoted_on")
-            .agg(
-                F.sum("quotes").alias("quote_count"),
-                (F.sum("total") / F.sum("quotes")).alias("nav"),
-                (F.max("batch") == step.number).alias("is_new"),
-            )
+        usual_date = F.when(F.year("effective_date").between(*_USUAL_YEARS), F.col("effective_date"))
+        self.prices = StoredTable(folder / "prices", month_of(usual_date))
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        """Each quote counts for its day and, under a null ``first_day``, for its fund's calendar."""
+        quotes = usable_quotes(feed, ["fund_id"], "nav")
+        twice = quotes.withColumn("first_day", F.explode(F.array("quoted_on", F.lit(None))))
+        return twice.groupBy("fund_id", "first_day").agg(
+            F.count("*").alias("quote_count"),
+            F.avg("nav").alias("nav"),
+            F.sort_array(F.collect_set("quoted_on")).alias("calendar"),
         )
-        with_next = Window.partitionBy("fund_id").orderBy("quoted_on").rowsBetween(0, 1)
-        spans = until_next_quote(quoted_days, ["fund_id"]).withColumn("changed", F.max("is_new").over(with_next))
-        days = fill_days(spans.where("changed")).select("fund_id", "effective_date", "quoted_on", "quote_count", "nav")
-        self.prices.append(days, step, replaces=True)
+
+    def publish(self, changes: DataFrame, step: Step) -> None:
+        with materialized(_changed_spans(changes), "spans") as changed:
+            spans = changed.drop("before")
+            if self.prices.exists():
+                spans = spans.unionByName(self._spans_before(changed))
+            days = fill_days(spans).select(*_FUND_DAY, "quoted_on", "quote_count", "nav")
+            upsert(self.prices, days, _FUND_DAY, step)
 
     def read(self) -> DataFrame:
-        return current(self.prices.read(), ["fund_id", "effective_date"])
+        return self.prices.read()
+
+    def _spans_before(self, changed: DataFrame) -> DataFrame:
+        """The unchanged quoted days that a changed one follows, with their stored price, up to its eve."""
+        eve = F.date_sub("first_day", 1).alias("last_day")
+        ends = changed.select("fund_id", F.col("before").alias("effective_date"), eve).dropna()
+        ends = lookup(ends, changed.select("fund_id", "first_day").toDF(*_FUND_DAY), _FUND_DAY, "anti")
+        stored = lookup(self.prices.read(self.prices.partitions_of(ends)), ends, _FUND_DAY, "inner")
+        return stored.withColumnRenamed("effective_date", "first_day")
+
+
+def _changed_spans(changes: DataFrame) -> DataFrame:
+    """The span of each changed day, and the quoted day ``before`` it."""
+    calendars = changes.where(F.isnull("first_day")).select("fund_id", "calendar")
+    days = lookup(changes.dropna(subset="first_day").drop("calendar"), calendars, ["fund_id"], "inner")
+    position = F.array_position("calendar", F.col("first_day")).cast("int")
+    neighbours = {
+        "quoted_on": F.col("first_day"),
+        "last_day": F.coalesce(F.date_sub(F.get("calendar", position), 1), "first_day"),
+        "before": F.get("calendar", position - 2),
+    }
+    return days.withColumns(neighbours).drop("calendar")
