@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.folders import Folder
 from tidemark.sources.schemas import Columns, ddl
@@ -16,15 +17,18 @@ from tidemark.sources.schemas import Columns, ddl
 # Holds the text of a record that does not fit the declared columns; null for all others.
 REJECTED_RECORD = "rejected_record"
 
-_FORMAT = {
-    "header": True,
-    "encoding": "UTF-8",
+_FIELDS = {
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
 }
+_FORMAT = {**_FIELDS, "header": True, "encoding": "UTF-8", "lineSep": "\n"}
+_LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": REJECTED_RECORD}
+
+# Spark turns every field that equals nullValue into null, quoted or not. With a value that no text
+# has, only the unquoted empty fields become null.
+_NULLS = {"nullValue": uuid.uuid4().hex}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -41,12 +45,13 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 def read_csv_leniently(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """As ``read_csv``, but a record that does not fit is passed on in the column ``REJECTED_RECORD``."""
     reader = _reader(spark, {**columns, REJECTED_RECORD: "string"})
-    return reader.csv(str(path), mode="PERMISSIVE", columnNameOfCorruptRecord=REJECTED_RECORD)
+    return reader.csv(str(path), **_LENIENT)
+
+
+def parse_leniently(record: Column, columns: Columns) -> Column:
+    """The text of one record as a struct of what ``read_csv_leniently`` gives for it."""
+    return F.from_csv(record, ddl({**columns, REJECTED_RECORD: "string"}), _FIELDS | _NULLS | _LENIENT)
 
 
 def _reader(spark: SparkSession, columns: Columns) -> DataFrameReader:
-    # Spark turns every field that equals nullValue into null, quoted or not. With a value that no text
-    # has, only the unquoted empty fields become null.
-    return spark.read.schema(ddl(columns)).options(
-        **_FORMAT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
-    )
+    return spark.read.schema(ddl(columns)).options(**_FORMAT, **_NULLS, multiLine=True, enforceSchema=False)
