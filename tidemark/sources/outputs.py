@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.operators.frames import union_all
@@ -18,7 +18,7 @@ from tidemark.sources.csv_files import read_csv, write_csv
 from tidemark.sources.folders import Folder
 
 # What an output was made from. It is written last, into the output's own folder, and goes when the output
-# is overwritten, so it is never found beside half an output.
+# is overwritten, so it is never found beside half an output. The file also counts the rows and files written.
 Receipt = Mapping[str, Any]
 _RECEIPT_FILE = "_receipt.json"
 
@@ -41,36 +41,60 @@ class Outputs:
         side_by_side(self.folder.spark, *[partial(self._save, name, rows, receipt) for name, rows in results.items()])
 
     def _save(self, name: str, rows: DataFrame, receipt: Receipt) -> None:
-        write_csv(rows.select(*self.columns[name]), (self.folder / name).path)
-        (self.folder / name).create_json(_RECEIPT_FILE, receipt)
+        written = Observation()
+        counted = rows.select(*self.columns[name]).observe(written, F.count("*").alias("rows"))
+        write_csv(counted, (self.folder / name).path)
+        contents = {"rows": written.get["rows"], "files": self._file_count(name)}
+        (self.folder / name).create_json(_RECEIPT_FILE, {**receipt, "written": contents})
 
     def save_by_metric(self, kind: str, rows: DataFrame, receipt: Receipt) -> None:
         """Save "thresholds" or "alerts" as one output per metric. ``rows`` is read once for each."""
         self.save({f"{kind}_{metric}": rows.where(F.col("metric") == metric) for metric in METRICS}, receipt)
 
     def receipt(self, name: str) -> Receipt | None:
-        """What a finished output was made from, or None if it is missing or unfinished."""
-        output = self.folder / name
-        return output.read_json(_RECEIPT_FILE) if output.contains(_RECEIPT_FILE) else None
+        """What a finished output was made from, or None if it is missing, unfinished or has lost a file."""
+        saved = self._saved_receipt(name)
+        if not saved or self._lacks_files(name):
+            return None
+        return {key: value for key, value in saved.items() if key != "written"}
 
     def read(self, name: str) -> DataFrame:
         """A finished output: one that was saved here, or put here by other means with a _SUCCESS file."""
         if not any(map((self.folder / name).contains, (_RECEIPT_FILE, "_SUCCESS"))):
             raise FileNotFoundError(f"{self.folder / name} is missing or unfinished; run the job that saves it")
+        if self._lacks_files(name):
+            raise FileNotFoundError(f"{self.folder / name} has lost a file; run the job that saves it again")
         return read_csv(self.folder.spark, (self.folder / name).path, self.columns[name])
 
     def read_by_metric(self, kind: str) -> DataFrame:
         return union_all(self.read(f"{kind}_{metric}").select(F.lit(metric).alias("metric"), "*") for metric in METRICS)
 
     def summary(self) -> DataFrame:
-        """The rows and distinct holders read back from each output. Thresholds have no holders."""
+        """The rows and distinct holders read back from each output. Thresholds have no holders.
+
+        It fails if an output gives back another number of rows than were written.
+        """
         lines = []
         for name, columns in self.columns.items():
             holders = F.count_distinct("holder_id") if "holder_id" in columns else F.lit(None).cast("bigint")
             counts = self.read(name).agg(F.count("*").alias("row_count"), holders.alias("holder_count"))
+            if written := self._saved_receipt(name).get("written"):
+                complaint = f"{self.folder / name} no longer has the {written['rows']} rows that were written"
+                checked = F.when(F.col("row_count") != written["rows"], F.raise_error(complaint))
+                counts = counts.withColumn("row_count", checked.otherwise(F.col("row_count")))
             lines.append(counts.select(F.lit(name).alias("output_name"), "*"))
         return union_all(lines)
 
+    def _saved_receipt(self, name: str) -> Receipt:
+        output = self.folder / name
+        return output.read_json(_RECEIPT_FILE) if output.contains(_RECEIPT_FILE) else {}
+
+    def _file_count(self, name: str) -> int:
+        return sum(not file.startswith(("_", ".")) for file in (self.folder / name).names())
+
+    def _lacks_files(self, name: str) -> bool:
+        return self._file_count(name) < self._saved_receipt(name).get("written", {}).get("files", 0)
+
 
 def per_metric(kind: str) -> list[str]:
     return [f"{kind}_{metric}" for metric in METRICS]
