@@ -11,11 +11,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs import frequency, history, ingest, ledger_updates
+from tidemark.jobs import frequency, history, ingest, ledger_updates, pseudonyms, reversals
 from tidemark.jobs.alert_tables import AlertTable
 from tidemark.jobs.monitoring import STAGES, MonitoringRun
 from tidemark.learning import anomalies, clusters, tailoring, trade_size, triage
-from tidemark.plans import behaviour, casework, controls, estimates, segments, valuation, what_if
+from tidemark.plans import behaviour, blind_spots, casework, controls, estimates, segments, valuation, what_if
 from tidemark.plans.monitor import Monitor
 from tidemark.session import build_session
 from tidemark.settings import ALL, CIB, DEFAULTS, Period, Settings
@@ -32,7 +32,7 @@ SCENARIOS = {scenario.name: scenario for scenario in (ALL, CIB)}
 STREAMS = ("valued-trades", "unique-trades", "daily-activity", "segments", "alerts", "corrections", "daily-nav")
 
 _REPORT_MODULES = (
-    *(valuation, segments, behaviour, controls, casework, what_if, estimates),
+    *(valuation, segments, behaviour, blind_spots, controls, casework, what_if, estimates),
     *(anomalies, clusters, tailoring, trade_size, triage),
 )
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -125,6 +125,15 @@ class Commands:
         table = ledger_updates.current_trade_table(self.output / "current_trades")
         ledger_updates.upsert_delivery(table, self._register().having("ledger", "booked_at"))
 
+    def reversals(self) -> None:
+        """Match reversals to the trades that they cancel, and save the trades that still stand."""
+        reversals.cancel_reversed_trades(self._register(), self.output / "reversals")
+
+    def pseudonymise(self) -> None:
+        """Copy the register into an empty output folder, with pseudonyms and without free text."""
+        secret = Path(self.args.secret_file).read_text(encoding="utf-8").removesuffix("\n")
+        pseudonyms.copy_with_pseudonyms(self._input(), self.output, secret)
+
     def validate(self) -> None:
         """Check the source tables and quarantine the failing rows."""
         ingest.validate_sources(self._register(), self.output / "validation")
@@ -244,8 +253,11 @@ def build_parser() -> ArgumentParser:
     command(Commands.correct).add_argument(
         "--by-field", action="store_true", help="correct units too; refuse conflicts"
     )
-    for method in (Commands.upsert, Commands.validate, Commands.load_csv):
+    for method in (Commands.upsert, Commands.reversals, Commands.validate, Commands.load_csv):
         command(method)
+    command(Commands.pseudonymise).add_argument(
+        "--secret-file", metavar="FILE", required=True, help="holds the secret, which a command line would show"
+    )
     command(Commands.report).add_argument(
         "name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS))
     )

@@ -18,7 +18,8 @@ SIDE_POCKET_MARKER = "SP"
 
 # The allotted_flag of a completed trade, and the ref_type codes that are never monitored.
 ALLOTTED = "Y"
-EXCLUDED_REF_TYPES = ("RE", "41")
+REVERSAL = "RE"
+EXCLUDED_REF_TYPES = (REVERSAL, "41")
 
 
 def has_date(period: Period | None) -> Column:

@@ -138,3 +138,29 @@ SELECT {_WATCHED}, min(as_of) AS first_as_of, max(as_of) AS last_as_of, trigger_
 FROM {_trade_counts(m.DETECTION_PERIOD, m.DETECTION_DAYS, _WATCHED, 1_000_000)}
 JOIN {m.thresholds("points")} USING ({m.SEGMENTS})
 WHERE percentile = CAST({m.TIER} AS DOUBLE) AND increase > threshold GROUP BY ALL"""
+
+_BOOKING = f"{m.TRADE}, settlement_amount, txn_currency"
+
+# A reversal takes the last original before it since which originals and reversals have balanced.
+REVERSAL_MATCHING_SQL = f"""
+WITH reversals AS (
+    SELECT DISTINCT {_BOOKING} FROM {m.LEDGER} WHERE ref_type = 'RE' AND allotted_flag = 'Y' AND txn_type IN ('02', '03')),
+originals AS (SELECT DISTINCT {_BOOKING} FROM {m.eligible("CIB", m.WHOLE_LEDGER)} WHERE settlement_amount > 0),
+events AS MATERIALIZED (
+    SELECT *, settlement_amount * step AS amount, row_number() OVER alike AS place, sum(step) OVER alike AS balance
+    FROM (SELECT *, 1 AS step FROM originals UNION ALL SELECT *, -1 FROM reversals)
+    WINDOW alike AS (PARTITION BY {m.HOLDING}, txn_type, txn_currency, settlement_amount * step
+                     ORDER BY trade_date NULLS FIRST, step DESC, txn_id))
+SELECT r.* EXCLUDE (step, amount, place, balance), o.txn_id AS original_txn_id, o.trade_date AS original_date
+FROM (SELECT * FROM events WHERE step < 0) r
+ASOF LEFT JOIN (SELECT * REPLACE (balance - 1 AS balance) FROM events WHERE step > 0) o
+    USING ({m.HOLDING}, txn_type, txn_currency, amount, balance, place)"""
+
+PSEUDONYMISED_REGISTER_SQL = f"""
+SELECT * REPLACE (
+           sha256('example|txn_id|' || txn_id) AS txn_id, sha256('example|holder_id|' || holder_id) AS holder_id,
+           list_filter(['DIVIDEND', 'MIGRAT', 'SIDEPOCKET', 'SP'],
+                       lambda word: contains({m.ascii_upper("remarks")}, word))[1] AS remarks),
+       EXISTS (SELECT 1 FROM holders h WHERE h.holder_id = l.holder_id) AS registered,
+       (SELECT count(*) FROM corrections c WHERE c.txn_id = l.txn_id) AS correction_count
+FROM ledger l"""

@@ -20,6 +20,7 @@ METRICS = (AVG, PEAK)
 # Risk ratings from low to high, each with the percentile of increases above which it alerts.
 RISK_TIERS = {"White List": 0.95, "Standard List": 0.75, "Watch List": 0.5}
 DEFAULT_RATING = "Standard List"
+HIGHEST_RATING = "Watch List"
 PERCENTILES = (0.5, 0.75, 0.95)
 
 # The increase that detection gives to trading without any history to compare it with.
