@@ -2,11 +2,12 @@
 
 A *window* is a fixed number of consecutive words. Comparing the fingerprints of all windows would shuffle a row per
 word. But equal windows have the same *anchor*, the least hash among their shorter word sequences, and neighbouring
-windows mostly share theirs (Schleimer, Wilkerson and Aiken 2003). So anchors are compared first, at a quarter of the
-rows, and only the windows whose anchor recurs are confirmed by their fingerprints.
+windows mostly share theirs (Schleimer, Wilkerson and Aiken 2003). So each *run* of windows with one anchor is one row,
+and is confirmed as a whole if its fingerprint is that of the anchor's first run. Single windows are compared only
+where an anchor recurs in different runs, as at the edges of a passage.
 
-Documents lie in numbered blocks in the order of their ids. A word's *place* is its block's number followed by its
-index in the block, so the least place of a fingerprint is where that window first occurs.
+Documents lie in numbered blocks in the order of their ids. A word's *place* is its block's number followed by an
+index that rises through the block, so the least place of a fingerprint is where that window first occurs.
 """
 
 from __future__ import annotations
@@ -24,19 +25,18 @@ from pyspark.sql.types import DataType, StructType
 
 from tidemark.llm.arrays import list_array, offsets, ranges, run_lengths, run_starts, text_slices
 from tidemark.llm.runtime import Batches, Workspace, map_batches
-from tidemark.llm.words import Words, hash_words, ngram_hashes
+from tidemark.llm.words import Words, hash_words, ngram_hashes, scramble
 from tidemark.operators.joins import lookup
 
 _INDEX_BITS = 31
-_INDEX_MASK = (1 << _INDEX_BITS) - 1
 _BLOCK_NUMBERS = 1 << 63 - _INDEX_BITS
 
 # A long passage is cut at multiples of so many windows of its source, which lets near copies share most pieces.
 _PASSAGE_WINDOWS = 128
 
-_ANCHORS = "key bigint, place bigint, n_windows bigint"
+_RUNS = "key bigint, place bigint, n_windows int, fingerprint int"
 _WINDOWS = "key bigint, place bigint"
-_RUNS = "block bigint, first bigint, n_windows bigint"
+_PASSAGES = "block bigint, first bigint, n_windows bigint"
 
 
 class Blocks:
@@ -72,40 +72,45 @@ class Blocks:
 
         The ``passage`` has single spaces between its words, and all its windows first occur in ``source_id``.
         """
-        wanted = self._repeated_runs(self._suspects())
+        wanted = self._repeated_passages(self._runs_with_shared_anchors())
         longest = wanted.groupBy("first").agg(F.max("n_words").alias("n_words")).withColumn("block", _block_of("first"))
         schema = StructType.fromDDL("first bigint, words string").add("source_id", self.id_type)
         spelled = self._workspace.store(self.beside(longest, _spell, schema), "passages")
         passage = F.call_function("substring_index", F.col("words"), F.lit(" "), F.col("n_words").cast("int"))
         return lookup(wanted, spelled, ["first"], "inner").select("block", "source_id", passage.alias("passage"))
 
-    def _suspects(self) -> DataFrame:
-        """The runs of windows whose anchor occurs somewhere else too."""
+    def _runs_with_shared_anchors(self) -> DataFrame:
+        """Each with the ``first`` place of its anchor, and whether it is ``confirmed`` to repeat the run there."""
+        fingerprint = F.col("fingerprint")
         with Workspace() as scratch:
-            anchors = map_batches(self._rows.select("start", "text"), partial(_anchors, self.window), _ANCHORS)
-            anchors = scratch.store(anchors, "anchors")
-            shared = anchors.join(scratch.store(_first_places(anchors), "shared"), "key", "left_semi")
-            return self._workspace.store(shared.select("place", "n_windows"), "suspects")
-
-    def _repeated_runs(self, suspects: DataFrame) -> DataFrame:
+            runs = map_batches(self._rows.select("start", "text"), partial(_anchored_runs, self.window), _RUNS)
+            runs = scratch.store(runs, "runs")
+            alike = (F.min(fingerprint) == F.max(fingerprint)).alias("all_alike")
+            firsts = scratch.store(_first_places(runs, F.min_by(fingerprint, "place").alias("model"), alike), "anchors")
+            is_later = F.col("first") < F.col("place")
+            confirmed = (is_later & (fingerprint == F.col("model"))).alias("confirmed")
+            shared = runs.join(firsts, "key").where(is_later | ~F.col("all_alike"))
+            return self._workspace.store(shared.select("place", "first", "n_windows", confirmed), "shared")
+
+    def _repeated_passages(self, runs: DataFrame) -> DataFrame:
         """Per ``block``, the ``first`` place and ``n_words`` of the passages that it repeats."""
         with Workspace() as scratch:
-            fingerprints = partial(_fingerprints, self.window)
-            windows = self.beside(suspects.withColumn("block", _block_of("place")), fingerprints, _WINDOWS)
-            windows = scratch.store(windows, "windows")
-            repeats = windows.join(scratch.store(_first_places(windows), "firsts"), "key").where("first < place")
-            by_block = repeats.select(_block_of("place").alias("block"), "place", "first").groupBy("block")
+            doubtful = runs.where("NOT confirmed").withColumn("block", _block_of("place"))
+            windows = scratch.store(self.beside(doubtful, partial(_single_windows, self.window), _WINDOWS), "windows")
+            singles = windows.join(scratch.store(_first_places(windows), "firsts"), "key").where("first < place")
+            repeats = runs.where("confirmed").drop("confirmed").union(singles.select("place", "first", F.lit(1)))
+            passages = repeats.withColumn("block", _block_of("place")).groupBy("block").applyInArrow(_chain, _PASSAGES)
             n_words = (F.col("n_windows") + self.window - 1).alias("n_words")
-            return self._workspace.store(by_block.applyInArrow(_runs, _RUNS).select("block", "first", n_words), "runs")
+            return self._workspace.store(passages.select("block", "first", n_words), "wanted")
 
 
 def _block_of(place: str) -> Column:
     return F.shiftright(place, _INDEX_BITS)
 
 
-def _first_places(marks: DataFrame) -> DataFrame:
+def _first_places(marks: DataFrame, *more: Column) -> DataFrame:
     """The ``first`` place of each key that has several. A hot key shrinks to one row in each task."""
-    places = marks.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("places"))
+    places = marks.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("places"), *more)
     return places.where(F.col("places") > 1).drop("places")
 
 
@@ -114,53 +119,71 @@ def _number_blocks(block_bytes: int, numbers_per_task: int, batches: Batches) ->
     for batch in batches:
         for part in text_slices(batch["text"], block_bytes):
             rows = batch[part]
-            lengths = np.array([len(text.split()) for text in raw_texts(rows)])
-            starts = (block << _INDEX_BITS) + offsets(lengths)[:-1]
+            most_words = pc.binary_length(rows["text"]).fill_null(0).to_numpy() // 2 + 1
+            starts = (block << _INDEX_BITS) + offsets(most_words)[:-1]
             yield rows.append_column("block", pa.repeat(block, len(rows))).append_column("start", pa.array(starts))
             block += 1
 
 
-def raw_texts(rows: pa.Table | pa.RecordBatch) -> list[bytes]:
-    """The texts as bytes, which ``split`` at ASCII white space only. A null text is empty."""
-    return rows["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-
-
-def _sequence_hashes(words: Words, length: int) -> np.ndarray:
-    """For each word, a hash of the ``length`` words that start with it, where its text has that many left."""
-    return ngram_hashes(hash_words(words.vocabulary)[words.codes], words.lengths, length)[length - 1 :].view(np.int64)
+def _hashed_windows(words: Words, indexes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors and fingerprints of the windows that start at some words. Two sequences cover a window."""
+    length = (window + 1) // 2
+    sequences = ngram_hashes(hash_words(words.vocabulary)[words.codes], words.lengths, length)[length - 1 :]
+    n_starts = max(len(words.codes) - window + 1, 0)
+    anchors = reduce(np.minimum, (sequences[shift:][:n_starts] for shift in range(window - length + 1)))
+    opening = sequences[indexes]
+    scramble(opening)
+    return anchors[indexes], opening + sequences[indexes + (window - length)]
 
 
-def _anchors(window: int, batches: Batches) -> Batches:
-    anchor_words = (window + 1) // 2
+def _anchored_runs(window: int, batches: Batches) -> Batches:
     for batch in batches:
         for part in text_slices(batch["text"]):
             words = Words.of(batch["text"][part])
             n_windows = np.maximum(words.lengths - window + 1, 0)
-            firsts, hashes = ranges(offsets(words.lengths)[:-1], n_windows), _sequence_hashes(words, anchor_words)
-            anchors = reduce(np.minimum, (hashes[shift:][firsts] for shift in range(window - anchor_words + 1)))
+            anchors, fingerprints = _hashed_windows(words, ranges(offsets(words.lengths)[:-1], n_windows), window)
             places = ranges(batch["start"][part].to_numpy(), n_windows)
             opens = run_starts(anchors) | run_starts(places - np.arange(len(places)))
-            yield pa.record_batch({"key": anchors[opens], "place": places[opens], "n_windows": run_lengths(opens)})
+            firsts, lengths = np.flatnonzero(opens), run_lengths(opens)
+
+            fingerprints += ranges(np.zeros_like(lengths), lengths).view(np.uint64)
+            scramble(fingerprints)
+            yield pa.record_batch(
+                {
+                    "key": anchors[firsts].view(np.int64),
+                    "place": places[firsts],
+                    "n_windows": lengths.astype(np.int32),
+                    "fingerprint": np.add.reduceat(fingerprints, firsts).astype(np.int32),
+                }
+            )
+
+
+def _locate(rows: pa.Table, places: np.ndarray) -> tuple[np.ndarray, Words, np.ndarray]:
+    """The row of each place, the words of just those rows, and each place's index among them."""
+    starts = rows["start"].to_numpy()
+    holders = np.searchsorted(starts, places, "right") - 1
+    used, which = np.unique(holders, return_inverse=True)
+    words = Words.of(rows["text"].take(used).combine_chunks())
+    return holders, words, offsets(words.lengths)[which] + places - starts[holders]
 
 
-def _fingerprints(window: int, rows: pa.Table, suspects: pa.Table) -> pa.Table:
-    places = np.sort(ranges(suspects["place"].to_numpy(), suspects["n_windows"].to_numpy()))
-    hashes = _sequence_hashes(Words.of(rows["text"].combine_chunks()), window)
-    return pa.table({"key": hashes[places & _INDEX_MASK], "place": places})
+def _single_windows(window: int, rows: pa.Table, runs: pa.Table) -> pa.Table:
+    places = np.sort(ranges(runs["place"].to_numpy(), runs["n_windows"].to_numpy()))
+    _, words, indexes = _locate(rows, places)
+    return pa.table({"key": _hashed_windows(words, indexes, window)[1].view(np.int64), "place": places})
 
 
-def _runs(repeats: pa.Table) -> pa.Table:
+def _chain(repeats: pa.Table) -> pa.Table:
     """Merge the windows that follow each other both here and where they first occur."""
     repeats = repeats.sort_by("place")
-    places, firsts, steps = repeats["place"].to_numpy(), repeats["first"].to_numpy(), np.arange(len(repeats))
+    places, firsts = (ranges(repeats[name].to_numpy(), repeats["n_windows"].to_numpy()) for name in ("place", "first"))
+    steps = np.arange(len(places))
     opens = run_starts(places - steps) | run_starts(firsts - steps) | (firsts % _PASSAGE_WINDOWS == 0)
     firsts, n_windows = np.unique(np.stack([firsts[opens], run_lengths(opens)]), axis=1)
-    return pa.table({"block": repeats["block"][: len(firsts)], "first": firsts, "n_windows": n_windows})
+    return pa.table({"block": pa.repeat(repeats["block"][0], len(firsts)), "first": firsts, "n_windows": n_windows})
 
 
 def _spell(rows: pa.Table, wanted: pa.Table) -> pa.Table:
-    words = Words.of(rows["text"].combine_chunks())
-    indexes, lengths = wanted["first"].to_numpy() & _INDEX_MASK, wanted["n_words"].to_numpy()
-    spelled = list_array(words.vocabulary.take(words.codes[ranges(indexes, lengths)]), lengths)
-    sources = rows["id"].take(np.searchsorted(offsets(words.lengths), indexes, "right") - 1)
-    return pa.table({"first": wanted["first"], "words": pc.binary_join(spelled, " "), "source_id": sources})
+    (holders, words, indexes), lengths = _locate(rows, wanted["first"].to_numpy()), wanted["n_words"].to_numpy()
+    spelled = pc.binary_join(list_array(words.vocabulary.take(words.codes[ranges(indexes, lengths)]), lengths), " ")
+    return pa.table({"first": wanted["first"], "words": spelled, "source_id": rows["id"].take(holders)})

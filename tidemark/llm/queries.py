@@ -122,5 +122,5 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in thirteen that an earlier one holds too, and a digest of the others."""
     cleaned = SubstringDedup(window=13).apply(read_table(spark, data_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

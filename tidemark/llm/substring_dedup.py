@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.llm.arrays import text_slices
-from tidemark.llm.passages import Blocks, raw_texts
+from tidemark.llm.passages import Blocks
 from tidemark.llm.runtime import Workspace, store
 
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -74,7 +74,8 @@ class SubstringDedup:
 
 
 def _clean_block(automaton_bytes: int, schema: pa.Schema, rows: pa.Table, passages: pa.Table) -> pa.Table:
-    ids, texts = rows["id"].to_pylist(), raw_texts(rows)
+    # Unlike strings, bytes split at ASCII white space only.
+    ids, texts = rows["id"].to_pylist(), rows["text"].cast(pa.binary()).fill_null(b"").to_pylist()
     lines = [_framed(text.split()) for text in texts]
     found: list[list[_Span]] = [[] for _ in texts]
     for automaton in _automata(passages, automaton_bytes):

@@ -59,12 +59,12 @@ def ngram_hashes(hashes: np.ndarray, lengths: np.ndarray, order: int) -> np.ndar
     for _ in range(order - 1):
         result = np.roll(result, 1)
         result[firsts] = 0
-        _scramble(result)
+        scramble(result)
         result += hashes
     return result
 
 
-def _scramble(values: np.ndarray) -> None:
+def scramble(values: np.ndarray) -> None:
     """One step of SplitMix64, in place, with its published constants."""
     values += np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
