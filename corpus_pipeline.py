@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of tables, and works on what the stage before
 it kept. All but the last return rows of ``docs`` unchanged, extra columns included. Null texts count as empty, null
-or repeated ids are allowed, and an empty table passes through as an empty table.
+or repeated ids are allowed, very long texts are processed whole, and an empty table passes through as an empty table.
 """
 
 from __future__ import annotations
