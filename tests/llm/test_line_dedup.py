@@ -1,26 +1,30 @@
 """Line deduplication against the full edit distance of all pairs. All lines are made up."""
 
+import math
 import random
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import plan_of
 from tests.llm.corpora import bag, documents, words_of
-from tidemark.llm import line_dedup, long_lines
+from tidemark.llm import prefilter, runtime
+from tidemark.llm.edit_bound import EditBound
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.line_dedup import LineDedup
 
 
 def levenshtein(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for i, left in enumerate(a, 1):
-        above, row = row, [i]
-        for j, right in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (left != right)))
-    return row[-1]
+    """The whole table, row by row."""
+    columns, steps = np.array(list(map(ord, b))), np.arange(len(b) + 1)
+    row = steps
+    for number, character in enumerate(a, 1):
+        from_above = np.minimum(row[1:] + 1, row[:-1] + (columns != ord(character)))
+        row = np.minimum.accumulate(np.append(number, from_above) - steps) + steps
+    return int(row[-1])
 
 
 def edited(rng: random.Random, line: str, edits: int) -> str:
@@ -39,8 +43,24 @@ def crowded_documents(seed: int) -> list[tuple[int, str]]:
 
 
 def match(dedup: LineDedup, a: str, b: str) -> bool:
-    comparable = min(len(a), len(b)) >= dedup.min_chars and abs(len(a) - len(b)) <= dedup.max_edits
-    return bool(words_of(a) and words_of(b)) and (a == b or comparable and levenshtein(a, b) <= dedup.max_edits)
+    longer, bound = max(len(a), len(b)), dedup.bound
+    edits = max(min(bound.max_edits, longer // bound.chars_per_edit), longer * bound.percent // 100)
+    return bool(words_of(a) and words_of(b)) and abs(len(a) - len(b)) <= edits and levenshtein(a, b) <= edits
+
+
+@pytest.fixture
+def verified_pairs(monkeypatch) -> list[int]:
+    """The number of pairs in each table that goes to verification."""
+    counts, store = [], runtime.Workspace.store
+
+    def counting(workspace, rows, purpose):
+        stored = store(workspace, rows, purpose)
+        if purpose == "pairs":
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(runtime.Workspace, "store", counting)
+    return counts
 
 
 @pytest.mark.parametrize("bound", [0, 1, 2, 5])
@@ -58,8 +78,25 @@ def test_the_banded_distance_is_the_full_one_up_to_its_bound(spark, bound):
         assert distance == (full if full <= bound else None) and (passes or full > bound)
 
 
+def test_bands_of_several_words_give_the_full_distance_right_up_to_the_bound(spark):
+    rng, cases = random.Random(0), []
+    for length in [61, 62, 63, 124, 125, *rng.choices(range(900), k=70)]:
+        stem = "".join(rng.choices(rng.choice(["ab", "abcdefgh é😀"]), k=length))
+        cut = rng.choice([0, 0, 3, 70, 140])
+        moved = rng.choice([stem[cut:] + stem[:cut], stem[cut:], stem[: length // 2] + "z" * cut + stem[length // 2 :]])
+        pair = rng.sample([f"<{stem}>", edited(rng, moved, rng.choice([0, 5, 40, 100, 300]))], 2)
+        full = levenshtein(*pair)
+        cases += [(*pair, bound, full if full <= bound else None) for bound in (full - 1, full, full + 1, 3 * full)]
+    table = frame(spark, "a string, b string, bound int, expected int", [*cases, (None, "a", 5, None)]).repartition(4)
+    found = table.select("expected", bounded_edit_distance(table.a, table.b, table.bound).alias("distance")).collect()
+    assert [row.distance for row in found] == [row.expected for row in found]
+
+
 def test_exactly_the_lines_with_an_earlier_match_go(spark):
-    rows, dedup = crowded_documents(0), LineDedup()
+    rng, dedup = random.Random(3), LineDedup()
+    stems = ["".join(rng.choices("abcdef é😀", k=length)) for length in (57, 80, 130, 250, 400, 640, 1000)]
+    longer = [edited(rng, stem, rng.randrange(len(stem) // 16 + 2)) for stem in stems * 6]
+    rows = crowded_documents(0) + [(100 - number, "\n".join(longer[number::10])) for number in range(10)]
     lines = {(doc_id, at): line for doc_id, text in rows for at, line in enumerate(text.split("\n"))}
     going = {later for earlier, later in combinations(sorted(lines), 2) if match(dedup, lines[earlier], lines[later])}
 
@@ -67,7 +104,7 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark):
     assert "Python" not in plan_of(result)
     found = result.collect()
     assert {(row.doc_id, each.line_no) for row in found for each in row.removed} == going
-    assert {each.distance for row in found for each in row.removed} == {0, 1, 2}
+    assert {each.distance for row in found for each in row.removed} > {0, 1, 2}
     for row in found:
         places = [(row.doc_id, at) for at in range(row.n_lines)]
         assert row.text == "\n".join(lines[place] for place in places if place not in going)
@@ -77,35 +114,21 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark):
 
 
 def test_the_edit_join_finds_every_pair(spark):
-    rows, dedup = crowded_documents(1), LineDedup(max_edits=3, min_chars=4)
+    rows, dedup = crowded_documents(1), LineDedup(EditBound(max_edits=3, chars_per_edit=2))
     in_order = dict.fromkeys(line for _, text in sorted(rows) for line in text.split("\n"))
     expected = [(b, a, levenshtein(a, b)) for a, b in combinations(in_order, 2) if match(dedup, a, b)]
     assert bag(dedup.links(documents(spark, rows))) == bag(expected)
 
 
-def test_splitting_the_buckets_of_a_template_spares_most_pairs_and_loses_none(spark, monkeypatch):
+def test_splitting_the_buckets_of_a_template_spares_most_pairs_and_loses_none(spark, verified_pairs):
     rng = random.Random(4)
     templates = ["{} was filled into the same long sentence", "Überall the same: {} and the same again here"]
     lines = [rng.choice(templates).format("".join(rng.choices("abcé😀", k=10))) for _ in range(700)]
     lines = list(dict.fromkeys(lines + [edited(rng, rng.choice(lines), rng.randrange(1, 4)) for _ in range(500)]))
-    meetings, split = [], line_dedup.split_crowded
-
-    def counting(workspace, entries, *rest):
-        finer = split(workspace, entries, *rest)
-        for each in (entries, finer):
-            buckets = each.groupBy("key").agg(F.expr("count_if(probes) * count_if(NOT probes) AS pairs"))
-            meetings.append(buckets.agg(F.sum("pairs")).first()[0])
-        return finer
-
-    monkeypatch.setattr(line_dedup, "split_crowded", counting)
     docs = documents(spark, enumerate(lines))
     found = LineDedup(crowd_lines=20).links(docs)
-
-    texts = docs.select("doc_id", "text")
-    pairs = texts.toDF("a", "line").join(texts.toDF("b", "earlier_line"), F.expr("b < a"))
-    distances = pairs.select("line", "earlier_line", F.levenshtein("line", "earlier_line", 2).alias("distance"))
-    assert bag(found) == bag(distances.where("distance >= 0")) and found.count() > 300
-    assert meetings[1] < meetings[0] / 4
+    assert bag(found) == bag(pairs_within_bound(docs, 5)) and found.count() > 300
+    assert sum(verified_pairs) < math.comb(len(lines), 2) / 50
 
 
 def test_lines_that_only_match_within_a_split_bucket_go(spark):
@@ -149,38 +172,41 @@ def test_the_bound_is_a_twentieth_of_the_longer_line_at_any_length(spark):
 
 @pytest.mark.parametrize("percent", [0, 5, 20])
 def test_the_edit_join_finds_every_pair_across_ranges_of_lengths(spark, monkeypatch, percent):
-    monkeypatch.setattr(long_lines, "_RANGE_SEGMENTS", 130 * percent)
+    monkeypatch.setattr(prefilter, "CAPACITY", 300 + 100 * percent)
     rng = random.Random(percent)
     stems = ["".join(rng.choices("ab cé😀", k=length)) for length in (24, 55, 57, 60, 72, 102, 162)] + ["ab" * 50]
     lines = dict.fromkeys(edited(rng, stem, rng.randrange(len(stem) // 12 + 1)) for stem in stems * 30)
     docs = documents(spark, enumerate(lines))
-    found = LineDedup(edit_percent=percent).links(docs)
+    found = LineDedup(EditBound(percent)).links(docs)
     assert bag(found) == bag(pairs_within_bound(docs, percent)) and found.count() > 100
 
 
-def test_cutting_long_lines_with_a_shared_passage_again_spares_most_pairs_and_loses_none(spark, monkeypatch):
+def test_cutting_long_lines_with_a_shared_passage_again_spares_most_pairs_and_loses_none(spark, verified_pairs):
     rng = random.Random(9)
     passage = prose(rng, 7)
     lines = [" ".join(passage + prose(rng, 13)) for _ in range(120)]
     lines = dict.fromkeys(lines + [edited(rng, rng.choice(lines), rng.randrange(3, 11)) for _ in range(80)])
-    meetings, recut = [], long_lines.LongLines._recut_crowded
-
-    def counting(self, workspace, entries, lines):
-        finer = recut(self, workspace, entries, lines)
-        meetings.extend(long_lines._sizes(each).agg(F.sum("pairs")).first()[0] for each in (entries, finer))
-        return finer
-
-    monkeypatch.setattr(long_lines.LongLines, "_recut_crowded", counting)
     docs = documents(spark, enumerate(lines))
     found = LineDedup(crowd_lines=1).links(docs)
     assert bag(found) == bag(pairs_within_bound(docs, 5)) and found.count() > 30
-    assert meetings[1] < meetings[0] / 4
+    assert sum(verified_pairs) < math.comb(len(lines), 2) / 20
+
+
+def test_twice_the_lines_of_one_notice_give_about_twice_the_pairs(spark, verified_pairs):
+    rng, notice, totals = random.Random(5), "This site uses cookies to improve your visit. Your reference is", []
+    for count in (500, 1000):
+        lines = [f"{notice} {rng.getrandbits(128):032x}" for _ in range(count)]
+        copies = [line[:-20] + "__" + line[-19:] for line in lines[::5]]
+        result = LineDedup().apply(documents(spark, enumerate(lines + copies)))
+        assert bag(result.select("doc_id", "text")) == bag(enumerate(lines + [""] * len(copies)))
+        totals.append(sum(verified_pairs) - sum(totals))
+    assert totals[1] < 2.5 * totals[0] and totals[1] < 3000
 
 
 def test_odd_rows(spark):
     long_line = "".join(random.Random(0).choices("abcdefg ", k=200_000))
     rows = [(1, None), (2, ""), (3, "\n \n\n"), (4, "twice\ntwice"), (4, "twice\ntwice"), (None, "twice\ntwicE")]
-    rows += [(5, long_line), (6, f"x{long_line[:-1]}y\nrest")]
+    rows += [(5, long_line), (6, f"x{edited(random.Random(1), long_line, 30)}y\nrest")]
     result = LineDedup().apply(documents(spark, rows)).drop("removed")
     assert bag(result) == bag(
         [(1, None, 0, 0), (2, "", 1, 0), (3, "\n \n\n", 4, 0), (4, "twice", 2, 1), (4, "twice", 2, 1)]

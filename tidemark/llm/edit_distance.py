@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The band and the carry of an addition on it must fit into a signed 64-bit integer.
-MAX_EDITS = 30
+# So many rows, and the carry of an addition on them, fit into a signed 64-bit integer.
+_WORD_ROWS = 62
+_ALL_ROWS = (1 << _WORD_ROWS) - 1
 
-# From this length on, a narrow band is tried before a wide one, which then costs far more.
-_NARROW_FIRST_CHARS = 10_000
-_NARROW_EDITS = 4
+# A row of the distance table is kept as the text of its steps from one column to the next.
+_RISE, _FALL, _LEVEL = "+", "-", "="
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,68 +32,132 @@ def bigram_parity(text: Column) -> Column:
     return let(F.split(text, ""), flip)
 
 
-def may_be_within(parity: Column, other: Column, max_edits: int) -> Column:
+def may_be_within(parity: Column, other: Column, bound: Column | int) -> Column:
     """False only for texts that are further apart: an edit removes at most two pairs and adds at most two."""
-    return F.bit_count(parity.bitwiseXOR(other)) <= 4 * max_edits
+    return F.bit_count(parity.bitwiseXOR(other)) <= 4 * F.lit(bound)
 
 
-def bounded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
-    """The Levenshtein distance if it is at most ``max_edits``; null if it is more or a text is null."""
-    if not 0 <= max_edits <= MAX_EDITS:
-        raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}")
+def bounded_edit_distance(left: Column, right: Column, bound: Column | int) -> Column:
+    """The Levenshtein distance if it is at most ``bound``, which may be of any size; else null, as for a null text.
+
+    What both texts begin and end with is set aside. The band starts one word wide and doubles until it holds the
+    distance or reaches the bound, so the work is the remaining length times the words that the distance needs.
+    """
+    bound = F.lit(bound)
+    doublings = F.ceil(F.log2(F.greatest(bound / _WORD_ROWS, F.lit(1)))).cast("int")
+    bands = F.transform(F.sequence(F.lit(0), doublings), lambda n: F.least(bound, (_WORD_ROWS * 2**n).cast("int")))
+
+    def widening(pair: Column) -> Column:
+        def attempt(found: Column, band: Column) -> Column:
+            return F.coalesce(found, _banded_distance(pair["rows"], pair["columns"], band))
+
+        return F.aggregate(bands, F.lit(None).cast("int"), attempt)
+
+    characters = _pair(F.split(left, ""), F.split(right, ""))
+    surplus = F.abs(F.length(left) - F.length(right))
+    distance = F.when((left == "") | (right == ""), surplus).otherwise(let(let(characters, _differing_parts), widening))
+    return F.when(surplus <= bound, distance)
+
+
+def _pair(rows: Column, columns: Column) -> Column:
+    return F.struct(rows.alias("rows"), columns.alias("columns"))
+
+
+def _differing_parts(pair: Column) -> Column:
+    """Both lists of characters, reversed, without their common start and end. Neither changes the distance."""
+
+    def without_start(lists: Column) -> Column:
+        rows, columns = lists["rows"], lists["columns"]
+        agreeing = F.array_append(F.zip_with(rows, columns, lambda a, b: a.eqNullSafe(b)), False)
+        first = F.array_position(agreeing, False).cast("int")
+        return let(first, lambda at: _pair(F.slice(rows, at, F.size(rows)), F.slice(columns, at, F.size(columns))))
+
+    ends_first = let(without_start(pair), lambda rest: _pair(F.reverse(rest["rows"]), F.reverse(rest["columns"])))
+    return let(ends_first, without_start)
 
-    # A shared first character changes no distance and makes an empty text no special case.
-    def characters(text: Column) -> Column:
-        return F.split(F.concat(F.lit("^"), text), "")
 
-    pair = F.struct(characters(left).alias("rows"), characters(right).alias("columns"))
-    distance = let(pair, lambda texts: _banded_distance(texts["rows"], texts["columns"], max_edits))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance)
+def _banded_distance(rows: Column, columns: Column, band: Column) -> Column:
+    """Myers's bit-parallel algorithm (1999), a word of rows at a time, over the diagonals that a distance of at most
+    ``band`` can touch (Ukkonen 1985).
 
+    A word hands its bottom row on to the next: the value in its first column, the ``corner``, and the ``steps`` from
+    there. The ``distance`` is read off the diagonal that ends in the last cell. It never falls, so it can stop the work.
+    """
+    surplus = F.size(columns) - F.size(rows)
+    spare = F.shiftright(band - F.abs(surplus), 1)
+    behind, ahead = spare + F.greatest(-surplus, F.lit(0)), spare + F.greatest(surplus, F.lit(0))
+
+    def edge(corner: Column, steps: Column, distance: Column) -> Column:
+        return F.struct(corner.alias("corner"), steps.alias("steps"), distance.alias("distance"))
+
+    def descend(above: Column, top: Column) -> Column:
+        height = F.least(F.size(rows) - top, F.lit(_WORD_ROWS))
+        first, next_first = (F.greatest(row - behind, F.lit(0)) for row in (top, top + height))
+        reached = F.slice(columns, first + 1, top + height + ahead - first)
+
+        def hand_on(steps: Column) -> Column:
+            def value_at(column: Column) -> Column:
+                taken = F.left(steps, column - first)
+                rise = F.octet_length(F.replace(taken, F.lit(_FALL))) - F.octet_length(F.replace(taken, F.lit(_RISE)))
+                return above["corner"] + height + rise
+
+            return edge(value_at(next_first), F.substr(steps, next_first - first + 1), value_at(diagonal))
+
+        diagonal = F.greatest(top + height + surplus, F.lit(0))
+        steps = let(F.slice(rows, top + 1, height), lambda word: _sweep(word, reached, above["steps"]))
+        return F.when(above["distance"] > band, above).otherwise(let(steps, hand_on))
 
-def wide_edit_distance(left: Column, right: Column, bound: Column) -> Column:
-    """As ``bounded_edit_distance``, for a ``bound`` of any size that may differ from row to row."""
-    worth_trying = (F.length(left) >= _NARROW_FIRST_CHARS) & (bound >= _NARROW_EDITS)
-    narrow = F.when(worth_trying, bounded_edit_distance(left, right, _NARROW_EDITS))
-    wide = let(F.call_function("levenshtein", left, right, bound), lambda found: F.when(found >= 0, found))
-    return F.coalesce(narrow, wide)
+    tops = F.array_remove(F.sequence(F.lit(0), F.size(rows), F.lit(_WORD_ROWS)), F.size(rows))
+    start = edge(F.lit(0), F.lit(""), F.abs(surplus))
+    return F.aggregate(tops, start, descend, lambda end: F.when(end["distance"] <= band, end["distance"]))
 
 
-def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
-    """Myers's bit-parallel algorithm in a diagonal band (Hyyrö 2003).
+def _sweep(word: Column, columns: Column, steps_above: Column) -> Column:
+    """The steps along a word's bottom row. Where the row above has none, outside the band, it rises.
 
-    Bit k stands for the row that lies k - ``max_edits`` below the current column's diagonal cell. ``up`` and
-    ``down`` mark the cells that are one more and one less than the cell above, and ``level`` those that equal their
-    diagonal neighbour. The distance is followed along the diagonal that ends in the last cell; it never falls.
+    In a column, bit i of ``up`` and ``down`` says that row i is one more or one less than the cell above it.
     """
-    width = 2 * max_edits + 1
-    band, above_first_row = (1 << width) - 1, (1 << max_edits) - 1
-    surplus = F.size(rows) - F.size(columns)
 
-    def either(*masks: Column) -> Column:
-        return reduce(lambda one, other: one.bitwiseOR(other), masks)
+    def positions(character: Column) -> Column:
+        return F.aggregate(F.reverse(word), _long(0), lambda bits, own: bits * 2 + (own == character).cast("bigint"))
+
+    def state(up: Column, down: Column, steps: Column) -> Column:
+        return F.struct(up.alias("up"), down.alias("down"), steps.alias("steps"))
+
+    def advance(before: Column, column: Column) -> Column:
+        up, down, equal = before["up"], before["down"], column["equal"]
+        entering = _either(equal, column["falls"])
+
+        def given(level: Column) -> Column:
+            rises, falls = _either(down, _neither(level, up)), up.bitwiseAND(level)
+            last = F.size(word) - 1
+            step = F.when(F.bit_get(rises, last) == 1, _RISE).when(F.bit_get(falls, last) == 1, _FALL).otherwise(_LEVEL)
+            rises, falls = F.shiftleft(rises, 1) + column["rises"], F.shiftleft(falls, 1) + column["falls"]
+            new_up = _either(falls, _neither(equal, down, rises)).bitwiseAND(_ALL_ROWS)
+            return state(new_up, rises.bitwiseAND(_either(equal, down)), F.concat(before["steps"], step))
+
+        return let(_either((entering.bitwiseAND(up) + up).bitwiseXOR(up), entering), given)
+
+    def with_matches(matches: Column) -> Column:
+        def prepared(character: Column, above: Column) -> Column:
+            return F.struct(
+                F.coalesce(F.try_element_at(matches, character), _long(0)).alias("equal"),
+                F.when((above == _FALL) | (above == _LEVEL), 0).otherwise(_long(1)).alias("rises"),
+                F.when(above == _FALL, 1).otherwise(_long(0)).alias("falls"),
+            )
 
-    def neither(*masks: Column) -> Column:
-        return either(*masks).bitwiseXOR(_long(band))
+        return F.zip_with(columns, F.split(steps_above, ""), prepared)
 
-    def state(up: Column, down: Column, distance: Column, column: Column) -> Column:
-        return F.struct(up.alias("up"), down.alias("down"), distance.alias("distance"), column.alias("column"))
+    matches = let(F.array_distinct(word), lambda alphabet: F.map_from_arrays(alphabet, F.transform(alphabet, positions)))
+    return F.aggregate(let(matches, with_matches), state(_long(_ALL_ROWS), _long(0), F.lit("")), advance)["steps"]
 
-    def advance(before: Column, character: Column) -> Column:
-        up, down = before["up"], before["down"]
-        equal = [F.get(rows, before["column"] + (bit - max_edits)) == character for bit in range(width)]
-        matches = either(*(F.when(equal[bit], _long(1 << bit)).otherwise(_long(0)) for bit in range(width)))
-        level = let(matches, lambda m: either((m.bitwiseAND(up) + up).bitwiseXOR(up), m, down).bitwiseAND(_long(band)))
 
-        def following(level: Column) -> Column:
-            rises, falls, moved = either(down, neither(level, up)), level.bitwiseAND(up), F.shiftright(level, 1)
-            distance = before["distance"] + 1 - F.bit_get(level, surplus + max_edits)
-            return state(either(falls, neither(moved, rises)), moved.bitwiseAND(rises), distance, before["column"] + 1)
+def _either(*masks: Column) -> Column:
+    return reduce(lambda one, other: one.bitwiseOR(other), masks)
 
-        return F.when(before["distance"] > max_edits, before).otherwise(let(level, following))
 
-    start = state(_long(band ^ above_first_row), _long(above_first_row), F.abs(surplus), F.lit(0))
-    return F.aggregate(columns, start, advance, lambda end: F.when(end["distance"] <= max_edits, end["distance"]))
+def _neither(*masks: Column) -> Column:
+    return _either(*masks).bitwiseXOR(_ALL_ROWS)
 
 
 def _long(value: int) -> Column:

@@ -1,61 +1,49 @@
 """Removing lines that repeat an earlier line up to a small share of edits, in Spark functions only.
 
-The edit join partitions lines into segments (Li, Deng, Wang and Feng 2011). Cut a line into one more segment than
-the edits allowed, and any near copy holds one of them unchanged, close to where it was. Lines are indexed by their
-length, segment number and segment. Each line probes the indexes of the lengths up to its own with the few
-substrings that could be such a segment, and pairs that meet are verified by their banded edit distance.
-Lines that are long enough for their bound to grow are indexed and probed as ``long_lines`` describes.
-
-Equal lines are reduced to one first. Only hashes go through the large join; texts are fetched for its hits.
-A bucket that many different lines share is split by further segments before any of its pairs is formed.
+Equal lines are reduced to one first. Different lines then meet in the buckets of ``segment_index``, and every pair
+that meets is verified by the banded bit-parallel distance of ``edit_distance``. Only hashes and numbers go through the
+large joins; texts are fetched for the pairs.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.crowded_buckets import split_crowded
-from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, let, may_be_within, wide_edit_distance
+from tidemark.llm.edit_bound import EditBound
+from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, let, may_be_within
 from tidemark.llm.identity import document_key
-from tidemark.llm.long_lines import LongLines
 from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Workspace, store
+from tidemark.llm.segment_index import SegmentIndex
 from tidemark.llm.words import WORD_PATTERN
 from tidemark.operators.joins import lookup
 
 # Lines count as equal if they agree in these 128 bits of hash.
 _FINGERPRINT = ["hash", "second_hash"]
 
-_ENTRY_FIELDS = ["place", "number", "length", "parity", "first", "last"]
-_BEYOND_ANY_LENGTH = 1 << 31
+_ENTRY_FIELDS = ["number", "length", "parity", "first", "last"]
+
+# Beyond so many edits, 64 bits of parity rule out hardly any pair and are not computed.
+_PARITY_EDITS = 9
+
+# In a bucket of so few lines, trying the earliest first would save nothing.
+_FEW_LINES = 3
 
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Two lines match if they are equal, or if both have ``min_chars`` and lie within their bound of edits.
-
-    The bound is ``edit_percent`` of the longer line's length, rounded down, or ``max_edits`` if that is more. It has
-    no upper limit. An ``edit_percent`` of 0 allows ``max_edits`` at every length.
+    """Two lines match if their edit distance is within the ``bound``, at any length.
 
-    Shorter lines must be equal, because a few edits turn one of them into something else. Lines end at a line feed,
-    are numbered from 0 and ordered by document id, null last, and then by number. Blank lines match nothing.
-    Buckets of more than ``crowd_lines`` are split, which has no effect on which lines match or go.
+    Lines end at a line feed, are numbered from 0 and ordered by document id, null last, and then by number. Blank
+    lines match nothing. The lines of a bucket that would give each more than ``crowd_lines`` partners are indexed
+    anew, which has no effect on which lines match or go.
     """
 
-    max_edits: int = 2
-    min_chars: int = 12
-    crowd_lines: int = 4096
-    edit_percent: int = 5
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits < self.min_chars:
-            raise ValueError("max_edits must not be negative and must be less than min_chars")
-        if self.edit_percent not in range(50):
-            raise ValueError("edit_percent must be a whole number from 0 to 49")
+    bound: EditBound = EditBound()
+    crowd_lines: int = 128
 
     def apply(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Remove every line that matches an earlier one. No two lines that stay match each other.
@@ -65,7 +53,7 @@ class LineDedup:
 
         A null text stays null and has no lines. Rows with the same id are ordered by a hash of their texts; rows
         equal in both are one document and get the same result. Other columns are ignored, and an empty table gives
-        an empty result.
+        an empty result. A very long line is read whole, at a cost of its length times its distance to those it meets.
         """
         texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
         with Workspace() as workspace:
@@ -90,45 +78,11 @@ class LineDedup:
         """The whole edit join: every two different lines that match, as ``line``, ``earlier_line``, ``distance``."""
         texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
         with Workspace() as workspace:
-            lines = workspace.store(self._distinct_lines(texts), "lines")
-            entries = self._entries(workspace, lines)
-            matches = self._matches(workspace, lines, entries, entries)
+            suspects, entries = self._meetings(workspace, workspace.store(self._distinct_lines(texts), "lines"))
+            entries = self._without_crowds(workspace, suspects, entries, settled=suspects.limit(0))
+            matches = self._matches(workspace, suspects, entries, entries)
             return store(matches.select("line", "earlier_line", "distance"), "line-links")
 
-    @property
-    def _long_from(self) -> int:
-        """The least length at which a line may differ from a longer one by more than ``max_edits``."""
-        if not self.edit_percent:
-            return _BEYOND_ANY_LENGTH
-        return max(math.ceil((self.max_edits + 1) * (100 - self.edit_percent) / self.edit_percent), self.min_chars)
-
-    def _bound(self) -> Column:
-        longer = F.greatest("length", "earlier_length").cast("bigint")
-        return F.greatest((longer * self.edit_percent / 100).cast("int"), F.lit(self.max_edits))
-
-    def _key(self, shorter_by: int, segment: int, shift: int) -> Column:
-        """Hashes the substring of ``line`` that lies ``shift`` off a segment of a line so much shorter."""
-        length = F.col("length") - shorter_by
-        start, stop = ((length * float(cut) / (self.max_edits + 1)).cast("int") for cut in (segment, segment + 1))
-        cuts = [F.col(form).substr(start + (shift + 1), stop - start).cast("binary") for form in ("ascii", "line")]
-        return F.xxhash64(length, F.lit(segment), F.coalesce(*cuts))
-
-    def _keys(self) -> Column:
-        """The keys that a line probes with. The first, one per segment, are those under which it is indexed.
-
-        Some segment i survives with at most i edits before it and ``max_edits`` - i after it, which bounds how far
-        it can have moved from either end.
-        """
-        edits = self.max_edits
-        choices = [
-            (shorter_by, segment, shift)
-            for shorter_by in range(edits + 1)
-            for segment in range(edits + 1)
-            for shift in range(-segment, segment + 1)
-            if abs(shorter_by - shift) <= edits - segment
-        ]
-        return F.array(*(self._key(*choice) for choice in sorted(choices, key=lambda each: (each[0], abs(each[2])))))
-
     def _distinct_lines(self, texts: DataFrame) -> DataFrame:
         filled = _occurrences(texts).where(F.col("line").rlike(WORD_PATTERN)).withColumn("length", F.length("line"))
 
@@ -138,61 +92,55 @@ class LineDedup:
         )
         return lines.withColumn("number", F.monotonically_increasing_id())
 
-    def _short_entries(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
-        """The entries by which two lines meet if the shorter allows no more than ``max_edits``."""
-        lines = lines.where(F.col("length").between(self.min_chars, self._long_from + self.max_edits - 1))
-
-        # Cutting a string walks over its characters. Where each is one byte, the bytes can be cut directly.
-        as_ascii = F.when(F.octet_length("line") == F.col("length"), F.col("line").cast("binary"))
-        keyed = lines.withColumn("ascii", as_ascii).select("number", self._keys().alias("keys"))
-        keyed = workspace.store(keyed, "keys")
-        index = keyed.select("number", F.explode(F.slice("keys", 1, self.max_edits + 1)).alias("bucket"))
-        probes = keyed.select("number", F.posexplode("keys").alias("probe", "key"))
-        buckets = index.groupBy("bucket").agg(F.when(F.count("*") == 1, F.min("number")).alias("alone"))
-
-        # As in ``lookup``, a join key of its own lets Spark split a hot one. A single integer is also radix-sorted.
-        same_key = F.bitwise_not("key") == F.bitwise_not("bucket")
-        hits = probes.join(buckets, same_key & ~F.col("alone").eqNullSafe(F.col("number")))
-
-        # Lines that share a bucket each hit it with their own segment. One that is alone is named by its hits.
-        indexed = F.when(F.col("probe") <= self.max_edits, F.col("number")).otherwise(F.col("alone"))
-        sides = [F.struct(F.col("number"), F.lit(True)), F.struct(indexed.alias("number"), F.lit(False))]
-        entries = hits.select("key", F.inline(F.array(*sides)).alias("number", "probes")).dropna(subset="number")
-        met = entries.groupBy("number").agg(F.collect_set(F.struct("key", "probes")).alias("entries"))
-        suspects = met.join(lines.select("number", "place", "length", "line"), "number")
-        suspects = workspace.store(suspects.withColumn("parity", bigram_parity(F.col("line"))), "suspects")
-        entries = suspects.select("number", "place", "length", "parity", F.inline("entries"))
-        return split_crowded(workspace, entries, suspects, self.max_edits, self.crowd_lines)
-
-    def _entries(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
-        """Where lines meet. Short ones bring their ``parity``, long ones the ``first`` and ``last`` place of a key."""
-        entries = self._short_entries(workspace, lines)
-        met = LongLines(self.edit_percent, self._long_from, self.crowd_lines).entries(workspace, lines)
-        placed = workspace.store(lookup(met, lines.select("number", "place", "length"), ["number"], "inner"), "met")
-        return entries.unionByName(placed, allowMissingColumns=True)
-
-    def _matches(self, workspace: Workspace, lines: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _meetings(self, workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines that meet any other, numbered anew in order of place, and their entries."""
+        with Workspace() as scratch:
+            entries = SegmentIndex(self.bound).entries(scratch, lines).withColumnRenamed("number", "former")
+            met = scratch.store(entries.select("former").distinct(), "met")
+            named = lines.select(F.col("number").alias("former"), "place", "length", "line")
+            ordered = scratch.store(likely_in(named, met, ["former"]), "unordered").orderBy("place")
+            parity = F.when(self.bound.edits(F.col("length")) <= _PARITY_EDITS, bigram_parity(F.col("line")))
+            suspects = ordered.withColumns({"number": F.monotonically_increasing_id(), "parity": parity})
+            suspects = workspace.store(suspects, "suspects")
+            described = entries.join(suspects.drop("place", "line"), "former").drop("former")
+            return suspects, workspace.store(described, "entries")
+
+    def _without_crowds(
+        self, workspace: Workspace, suspects: DataFrame, entries: DataFrame, settled: DataFrame
+    ) -> DataFrame:
+        """Replace the buckets in which the lines that are not ``settled`` would have too many pairs."""
+        is_open, indexed = F.isnull("settled"), F.col("indexed")
+        marked = entries.join(settled.select("number", F.lit(True).alias("settled")), "number", "left")
+        pairs = F.count_if(is_open & indexed).cast("double") * F.count("*")
+        pairs += F.count_if(is_open & ~indexed).cast("double") * F.count_if(indexed)
+        buckets = marked.groupBy("key").agg((pairs > self.crowd_lines * F.count("*")).alias("crowded"))
+        crowded = workspace.store(buckets.where("crowded").select("key"), "crowded")
+        if crowded.isEmpty():
+            return entries
+
+        members = entries.join(crowded, "key", "left_semi").select("number").distinct()
+        crowd = workspace.store(suspects.join(members, "number").select("number", "length", "parity", "line"), "crowd")
+        finer = SegmentIndex(self.bound).rarest_entries(workspace, crowd).join(crowd.drop("line"), "number")
+        return workspace.store(entries.join(crowded, "key", "left_anti").unionByName(finer), "entries")
+
+    def _matches(self, workspace: Workspace, suspects: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
         """The verified pairs in which a line of ``later`` probes or is probed by an earlier one of ``earlier``."""
-        earlier = earlier.withColumn("probes", ~F.col("probes")).withColumnsRenamed(
-            {name: f"earlier_{name}" for name in _ENTRY_FIELDS}
-        )
-        bound = self._bound()
+        partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("indexed"))))
+        earlier = earlier.withColumnsRenamed({name: f"earlier_{name}" for name in _ENTRY_FIELDS})
+        bound = self.bound.edits(F.greatest("length", "earlier_length"))
         moved_by = F.greatest(F.col("first") - F.col("earlier_last"), F.col("earlier_first") - F.col("last"))
-        close = F.coalesce(may_be_within(F.col("parity"), F.col("earlier_parity"), self.max_edits), moved_by <= bound)
-        plausible = close & (F.abs(F.col("length") - F.col("earlier_length")) <= bound)
-        pairs = lookup(later, earlier, ["key", "probes"], "inner", plausible & F.expr("earlier_place < place"))
-        pairs = pairs.select("number", "earlier_number", bound.alias("bound")).distinct()
-        pairs = workspace.store(pairs, "pairs")
-
-        wanted = pairs.select(F.explode(F.array("number", "earlier_number")).alias("number"))
-        spelled = workspace.store(likely_in(lines.select("number", "place", "line"), wanted, ["number"]), "spelled")
-        pairs = lookup(pairs, spelled, ["number"], "inner")
-        earlier_spelled = spelled.toDF("earlier_number", "earlier_place", "earlier_line")
-        pairs = lookup(pairs, earlier_spelled, ["earlier_number"], "inner")
+        plausible = (
+            (F.col("earlier_number") < F.col("number"))
+            & (F.greatest(moved_by, F.abs(F.col("length") - F.col("earlier_length"))) <= bound)
+            & F.coalesce(may_be_within(F.col("parity"), F.col("earlier_parity"), bound), F.lit(True))
+        )
+        pairs = lookup(later.withColumn("indexed", partners), earlier, ["key", "indexed"], "inner", plausible)
+        pairs = workspace.store(pairs.select("number", "earlier_number", bound.alias("bound")).distinct(), "pairs")
 
-        texts = F.col("line"), F.col("earlier_line")
-        narrow, wide = bounded_edit_distance(*texts, self.max_edits), wide_edit_distance(*texts, F.col("bound"))
-        distance = F.when(F.col("bound") == self.max_edits, narrow).otherwise(wide)
+        spelled = suspects.select("number", "place", "line")
+        earlier_spelled = spelled.toDF("earlier_number", "earlier_place", "earlier_line")
+        pairs = lookup(lookup(pairs, earlier_spelled, ["earlier_number"], "inner"), spelled, ["number"], "inner")
+        distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), F.col("bound"))
 
         # Exploding keeps Spark from computing the distance once more for the filter.
         return pairs.withColumn("distance", F.explode(F.array(distance))).where(F.col("distance").isNotNull())
@@ -200,20 +148,23 @@ class LineDedup:
     def _earlier_matches(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
         """The ``place`` of each line that has an earlier match, with the ``earlier_place`` and ``distance`` of one.
 
-        Every line first tries the earliest line of its buckets. That settles a crowd of near copies without
-        forming its pairs; only the lines still open are compared with the rest of their buckets.
+        Every line first tries the earliest line of each large bucket. That settles a crowd of near copies without
+        forming its pairs; only the lines still open are compared with all of their buckets.
         """
-        entries = self._entries(workspace, lines)
-        earliest = entries.groupBy("key", "probes").agg(F.min(F.struct(*_ENTRY_FIELDS)).alias("line"))
-        match = F.struct("earlier_place", "distance").alias("match")
+        suspects, entries = self._meetings(workspace, lines)
+
+        def one_match(later: DataFrame, earlier: DataFrame) -> DataFrame:
+            found = self._matches(workspace, suspects, later, earlier).groupBy("number", "place")
+            return found.agg(F.min(F.struct("earlier_place", "distance")).alias("match"))
 
-        def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
-            return self._matches(workspace, lines, later, earlier).select("number", "place", match)
+        heads = [F.min_by(name, "number").alias(name) for name in _ENTRY_FIELDS]
+        earliest = entries.groupBy("key", "indexed").agg(*heads, F.count("*").alias("lines"))
+        earliest = workspace.store(earliest.where(F.col("lines") > _FEW_LINES).drop("lines"), "earliest")
+        settled = workspace.store(one_match(likely_in(entries, earliest, ["key"]), earliest), "settled")
 
-        settled = workspace.store(matches(entries, earliest.select("key", "probes", "line.*")), "settled")
-        still_open = entries.join(settled, "number", "left_anti")
-        found = settled.unionByName(matches(still_open, entries))
-        return found.groupBy("place").agg(F.min("match").alias("match")).select("place", "match.*")
+        entries = self._without_crowds(workspace, suspects, entries, settled)
+        found = settled.unionByName(one_match(entries.join(settled, "number", "left_anti"), entries))
+        return found.select("place", "match.*")
 
     def _removals(self, texts: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
         """Per document, the lines that go: a line's later copies, and its first too if it has an earlier match."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +13,33 @@ _BITS_PER_KEY = 16
 _PAGE_WORDS = 16
 _MAX_PAGES = 1 << 18
 
+# With more keys than this, a bitmap begins to fill up.
+CAPACITY = _MAX_PAGES * _PAGE_WORDS * 64 // _BITS_PER_KEY
+
 
 def likely_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose keys occur in ``wanted``, a stored table, and a few others.
+    """All rows whose keys occur in ``wanted``, a stored table, and a few others."""
+    return sieve(rows, wanted.select(*keys).distinct(), keys, wanted.count())
+
+
+def sieve(rows: DataFrame, marks: DataFrame, grouped_by: Sequence[str], n_marks: int) -> DataFrame:
+    """All rows that agree with one of about ``n_marks`` marks in all its columns, and a few others.
 
-    A bitmap of at most 32 MB is broadcast, in which each key sets two bits of one word. Beyond some tens of millions
-    of keys it fills up and lets more others pass, but it never holds back a match.
+    A bitmap of at most 32 MB is broadcast, in which each mark sets four bits of one word. Beyond its ``CAPACITY`` it
+    lets more others pass, but it never holds back a match. Its pages follow the partitions of marks that were just
+    ``grouped_by`` some of their columns, so each page is made by one task.
     """
-    pages = min(wanted.count() * _BITS_PER_KEY // (64 * _PAGE_WORDS) + 1, _MAX_PAGES)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = min(tasks * math.ceil((n_marks + 1) * _BITS_PER_KEY / (64 * _PAGE_WORDS * tasks)), _MAX_PAGES)
+    hashes = {"_page": F.pmod(F.hash(*grouped_by), F.lit(pages)), "_hash": F.xxhash64(*marks.columns)}
 
     def drawn(skipped_bits: int, choices: int) -> Column:
-        return (F.shiftrightunsigned(F.xxhash64(*keys), skipped_bits) % choices).cast("int")
+        return F.shiftright("_hash", skipped_bits).bitwiseAND(choices - 1).cast("int")
 
-    one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), drawn(skipped, 64)) for skipped in (0, 6))
-    bits, word, page = one.bitwiseOR(other), drawn(12, _PAGE_WORDS), drawn(32, pages)
-    marks = wanted.select(page.alias("_page"), word.alias("word"), bits.alias("bits"))
+    ones = [F.call_function("shiftleft", F.lit(1).cast("bigint"), drawn(skipped, 64)) for skipped in (0, 6, 12, 18)]
+    bits, word = reduce(lambda some, one: some.bitwiseOR(one), ones), drawn(24, _PAGE_WORDS)
+    placed = marks.withColumns(hashes).select("_page", word.alias("word"), bits.alias("bits"))
     words = [F.bit_or(F.when(F.col("word") == each, F.col("bits")).otherwise(0)) for each in range(_PAGE_WORDS)]
-    bitmap = marks.groupBy("_page").agg(F.array(*words).alias("_words"))
-    is_marked = F.get("_words", word).bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(bitmap), (page == F.col("_page")) & is_marked, "left_semi")
+    bitmap = placed.groupBy(F.col("_page").alias("_number")).agg(F.array(*words).alias("_words"))
+    is_marked = (F.col("_page") == F.col("_number")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+    return rows.withColumns(hashes).join(F.broadcast(bitmap), is_marked, "left_semi").drop(*hashes)
