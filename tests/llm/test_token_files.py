@@ -2,6 +2,7 @@
 
 import io
 import random
+import zlib
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,8 +13,8 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import bag, documents, odd_documents, prose
-from tidemark.llm import token_files, tokenizing
+from tests.llm.corpora import bag, documents, odd_documents, prose, write_corpus
+from tidemark.llm import queries, token_files, tokenizing
 from tidemark.llm.seekable import CorruptFileError, SeekableReader, SeekableWriter
 from tidemark.llm.token_files import TokenFiles
 from tidemark.llm.tokenizing import TextEncoder
@@ -59,6 +60,30 @@ def test_a_folder_on_s3_may_be_spelled_as_spark_spells_it(monkeypatch):
     assert token_files._file_system("hdfs:///tokens") == "hdfs:///tokens"
 
 
+def test_a_path_without_a_scheme_follows_the_default_file_system(spark, output, tokenizer_dir):
+    docs, encoder = documents(spark, [(1, "a")]), TextEncoder.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    assert TokenFiles(output / "100% odd").write(docs, encoder, 2).read().count() == 1
+
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    hadoop.set(f"fs.viewfs.mounttable.example.link.{output}", f"file://{output}-elsewhere")
+    hadoop.set("fs.defaultFS", "viewfs://example/")
+    try:
+        with pytest.raises(ValueError, match=f"viewfs://example{output}/tokens"):
+            TokenFiles(output / "tokens").write(docs, encoder, 2)
+    finally:
+        hadoop.set("fs.defaultFS", before)
+    assert output.names() == ["100% odd"]
+
+
+def test_the_query_reports_each_documents_place_and_checksum(spark, tmp_path, tokenizer_dir):
+    rows = odd_documents()[:9]
+    library = Tokenizer.from_file(f"{tokenizer_dir}/{queries.WORD_TOKENIZER}")
+    ids = [np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4") for _, text in rows]
+    expected = zip([doc_id for doc_id, _ in rows], [0, *accumulate(map(len, ids))], map(len, ids), map(zlib.crc32, ids))
+    assert bag(queries.token_file_contents(spark, write_corpus(tmp_path, rows[::-1]))) == bag(expected)
+
+
 def test_encoding_by_word_equals_the_library_even_with_a_tiny_cache(tokenizer_dir, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 16)
     monkeypatch.setattr(tokenizing, "_CACHE_IDS", 300)

@@ -4,7 +4,8 @@ A file holds one zstandard frame per document, with its ids as little-endian int
 larger vocabulary. A skippable frame with that width and the documents' ids follows, and then the seek table. The
 files cover ascending ranges of ids. The Parquet table ``manifest`` lists them; it is written last.
 
-Executors reach the folder through ``pyarrow.fs``, so it may be any shared folder that has a URI there.
+Executors reach the folder through ``pyarrow.fs``, so it may be any shared folder that has a URI there. A path without
+a scheme lies on Spark's default file system.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +56,9 @@ class TokenFiles:
         ordered by a hash of their texts. Other columns are ignored, and an empty table gives no file.
 
         A file appears under its name only when it is whole, and a repeated task writes the same bytes. A folder
-        with a finished manifest is refused.
+        with a finished manifest is refused, and so is one on a file system that Arrow cannot open.
         """
-        manifest = self.folder / "manifest"
+        address, manifest = self._address(), self.folder / "manifest"
         if manifest.contains("_SUCCESS"):
             raise FileExistsError(f"{self.folder} holds token files already")
         width = 2 if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else 4
@@ -65,7 +67,7 @@ class TokenFiles:
         texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
         order = [F.asc_nulls_last("id"), F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        write_range = partial(_write_range, str(self.folder), shared, end_id, width, file_tokens)
+        write_range = partial(_write_range, address, shared, end_id, width, file_tokens)
         files = map_batches(ordered, write_range, _FILES)
 
         # One row per file passes through this window.
@@ -90,13 +92,20 @@ class TokenFiles:
             files = files.where(F.exists(listed, lambda each: each.between(F.col("first_id"), F.col("last_id"))))
         schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<int>'}"
         spread = files.repartition(max(files.count(), 1))
-        return map_batches(spread, partial(_read_files, str(self.folder), wanted, as_bytes), schema)
+        return map_batches(spread, partial(_read_files, self._address(), wanted, as_bytes), schema)
 
+    def _address(self) -> str:
+        address = self.folder.qualified().path
+        try:
+            _file_system(address)
+        except (pa.ArrowException, OSError) as error:
+            raise ValueError(f"token files cannot be kept in {address}: {error}") from error
+        return address
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop, and so Spark, spells the scheme of S3 differently from Arrow."""
-    uri = re.sub("^s3[an]:", "s3:", folder)
-    return fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), folder)
+
+def _file_system(address: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop, and so Spark, spells the scheme of S3 differently from Arrow, and escapes nothing in a path."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=":/@"))
 
 
 def _encode(encoder: TextEncoder, end_id: int, width: int, batches: Batches) -> Iterator[Document]:
