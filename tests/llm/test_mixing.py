@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparing import plan_of
@@ -53,6 +54,19 @@ def test_each_source_supplies_its_target_whatever_the_partitioning(spark):
     assert planned == plan(5, seed=0) != plan(2, seed=1)
 
 
+def test_the_sample_is_that_of_taking_documents_one_by_one_in_the_order_of_their_draws(spark):
+    rng, seed = random.Random(1), 7
+    docs = documents(spark, [(at, "w " * rng.randrange(1, 40), rng.choice("aaabbc")) for at in range(900)])
+    planned = plan_mix(docs, {"a": 1, "b": 2, "c": 2.5}, seed=seed)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 1)
+
+    room = {}
+    for _, source, size, source_size, target, copies in sorted(planned.select(draw, "row.source", "*").drop("row").collect()):
+        epochs, fraction = divmod(target, source_size)
+        assert copies == epochs + (room.setdefault(source, fraction) > size / 2)
+        room[source] -= size
+
+
 def test_odd_rows_are_counted_and_repeated_whole(spark):
     docs = documents(spark, odd_documents())
     plan = plan_mix(docs, {None: 1}, budget_share=2)

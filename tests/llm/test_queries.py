@@ -1,8 +1,10 @@
 """The queries and the pipeline on folders of tables: against SQL, planted cases and held-out labels."""
 
 import random
+import zlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,10 +62,24 @@ def test_quality_scores_hold_on_the_held_out_fold(spark, data_root):
     assert predicted_good[0] <= 0.1 and predicted_good[1] >= 0.97
 
 
+def test_quality_scores_depend_on_neither_held_out_labels_nor_language_nor_source(spark, tmp_path):
+    def scores(name: str, flipped: bool) -> dict:
+        folder = tmp_path / name
+        folder.mkdir()
+        held = [(doc_id, label ^ (flipped and zlib.crc32(b"%d" % doc_id) % 3 == 1)) for doc_id, _, label in PROSE]
+        write_corpus(folder, [(doc_id, text, f"{name}{label}") for doc_id, text, label in PROSE], held)
+        docs = pq.read_table(folder / "documents.parquet")
+        pq.write_table(docs.drop_columns("lang").append_column("lang", docs["source"]), folder / "documents.parquet")
+        return dict(queries.quality_scores(spark, str(folder)).select("doc_id", "score").collect())
+
+    assert scores("true", flipped=False) == scores("changed", flipped=True)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, tokenizer_dir):
-    planted = prose(random.Random(9), 300)
+    planted, very_long = prose(random.Random(9), 300), prose(random.Random(10), 200_000)
     rows = [(doc_id, text, "abc"[doc_id % 3]) for doc_id, text, _ in PROSE] + [(400, None, None), (401, "", "a")]
     rows += [(500, planted, None), (500, planted, None), (501, planted, "a"), (None, planted + " more", "b")]
+    rows += [(600, very_long, "b"), (601, very_long, "b"), (602, f"{very_long} more", "b")]
     docs, ids_after = documents(spark, rows), {}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
@@ -72,9 +88,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, tokenizer_di
         ids_after[name] = sorted((row.doc_id for row in docs.collect()), key=lambda each: (each is None, each))
 
     good = [doc_id for doc_id, _, label in PROSE if label]
-    assert ids_after["quality_rules"] == [*good, 500, 500, 501, None]
-    assert ids_after["exact_dedup"] == [*good, 500, None]
-    assert ids_after["near_dedup"] == [*good, 500]
+    assert ids_after["quality_rules"] == [*good, 500, 500, 501, 600, 601, 602, None]
+    assert ids_after["exact_dedup"] == [*good, 500, 600, 602, None]
+    assert ids_after["near_dedup"] == [*good, 500, 600]
     mixed = ids_after["source_mix"]
     assert len(set(mixed)) < min(len(mixed), len(good)) and ids_after["sentencepiece"] == mixed
 

@@ -53,6 +53,23 @@ def test_the_best_path_is_not_the_greedy_one():
     assert model.decode(pa.array([[2, 0], [3, None, 99], None])).to_pylist() == ["ab ⁇ ", "a ⁇  ⁇ ", ""]
 
 
+def test_the_path_found_scores_as_high_as_the_best_of_all_segmentations():
+    rng = random.Random(2)
+    spellings = ["▁", "a", "b", *(rng.choice("▁ab") + "".join(rng.choices("ab", k=rng.randrange(4))) for _ in range(25))]
+    scores = {piece: -rng.randrange(8, 80) / 8 for piece in spellings}
+    pieces = ["<unk>", *scores]
+    model = UnigramModel.of(pieces, [0, *scores.values()], unknown_id=0)
+
+    def all_totals(text: str) -> list[float]:
+        starting = [piece for piece in scores if text.startswith(piece)]
+        return [scores[piece] + rest for piece in starting for rest in all_totals(text[len(piece) :])] if text else [0]
+
+    texts = ["".join(rng.choices("aabb ", k=rng.randrange(1, 13))) for _ in range(300)]
+    for text, ids in zip(texts, model.encode(pa.array(texts)).to_pylist()):
+        marked, found = f" {text}".replace(" ", "▁"), [pieces[number] for number in ids]
+        assert "".join(found) == marked and sum(map(scores.get, found)) == max(all_totals(marked))
+
+
 @pytest.mark.parametrize("inner", ["abé", "abé▁"], ids=["within words", "across words"])
 def test_ids_are_those_of_the_library_for_a_unigram_model(tmp_path, inner):
     rng = random.Random(1)

@@ -47,7 +47,7 @@ def exact_duplicates(
 
     Of the rows whose normalised texts are equal, the one with the smallest or largest id is kept. A null text is
     empty and a null id is the last choice. Exactly one row of a group is kept, also where rows or ids repeat.
-    Other columns are ignored, and an empty table gives an empty result.
+    Very long texts are compared whole. Other columns are ignored, and an empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), (normalise(text) if normalise else text).alias("text"))

@@ -67,7 +67,8 @@ def score_documents(
     favours the texts that it has counted, so filter by ``deleted_score``, which leaves out the row's own counts.
 
     A null text is empty and has the end token only. A null ``trains`` is false, and without training rows every
-    score is 0. Repeated rows count again; ids are only carried along and other columns are ignored.
+    score is 0. Repeated rows count again; ids are only carried along and other columns are ignored. A very long text
+    is scored whole, in one task, and an empty table gives no scores.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 1 and {MAX_ORDER}")

@@ -47,7 +47,8 @@ def plan_mix(
 
     The result depends on the seed, ids and texts only. A null text has size 0, null is a source like any other,
     and a source without a positive weight or without words is left out. Rows equal in id and text are taken
-    together. Other columns may have any name, and an empty table gives an empty result.
+    together, and a very long text is counted and taken whole. Other columns may have any name, and an empty table
+    gives an empty result.
     """
     if max_epochs <= 0 or budget_share < 0:
         raise ValueError("max_epochs must be positive and budget_share must not be negative")
