@@ -79,5 +79,8 @@ def test_a_steady_rise_creeps_in_spite_of_gaps_and_one_odd_month_and_a_saver_doe
     data_dir = write_register(tmp_path, ledger=ledger, holders=[(holder, None) for holder in list(amounts)[:3]])
     assert_same_rows(
         creeping_increases(spark, data_dir),
-        [("rising", "F", 8, 26, 2, 24 / math.sqrt(8 * 7 * 21 / 18), 2.0, True), ("saver", "F", 6, 0, 0, 0.0, 1.0, False)],
+        [
+            ("rising", "F", 8, 26, 2, 24 / math.sqrt(8 * 7 * 21 / 18), 2.0, True),
+            ("saver", "F", 6, 0, 0, 0.0, 1.0, False),
+        ],
     )

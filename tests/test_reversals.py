@@ -31,7 +31,7 @@ def plain_matches(ledger) -> dict[tuple, tuple | None]:
     return matches
 
 
-def test_each_reversal_cancels_the_last_fitting_trade_in_a_stack_that_spans_many_tasks(spark, tmp_path, output, set_conf):
+def test_each_reversal_cancels_the_last_fitting_trade_of_a_stack_in_many_tasks(spark, tmp_path, output, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(0)
 

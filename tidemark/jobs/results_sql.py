@@ -144,7 +144,8 @@ _BOOKING = f"{m.TRADE}, settlement_amount, txn_currency"
 # A reversal takes the last original before it since which originals and reversals have balanced.
 REVERSAL_MATCHING_SQL = f"""
 WITH reversals AS (
-    SELECT DISTINCT {_BOOKING} FROM {m.LEDGER} WHERE ref_type = 'RE' AND allotted_flag = 'Y' AND txn_type IN ('02', '03')),
+    SELECT DISTINCT {_BOOKING} FROM {m.LEDGER}
+    WHERE ref_type = 'RE' AND allotted_flag = 'Y' AND txn_type IN ('02', '03')),
 originals AS (SELECT DISTINCT {_BOOKING} FROM {m.eligible("CIB", m.WHOLE_LEDGER)} WHERE settlement_amount > 0),
 events AS MATERIALIZED (
     SELECT *, settlement_amount * step AS amount, row_number() OVER alike AS place, sum(step) OVER alike AS balance

@@ -15,7 +15,7 @@ from tidemark.sources.scratch import materialized, scratch_folder
 
 
 def cancel_reversed_trades(register: Register, folder: Folder, scenario: Scenario = CIB) -> DataFrame:
-    """Overwrite ``matches``, the trades still ``standing`` and a ``quarantine`` of unmatched reversals in the folder."""
+    """Overwrite the folder's ``matches``, trades still ``standing`` and ``quarantine`` of unmatched reversals."""
     trades = select_trades(register["ledger"], scenario)
     with materialized(select_reversals(register["ledger"], scenario), "reversals") as reversals:
         matched = (folder / "matches").overwrite_parquet(match_reversals(reversals, trades))

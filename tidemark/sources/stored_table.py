@@ -126,7 +126,8 @@ class StoredTable:
 
     def _folders(self, partitions: Collection[str] | None) -> list[str]:
         folders = self._version().folders
-        return [each for name in sorted(folders if partitions is None else partitions) for each in folders.get(name, [])]
+        wanted = folders if partitions is None else partitions
+        return [each for name in sorted(wanted) for each in folders.get(name, [])]
 
     def _address(self) -> str:
         """The catalog would take a relative path to lie in its warehouse."""

@@ -81,7 +81,7 @@ class SegmentsStream(FeedJob):
 
 
 def _distinct_days(day: str, period: Period) -> Column:
-    """Aggregate: how many days of the period occur. A stream has no distinct counts, and this state has a fixed size."""
+    """Aggregate: how many days of the period occur. A stream has no distinct counts, but bits need none."""
     number = F.datediff(day, day_literal(period.first))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64)
     words = [F.when(number.between(start, start + 63), bit).otherwise(0) for start in range(0, period.day_count, 64)]
