@@ -51,7 +51,8 @@ def test_an_audit_catches_exactly_the_changed_rows(spark):
     # Deliberately corrupted copies: another text, a moved row and a filled null.
     changes = {"text": F.lower("text"), "source": F.lit("moved"), "lang": F.lit("")}
     kind = F.pmod("doc_id", F.lit(9))
-    copy = docs.withColumns({name: F.when(kind == n, changes[name]).otherwise(docs[name]) for n, name in enumerate(changes)})
+    changed = {name: F.when(kind == n, changes[name]).otherwise(docs[name]) for n, name in enumerate(changes)}
+    copy = docs.withColumns(changed)
     given = {row["doc_id"]: plain.leaf_of(row) for row in records(copy)}
 
     expected = []
@@ -68,7 +69,8 @@ def test_odd_rows_are_recorded_and_strangers_are_not_verified(spark, output):
 
     strangers = documents(spark, [(77, "never recorded"), (None, "not under this id")])
     checked = manifest.verify(docs.union(strangers)).select("doc_id", F.isnull("proof"), "verified")
-    assert bag(checked) == bag([*((row.doc_id, False, True) for row in docs.collect()), (77, True, False), (None, False, False)])
+    recorded = [(row.doc_id, False, True) for row in docs.collect()]
+    assert bag(checked) == bag([*recorded, (77, True, False), (None, False, False)])
 
 
 def test_an_empty_dataset_has_no_root_and_proves_nothing(spark, output):

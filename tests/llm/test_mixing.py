@@ -60,8 +60,8 @@ def test_the_sample_is_that_of_taking_documents_one_by_one_in_the_order_of_their
     planned = plan_mix(docs, {"a": 1, "b": 2, "c": 2.5}, seed=seed)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 1)
 
-    room = {}
-    for _, source, size, source_size, target, copies in sorted(planned.select(draw, "row.source", "*").drop("row").collect()):
+    room, in_order = {}, sorted(planned.select(draw, "row.source", "*").drop("row").collect())
+    for _, source, size, source_size, target, copies in in_order:
         epochs, fraction = divmod(target, source_size)
         assert copies == epochs + (room.setdefault(source, fraction) > size / 2)
         room[source] -= size

@@ -70,7 +70,8 @@ def test_odd_rows_floods_and_very_long_copies(spark):
     longest = max((text or "" for _, text in rows), key=len)
     rows += [(9500, f"start {longest[:600_000]} middle {longest[700_000:]}"), (None, shared), (None, "x " * 30)]
     rows += [(doc_id, f"{doc_id} {shared}") for doc_id in range(300)] + [(0, shared), (7, shared)] * 50
-    rows += [(400, "y " * 5000), (401, "y " * 20), (402, "no\xa0break\x1c \x00 " * 9), (403, "no\xa0break\x1c \x00 " * 7)]
+    rows += [(400, "y " * 5000), (401, "y " * 20)]
+    rows += [(402, "no\xa0break\x1c \x00 " * 9), (403, "no\xa0break\x1c \x00 " * 7)]
     assert_equals_plain(spark, SubstringDedup(), rows)
 
 

@@ -154,8 +154,8 @@ class QualityClassifier:
         """One row per input row: its id, the probability of label 1 as ``score``, and the ``predicted`` label.
 
         A null text is scored as an empty one, and null metadata is a category of its own. The id plays no part,
-        so it may be null or repeat. Other columns are ignored, and an empty table gives an empty result. A very long text
-        is scored on all its words.
+        so it may be null or repeat. Other columns are ignored, and an empty table gives an empty result. A very long
+        text is scored on all its words.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.machine)
 
