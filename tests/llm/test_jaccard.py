@@ -100,6 +100,22 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, planned, method, edits,
     assert planned["tiles"] < len(rows)
 
 
+def test_a_crowd_around_several_centres_takes_linear_work_and_keeps_the_links_between_close_ones(spark, planned):
+    def near_copy(doc_id: int, centre: int, own_words: int) -> tuple[int, str]:
+        words = [f"c{centre}-{at}" if at < own_words else f"w{at}" for at in range(200)]
+        words[40 + doc_id // 3] = f"u{doc_id}"
+        return doc_id, " ".join(words)
+
+    # The centres share enough shingles to meet in one bundle, but too few to link.
+    rows = [near_copy(doc_id, doc_id % 3, own_words=27) for doc_id in range(450)]
+    join = JaccardJoin(5, 0.8, chunk_weight=2000)
+    assert bag(join.components(documents(spark, rows))) == bag((doc_id, 196, doc_id % 3, 149) for doc_id, _ in rows)
+    assert planned["circles"] == len(rows) > planned["tiles"]
+
+    rows = [near_copy(doc_id, doc_id % 3, own_words=13) for doc_id in range(180)]
+    assert bag(join.components(documents(spark, rows))) == bag(brute_force(rows, 5, 0.8))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_one_whole_row_of_each_group_stays(spark, set_conf, broadcast_limit):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})

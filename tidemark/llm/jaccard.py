@@ -8,8 +8,8 @@
 4. A bundle is cut into tiles of bounded size, and each tile is joined by set-relation skipping. It reports a
    spanning forest and a number of links per set, never the pairs themselves.
 
-A crowd of near copies needs tiles only for the sets that lie far from its pivot. Jaccard distance is a metric, so
-all sets within half the allowed distance of the pivot are linked with each other, and all within the whole
+A crowd of near copies needs tiles only for the sets that lie far from its pivots. Jaccard distance is a metric, so
+all sets within half the allowed distance of a pivot are linked with each other, and all within the whole
 distance are at least connected through it.
 
 Shingles are compared by 64-bit hashes.
@@ -49,7 +49,8 @@ class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have at least this ``similarity``.
 
     Words are lower-cased from A to Z. A text with fewer words is one shingle; a null or blank text has none and is
-    linked with nothing. ``chunk_weight``, about half a tile's shingles, and ``layout`` do not affect results.
+    linked with nothing. A very long text is shingled whole, in one task. ``chunk_weight``, about half the shingles of
+    the largest tile, and ``layout`` do not affect results.
     """
 
     shingle_words: int = 5
@@ -113,7 +114,7 @@ class JaccardJoin:
 
             bundles = workspace.store(self._bundles(sets), "bundles")
             closeness = (1 + self._fraction) / 2 if count_links else self._fraction
-            tiles, circles = plan_tiles(workspace, sets, bundles, closeness, self.chunk_weight)
+            tiles, circles = plan_tiles(workspace, sets, bundles, self._fraction, closeness, self.chunk_weight)
             forest = map_batches(tiles, partial(_join_tiles, threshold), "set bigint, root bigint, links bigint")
             verdicts = self._verdicts(sets.drop("tokens"), workspace.store(forest.unionByName(circles), "forest"))
 

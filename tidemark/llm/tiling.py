@@ -2,8 +2,9 @@
 
 A bundle is dealt into chunks and has a tile for every two, which for a crowd of near copies would be quadratic
 work. So the sets of a crowd are first compared with a typical one, the pivot, and those close to it form its
-*circle*. Sets of one circle are known to belong together and are never compared. A bundle's largest circle, its
-core, gets chunks of its own, which meet only the chunks of the remaining strays.
+*circle*; while the others are still a crowd, they get a further pivot. Sets of one circle are known to belong together
+and are never compared, and nor are those of two circles that lie too far apart for any link. A bundle's largest
+circles, its *cores*, therefore get chunks of their own, apart from those of the remaining *strays*.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.runtime import Workspace
@@ -23,6 +24,15 @@ _SET_WEIGHT = 256
 # A bundle of more chunks than this is a crowd. For a smaller one, all tiles cost less than finding a circle.
 _CROWD_CHUNKS = 8
 
+# A crowd gets at most so many pivots and a bundle so many cores. All further sets are compared in tiles.
+_MOST_CORES = 8
+
+# Chunks are made small enough for each task to get a few, but no smaller than this.
+_CHUNKS_PER_TASK = 4
+_LEAST_CHUNK_WEIGHT = 25_000
+
+_STRAYS = -1
+
 
 class Tiling(NamedTuple):
     """The sets of all ``tiles``, side by side, and each ``set`` of the ``circles`` with its ``root`` and ``links``."""
@@ -32,23 +42,31 @@ class Tiling(NamedTuple):
 
 
 def plan_tiles(
-    workspace: Workspace, sets: DataFrame, bundles: DataFrame, closeness: Fraction, chunk_weight: int
+    workspace: Workspace,
+    sets: DataFrame,
+    bundles: DataFrame,
+    similarity: Fraction,
+    closeness: Fraction,
+    chunk_weight: int,
 ) -> Tiling:
-    """Every two sets of a bundle meet in one of its tiles, unless they lie in the same circle.
+    """Two sets of a bundle with this ``similarity`` meet in one of its tiles, unless they lie in the same circle.
 
     A circle's sets have a Jaccard similarity of at least ``closeness`` with its pivot, which is their ``root``.
     A set lies in one circle at most, and its ``links`` there are the documents of the circle's other sets.
     """
     sets = sets.select("set", "n_shingles", "copies", "tokens")
     members = bundles.withColumn("weight", F.least(F.col("n_shared") + _SET_WEIGHT, F.lit(chunk_weight)))
-    fewest_rare_shingles = F.min(F.struct("n_rarer", "set"))["set"]
-    weighed = members.groupBy("bundle").agg(F.sum("weight").alias("total"), fewest_rare_shingles.alias("pivot"))
-    heavy = workspace.store(weighed.where(F.col("total") > chunk_weight), "heavy-bundles")
-
-    crowds = heavy.where(F.col("total") > _CROWD_CHUNKS * chunk_weight)
-    circles = _circles(workspace, sets, members, crowds, closeness)
+    chunks = _CHUNKS_PER_TASK * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // chunks
+    chunk_weight = min(chunk_weight, max(fair_share, _LEAST_CHUNK_WEIGHT))
+    members = members.withColumn("weight", F.least("weight", F.lit(chunk_weight)))
+
+    circles = _circles(workspace, sets, members, closeness, _CROWD_CHUNKS * chunk_weight)
+    members = lookup(members, circles.select("set", "circle"), ["set"])
+    camps = workspace.store(_camps(members, chunk_weight), "camps")
+    camps = workspace.store(_with_partners(camps, _distant_cores(camps, circles, sets, similarity)), "partners")
+    chunked = _in_chunks(members, camps)
     sizes = circles.groupBy("circle").agg(F.sum("copies").alias("documents"))
-    chunked = _in_chunks(lookup(members, circles.drop("copies"), ["set"]), heavy, chunk_weight)
     return Tiling(
         _in_tiles(lookup(chunked, sets, ["set"], "inner")),
         lookup(circles, sizes, ["circle"]).selectExpr("set", "circle AS root", "documents - copies AS links"),
@@ -56,11 +74,28 @@ def plan_tiles(
 
 
 def _circles(
+    workspace: Workspace, sets: DataFrame, members: DataFrame, closeness: Fraction, crowd_weight: int
+) -> DataFrame:
+    """Each ``set`` close to a pivot, which is its ``circle``, with the number of its tokens ``beyond`` the pivot's."""
+    circles = sets.selectExpr("set", "n_shingles", "copies", "set AS circle", "0L AS beyond").limit(0)
+    fewest_rare_shingles = F.min(F.struct("n_rarer", "set"))["set"]
+    for _ in range(_MOST_CORES):
+        strays = lookup(members, circles.select("set"), ["set"], "left_anti")
+        weighed = strays.groupBy("bundle").agg(F.sum("weight").alias("total"), fewest_rare_shingles.alias("pivot"))
+        crowds = workspace.store(weighed.where(F.col("total") > crowd_weight), "crowds")
+        if crowds.isEmpty():
+            break
+        found = _close_to_pivots(workspace, sets, strays, crowds, closeness)
+        circles = circles.unionByName(found)
+        if found.where("set != circle").isEmpty():
+            break
+    return circles
+
+
+def _close_to_pivots(
     workspace: Workspace, sets: DataFrame, members: DataFrame, crowds: DataFrame, closeness: Fraction
 ) -> DataFrame:
-    """Each ``set`` that is close to a pivot, with its ``copies`` and as ``circle`` the largest such crowd's pivot."""
-    if crowds.isEmpty():
-        return sets.select("set", "copies", F.col("set").alias("circle")).limit(0)
+    """A set that is close to the pivots of several crowds goes with the largest."""
     pivots = sets.selectExpr("set AS pivot", "n_shingles AS pivot_shingles", "tokens AS pivot_tokens")
     pivots = workspace.store(lookup(pivots, crowds, ["pivot"], "left_semi"), "pivots")
     pairs = lookup(members, crowds, ["bundle"], "inner").groupBy("set", "pivot").agg(F.max("total").alias("total"))
@@ -69,35 +104,63 @@ def _circles(
     above, below = closeness.as_integer_ratio()
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("bigint")
     close = pairs.where(overlap * (above + below) >= F.expr("n_shingles + pivot_shingles") * above)
-    chosen = close.groupBy("set", "copies").agg(F.max(F.struct("total", "pivot"))["pivot"].alias("circle"))
-    return workspace.store(chosen, "circles")
-
-
-def _in_chunks(members: DataFrame, heavy: DataFrame, chunk_weight: int) -> DataFrame:
-    """Give each member its ``chunk``. The ``stray_chunks`` come first, and a bundle without any drops out."""
-    shares = members.dropna(subset="circle").groupBy("bundle", "circle").agg(F.sum("weight").alias("weight"))
-    cores = shares.groupBy("bundle").agg(F.max(F.struct("weight", "circle")).alias("largest"))
-    core_weight = F.coalesce("largest.weight", F.lit(0))
-    cuts = heavy.join(cores, "bundle", "left").select(
-        "bundle",
-        F.col("largest.circle").alias("core"),
-        F.ceil(core_weight / chunk_weight).alias("core_chunks"),
-        F.ceil((F.col("total") - core_weight) / chunk_weight).alias("stray_chunks"),
-    )
-    members = lookup(members, cuts, ["bundle"]).fillna({"core_chunks": 0, "stray_chunks": 1})
-    strays, draw = F.col("stray_chunks"), F.xxhash64("set")
-    in_core = F.when(F.col("circle") == F.col("core"), strays + F.pmod(draw, "core_chunks"))
-    return members.where(strays > 0).withColumn("chunk", in_core.otherwise(F.pmod(draw, strays)))
+    choice = F.struct("total", F.col("pivot").alias("circle"), (F.size("tokens") - overlap).alias("beyond"))
+    chosen = close.groupBy("set", "n_shingles", "copies").agg(F.max(choice).alias("choice"))
+    return workspace.store(chosen.select("set", "n_shingles", "copies", "choice.circle", "choice.beyond"), "circles")
+
+
+def _camps(members: DataFrame, chunk_weight: int) -> DataFrame:
+    """The cores and the strays of each bundle of several chunks, each a ``camp`` of ``n_chunks`` from its ``first``."""
+    bundle, circle, weight = Window.partitionBy("bundle"), F.col("circle"), F.sum("weight")
+    is_core = circle.isNotNull() & (F.row_number().over(bundle.orderBy(F.desc("weight"), circle)) <= _MOST_CORES)
+    shares = members.groupBy("bundle", "circle").agg(weight.alias("weight"))
+    shares = shares.withColumns({"camp": F.when(is_core, circle).otherwise(_STRAYS), "total": weight.over(bundle)})
+    camps = shares.where(F.col("total") > chunk_weight).groupBy("bundle", "camp")
+    camps = camps.agg(F.ceil(weight / chunk_weight).alias("n_chunks"))
+    first = F.sum("n_chunks").over(bundle.orderBy("camp")) - F.col("n_chunks")
+    return camps.withColumns({"first": first, "n_cores": F.count_if(F.col("camp") != _STRAYS).over(bundle)})
+
+
+def _distant_cores(camps: DataFrame, circles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each ``camp`` and ``other`` that cannot link: sets share at most what their pivots do and what is beyond."""
+    cores = camps.where((F.col("camp") != _STRAYS) & (F.col("n_cores") > 1)).select("bundle", "camp")
+    if cores.isEmpty():
+        return cores.toDF("camp", "other").limit(0)
+    extents = circles.groupBy(F.col("circle").alias("set")).agg(F.min("n_shingles"), F.max("beyond"))
+    extents = extents.join(sets.select("set", "tokens"), "set")
+    pairs = cores.join(cores.toDF("bundle", "other"), "bundle").select("camp", "other").distinct()
+    for side in ("camp", "other"):
+        pairs = lookup(pairs, extents.toDF(side, f"{side}_least", f"{side}_beyond", f"{side}_tokens"), [side], "inner")
+
+    above, below = similarity.as_integer_ratio()
+    most_shared = F.expr("size(array_intersect(camp_tokens, other_tokens)) + camp_beyond + other_beyond")
+    too_few = most_shared * (above + below) < F.expr("camp_least + other_least") * above
+    return pairs.where(too_few).select("camp", "other")
+
+
+def _with_partners(camps: DataFrame, distant: DataFrame) -> DataFrame:
+    """Add the ``partners``: the chunks that each of a camp's must meet."""
+    chunks = F.sequence("first", F.col("first") + F.col("n_chunks") - 1)
+    pairs = camps.join(camps.select("bundle", F.col("camp").alias("other"), chunks.alias("chunks")), "bundle")
+    may_link = (F.col("camp") != F.col("other")) | (F.col("camp") == _STRAYS)
+    partners = F.flatten(F.collect_list(F.when(may_link, F.col("chunks")))).alias("partners")
+    return pairs.join(distant, ["camp", "other"], "left_anti").groupBy(*camps.columns).agg(partners)
+
+
+def _in_chunks(members: DataFrame, camps: DataFrame) -> DataFrame:
+    """Give each member its ``chunk`` and ``partners``. A bundle without camps is one chunk, which meets itself."""
+    cores = camps.select("bundle", F.col("camp").alias("circle"), "camp")
+    placed = lookup(lookup(members, cores, ["bundle", "circle"]).fillna({"camp": _STRAYS}), camps, ["bundle", "camp"])
+    chunk = F.coalesce(F.col("first") + F.pmod(F.xxhash64("set"), "n_chunks"), F.lit(0))
+    return placed.withColumns({"chunk": chunk, "partners": F.coalesce("partners", F.array(chunk))})
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
     """Send each member to the tiles of its chunk. One outside all circles gets a ``circle`` of its own."""
-    chunk, strays = F.col("chunk"), F.col("stray_chunks")
-    chunks = strays + F.col("core_chunks")
-    others = F.sequence(F.lit(0), F.when(chunk < strays, chunks).otherwise(strays) - 1)
-    tiled = members.withColumn("other", F.explode(others)).select(
+    chunk = F.col("chunk")
+    tiled = members.withColumn("other", F.explode("partners")).select(
         "bundle",
-        (F.least("chunk", "other") * chunks + F.greatest("chunk", "other")).alias("tile"),
+        (F.shiftleft(F.least("chunk", "other"), 32) + F.greatest("chunk", "other")).alias("tile"),
         F.signum(chunk - F.col("other")).alias("side"),
         F.coalesce("circle", F.bitwise_not("set")).alias("circle"),
         *("set", "n_shingles", "copies", "tokens", "places"),
