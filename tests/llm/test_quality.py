@@ -1,14 +1,17 @@
 """Text statistics by brute force, and the two quality models on documents whose labels they have not seen."""
 
+import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpora import CLASHING, bag, documents, labelled_prose, labels, odd_documents, words_of
+from tidemark.llm import decision_list, factorisation
 from tidemark.llm.decision_list import Condition, DecisionList, learn_rules
 from tidemark.llm.factorisation import FactorisationMachine, QualityClassifier, SparseRows, Training
 from tidemark.llm.labelled import labelled_sample
@@ -99,6 +102,33 @@ def test_learned_rules_judge_unseen_documents(training):
     assert bag(staying.select("doc_id")) == bag((row.doc_id,) for row in verdicts if row.kept)
 
 
+def test_the_threshold_offered_gains_as_much_as_the_best_of_all_thresholds():
+    rng = np.random.default_rng(0)
+    for _ in range(50):
+        values = rng.integers(12, size=40) / 4
+        is_bad = rng.random(40) < 0.2 + values / 5
+
+        def gain(condition: Condition) -> float:
+            covered = [bad for value, bad in zip(values, is_bad) if condition.holds(value)]
+            return sum(covered) * math.log2(np.mean(covered) / is_bad.mean()) if any(covered) else 0
+
+        offered = {condition.above: gain(condition) for _, condition in decision_list._offers("x", values, is_bad)}
+        for above in (False, True):
+            best = max(gain(Condition("x", above, threshold)) for threshold in values)
+            assert offered.get(above, 0) == pytest.approx(best)
+
+
+def test_word_and_metadata_features_are_those_of_counting_by_hand():
+    texts, buckets = [text for _, text in odd_documents()], 64
+    rows = factorisation._features(buckets, pa.array(texts), pa.array([[-number] for number in range(len(texts))]))
+    entries = iter(zip(rows.features - factorisation._DENSE, rows.values))
+    for number, (text, length) in enumerate(zip(texts, rows.lengths)):
+        counts = Counter(xxhash.xxh3_64_intdigest(word.encode()) % buckets for word in words_of(text, lower=True))
+        shares = [(bucket, math.sqrt(count / counts.total())) for bucket, count in sorted(counts.items())]
+        hashed = [entry for entry in islice(entries, length) if entry[0] >= 0]
+        assert np.allclose(hashed, [*shares, (-number % buckets, 1)])
+
+
 def test_the_linear_time_score_is_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
     machine = FactorisationMachine(np.zeros(9), np.ones(9), rng.normal(size=9), rng.normal(size=(3, 9)), 0.25)

@@ -79,7 +79,8 @@ def format_conversations(
 
     Null texts and roles are empty. Null turn numbers come last, equal ones are ordered by a hash of role and text,
     and repeated rows are repeated turns. Rows with a null id form one conversation. Other columns are ignored, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. A very long turn is rendered whole, unless the template then builds a value
+    of over 2^27 characters: the sandbox refuses that, which fails the job.
     """
     role, content = (F.coalesce(F.col(name), F.lit("")) for name in (role_col, text_col))
     rows = turns.select(
