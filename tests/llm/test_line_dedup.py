@@ -13,7 +13,7 @@ from tests.comparing import plan_of
 from tests.llm.corpora import bag, documents, words_of
 from tidemark.llm import prefilter, runtime
 from tidemark.llm.edit_bound import EditBound
-from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
+from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, keeps_enough_pieces, may_be_within
 from tidemark.llm.line_dedup import LineDedup
 
 
@@ -71,7 +71,7 @@ def test_the_banded_distance_is_the_full_one_up_to_its_bound(spark, bound):
     pairs = [*product(tiny, tiny), *((stem, edited(rng, stem, rng.randrange(9))) for stem in stems)]
 
     a, b = F.col("a"), F.col("b")
-    plausible = may_be_within(bigram_parity(a), bigram_parity(b), bound)
+    plausible = may_be_within(bigram_parity(a), bigram_parity(b), bound) & keeps_enough_pieces(a, b, F.lit(bound))
     found = frame(spark, "a string, b string", pairs).select(a, b, bounded_edit_distance(a, b, bound), plausible)
     for left, right, distance, passes in found.collect():
         full = levenshtein(left, right)

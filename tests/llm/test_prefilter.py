@@ -5,9 +5,9 @@ import pytest
 from tidemark.llm import prefilter
 
 
-@pytest.mark.parametrize("max_pages, most_others", [(1 << 18, 500), (1, 9000)], ids=["roomy", "full"])
-def test_no_match_is_held_back(spark, monkeypatch, max_pages, most_others):
-    monkeypatch.setattr(prefilter, "_MAX_PAGES", max_pages)
+@pytest.mark.parametrize("max_words, most_others", [(1 << 22, 500), (16, 9000)], ids=["roomy", "full"])
+def test_no_match_is_held_back(spark, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(prefilter, "_MAX_WORDS", max_words)
     passed = [row.id for row in prefilter.likely_in(spark.range(10_000), spark.range(0, 10_000, 10), ["id"]).collect()]
     assert sorted(each for each in passed if each % 10 == 0) == list(range(0, 10_000, 10))
     assert len(passed) - 1000 <= most_others

@@ -15,6 +15,8 @@ _ALL_ROWS = (1 << _WORD_ROWS) - 1
 # A row of the distance table is kept as the text of its steps from one column to the next.
 _RISE, _FALL, _LEVEL = "+", "-", "="
 
+_PIECE_CHARS = 4
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
@@ -37,6 +39,21 @@ def may_be_within(parity: Column, other: Column, bound: Column | int) -> Column:
     return F.bit_count(parity.bitwiseXOR(other)) <= 4 * F.lit(bound)
 
 
+def keeps_enough_pieces(left: Column, right: Column, bound: Column) -> Column:
+    """False only for texts that are further apart: an edit spoils at most one piece, and moves the others by one."""
+
+    def count_spoiled(texts: Column) -> Column:
+        def is_spoiled(start: Column) -> Column:
+            nearby = texts["columns"].substr(F.greatest(start - 4 * bound, F.lit(1)), 4 * (_PIECE_CHARS + 2 * bound))
+            return ~F.contains(nearby, texts["rows"].substr(start, F.lit(4 * _PIECE_CHARS)))
+
+        starts = F.sequence(F.lit(1), F.length(texts["rows"]) + 1, F.lit(4 * _PIECE_CHARS))
+        return F.size(F.filter(starts, is_spoiled))
+
+    # At four bytes for each character, a piece can be cut out without walking over those before it.
+    return let(_pair(F.encode(left, "UTF-32"), F.encode(right, "UTF-32")), count_spoiled) <= bound
+
+
 def bounded_edit_distance(left: Column, right: Column, bound: Column | int) -> Column:
     """The Levenshtein distance if it is at most ``bound``, which may be of any size; else null, as for a null text.
 
@@ -81,7 +98,8 @@ def _banded_distance(rows: Column, columns: Column, band: Column) -> Column:
     ``band`` can touch (Ukkonen 1985).
 
     A word hands its bottom row on to the next: the value in its first column, the ``corner``, and the ``steps`` from
-    there. The ``distance`` is read off the diagonal that ends in the last cell. It never falls, so it can stop the work.
+    there. The ``distance`` is read off the diagonal that ends in the last cell. It never falls, so the work stops
+    once it exceeds the band.
     """
     surplus = F.size(columns) - F.size(rows)
     spare = F.shiftright(band - F.abs(surplus), 1)
@@ -148,7 +166,7 @@ def _sweep(word: Column, columns: Column, steps_above: Column) -> Column:
 
         return F.zip_with(columns, F.split(steps_above, ""), prepared)
 
-    matches = let(F.array_distinct(word), lambda alphabet: F.map_from_arrays(alphabet, F.transform(alphabet, positions)))
+    matches = let(F.array_distinct(word), lambda letters: F.map_from_arrays(letters, F.transform(letters, positions)))
     return F.aggregate(let(matches, with_matches), state(_long(_ALL_ROWS), _long(0), F.lit("")), advance)["steps"]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.edit_bound import EditBound
-from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, let, may_be_within
+from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, keeps_enough_pieces, let, may_be_within
 from tidemark.llm.identity import document_key
 from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Workspace, store
@@ -80,7 +80,7 @@ class LineDedup:
         with Workspace() as workspace:
             suspects, entries = self._meetings(workspace, workspace.store(self._distinct_lines(texts), "lines"))
             entries = self._without_crowds(workspace, suspects, entries, settled=suspects.limit(0))
-            matches = self._matches(workspace, suspects, entries, entries)
+            matches = self._matches(workspace.store(self._pairs(entries, entries), "pairs"), suspects)
             return store(matches.select("line", "earlier_line", "distance"), "line-links")
 
     def _distinct_lines(self, texts: DataFrame) -> DataFrame:
@@ -123,8 +123,8 @@ class LineDedup:
         finer = SegmentIndex(self.bound).rarest_entries(workspace, crowd).join(crowd.drop("line"), "number")
         return workspace.store(entries.join(crowded, "key", "left_anti").unionByName(finer), "entries")
 
-    def _matches(self, workspace: Workspace, suspects: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The verified pairs in which a line of ``later`` probes or is probed by an earlier one of ``earlier``."""
+    def _pairs(self, later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The plausible pairs in which a line of ``later`` probes or is probed by an earlier one of ``earlier``."""
         partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("indexed"))))
         earlier = earlier.withColumnsRenamed({name: f"earlier_{name}" for name in _ENTRY_FIELDS})
         bound = self.bound.edits(F.greatest("length", "earlier_length"))
@@ -135,12 +135,14 @@ class LineDedup:
             & F.coalesce(may_be_within(F.col("parity"), F.col("earlier_parity"), bound), F.lit(True))
         )
         pairs = lookup(later.withColumn("indexed", partners), earlier, ["key", "indexed"], "inner", plausible)
-        pairs = workspace.store(pairs.select("number", "earlier_number", bound.alias("bound")).distinct(), "pairs")
+        return pairs.select("number", "earlier_number", bound.alias("bound")).distinct()
 
+    def _matches(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         spelled = suspects.select("number", "place", "line")
         earlier_spelled = spelled.toDF("earlier_number", "earlier_place", "earlier_line")
         pairs = lookup(lookup(pairs, earlier_spelled, ["earlier_number"], "inner"), spelled, ["number"], "inner")
-        distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), F.col("bound"))
+        pair = F.col("line"), F.col("earlier_line"), F.col("bound")
+        distance = F.when(keeps_enough_pieces(*pair), bounded_edit_distance(*pair))
 
         # Exploding keeps Spark from computing the distance once more for the filter.
         return pairs.withColumn("distance", F.explode(F.array(distance))).where(F.col("distance").isNotNull())
@@ -153,18 +155,19 @@ class LineDedup:
         """
         suspects, entries = self._meetings(workspace, lines)
 
-        def one_match(later: DataFrame, earlier: DataFrame) -> DataFrame:
-            found = self._matches(workspace, suspects, later, earlier).groupBy("number", "place")
+        def one_match(pairs: DataFrame) -> DataFrame:
+            found = self._matches(pairs, suspects).groupBy("number", "place")
             return found.agg(F.min(F.struct("earlier_place", "distance")).alias("match"))
 
         heads = [F.min_by(name, "number").alias(name) for name in _ENTRY_FIELDS]
         earliest = entries.groupBy("key", "indexed").agg(*heads, F.count("*").alias("lines"))
         earliest = workspace.store(earliest.where(F.col("lines") > _FEW_LINES).drop("lines"), "earliest")
-        settled = workspace.store(one_match(likely_in(entries, earliest, ["key"]), earliest), "settled")
+        tried = workspace.store(self._pairs(entries, earliest), "pairs")
+        settled = workspace.store(one_match(tried), "settled")
 
         entries = self._without_crowds(workspace, suspects, entries, settled)
-        found = settled.unionByName(one_match(entries.join(settled, "number", "left_anti"), entries))
-        return found.select("place", "match.*")
+        others = self._pairs(entries.join(settled, "number", "left_anti"), entries).subtract(tried)
+        return settled.unionByName(one_match(workspace.store(others, "pairs"))).select("place", "match.*")
 
     def _removals(self, texts: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
         """Per document, the lines that go: a line's later copies, and its first too if it has an earlier match."""

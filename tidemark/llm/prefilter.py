@@ -9,12 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BITS_PER_KEY = 16
-_PAGE_WORDS = 16
-_MAX_PAGES = 1 << 18
+_BITS_PER_KEY = 14
+_MAX_WORDS = 1 << 22
+
+# With few and large pages, a lookup waits for memory only once, for the word itself.
+_PAGE_BITS = 14
 
 # With more keys than this, a bitmap begins to fill up.
-CAPACITY = _MAX_PAGES * _PAGE_WORDS * 64 // _BITS_PER_KEY
+CAPACITY = _MAX_WORDS * 64 // _BITS_PER_KEY
 
 
 def likely_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,20 +28,28 @@ def sieve(rows: DataFrame, marks: DataFrame, grouped_by: Sequence[str], n_marks:
     """All rows that agree with one of about ``n_marks`` marks in all its columns, and a few others.
 
     A bitmap of at most 32 MB is broadcast, in which each mark sets four bits of one word. Beyond its ``CAPACITY`` it
-    lets more others pass, but it never holds back a match. Its pages follow the partitions of marks that were just
-    ``grouped_by`` some of their columns, so each page is made by one task.
+    lets more others pass, but it never holds back a match. Its words follow the partitions of marks that were just
+    ``grouped_by`` some of their columns, so each word is made by one task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pages = min(tasks * math.ceil((n_marks + 1) * _BITS_PER_KEY / (64 * _PAGE_WORDS * tasks)), _MAX_PAGES)
-    hashes = {"_page": F.pmod(F.hash(*grouped_by), F.lit(pages)), "_hash": F.xxhash64(*marks.columns)}
-
-    def drawn(skipped_bits: int, choices: int) -> Column:
-        return F.shiftright("_hash", skipped_bits).bitwiseAND(choices - 1).cast("int")
-
-    ones = [F.call_function("shiftleft", F.lit(1).cast("bigint"), drawn(skipped, 64)) for skipped in (0, 6, 12, 18)]
-    bits, word = reduce(lambda some, one: some.bitwiseOR(one), ones), drawn(24, _PAGE_WORDS)
-    placed = marks.withColumns(hashes).select("_page", word.alias("word"), bits.alias("bits"))
-    words = [F.bit_or(F.when(F.col("word") == each, F.col("bits")).otherwise(0)) for each in range(_PAGE_WORDS)]
-    bitmap = placed.groupBy(F.col("_page").alias("_number")).agg(F.array(*words).alias("_words"))
-    is_marked = (F.col("_page") == F.col("_number")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_words = tasks * max(min(math.ceil(n_marks * _BITS_PER_KEY / 64), _MAX_WORDS) // tasks, 1)
+
+    # A key that could be null would be computed a second time, for a filter.
+    number = F.coalesce(F.pmod(F.hash(*grouped_by), F.lit(n_words)), F.lit(0))
+    hashes = {"_word": number, "_hash": F.xxhash64(*marks.columns)}
+    ones = [_shifted_one(F.shiftright("_hash", skipped).bitwiseAND(63)) for skipped in (0, 6, 12, 18)]
+    bits, page = reduce(lambda some, one: some.bitwiseOR(one), ones), F.shiftright("_word", _PAGE_BITS)
+
+    blank = spark.range(n_words).select(F.col("id").cast("int"), F.lit(0))
+    words = marks.withColumns(hashes).select("_word", bits.alias("bits")).union(blank)
+    words = words.groupBy("_word").agg(F.bit_or("bits").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("_word", "bits")))["bits"].alias("_words")
+    bitmap = words.withColumn("_page", page).repartition("_page").groupBy("_page").agg(in_order)
+    word = F.get("_words", F.col("_word").bitwiseAND((1 << _PAGE_BITS) - 1))
+    is_marked = (page == F.col("_page")) & (word.bitwiseAND(bits) == bits)
     return rows.withColumns(hashes).join(F.broadcast(bitmap), is_marked, "left_semi").drop(*hashes)
+
+
+def _shifted_one(places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), places.cast("int"))

@@ -58,7 +58,8 @@ class SegmentIndex:
             rarest = rarest.withColumn("cost", F.struct(F.sum(shared).over(cut), -width))
             rarest = rarest.withColumn("least", F.min("cost").over(Window.partitionBy("number")))
             index = scratch.store(rarest.where("cost = least").select(*pieces.columns), "segments")
-            return self._meet(workspace, index, self._all_substrings(crowd, _CROWD_PARTS))
+            probes = self._all_substrings(crowd, _CROWD_PARTS).withColumn("last", F.col("start"))
+            return self._meet(workspace, index, probes)
 
     def _segments(self, lines: DataFrame) -> DataFrame:
         edits, width = self.bound.edits(F.col("length")), F.col("width")
@@ -89,7 +90,7 @@ class SegmentIndex:
         yield first, last, held
 
     def _hits(self, lines: DataFrame, shortest: int, longest: int, n_segments: int) -> DataFrame:
-        """The probes that may equal a segment of a line in a range of lengths.
+        """The probes that may equal a segment of a line in a range of lengths, each from its ``start`` to its ``last``.
 
         Some segment i survives with exactly i edits before it, so it has moved by at most i. A line's ``own`` segments
         are in the index in any case, and count as hits only if they are there twice.
@@ -110,7 +111,8 @@ class SegmentIndex:
         in_reach = (nearest * (width - 1) <= start) & (nearest <= F.col("most_edits"))
         own = width.eqNullSafe(F.col("own_width")) & (start % width == 0) & (start <= F.col("own_edits") * width)
         probes = self._all_substrings(probing).where(in_reach).withColumn("own", own)
-        return sieve(probes, marks, ["content"], n_segments).select("number", "length", "start", "content")
+        hits = sieve(probes, marks, ["content"], n_segments).groupBy("number", "length", "content")
+        return hits.agg(F.min(start).alias("start"), F.max(start).alias("last"))
 
     def _own_keys(self, segments: DataFrame) -> DataFrame:
         own_class = length_class(F.col("length"))
@@ -121,13 +123,14 @@ class SegmentIndex:
         """Key the probes by the classes and zones that they reach. An indexed line also probes its own buckets."""
         start, reach, its_class = F.col("start"), self.bound.reach(F.col("length")), F.col("class")
         classes = F.sequence(length_class(F.col("length")), length_class(reach))
-        zones = F.sequence(*(self.bound.zone(start + side * self.bound.edits(reach), its_class) for side in (-1, 1)))
-        keyed = likely_in(probes, index, ["content"]).withColumn("class", F.explode(classes))
+        ends = start - self.bound.edits(reach), F.col("last") + self.bound.edits(reach)
+        zones = F.sequence(*(self.bound.zone(end, its_class) for end in ends))
+        keyed = probes.withColumn("class", F.explode(classes))
         keyed = keyed.withColumn("zone", F.explode(zones)).withColumn("key", F.xxhash64("content", "class", "zone"))
 
-        sides = {True: index, False: likely_in(keyed, index, ["key"])}
-        both = union_all(rows.select("key", "number", "start", F.lit(role).alias("indexed")) for role, rows in sides.items())
-        places = F.bool_or("indexed").alias("indexed"), F.min(start).alias("first"), F.max(start).alias("last")
+        segments = index.select("key", "number", "start", start.alias("last"), F.lit(True).alias("indexed"))
+        both = segments.union(likely_in(keyed, index, ["key"]).select("key", "number", "start", "last", F.lit(False)))
+        places = F.bool_or("indexed").alias("indexed"), F.min(start).alias("first"), F.max("last").alias("last")
         with Workspace() as scratch:
             entries = scratch.store(both.groupBy("key", "number").agg(*places), "entries")
             buckets = entries.groupBy("key").agg(((F.count("*") > 1) & F.bool_or("indexed")).alias("shared"))
