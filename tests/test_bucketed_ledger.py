@@ -1,4 +1,4 @@
-"""Corrections reach a stored ledger in its buckets, without moving it."""
+"""Corrections reach a stored ledger or snapshot in its buckets, without moving it."""
 
 import re
 from collections import Counter
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, frame, trade, write_register
 from tests.comparing import assert_same_rows, plan_of
-from tidemark import Register
+from tidemark import ALL, Monitor, Register
 from tidemark.jobs import ledger_updates
+from tidemark.jobs.snapshots import Snapshot
 from tidemark.operators.corrections import correct_ledger
+from tidemark.settings import DEFAULTS
 from tidemark.sources.buckets import Buckets
 from tidemark.sources.schemas import TABLES
+from tidemark.sources.stored_table import Step
 
 LEDGER = [trade(f"2017-0{1 + n % 4}-05", txn_id="flood" if n % 3 == 0 else f"{n:08x}") for n in range(6000)]
 
@@ -28,15 +31,27 @@ def register(spark, tmp_path, set_conf, monkeypatch) -> Register:
     return Register.from_folder(spark, data_dir)
 
 
-def test_a_merge_shuffles_only_the_corrections_and_spreads_a_flooded_transaction(spark, register, output, monkeypatch):
-    folder, plans, write = output / "it's here", [], Buckets.write
-    ledger_updates.correct_stored_ledger(register, folder)
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """Fills with the plan of each write into buckets."""
+    noted, write = [], Buckets.write
 
     def noting(buckets, rows, *target):
-        plans.append(plan_of(rows))
+        noted.append(plan_of(rows))
         write(buckets, rows, *target)
 
     monkeypatch.setattr(Buckets, "write", noting)
+    return noted
+
+
+def assert_shuffles_only_winners(plan: str) -> None:
+    (shuffled,) = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    assert "winner" in shuffled and "holder_id" not in shuffled and "Bucketed: true" in plan
+
+
+def test_a_merge_shuffles_only_the_corrections_and_spreads_a_flooded_transaction(spark, register, output, plans):
+    folder = output / "it's here"
+    ledger_updates.correct_stored_ledger(register, folder)
     table = ledger_updates.corrected_table(folder)
     deliveries = [[(2, "flood", 7.0)], [(10 + n, row["txn_id"], 9.0) for n, row in enumerate(LEDGER[1::30])]]
     for delivery in deliveries:
@@ -46,10 +61,18 @@ def test_a_merge_shuffles_only_the_corrections_and_spreads_a_flooded_transaction
     expected = correct_ledger(register["ledger"], everything)
     assert_same_rows(table.read().select(*expected.columns), expected)
 
-    for plan in plans:
-        (shuffled,) = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
-        assert "winner" in shuffled and "holder_id" not in shuffled and "Bucketed: true" in plan
+    for plan in plans[1:]:
+        assert_shuffles_only_winners(plan)
     files = table.read().where("txn_id = 'flood'").select(F.input_file_name()).collect()
     per_bucket = Counter(re.search(r"_(\d+)\.c\d+", file)[1] for (file,) in files)
-    assert len(plans) == 2 and max(per_bucket.values()) < len(files) / 2
+    assert len(plans) == 3 and max(per_bucket.values()) < len(files) / 2
     assert not spark.catalog.listTables()
+
+
+def test_a_snapshot_is_corrected_in_its_buckets_also_after_a_delivery(spark, register, output, plans):
+    snapshot = Snapshot(Monitor(register), output, ALL, DEFAULTS.segmentation_period)
+    snapshot.write(in_buckets=True)
+    snapshot.add_trades(frame(spark, "ledger", [trade(txn_id="flood"), trade(txn_id="new")]), Step("delivery"))
+    snapshot.apply_corrections(frame(spark, "corrections", [(1, "flood", 7.0), (2, "new", 9.0)]))
+    assert_same_rows(snapshot.read().groupBy("amount_usd").count(), [(7.0, 2001), (9.0, 1), (100.0, 4000)])
+    assert_shuffles_only_winners(plans[-1])

@@ -72,7 +72,7 @@ class Commands:
 
     def value(self) -> None:
         """Save a snapshot of a period's valued trades."""
-        self._run().snapshot(SCENARIOS[self.args.scenario], self._period()).write()
+        self._run().snapshot(SCENARIOS[self.args.scenario], self._period()).write(in_buckets=self.args.in_buckets)
 
     def refresh(self) -> None:
         """Merge a delivery of new ledger rows into a snapshot or, without a delivery, all corrections."""
@@ -244,6 +244,8 @@ def build_parser() -> ArgumentParser:
             over_period.add_argument("--restart", action="store_true", help="discard what earlier backfills found")
         else:
             over_period.add_argument("--scenario", choices=SCENARIOS, required=True)
+        if method is Commands.value:
+            over_period.add_argument("--in-buckets", action="store_true", help="make later corrections cheaper")
         if method is Commands.refresh:
             over_period.add_argument("--delivery", metavar="FOLDER", help="folder with the new rows as ledger.parquet")
     daily = command(Commands.daily)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_of, within
 from tidemark.functions.valuation import cash_value, is_transfer
-from tidemark.operators.corrections import apply_corrections, no_correction, winning_corrections
+from tidemark.jobs.ledger_updates import transaction_buckets
+from tidemark.operators.corrections import no_correction, take_winners, winning_corrections
 from tidemark.operators.valuation import VALUED_COLUMNS
 from tidemark.plans.monitor import Monitor
 from tidemark.settings import ALL, DEFAULTS, Period, Scenario, Settings
+from tidemark.sources.buckets import Buckets
 from tidemark.sources.folders import Folder
 from tidemark.sources.scratch import materialized, scratch_folder
 from tidemark.sources.stored_table import Step, StoredTable
@@ -33,9 +35,14 @@ class Snapshot:
         self.table = StoredTable(output / f"snapshots/{scenario.name}_{period}", month_of("trade_date"))
         self._made = Step(f"rated {monitor.register.origin} as {scenario} by {monitor.settings.rating_column}")
 
-    def write(self, ledger: DataFrame | None = None) -> None:
-        """Value the register's ledger, or ``ledger`` in its place, replacing any earlier snapshot."""
-        self.table.overwrite(self._value(ledger), self._made)
+    def write(self, ledger: DataFrame | None = None, in_buckets: bool = False) -> None:
+        """Value the register's ledger, or ``ledger`` in its place, replacing any earlier snapshot.
+
+        Stored ``in_buckets`` by transaction, it takes corrections without being shuffled. In return, every delivery
+        that is added writes a file into each bucket.
+        """
+        buckets = transaction_buckets(self.monitor.register) if in_buckets else None
+        self.table.overwrite(self._value(ledger, buckets), self._made, buckets)
 
     def ensure(self) -> Snapshot:
         """Write the snapshot unless a complete one from the same register and settings exists."""
@@ -53,7 +60,7 @@ class Snapshot:
     def add_trades(self, delivery: DataFrame, step: Step) -> None:
         """Add newly booked ledger rows of any trade date. Equal rows are distinct trades, so the delivery is
         recognised by its ``step`` and added only once."""
-        self.table.append(self._value(delivery), step)
+        self.table.append(self._value(delivery, self.table.buckets()), step)
 
     def apply_corrections(self, corrections: DataFrame) -> None:
         """Give the stored purchases and redemptions their corrected values, in the months that hold any.
@@ -62,15 +69,16 @@ class Snapshot:
         them again.
         """
         with materialized(winning_corrections(corrections), "winners") as winners:
-            months = self.table.partitions_holding(winners, ["txn_id"])
+            months = self.table.partitions_of(self.table.joined(winners, "txn_id", "semi"))
             blank = {"settlement_amount": F.lit(None).cast("double"), "corrected": F.lit(False)}
-            rows = apply_corrections(self.table.read(months).withColumns(blank), winners)
+            rows = take_winners(self.table.joined(winners, "txn_id", "left", months).withColumns(blank))
             amount = F.when(F.col("corrected") & ~is_transfer(), cash_value()).otherwise(F.col("amount_usd"))
-            self.table.replace(months, rows.withColumn("amount_usd", amount).select(*self._STORED))
+            self.table.replace(months, rows.withColumn("amount_usd", amount).drop(*blank), in_place=True)
 
-    def _value(self, ledger: DataFrame | None) -> DataFrame:
+    def _value(self, ledger: DataFrame | None, buckets: Buckets | None) -> DataFrame:
         valued = self.monitor.valued(self.scenario, self.period, ledger)
-        return valued.withColumns(no_correction()).select(*self._STORED)
+        stored = valued.withColumns(no_correction()).select(*self._STORED)
+        return buckets.with_lanes(stored) if buckets else stored
 
 
 def import_register(
@@ -115,7 +123,7 @@ def snapshot_refresh(spark: SparkSession, data_dir: str, taken_on: date = date(2
     register = snapshot.monitor.register
     ledger, corrections = register.having("ledger", "booked_at"), register["corrections"]
     booked_later = (F.to_date("booked_at") >= taken_on).eqNullSafe(True)
-    snapshot.write(ledger.where(~booked_later))
+    snapshot.write(ledger.where(~booked_later), in_buckets=True)
     snapshot.add_trades(ledger.where(booked_later), Step(f"booked from {taken_on}"))
     snapshot.apply_corrections(corrections)
     return snapshot.read()

@@ -111,7 +111,7 @@ class StoredTable:
     ) -> None:
         """Drop the given partitions and add ``rows``, at once, unless ``step`` was taken before.
 
-        Rows that are still ``in_place`` in their buckets need no shuffle. Each append adds a folder to a partition;
+        Rows that are still ``in_place`` in a table's buckets need no shuffle. Each append adds a folder to a partition;
         replacing it by its own rows makes them one again.
         """
         if not self.has_taken(step):
