@@ -36,7 +36,7 @@ def read_dump(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     if text.where(is_large).isEmpty():
         return whole
 
-    with materialized(_survey(_lines(text.where(is_large))), "quotes") as quotes:
+    with materialized(_quoting(_lines(text.where(is_large))), "quotes") as quotes:
         splits = quotes.groupBy(*_SPLIT).agg(F.sum("toggles").alias("toggles"))
         earlier = F.sum("toggles").over(Window.partitionBy("path").orderBy("split")) - F.col("toggles")
         splits = materialize(splits.select(*_SPLIT, earlier.alias("earlier")), "splits")
@@ -59,8 +59,8 @@ def _lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _survey(lines: DataFrame) -> DataFrame:
-    """The lines without their text, but with whether each fits the format if it starts open, and if closed."""
+def _quoting(lines: DataFrame) -> DataFrame:
+    """Whether each line fits the format if it starts open, and if closed. Only the first split keeps its text."""
 
     def fits(starts_open: int) -> Column:
         closing = F.when(F.col("toggles") != starts_open, '"').otherwise("")
