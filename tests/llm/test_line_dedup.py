@@ -9,11 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.comparing import plan_of
 from tests.llm.corpora import bag, documents, words_of
-from tidemark.llm import prefilter, runtime
+from tidemark.llm import runtime, segment_shards
 from tidemark.llm.edit_bound import EditBound
-from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, keeps_enough_pieces, may_be_within
+from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.line_dedup import LineDedup
 
 
@@ -71,7 +70,7 @@ def test_the_banded_distance_is_the_full_one_up_to_its_bound(spark, bound):
     pairs = [*product(tiny, tiny), *((stem, edited(rng, stem, rng.randrange(9))) for stem in stems)]
 
     a, b = F.col("a"), F.col("b")
-    plausible = may_be_within(bigram_parity(a), bigram_parity(b), bound) & keeps_enough_pieces(a, b, F.lit(bound))
+    plausible = may_be_within(bigram_parity(a), bigram_parity(b), bound)
     found = frame(spark, "a string, b string", pairs).select(a, b, bounded_edit_distance(a, b, bound), plausible)
     for left, right, distance, passes in found.collect():
         full = levenshtein(left, right)
@@ -100,9 +99,7 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark):
     lines = {(doc_id, at): line for doc_id, text in rows for at, line in enumerate(text.split("\n"))}
     going = {later for earlier, later in combinations(sorted(lines), 2) if match(dedup, lines[earlier], lines[later])}
 
-    result = dedup.apply(documents(spark, rows))
-    assert "Python" not in plan_of(result)
-    found = result.collect()
+    found = dedup.apply(documents(spark, rows)).collect()
     assert {(row.doc_id, each.line_no) for row in found for each in row.removed} == going
     assert {each.distance for row in found for each in row.removed} > {0, 1, 2}
     for row in found:
@@ -172,7 +169,7 @@ def test_the_bound_is_a_twentieth_of_the_longer_line_at_any_length(spark):
 
 @pytest.mark.parametrize("percent", [0, 5, 20])
 def test_the_edit_join_finds_every_pair_across_ranges_of_lengths(spark, monkeypatch, percent):
-    monkeypatch.setattr(prefilter, "CAPACITY", 300 + 100 * percent)
+    monkeypatch.setattr(segment_shards, "SHARD_CHARS", 2000)
     rng = random.Random(percent)
     stems = ["".join(rng.choices("ab cé😀", k=length)) for length in (24, 55, 57, 60, 72, 102, 162)] + ["ab" * 50]
     lines = dict.fromkeys(edited(rng, stem, rng.randrange(len(stem) // 12 + 1)) for stem in stems * 30)

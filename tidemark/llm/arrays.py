@@ -11,6 +11,9 @@ import zstandard
 
 SLICE_BYTES = 1 << 20
 
+# 2^64 divided by the golden ratio: an odd number whose multiples spread evenly.
+GOLDEN = 0x9E3779B97F4A7C15
+
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
@@ -52,6 +55,11 @@ def run_lengths(starts: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(starts), append=len(starts))
 
 
+def spread(values: np.ndarray) -> np.ndarray:
+    """Make the high bits of 64-bit numbers depend on all others."""
+    return (values ^ (values >> np.uint64(32))) * np.uint64(GOLDEN)
+
+
 def hash_order(hashes: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` for 64-bit hashes, several times faster: the indexes ride in the low bits of a sort."""
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
@@ -86,6 +94,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters and lengths of Arrow strings; a null string is empty. A byte that is not UTF-8 is a character."""
+    decoded = [text.decode(errors="surrogateescape") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
+    characters = np.frombuffer("".join(decoded).encode("utf-32-le", "surrogatepass"), "<u4")
+    return characters, np.fromiter(map(len, decoded), np.int64, len(decoded))
+
+
 def size_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices, each ending with the item that takes it to ``limit``."""
     bounds, start = offsets(sizes), 0

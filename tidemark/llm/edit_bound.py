@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +37,10 @@ class EditBound:
         while_short = F.least(quotient(longer, self.chars_per_edit), F.lit(self.max_edits))
         return F.greatest(while_short, quotient(longer.cast("bigint") * self.percent, 100))
 
+    def edits_of(self, longer: np.ndarray) -> np.ndarray:
+        """``edits`` inside a task."""
+        return np.maximum(np.minimum(longer // self.chars_per_edit, self.max_edits), longer * self.percent // 100)
+
     def reach(self, length: Column) -> Column:
         """A length that no match of a line exceeds."""
         return F.greatest(length + self.max_edits, quotient(length.cast("bigint") * 100, 100 - self.percent))

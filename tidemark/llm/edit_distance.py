@@ -1,37 +1,34 @@
-"""Edit distance up to a bound, as Spark expressions. Edits insert, delete or replace one code point."""
+"""Edit distance up to a bound, for many pairs at once. Edits insert, delete or replace one code point.
+
+The distance table is computed only on the diagonals that the bound can reach, with one bit for each (Hyyrö 2003). In
+a column, a bit of ``up`` or ``down`` says that its cell is one more or one less than the cell above.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# So many rows, and the carry of an addition on them, fit into a signed 64-bit integer.
-_WORD_ROWS = 62
-_ALL_ROWS = (1 << _WORD_ROWS) - 1
-
-# A row of the distance table is kept as the text of its steps from one column to the next.
-_RISE, _FALL, _LEVEL = "+", "-", "="
+from tidemark.llm.arrays import code_points, offsets, spread
+from tidemark.llm.runtime import text_function
 
-_PIECE_CHARS = 4
+# The band for so many edits fits into one machine word.
+_WORD_EDITS = 63
 
+# After so many columns, the pairs that are finished or beyond their bound leave.
+_STRIDE = 32
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), body)[0]
+_Bits = TypeVar("_Bits", int, np.ndarray)
 
 
 def bigram_parity(text: Column) -> Column:
     """A 64-bit signature in which each pair of neighbouring characters flips one bit."""
-
-    def flip(characters: Column) -> Column:
-        following = F.slice(characters, 2, F.size(characters))
-        bits = F.zip_with(characters, following, lambda a, b: F.call_function("shiftleft", _long(1), F.hash(a, b)))
-        return F.aggregate(bits, _long(0), lambda parity, bit: parity.bitwiseXOR(bit))
-
-    return let(F.split(text, ""), flip)
+    return text_function(SparkSession.active(), _parities, "bigint")(text)
 
 
 def may_be_within(parity: Column, other: Column, bound: Column | int) -> Column:
@@ -39,144 +36,127 @@ def may_be_within(parity: Column, other: Column, bound: Column | int) -> Column:
     return F.bit_count(parity.bitwiseXOR(other)) <= 4 * F.lit(bound)
 
 
-def keeps_enough_pieces(left: Column, right: Column, bound: Column) -> Column:
-    """False only for texts that are further apart: an edit spoils at most one piece, and moves the others by one."""
-
-    def count_spoiled(texts: Column) -> Column:
-        def is_spoiled(start: Column) -> Column:
-            nearby = texts["columns"].substr(F.greatest(start - 4 * bound, F.lit(1)), 4 * (_PIECE_CHARS + 2 * bound))
-            return ~F.contains(nearby, texts["rows"].substr(start, F.lit(4 * _PIECE_CHARS)))
-
-        starts = F.sequence(F.lit(1), F.length(texts["rows"]) + 1, F.lit(4 * _PIECE_CHARS))
-        return F.size(F.filter(starts, is_spoiled))
-
-    # At four bytes for each character, a piece can be cut out without walking over those before it.
-    return let(_pair(F.encode(left, "UTF-32"), F.encode(right, "UTF-32")), count_spoiled) <= bound
-
-
 def bounded_edit_distance(left: Column, right: Column, bound: Column | int) -> Column:
     """The Levenshtein distance if it is at most ``bound``, which may be of any size; else null, as for a null text.
 
-    What both texts begin and end with is set aside. The band starts one word wide and doubles until it holds the
-    distance or reaches the bound, so the work is the remaining length times the words that the distance needs.
-    """
-    bound = F.lit(bound)
-    doublings = F.ceil(F.log2(F.greatest(bound / _WORD_ROWS, F.lit(1)))).cast("int")
-    bands = F.transform(F.sequence(F.lit(0), doublings), lambda n: F.least(bound, (_WORD_ROWS * 2**n).cast("int")))
-
-    def widening(pair: Column) -> Column:
-        def attempt(found: Column, band: Column) -> Column:
-            return F.coalesce(found, _banded_distance(pair["rows"], pair["columns"], band))
-
-        return F.aggregate(bands, F.lit(None).cast("int"), attempt)
-
-    characters = _pair(F.split(left, ""), F.split(right, ""))
-    surplus = F.abs(F.length(left) - F.length(right))
-    distance = F.when((left == "") | (right == ""), surplus).otherwise(let(let(characters, _differing_parts), widening))
-    return F.when(surplus <= bound, distance)
-
-
-def _pair(rows: Column, columns: Column) -> Column:
-    return F.struct(rows.alias("rows"), columns.alias("columns"))
-
-
-def _differing_parts(pair: Column) -> Column:
-    """Both lists of characters, reversed, without their common start and end. Neither changes the distance."""
-
-    def without_start(lists: Column) -> Column:
-        rows, columns = lists["rows"], lists["columns"]
-        agreeing = F.array_append(F.zip_with(rows, columns, lambda a, b: a.eqNullSafe(b)), False)
-        first = F.array_position(agreeing, False).cast("int")
-        return let(first, lambda at: _pair(F.slice(rows, at, F.size(rows)), F.slice(columns, at, F.size(columns))))
-
-    ends_first = let(without_start(pair), lambda rest: _pair(F.reverse(rest["rows"]), F.reverse(rest["columns"])))
-    return let(ends_first, without_start)
-
-
-def _banded_distance(rows: Column, columns: Column, band: Column) -> Column:
-    """Myers's bit-parallel algorithm (1999), a word of rows at a time, over the diagonals that a distance of at most
-    ``band`` can touch (Ukkonen 1985).
-
-    A word hands its bottom row on to the next: the value in its first column, the ``corner``, and the ``steps`` from
-    there. The ``distance`` is read off the diagonal that ends in the last cell. It never falls, so the work stops
-    once it exceeds the band.
+    What both texts begin and end with is set aside. A band of several words doubles until it holds the distance or
+    reaches the bound, so the work is the remaining length times the words that the distance needs.
     """
-    surplus = F.size(columns) - F.size(rows)
-    spare = F.shiftright(band - F.abs(surplus), 1)
-    behind, ahead = spare + F.greatest(-surplus, F.lit(0)), spare + F.greatest(surplus, F.lit(0))
+    return text_function(SparkSession.active(), _distances, "int")(left, right, F.lit(bound))
 
-    def edge(corner: Column, steps: Column, distance: Column) -> Column:
-        return F.struct(corner.alias("corner"), steps.alias("steps"), distance.alias("distance"))
 
-    def descend(above: Column, top: Column) -> Column:
-        height = F.least(F.size(rows) - top, F.lit(_WORD_ROWS))
-        first, next_first = (F.greatest(row - behind, F.lit(0)) for row in (top, top + height))
-        reached = F.slice(columns, first + 1, top + height + ahead - first)
+class _Texts(NamedTuple):
+    """Stretches of one array of characters."""
 
-        def hand_on(steps: Column) -> Column:
-            def value_at(column: Column) -> Column:
-                taken = F.left(steps, column - first)
-                rise = F.octet_length(F.replace(taken, F.lit(_FALL))) - F.octet_length(F.replace(taken, F.lit(_RISE)))
-                return above["corner"] + height + rise
+    characters: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
 
-            return edge(value_at(next_first), F.substr(steps, next_first - first + 1), value_at(diagonal))
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Texts:
+        characters, lengths = code_points(texts)
+        return cls(characters, offsets(lengths)[:-1], lengths)
 
-        diagonal = F.greatest(top + height + surplus, F.lit(0))
-        steps = let(F.slice(rows, top + 1, height), lambda word: _sweep(word, reached, above["steps"]))
-        return F.when(above["distance"] > band, above).otherwise(let(steps, hand_on))
+    def read(self, texts: np.ndarray, first: np.ndarray | int, steps: np.ndarray) -> np.ndarray:
+        """A row of characters for each of some texts. Those that lie outside their text mean nothing."""
+        return self.characters.take((self.start[texts] + first)[:, None] + steps, mode="clip")
 
-    tops = F.array_remove(F.sequence(F.lit(0), F.size(rows), F.lit(_WORD_ROWS)), F.size(rows))
-    start = edge(F.lit(0), F.lit(""), F.abs(surplus))
-    return F.aggregate(tops, start, descend, lambda end: F.when(end["distance"] <= band, end["distance"]))
+    def whole(self, text: int) -> list[int]:
+        return self.characters[self.start[text] :][: self.length[text]].tolist()
 
 
-def _sweep(word: Column, columns: Column, steps_above: Column) -> Column:
-    """The steps along a word's bottom row. Where the row above has none, outside the band, it rises.
-
-    In a column, bit i of ``up`` and ``down`` says that row i is one more or one less than the cell above it.
-    """
+def _parities(texts: pa.Array) -> pa.Array:
+    characters, start, length = _Texts.of(texts)
+    wide, flipped = characters.astype(np.uint64), np.zeros(len(characters) + 1, np.uint64)
+    bits = np.uint64(1) << (spread(spread(wide[:-1]) + wide[1:]) >> np.uint64(58))
+    flipped[1 : len(characters)] = np.bitwise_xor.accumulate(bits)
+    return pa.array((flipped[start] ^ flipped[start + np.maximum(length - 1, 0)]).view(np.int64))
 
-    def positions(character: Column) -> Column:
-        return F.aggregate(F.reverse(word), _long(0), lambda bits, own: bits * 2 + (own == character).cast("bigint"))
 
-    def state(up: Column, down: Column, steps: Column) -> Column:
-        return F.struct(up.alias("up"), down.alias("down"), steps.alias("steps"))
+def _distances(left: pa.Array, right: pa.Array, bounds: pa.Array) -> pa.Array:
+    rows, columns = _differing_parts(_Texts.of(left), _Texts.of(right))
+    given = left.is_valid().to_numpy(zero_copy_only=False) & right.is_valid().to_numpy(zero_copy_only=False)
+    bound = np.where(given, bounds.fill_null(-1).to_numpy(), -1)
 
-    def advance(before: Column, column: Column) -> Column:
-        up, down, equal = before["up"], before["down"], column["equal"]
-        entering = _either(equal, column["falls"])
+    distance = np.abs(rows.length - columns.length)
+    undecided = (distance <= bound) & (np.minimum(rows.length, columns.length) > 0)
+    _sweep_together(rows, columns, bound, np.flatnonzero(undecided & (bound <= _WORD_EDITS)), distance)
+    for pair in np.flatnonzero(undecided & (bound > _WORD_EDITS)):
+        distance[pair] = _widening(rows.whole(pair), columns.whole(pair), int(bound[pair]))
+    return pa.array(distance, pa.int32(), mask=distance > bound)
 
-        def given(level: Column) -> Column:
-            rises, falls = _either(down, _neither(level, up)), up.bitwiseAND(level)
-            last = F.size(word) - 1
-            step = F.when(F.bit_get(rises, last) == 1, _RISE).when(F.bit_get(falls, last) == 1, _FALL).otherwise(_LEVEL)
-            rises, falls = F.shiftleft(rises, 1) + column["rises"], F.shiftleft(falls, 1) + column["falls"]
-            new_up = _either(falls, _neither(equal, down, rises)).bitwiseAND(_ALL_ROWS)
-            return state(new_up, rises.bitwiseAND(_either(equal, down)), F.concat(before["steps"], step))
 
-        return let(_either((entering.bitwiseAND(up) + up).bitwiseXOR(up), entering), given)
+def _differing_parts(left: _Texts, right: _Texts) -> list[_Texts]:
+    """Without the common start and end of each pair. Neither changes the distance."""
 
-    def with_matches(matches: Column) -> Column:
-        def prepared(character: Column, above: Column) -> Column:
-            return F.struct(
-                F.coalesce(F.try_element_at(matches, character), _long(0)).alias("equal"),
-                F.when((above == _FALL) | (above == _LEVEL), 0).otherwise(_long(1)).alias("rises"),
-                F.when(above == _FALL, 1).otherwise(_long(0)).alias("falls"),
+    def agreeing(limit: np.ndarray, backwards: bool) -> np.ndarray:
+        count, pairs, steps = np.zeros_like(limit), np.flatnonzero(limit), np.arange(_STRIDE)
+        while len(pairs):
+            ours, theirs = (
+                each.read(pairs, each.length[pairs] - 1, -steps) if backwards else each.read(pairs, 0, steps)
+                for each in (left, right)
             )
-
-        return F.zip_with(columns, F.split(steps_above, ""), prepared)
-
-    matches = let(F.array_distinct(word), lambda letters: F.map_from_arrays(letters, F.transform(letters, positions)))
-    return F.aggregate(let(matches, with_matches), state(_long(_ALL_ROWS), _long(0), F.lit("")), advance)["steps"]
-
-
-def _either(*masks: Column) -> Column:
-    return reduce(lambda one, other: one.bitwiseOR(other), masks)
-
-
-def _neither(*masks: Column) -> Column:
-    return _either(*masks).bitwiseXOR(_ALL_ROWS)
-
-
-def _long(value: int) -> Column:
-    return F.lit(value).cast("bigint")
+            differs = ours != theirs
+            count[pairs] += np.where(differs.any(axis=1), differs.argmax(axis=1), len(steps))
+            done = steps[-1] + 1
+            pairs, steps = pairs[(count[pairs] == done) & (limit[pairs] > done)], np.arange(done, 2 * done)
+        return np.minimum(count, limit)
+
+    shorter = np.minimum(left.length, right.length)
+    head = agreeing(shorter, backwards=False)
+    tail = agreeing(shorter - head, backwards=True)
+    return [_Texts(each.characters, each.start + head, each.length - head - tail) for each in (left, right)]
+
+
+def _advance(up: _Bits, down: _Bits, equal: _Bits, band: int) -> tuple[_Bits, _Bits, _Bits]:
+    """The next column, whose band lies one row lower, and the diagonals that stay level on the way to it."""
+    level = ((((equal & up) + up) ^ up) | equal | down) & band
+    rises, below = down | ((level | up) ^ band), level >> 1
+    return (level & up) | ((below | rises) ^ band), below & rises, level
+
+
+def _sweep_together(rows: _Texts, columns: _Texts, bound: np.ndarray, pairs: np.ndarray, distance: np.ndarray) -> None:
+    """Add to the ``distance`` of some pairs the rises along the diagonal that ends in their last cell."""
+    surplus, band, done = (rows.length - columns.length)[pairs], (1 << 64) - 1, 0
+    above = (bound[pairs] - surplus) // 2
+    down, diagonal = (np.uint64(1) << above.astype(np.uint64)) - 1, np.uint64(1) << (above + surplus).astype(np.uint64)
+    up = ~down
+    while len(pairs):
+        bits, steps = max(8, 1 << int(bound[pairs].max()).bit_length()), np.arange(done, done + _STRIDE)
+        reached = sliding_window_view(rows.read(pairs, done - above, np.arange(_STRIDE + bits - 1)), bits, axis=1)
+        matches = np.packbits(reached == columns.read(pairs, 0, steps)[:, :, None], bitorder="little")
+        words = matches.view(f"<u{bits // 8}").reshape(-1, _STRIDE).T.astype(np.uint64, order="C")
+        levels = np.empty_like(words)
+        for step, equal in enumerate(words):
+            up, down, levels[step] = _advance(up, down, equal, band)
+        distance[pairs] += (((levels & diagonal) == 0) & (steps[:, None] < columns.length[pairs])).sum(axis=0)
+
+        done += _STRIDE
+        staying = (distance[pairs] <= bound[pairs]) & (columns.length[pairs] > done)
+        pairs, above, diagonal, up, down = (each[staying] for each in (pairs, above, diagonal, up, down))
+
+
+def _widening(rows: list[int], columns: list[int], bound: int) -> int:
+    edits = max(_WORD_EDITS, abs(len(rows) - len(columns)))
+    while True:
+        edits = min(2 * edits, bound)
+        if (distance := _sweep_alone(rows, columns, edits)) <= edits or edits == bound:
+            return distance
+
+
+def _sweep_alone(rows: list[int], columns: list[int], edits: int) -> int:
+    """One pair in a band of any width. A character's bits are moved along only when it is met again."""
+    surplus, band = len(rows) - len(columns), (2 << edits) - 1
+    above = (edits - surplus) // 2
+    down, diagonal, distance = (1 << above) - 1, 1 << (above + surplus), abs(surplus)
+    up, seen = band ^ down, {}
+    for row, column in enumerate(range(above - edits, len(columns))):
+        if row < len(rows):
+            bits, when = seen.get(rows[row], (0, 0))
+            seen[rows[row]] = bits >> (row - when) | 1 << edits, row
+        if column >= 0:
+            bits, when = seen.get(columns[column], (0, 0))
+            up, down, level = _advance(up, down, bits >> (row - when), band)
+            if not level & diagonal and (distance := distance + 1) > edits:
+                break
+    return distance

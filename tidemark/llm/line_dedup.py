@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line up to a small share of edits, in Spark functions only.
+"""Removing lines that repeat an earlier line up to a small share of edits.
 
 Equal lines are reduced to one first. Different lines then meet in the buckets of ``segment_index``, and every pair
 that meets is verified by the banded bit-parallel distance of ``edit_distance``. Only hashes and numbers go through the
@@ -7,13 +7,14 @@ large joins; texts are fetched for the pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.edit_bound import EditBound
-from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, keeps_enough_pieces, let, may_be_within
+from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.identity import document_key
 from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Workspace, store
@@ -26,8 +27,8 @@ _FINGERPRINT = ["hash", "second_hash"]
 
 _ENTRY_FIELDS = ["number", "length", "parity", "first", "last"]
 
-# Beyond so many edits, 64 bits of parity rule out hardly any pair and are not computed.
-_PARITY_EDITS = 9
+# A segment is paired with up to so many probes at once. With more, it is cheaper to try the earliest line first.
+_PAIRED_AT_ONCE = 64
 
 # In a bucket of so few lines, trying the earliest first would save nothing.
 _FEW_LINES = 3
@@ -49,7 +50,8 @@ class LineDedup:
         """Remove every line that matches an earlier one. No two lines that stay match each other.
 
         There is one row per input row: its id, the text that is left, ``n_lines``, ``n_removed`` and the list of
-        ``removed`` lines, each with its ``distance`` to an earlier line and that line's place.
+        ``removed`` lines, each with its ``distance`` to an earlier line and that line's place. Of several that
+        match, any may be named.
 
         A null text stays null and has no lines. Rows with the same id are ordered by a hash of their texts; rows
         equal in both are one document and get the same result. Other columns are ignored, and an empty table gives
@@ -68,7 +70,7 @@ class LineDedup:
         listed = F.coalesce("removed", F.array().cast(removed.schema["removed"].dataType))
         return lookup(texts, removed, ["doc"]).select(
             F.col("doc.id").alias(id_col),
-            F.when(F.isnull("removed"), F.col("text")).otherwise(let(parts, without_removed)).alias(text_col),
+            F.when(F.isnull("removed"), F.col("text")).otherwise(_let(parts, without_removed)).alias(text_col),
             F.coalesce(F.array_size(parts), F.lit(0)).cast("bigint").alias("n_lines"),
             F.size(listed).cast("bigint").alias("n_removed"),
             listed.alias("removed"),
@@ -78,9 +80,11 @@ class LineDedup:
         """The whole edit join: every two different lines that match, as ``line``, ``earlier_line``, ``distance``."""
         texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
         with Workspace() as workspace:
-            suspects, entries = self._meetings(workspace, workspace.store(self._distinct_lines(texts), "lines"))
+            lines = workspace.store(self._distinct_lines(texts), "lines")
+            suspects, paired, entries = self._meetings(workspace, lines)
             entries = self._without_crowds(workspace, suspects, entries, settled=suspects.limit(0))
-            matches = self._matches(workspace.store(self._pairs(entries, entries), "pairs"), suspects)
+            pairs = self._pairs(entries, entries).union(paired.drop("shared")).distinct()
+            matches = self._matches(workspace.store(pairs, "pairs"), suspects)
             return store(matches.select("line", "earlier_line", "distance"), "line-links")
 
     def _distinct_lines(self, texts: DataFrame) -> DataFrame:
@@ -92,18 +96,32 @@ class LineDedup:
         )
         return lines.withColumn("number", F.monotonically_increasing_id())
 
-    def _meetings(self, workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The lines that meet any other, numbered anew in order of place, and their entries."""
+    def _meetings(self, workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The lines that meet any other, numbered anew in order of place, their plausible pairs and their entries."""
         with Workspace() as scratch:
-            entries = SegmentIndex(self.bound).entries(scratch, lines).withColumnRenamed("number", "former")
-            met = scratch.store(entries.select("former").distinct(), "met")
+            paired, entries = SegmentIndex(self.bound).meetings(scratch, lines, min(self.crowd_lines, _PAIRED_AT_ONCE))
+            entries = entries.withColumnRenamed("number", "former")
+            met = entries.select("former").union(paired.select(F.explode(F.array("number", "other"))))
             named = lines.select(F.col("number").alias("former"), "place", "length", "line")
-            ordered = scratch.store(likely_in(named, met, ["former"]), "unordered").orderBy("place")
-            parity = F.when(self.bound.edits(F.col("length")) <= _PARITY_EDITS, bigram_parity(F.col("line")))
-            suspects = ordered.withColumns({"number": F.monotonically_increasing_id(), "parity": parity})
-            suspects = workspace.store(suspects, "suspects")
+            unordered = scratch.store(likely_in(named, scratch.store(met.distinct(), "met"), ["former"]), "unordered")
+            suspects = unordered.orderBy("place").withColumn("number", F.monotonically_increasing_id())
+            suspects = workspace.store(suspects.withColumn("parity", bigram_parity(F.col("line"))), "suspects")
             described = entries.join(suspects.drop("place", "line"), "former").drop("former")
-            return suspects, workspace.store(described, "entries")
+            paired = workspace.store(self._in_order(paired, suspects), "paired")
+            return suspects, paired, workspace.store(described, "entries")
+
+    def _in_order(self, paired: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The plausible ones of the index's pairs, as ``_pairs`` gives them, with the segments ``shared``."""
+        described = suspects.select("former", F.struct("number", "length", "parity"))
+        paired = lookup(paired, described.toDF("number", "one"), ["number"], "inner")
+        paired = lookup(paired, described.toDF("other", "two"), ["other"], "inner")
+        bound = self.bound.edits(F.col("one.length"))
+        return paired.where(may_be_within(F.col("one.parity"), F.col("two.parity"), bound)).select(
+            F.greatest("one.number", "two.number").alias("number"),
+            F.least("one.number", "two.number").alias("earlier_number"),
+            bound.alias("bound"),
+            "shared",
+        )
 
     def _without_crowds(
         self, workspace: Workspace, suspects: DataFrame, entries: DataFrame, settled: DataFrame
@@ -132,7 +150,7 @@ class LineDedup:
         plausible = (
             (F.col("earlier_number") < F.col("number"))
             & (F.greatest(moved_by, F.abs(F.col("length") - F.col("earlier_length"))) <= bound)
-            & F.coalesce(may_be_within(F.col("parity"), F.col("earlier_parity"), bound), F.lit(True))
+            & may_be_within(F.col("parity"), F.col("earlier_parity"), bound)
         )
         pairs = lookup(later.withColumn("indexed", partners), earlier, ["key", "indexed"], "inner", plausible)
         return pairs.select("number", "earlier_number", bound.alias("bound")).distinct()
@@ -141,19 +159,17 @@ class LineDedup:
         spelled = suspects.select("number", "place", "line")
         earlier_spelled = spelled.toDF("earlier_number", "earlier_place", "earlier_line")
         pairs = lookup(lookup(pairs, earlier_spelled, ["earlier_number"], "inner"), spelled, ["number"], "inner")
-        pair = F.col("line"), F.col("earlier_line"), F.col("bound")
-        distance = F.when(keeps_enough_pieces(*pair), bounded_edit_distance(*pair))
-
-        # Exploding keeps Spark from computing the distance once more for the filter.
-        return pairs.withColumn("distance", F.explode(F.array(distance))).where(F.col("distance").isNotNull())
+        distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), F.col("bound"))
+        return pairs.withColumn("distance", distance).where(F.col("distance").isNotNull())
 
     def _earlier_matches(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
         """The ``place`` of each line that has an earlier match, with the ``earlier_place`` and ``distance`` of one.
 
-        Every line first tries the earliest line of each large bucket. That settles a crowd of near copies without
-        forming its pairs; only the lines still open are compared with all of their buckets.
+        Every line first tries the partner with which it shares most segments, and the earliest line of each large
+        bucket. That settles a crowd of near copies without forming its pairs; only the lines still open are compared
+        with all that they meet.
         """
-        suspects, entries = self._meetings(workspace, lines)
+        suspects, paired, entries = self._meetings(workspace, lines)
 
         def one_match(pairs: DataFrame) -> DataFrame:
             found = self._matches(pairs, suspects).groupBy("number", "place")
@@ -162,11 +178,14 @@ class LineDedup:
         heads = [F.min_by(name, "number").alias(name) for name in _ENTRY_FIELDS]
         earliest = entries.groupBy("key", "indexed").agg(*heads, F.count("*").alias("lines"))
         earliest = workspace.store(earliest.where(F.col("lines") > _FEW_LINES).drop("lines"), "earliest")
-        tried = workspace.store(self._pairs(entries, earliest), "pairs")
+        closest = paired.groupBy("number").agg(F.min(F.struct(-F.col("shared"), "earlier_number", "bound")).alias("it"))
+        tried = self._pairs(entries, earliest).union(closest.select("number", "it.earlier_number", "it.bound"))
+        tried = workspace.store(tried.distinct(), "pairs")
         settled = workspace.store(one_match(tried), "settled")
 
         entries = self._without_crowds(workspace, suspects, entries, settled)
-        others = self._pairs(entries.join(settled, "number", "left_anti"), entries).subtract(tried)
+        others = self._pairs(entries.join(settled, "number", "left_anti"), entries)
+        others = others.union(paired.drop("shared").join(settled, "number", "left_anti")).subtract(tried)
         return settled.unionByName(one_match(workspace.store(others, "pairs"))).select("place", "match.*")
 
     def _removals(self, texts: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
@@ -184,6 +203,11 @@ class LineDedup:
         return going.groupBy("place.doc").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _occurrences(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashes = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_FINGERPRINT)]

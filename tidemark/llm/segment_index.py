@@ -1,31 +1,36 @@
-"""The buckets in which lines within an edit bound meet, in Spark functions only (after Li, Deng, Wang and Feng 2011).
+"""The buckets in which lines within an edit bound meet (after Li, Deng, Wang and Feng 2011).
 
 Cut one more segment out of a line than its edits, and any match that is no longer holds one of them unchanged, near
 where it was. A segment is indexed by its content, its line's class of lengths and its zone of positions. A line probes
 the classes that it can match, with the substrings that lie where a segment could have moved to.
 
+Most lines that meet are paired at once, in the shards of ``segment_shards``. Only large buckets are kept as entries.
 An *entry* has a bucket's ``key``, a line's ``number``, whether the line is ``indexed`` in the bucket or only probes it,
 and the ``first`` and ``last`` position at which it does either.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm import prefilter
-from tidemark.llm.edit_bound import EditBound, length_class, quotient
-from tidemark.llm.prefilter import likely_in, sieve
-from tidemark.llm.runtime import Workspace
+from tidemark.llm import segment_shards
+from tidemark.llm.edit_bound import EditBound, length_class
+from tidemark.llm.prefilter import likely_in
+from tidemark.llm.runtime import Workspace, map_batches
 from tidemark.operators.frames import union_all
 from tidemark.operators.joins import lookup
 
 # The lines of a crowd choose among their segments, halves of them and quarters.
 _CROWD_PARTS = (1, 2, 4)
 
+# Lengths are taken in at most so many ranges, one after the other, so that only a part of all keys is on disk at once.
+_PASSES = 3
+
 
 @dataclass(frozen=True)
 class SegmentIndex:
@@ -33,12 +38,22 @@ class SegmentIndex:
 
     bound: EditBound
 
-    def entries(self, workspace: Workspace, lines: DataFrame) -> DataFrame:
-        """The entries of all buckets in which lines meet. Most probes end at a bitmap of the segments."""
+    def meetings(self, workspace: Workspace, lines: DataFrame, partners: int) -> tuple[DataFrame, DataFrame]:
+        """Any two lines that match are among the pairs or share a bucket of the entries.
+
+        A segment with at most ``partners`` probes gives pairs: a ``number``, an ``other`` and the segments ``shared``.
+        """
+        pairs, hits = [], []
         with Workspace() as scratch:
-            probes = union_all([scratch.store(self._hits(lines, *each), "hits") for each in self._ranges(lines)])
-            index = likely_in(self._segments(lines), probes, ["content"])
-            return self._meet(workspace, scratch.store(self._own_keys(index), "segments"), probes)
+            for lengths in self._ranges(lines):
+                with Workspace() as one_pass:
+                    met = one_pass.store(self._met(lines, partners, *lengths), "met")
+                    paired = met.where(F.col("other").isNotNull()).groupBy("number", "other")
+                    pairs.append(workspace.store(paired.agg(F.count("*").alias("shared")), "paired"))
+                    hits.append(scratch.store(met.where(F.isnull("other")).drop("other"), "hits"))
+            probes = union_all(hits).withColumn("last", F.col("start"))
+            index = scratch.store(self._own_keys(probes.where("indexed")), "segments")
+            return union_all(pairs), self._meet(workspace, index, probes)
 
     def rarest_entries(self, workspace: Workspace, crowd: DataFrame) -> DataFrame:
         """Other entries for lines that share a passage or a template, under which any two that match still meet.
@@ -49,7 +64,7 @@ class SegmentIndex:
         length, width, shared = F.col("length"), F.col("width"), F.col("count") - 1
         widths = F.explode(F.array_distinct(F.array(*(self.bound.width(length, parts) for parts in _CROWD_PARTS))))
         with Workspace() as scratch:
-            pieces = self._own_keys(_substrings(crowd, widths, F.sequence(F.lit(0), length - width, width)))
+            pieces = self._own_keys(_substrings(crowd, widths, F.sequence(F.lit(0), length - width, width)), "width")
             pieces = scratch.store(pieces, "pieces")
             counted = lookup(pieces, pieces.groupBy("key").count(), ["key"], "inner").repartition("number")
             cut = Window.partitionBy("number", "width")
@@ -61,12 +76,7 @@ class SegmentIndex:
             probes = self._all_substrings(crowd, _CROWD_PARTS).withColumn("last", F.col("start"))
             return self._meet(workspace, index, probes)
 
-    def _segments(self, lines: DataFrame) -> DataFrame:
-        edits, width = self.bound.edits(F.col("length")), F.col("width")
-        starts = F.sequence(F.lit(0), edits * width, width)
-        return _substrings(lines.where(edits > 0), self.bound.width(F.col("length")), starts)
-
-    def _all_substrings(self, lines: DataFrame, all_parts: tuple[int, ...] = (1,)) -> DataFrame:
+    def _all_substrings(self, lines: DataFrame, all_parts: tuple[int, ...]) -> DataFrame:
         """At every width that a match of the line may be cut to."""
         lengths = F.col("length"), self.bound.reach(F.col("length"))
         widths = [F.sequence(*(self.bound.width(each, parts) for each in lengths)) for parts in all_parts]
@@ -75,49 +85,36 @@ class SegmentIndex:
         return _substrings(lines, F.explode(F.array_distinct(F.concat(*widths))), starts)
 
     def _ranges(self, lines: DataFrame) -> Iterator[tuple[int, int, int]]:
-        """Shortest length, longest length and segments of neighbouring classes that fit into one bitmap.
-
-        There are under two hundred classes. One that is too large for a bitmap lets more probes through.
-        """
+        """Shortest length, longest length and characters of each pass, from the under two hundred classes."""
         length = F.col("length")
-        sizes = F.min(length), F.max(length), F.sum(self.bound.edits(length) + 1)
-        first, last, held = 0, 0, 0
-        for _, shortest, longest, segments in sorted(lines.groupBy(length_class(length)).agg(*sizes).collect()):
-            if held and held + segments > prefilter.CAPACITY:
+        classes = sorted(lines.groupBy(length_class(length)).agg(F.max(length), F.sum(length)).collect())
+        share, first, last, held = sum(size for *_, size in classes) / _PASSES, 0, 0, 0
+        for _, longest, size in classes:
+            if held > max(share, segment_shards.SHARD_CHARS):
                 yield first, last, held
-                first, held = shortest, 0
-            last, held = longest, held + segments
+                first, held = last + 1, 0
+            last, held = longest, held + size
         yield first, last, held
 
-    def _hits(self, lines: DataFrame, shortest: int, longest: int, n_segments: int) -> DataFrame:
-        """The probes that may equal a segment of a line in a range of lengths, each from its ``start`` to its ``last``.
-
-        Some segment i survives with exactly i edits before it, so it has moved by at most i. A line's ``own`` segments
-        are in the index in any case, and count as hits only if they are there twice.
-        """
-        length, width, start = F.col("length"), F.col("width"), F.col("start")
-        counts = self._segments(lines.where(length.between(shortest, longest))).groupBy("content").count()
-        roles = F.array_distinct(F.array(F.lit(False), F.col("count") > 1))
-        marks = counts.select("content", F.explode(roles).alias("own"))
-
-        probing = lines.where((length <= longest) & (self.bound.reach(length) >= shortest)).withColumns(
-            {
-                "most_edits": self.bound.edits(self.bound.reach(length)),
-                "own_edits": self.bound.edits(length),
-                "own_width": F.when((length >= shortest) & (self.bound.edits(length) > 0), self.bound.width(length)),
-            }
-        )
-        nearest = quotient(start + width, width + 1)
-        in_reach = (nearest * (width - 1) <= start) & (nearest <= F.col("most_edits"))
-        own = width.eqNullSafe(F.col("own_width")) & (start % width == 0) & (start <= F.col("own_edits") * width)
-        probes = self._all_substrings(probing).where(in_reach).withColumn("own", own)
-        hits = sieve(probes, marks, ["content"], n_segments).groupBy("number", "length", "content")
-        return hits.agg(F.min(start).alias("start"), F.max(start).alias("last"))
-
-    def _own_keys(self, segments: DataFrame) -> DataFrame:
+    def _met(self, lines: DataFrame, partners: int, shortest: int, longest: int, characters: int) -> DataFrame:
+        """Index the lines in a range of lengths, and probe with all that can match one, at each width that it takes."""
+        bound, length = self.bound, F.col("length")
+        low, high = F.greatest(length, F.lit(shortest)), F.least(bound.reach(length), F.lit(longest))
+        least = min(shortest - bound.max_edits, shortest * (100 - bound.percent) // 100)
+        probing = lines.where(length.between(least, longest) & (low <= high) & (bound.edits(high) > 0))
+        probing = probing.withColumn("width", F.explode(F.sequence(bound.width(low), bound.width(high))))
+        indexed = (length >= shortest) & (bound.edits(length) > 0) & (F.col("width") == bound.width(length))
+        segments = F.when(indexed, bound.edits(length) + 1).otherwise(0).alias("segments")
+        cut = probing.select("number", "length", "line", "width", segments, bound.edits(high).alias("most_edits"))
+
+        shards = segment_shards.Shards(bound, math.ceil(characters / segment_shards.SHARD_CHARS) or 1, partners)
+        dealt = map_batches(cut, shards.deal, segment_shards.DEALT).repartition(2 * shards.count, "receiver")
+        return dealt.groupBy("receiver").applyInArrow(lambda rows: shards.meet(rows), segment_shards.MET)
+
+    def _own_keys(self, segments: DataFrame, *kept: str) -> DataFrame:
         own_class = length_class(F.col("length"))
         key = F.xxhash64("content", own_class, self.bound.zone(F.col("start"), own_class))
-        return segments.select("number", "length", "width", "start", "content", key.alias("key"))
+        return segments.select("number", "length", "start", key.alias("key"), *kept)
 
     def _meet(self, workspace: Workspace, index: DataFrame, probes: DataFrame) -> DataFrame:
         """Key the probes by the classes and zones that they reach. An indexed line also probes its own buckets."""
