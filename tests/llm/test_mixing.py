@@ -72,3 +72,10 @@ def test_odd_rows_are_counted_and_repeated_whole(spark):
     plan = plan_mix(docs, {None: 1}, budget_share=2)
     assert bag(plan.select("row.doc_id", "size")) == bag((i, len(words_of(text))) for i, text in odd_documents())
     assert bag(repeat_rows(plan)) == bag(docs.union(docs))
+
+
+def test_a_plan_that_carries_only_ids_is_the_same_and_needs_no_text(spark):
+    docs = documents(spark, odd_documents())
+    whole, narrow = (plan_mix(docs, {None: 1}, budget_share=1.5, carry=carry) for carry in (None, ["doc_id"]))
+    assert bag(narrow) == bag(whole.withColumn("row", F.struct("row.doc_id")))
+    assert "text#" in plan_of(whole) and "text#" not in plan_of(narrow)

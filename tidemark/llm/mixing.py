@@ -39,12 +39,15 @@ def plan_mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per document: the whole input ``row``, its ``size`` in words and the ``copies`` that the mix takes.
 
     ``source_size`` and ``target`` are its source's. The budget is ``budget_share`` of all words; where the caps
     allow less, every weighted source gives its cap. What a source supplies is within half a document of its target.
 
+    With ``carry``, the ``row`` has only those columns. They are stored beside the sizes, so texts are read just once.
+
     The result depends on the seed, ids and texts only. A null text has size 0, null is a source like any other,
     and a source without a positive weight or without words is left out. Rows equal in id and text are taken
     together, and a very long text is counted and taken whole. Other columns may have any name, and an empty table
@@ -55,13 +58,15 @@ def plan_mix(
     if isinstance(weights, Mapping):
         weights = _weight_table(docs, weights)
     drawn = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*(carry or ["*"])).alias("row"),
         _source_key(source_col).alias("key"),
         word_count(text_col).alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 1).alias("draw"),
     )
+    if carry:
+        drawn = store(drawn, "sizes")
     with Workspace() as workspace:
-        sizes = workspace.store(drawn.drop("row"), "sizes")
+        sizes = drawn.drop("row") if carry else workspace.store(drawn.drop("row"), "sizes")
         sources = workspace.store(_weighted_sources(sizes, weights), "sources")
         quotas = store(_quotas(sizes, water_fill(sources, max_epochs, budget_share)), "quotas")
 

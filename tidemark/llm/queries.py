@@ -70,7 +70,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix of the corpus's size, its sources weighing 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
-    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MAX_EPOCHS)
+    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MAX_EPOCHS, carry=["doc_id"])
     taken = F.col("size") * F.col("copies")
     return plan.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
