@@ -209,3 +209,12 @@ def test_odd_rows(spark):
         [(1, None, 0, 0), (2, "", 1, 0), (3, "\n \n\n", 4, 0), (4, "twice", 2, 1), (4, "twice", 2, 1)]
         + [(None, "twicE", 2, 1), (5, long_line, 1, 0), (6, "rest", 2, 1)]
     )
+
+
+def test_crowds_of_near_copies_go_when_their_keys_are_common_in_every_block(spark, monkeypatch):
+    monkeypatch.setattr(segment_shards, "SHARD_CHARS", 40_000)
+    rng = random.Random(10)
+    original, rule = " ".join(prose(rng, 40)), "=" * 70_000
+    lines = [original, rule, *(edited(rng, original, 4) for _ in range(300)), f"{rule}=x"]
+    result = LineDedup().apply(documents(spark, enumerate(lines)))
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(lines[:2] + [""] * 301))

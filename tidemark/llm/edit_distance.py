@@ -23,6 +23,9 @@ _WORD_EDITS = 63
 # After so many columns, the pairs that are finished or beyond their bound leave.
 _STRIDE = 32
 
+# Pairs that differ over more columns than this are too few to gain from going together.
+_JOINT_COLUMNS = 2048
+
 _Bits = TypeVar("_Bits", int, np.ndarray)
 
 
@@ -80,8 +83,10 @@ def _distances(left: pa.Array, right: pa.Array, bounds: pa.Array) -> pa.Array:
 
     distance = np.abs(rows.length - columns.length)
     undecided = (distance <= bound) & (np.minimum(rows.length, columns.length) > 0)
-    _sweep_together(rows, columns, bound, np.flatnonzero(undecided & (bound <= _WORD_EDITS)), distance)
-    for pair in np.flatnonzero(undecided & (bound > _WORD_EDITS)):
+    narrow = np.minimum(bound, _WORD_EDITS)
+    joint = undecided & (distance <= narrow) & (columns.length <= _JOINT_COLUMNS)
+    _sweep_together(rows, columns, narrow, np.flatnonzero(joint), distance)
+    for pair in np.flatnonzero(undecided & (~joint | (np.minimum(distance, bound) > narrow))):
         distance[pair] = _widening(rows.whole(pair), columns.whole(pair), int(bound[pair]))
     return pa.array(distance, pa.int32(), mask=distance > bound)
 

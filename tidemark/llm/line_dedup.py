@@ -17,10 +17,11 @@ from tidemark.llm.edit_bound import EditBound
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.identity import document_key
 from tidemark.llm.prefilter import likely_in
-from tidemark.llm.runtime import Workspace, store
+from tidemark.llm.runtime import Workspace, releasing_shuffles, store
 from tidemark.llm.segment_index import SegmentIndex
 from tidemark.llm.words import WORD_PATTERN
 from tidemark.operators.joins import lookup
+from tidemark.session import side_by_side
 
 # Lines count as equal if they agree in these 128 bits of hash.
 _FINGERPRINT = ["hash", "second_hash"]
@@ -58,9 +59,14 @@ class LineDedup:
         an empty result. A very long line is read whole, at a cost of its length times its distance to those it meets.
         """
         texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-        with Workspace() as workspace:
+        with releasing_shuffles(docs.sparkSession), Workspace() as workspace:
             lines = workspace.store(self._distinct_lines(texts), "lines")
-            removed = store(self._removals(texts, lines, self._earlier_matches(workspace, lines)), "removed-lines")
+            copies, matches = side_by_side(
+                docs.sparkSession,
+                lambda: workspace.store(_later_copies(texts, lines), "copies"),
+                lambda: self._earlier_matches(workspace, lines),
+            )
+            removed = store(_by_document(copies.unionByName(matches)), "removed-lines")
 
         def without_removed(parts: Column) -> Column:
             staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed.line_no"))
@@ -107,8 +113,11 @@ class LineDedup:
             suspects = unordered.orderBy("place").withColumn("number", F.monotonically_increasing_id())
             suspects = workspace.store(suspects.withColumn("parity", bigram_parity(F.col("line"))), "suspects")
             described = entries.join(suspects.drop("place", "line"), "former").drop("former")
-            paired = workspace.store(self._in_order(paired, suspects), "paired")
-            return suspects, paired, workspace.store(described, "entries")
+            return suspects, *side_by_side(
+                lines.sparkSession,
+                lambda: workspace.store(self._in_order(paired, suspects), "paired"),
+                lambda: workspace.store(described, "entries"),
+            )
 
     def _in_order(self, paired: DataFrame, suspects: DataFrame) -> DataFrame:
         """The plausible ones of the index's pairs, as ``_pairs`` gives them, with the segments ``shared``."""
@@ -188,19 +197,23 @@ class LineDedup:
         others = others.union(paired.drop("shared").join(settled, "number", "left_anti")).subtract(tried)
         return settled.unionByName(one_match(workspace.store(others, "pairs"))).select("place", "match.*")
 
-    def _removals(self, texts: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
-        """Per document, the lines that go: a line's later copies, and its first too if it has an earlier match."""
-        repeated = lines.where(F.col("copies") > 1).select(*_FINGERPRINT, F.col("place").alias("earlier_place"))
-        occurrences = likely_in(_occurrences(texts).drop("line"), repeated, _FINGERPRINT)
-        copies = lookup(occurrences, repeated, _FINGERPRINT, "inner", F.expr("earlier_place < place"))
-        going = copies.select("place", "earlier_place", F.lit(0).alias("distance")).unionByName(matches)
-        removal = F.struct(
-            "place.line_no",
-            "distance",
-            F.col("earlier_place.doc.id").alias("earlier_id"),
-            F.col("earlier_place.line_no").alias("earlier_line_no"),
-        )
-        return going.groupBy("place.doc").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+
+def _later_copies(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """As ``_earlier_matches``, for every occurrence of a line but its first."""
+    repeated = lines.where(F.col("copies") > 1).select(*_FINGERPRINT, F.col("place").alias("earlier_place"))
+    occurrences = likely_in(_occurrences(texts).drop("line"), repeated, _FINGERPRINT)
+    copies = lookup(occurrences, repeated, _FINGERPRINT, "inner", F.expr("earlier_place < place"))
+    return copies.select("place", "earlier_place", F.lit(0).alias("distance"))
+
+
+def _by_document(going: DataFrame) -> DataFrame:
+    removal = F.struct(
+        "place.line_no",
+        "distance",
+        F.col("earlier_place.doc.id").alias("earlier_id"),
+        F.col("earlier_place.line_no").alias("earlier_line_no"),
+    )
+    return going.groupBy("place.doc").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

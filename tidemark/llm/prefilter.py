@@ -15,9 +15,6 @@ _MAX_WORDS = 1 << 22
 # With few and large pages, a lookup waits for memory only once, for the word itself.
 _PAGE_BITS = 14
 
-# With more keys than this, a bitmap begins to fill up.
-CAPACITY = _MAX_WORDS * 64 // _BITS_PER_KEY
-
 
 def likely_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys occur in ``wanted``, a stored table, and a few others."""
@@ -27,7 +24,7 @@ def likely_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def sieve(rows: DataFrame, marks: DataFrame, grouped_by: Sequence[str], n_marks: int) -> DataFrame:
     """All rows that agree with one of about ``n_marks`` marks in all its columns, and a few others.
 
-    A bitmap of at most 32 MB is broadcast, in which each mark sets four bits of one word. Beyond its ``CAPACITY`` it
+    A bitmap of at most 32 MB is broadcast, in which each mark sets four bits of one word. Beyond 19 million marks it
     lets more others pass, but it never holds back a match. Its words follow the partitions of marks that were just
     ``grouped_by`` some of their columns, so each word is made by one task.
     """

@@ -24,12 +24,13 @@ from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Workspace, map_batches
 from tidemark.operators.frames import union_all
 from tidemark.operators.joins import lookup
+from tidemark.session import side_by_side
 
 # The lines of a crowd choose among their segments, halves of them and quarters.
 _CROWD_PARTS = (1, 2, 4)
 
 # Lengths are taken in at most so many ranges, one after the other, so that only a part of all keys is on disk at once.
-_PASSES = 3
+_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -38,22 +39,20 @@ class SegmentIndex:
 
     bound: EditBound
 
-    def meetings(self, workspace: Workspace, lines: DataFrame, partners: int) -> tuple[DataFrame, DataFrame]:
-        """Any two lines that match are among the pairs or share a bucket of the entries.
+    def meetings(self, workspace: Workspace, lines: DataFrame, partners: int) -> list[DataFrame]:
+        """Pairs and entries, such that any two lines that match are a pair or share a bucket.
 
         A segment with at most ``partners`` probes gives pairs: a ``number``, an ``other`` and the segments ``shared``.
         """
-        pairs, hits = [], []
         with Workspace() as scratch:
-            for lengths in self._ranges(lines):
-                with Workspace() as one_pass:
-                    met = one_pass.store(self._met(lines, partners, *lengths), "met")
-                    paired = met.where(F.col("other").isNotNull()).groupBy("number", "other")
-                    pairs.append(workspace.store(paired.agg(F.count("*").alias("shared")), "paired"))
-                    hits.append(scratch.store(met.where(F.isnull("other")).drop("other"), "hits"))
-            probes = union_all(hits).withColumn("last", F.col("start"))
-            index = scratch.store(self._own_keys(probes.where("indexed")), "segments")
-            return union_all(pairs), self._meet(workspace, index, probes)
+            met = union_all([scratch.store(self._met(lines, partners, *each), "met") for each in self._ranges(lines)])
+            pairs = met.where(F.col("other").isNotNull()).groupBy("number", "other").agg(F.count("*").alias("shared"))
+            singles = met.where(F.isnull("other"))
+            return side_by_side(
+                lines.sparkSession,
+                lambda: workspace.store(pairs, "paired"),
+                lambda: _meet(workspace, self._own_keys(singles.where("indexed")), self._reached_keys(singles)),
+            )
 
     def rarest_entries(self, workspace: Workspace, crowd: DataFrame) -> DataFrame:
         """Other entries for lines that share a passage or a template, under which any two that match still meet.
@@ -74,7 +73,7 @@ class SegmentIndex:
             rarest = rarest.withColumn("least", F.min("cost").over(Window.partitionBy("number")))
             index = scratch.store(rarest.where("cost = least").select(*pieces.columns), "segments")
             probes = self._all_substrings(crowd, _CROWD_PARTS).withColumn("last", F.col("start"))
-            return self._meet(workspace, index, probes)
+            return _meet(workspace, index, likely_in(self._reached_keys(probes), index, ["key"]))
 
     def _all_substrings(self, lines: DataFrame, all_parts: tuple[int, ...]) -> DataFrame:
         """At every width that a match of the line may be cut to."""
@@ -116,23 +115,26 @@ class SegmentIndex:
         key = F.xxhash64("content", own_class, self.bound.zone(F.col("start"), own_class))
         return segments.select("number", "length", "start", key.alias("key"), *kept)
 
-    def _meet(self, workspace: Workspace, index: DataFrame, probes: DataFrame) -> DataFrame:
-        """Key the probes by the classes and zones that they reach. An indexed line also probes its own buckets."""
+    def _reached_keys(self, probes: DataFrame) -> DataFrame:
+        """Key the probes by the classes and zones that they reach."""
         start, reach, its_class = F.col("start"), self.bound.reach(F.col("length")), F.col("class")
         classes = F.sequence(length_class(F.col("length")), length_class(reach))
         ends = start - self.bound.edits(reach), F.col("last") + self.bound.edits(reach)
         zones = F.sequence(*(self.bound.zone(end, its_class) for end in ends))
         keyed = probes.withColumn("class", F.explode(classes))
-        keyed = keyed.withColumn("zone", F.explode(zones)).withColumn("key", F.xxhash64("content", "class", "zone"))
-
-        segments = index.select("key", "number", "start", start.alias("last"), F.lit(True).alias("indexed"))
-        both = segments.union(likely_in(keyed, index, ["key"]).select("key", "number", "start", "last", F.lit(False)))
-        places = F.bool_or("indexed").alias("indexed"), F.min(start).alias("first"), F.max("last").alias("last")
-        with Workspace() as scratch:
-            entries = scratch.store(both.groupBy("key", "number").agg(*places), "entries")
-            buckets = entries.groupBy("key").agg(((F.count("*") > 1) & F.bool_or("indexed")).alias("shared"))
-            shared = scratch.store(buckets.where("shared").select("key"), "shared")
-            return workspace.store(entries.join(shared, "key", "left_semi"), "entries")
+        return keyed.withColumn("zone", F.explode(zones)).withColumn("key", F.xxhash64("content", "class", "zone"))
+
+
+def _meet(workspace: Workspace, index: DataFrame, probes: DataFrame) -> DataFrame:
+    """The entries of the buckets that hold a segment and another line. An indexed line also probes its own buckets."""
+    segments = index.select("key", "number", "start", F.col("start").alias("last"), F.lit(True).alias("indexed"))
+    both = segments.union(probes.select("key", "number", "start", "last", F.lit(False)))
+    places = F.bool_or("indexed").alias("indexed"), F.min("start").alias("first"), F.max("last").alias("last")
+    with Workspace() as scratch:
+        entries = scratch.store(both.groupBy("key", "number").agg(*places), "entries")
+        buckets = entries.groupBy("key").agg(((F.count("*") > 1) & F.bool_or("indexed")).alias("shared"))
+        shared = scratch.store(buckets.where("shared").select("key"), "shared")
+        return workspace.store(entries.join(shared, "key", "left_semi"), "entries")
 
 
 def _substrings(lines: DataFrame, width: Column, starts: Column) -> DataFrame:

@@ -13,18 +13,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.arrays import hash_order, pack, ranges, run_lengths, run_starts, size_slices, sums, text_slices, unpack
+from tidemark.llm.arrays import hash_order, pack, ranges, run_lengths, run_starts, size_slices, sums, unpack
 from tidemark.llm.edit_bound import EditBound
 from tidemark.llm.runtime import Batches
 from tidemark.llm.segment_keys import line_keys
 
 SHARD_CHARS = 1 << 23
 
-DEALT = "receiver bigint, shard bigint, content binary, number binary, length binary, spot binary"
-MET = "number bigint, other bigint, length int, start int, content bigint, indexed boolean"
+DEALT = "receiver bigint, shard bigint, least_number bigint, content binary, number binary, length binary, spot binary"
+MET = "number bigint, other bigint, length int, start int, last int, content bigint, indexed boolean"
 
-# So many bytes of lines are hashed at a time, which keeps the work in the processor's cache.
-_HASHED_BYTES = 1 << 15
+# So many characters are hashed at a time, which keeps the work in the processor's cache.
+_HASHED_CHARS = 1 << 15
 
 # The copies of one key that all blocks together may send to its shard, and the candidates that are listed at a time.
 _COPIES = 1 << 16
@@ -81,7 +81,8 @@ class Shards:
     def meet(self, rows: pa.Table) -> pa.Table:
         """One receiver's MET rows: a line's ``number`` with an ``other`` that probes one of its segments.
 
-        Where there are too many to pair, the segment and its probes come out singly, with the remaining columns.
+        Where there are too many to pair, the segment and its probes come out singly, with the remaining columns. A
+        line that probes with one content many times does so once, from its ``start`` to its ``last``.
         """
         entries, common = _shared(_received(rows))
         segments, first, size, zones = self._probe(entries)
@@ -99,17 +100,17 @@ class Shards:
 
     def _entries(self, block: pa.RecordBatch) -> _Entries:
         """In order of content, which is the number of the shard followed by 32 more bits of the hash."""
-        widths, parts = block["width"].to_numpy(), []
+        widths, shard_bits, parts = block["width"].to_numpy(), self.count.bit_length(), []
         for width in np.unique(widths).tolist():
             places = np.flatnonzero(widths == width).astype(np.int32)
             lines = block["line"].take(places)
-            segments, most_edits = (block[name].to_numpy()[places] for name in ("segments", "most_edits"))
-            for part in text_slices(lines, _HASHED_BYTES):
-                keys = line_keys(lines[part], width, segments[part], most_edits[part])
-                content = (keys.content >> np.uint64(8)) % np.uint64(self.count << 32)
-                parts.append((content, places[part][keys.line], keys.start << 2 | keys.indexed))
+            length, segments, edits = (block[name].to_numpy()[places] for name in ("length", "segments", "most_edits"))
+            for part in size_slices(length, _HASHED_CHARS):
+                keys = line_keys(lines[part], width, segments[part], edits[part])
+                content = (keys.content >> shard_bits) * self.count >> (32 - shard_bits)
+                parts.append((content, places[part][keys.line], keys.start.astype(np.uint32) << 2 | keys.indexed))
         content, line, spot = map(np.concatenate, zip(*parts))
-        order = hash_order(content << np.uint64(32 - self.count.bit_length()))
+        order = hash_order(content << (32 - shard_bits))
         line = line[order]
         number, length = (block[name].to_numpy()[line] for name in ("number", "length"))
         return _Entries(content[order].view(np.int64), number, length, spot[order])
@@ -149,8 +150,9 @@ def _rows(entries: _Entries, receiver: int | None = None) -> Batches:
     starts = np.flatnonzero(run_starts(shards)).tolist()
     for start, stop in zip(starts, [*starts[1:], None]):
         part, shard = entries.take(slice(start, stop)), int(shards[start])
-        address = {"receiver": shard if receiver is None else receiver, "shard": shard}
-        packed = {name: pack(getattr(part, name)) for name in _Entries._fields[1:]}
+        least = int(part.number.min())
+        address = {"receiver": shard if receiver is None else receiver, "shard": shard, "least_number": least}
+        packed = {"number": pack(part.number - least), "length": pack(part.length), "spot": pack(part.spot)}
         rows.append({**address, "content": part.content.astype("<u4").tobytes(), **packed})
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
@@ -169,7 +171,8 @@ def _received(rows: pa.Table) -> _Entries:
     for row, content, wanted in zip(rows.drop("content").to_pylist(), hashes, np.split(repeated, np.cumsum(sizes))):
         number, length, spot = (unpack(row[name]) for name in _Entries._fields[1:])
         part = _Entries(content, number, length, spot).take(np.flatnonzero(wanted | (spot & _COMMON > 0)))
-        parts.append(part._replace(content=part.content.astype(np.int64) | row["shard"] << 32))
+        whole_content = part.content.astype(np.int64) | row["shard"] << 32
+        parts.append(part._replace(content=whole_content, number=part.number + row["least_number"]))
     entries = _Entries(*map(np.concatenate, zip(*parts)))
     return entries.take(np.argsort(entries.content))
 
@@ -189,13 +192,18 @@ def _ranks(entries: _Entries) -> np.ndarray:
 
 
 def _singles(entries: _Entries) -> pa.Table:
+    own_start = np.where(entries.spot & _INDEXED, entries.start, -1)
+    keys = {"number": entries.number, "length": entries.length, "content": entries.content, "own_start": own_start}
+    spots = pa.table({**keys, "start": entries.start}).group_by(list(keys), use_threads=False)
+    merged = spots.aggregate([("start", "min"), ("start", "max")])
     return pa.table(
         {
-            "number": entries.number,
-            "other": pa.nulls(len(entries.number), pa.int64()),
-            "length": entries.length.astype(np.int32),
-            "start": entries.start.astype(np.int32),
-            "content": entries.content,
-            "indexed": entries.spot & _INDEXED > 0,
+            "number": merged["number"],
+            "other": pa.nulls(len(merged), pa.int64()),
+            "length": merged["length"].cast(pa.int32()),
+            "start": merged["start_min"].cast(pa.int32()),
+            "last": merged["start_max"].cast(pa.int32()),
+            "content": merged["content"],
+            "indexed": merged["own_start"].to_numpy() >= 0,
         }
     )
