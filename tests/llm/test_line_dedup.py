@@ -218,3 +218,7 @@ def test_crowds_of_near_copies_go_when_their_keys_are_common_in_every_block(spar
     lines = [original, rule, *(edited(rng, original, 4) for _ in range(300)), f"{rule}=x"]
     result = LineDedup().apply(documents(spark, enumerate(lines)))
     assert bag(result.select("doc_id", "text")) == bag(enumerate(lines[:2] + [""] * 301))
+
+
+def test_an_empty_table_gives_an_empty_result(spark):
+    assert LineDedup().apply(documents(spark, [(1, "a line")]).limit(0)).collect() == []
