@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import day_literal, each_day, first_day_beyond, first_day_reaching, lookback_end, within
 from tidemark.functions.money import Total, dollars, increase
 from tidemark.operators.activity import sum_activity
+from tidemark.operators.sizing import spread_groups
 from tidemark.settings import AVG, PEAK, Period, Windows
 
 # Kinds of event. LINGERS repeats, day by day, the peak of activity that was booked straight into the
@@ -59,7 +60,7 @@ def compare_windows(
         activity = activity.where(F.col("trade_date") >= day_literal(since))
     daily = comparable_activity(activity, keys, days, windows, known_on)
     with_late, with_leaving = known_on is not None, not since or since < windows.lookback(days.last).first
-    events = _events(daily.repartition(*keys), days, windows, with_late)
+    events = _events(spread_groups(daily, keys), days, windows, with_late)
     return _measure(_running_windows(events, keys, days, windows, with_late, with_leaving), keys, no_history)
 
 

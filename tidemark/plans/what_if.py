@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tidemark.operators.thresholds import (
     take_thresholds,
 )
 from tidemark.plans.monitor import Monitor
-from tidemark.session import side_by_side
+from tidemark.session import in_order, side_by_side
 from tidemark.settings import DEFAULTS, HOLDING, NO_HISTORY_INCREASE, Period, Settings, Windows
 from tidemark.sources.register import Register, schemas_with_rating
 from tidemark.sources.scratch import materialize
@@ -53,10 +54,10 @@ def window_tuning(
     monitor = Monitor.from_folder(spark, data_dir, settings)
 
     def under_each_setting(period: Period, increases_of: Callable[[DataFrame, Windows], DataFrame]) -> DataFrame:
-        """The period is valued once, and its daily activity is compared once per setting."""
+        """The period is valued once, and its daily activity is compared once per setting, in tasks of its own."""
         days = materialize(sum_activity(monitor.monitored_activity(period), [*HOLDING, "trade_date"]), "activity")
         labelled = [what_if.label_setting(increases_of(days, windows), windows) for windows in candidates]
-        return materialize(union_all(labelled), "increases")
+        return union_all(in_order(spark, [partial(materialize, each, "increases") for each in labelled]))
 
     def in_calibration(days: DataFrame, windows: Windows) -> DataFrame:
         return observed_increases(days, settings.calibration_period, windows)
