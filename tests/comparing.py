@@ -27,6 +27,20 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled_with(column: str, result: DataFrame) -> int:
+    """Compute a result, and count the rows that carried ``column`` through its shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own, children = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0, node.children()
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, in an order that rounding noise in the doubles hardly disturbs."""
     if isinstance(result, DataFrame):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, rows_shuffled_with
 from tidemark.sources.csv_files import read_csv_leniently, write_csv
 from tidemark.sources.large_csv import read_dump
 
@@ -51,6 +51,17 @@ def test_damaged_records_stray_quotes_and_small_files_are_read_as_by_one_task(sp
     assert_same_rows(read_dump(spark, tmp_path, COLUMNS), by_one_task)
 
 
+def test_only_the_lines_of_records_with_line_breaks_are_shuffled(spark, tmp_path, set_conf):
+    # A task gets several splits, and batches end inside records.
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.openCostInBytes": "1"})
+    rows = [("a", float(number), "b" if number % 50 else "b\nc\nd") for number in range(1000)]
+    for name in "xyz":
+        (tmp_path / f"{name}.csv").write_text(HEADER + "".join('{},{},"{}"\n'.format(*row) for row in rows))
+    read = read_dump(spark, tmp_path, COLUMNS)
+    assert 0 < rows_shuffled_with("path", read) <= 3 * 20 * 3
+    assert_same_rows(read.select(*COLUMNS), rows * 3)
+
+
 def test_a_large_file_with_another_header_fails(spark, tmp_path):
     (tmp_path / "dump.csv").write_text("last,number,first\n" + "a,1,b\n" * 1000)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -2,20 +2,25 @@
 
 Spark cannot split a file whose quoted fields may hold line breaks, because a line does not show whether it starts a
 record. The quotes before it do: an odd number means that a field is still open. So the file is read as plain lines in
-many splits, and a prefix sum of the splits' quotes tells each split where it stands.
+many splits, and a prefix sum of the splits' quotes tells each split where it stands. A task counts on from there as it
+reads, so only the lines of records with line breaks are shuffled.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import byte_setting
 from tidemark.sources.csv_files import parse_leniently, read_csv_leniently
-from tidemark.sources.schemas import Columns
-from tidemark.sources.scratch import materialize, materialized
+from tidemark.sources.schemas import Columns, ddl
+from tidemark.sources.scratch import materialize
 
 # A record as RFC 4180 allows it.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -36,12 +41,8 @@ def read_dump(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     if text.where(is_large).isEmpty():
         return whole
 
-    with materialized(_quoting(_lines(text.where(is_large))), "quotes") as quotes:
-        splits = quotes.groupBy(*_SPLIT).agg(F.sum("toggles").alias("toggles"))
-        earlier = F.sum("toggles").over(Window.partitionBy("path").orderBy("split")) - F.col("toggles")
-        splits = materialize(splits.select(*_SPLIT, earlier.alias("earlier")), "splits")
-        irregular = _irregular_files(quotes, splits, columns)
-    is_split = is_large & ~F.col("_metadata.file_path").isin(irregular)
+    splits = materialize(_splits(_lines(text.where(is_large))), "splits")
+    is_split = is_large & ~F.col("_metadata.file_path").isin(_irregular_files(splits, columns))
     records = _records(_with_toggles_before(_lines(text.where(is_split)), splits))
     parsed = records.select(F.inline(F.array(parse_leniently(F.col("record"), columns))), "file")
     return parsed.unionByName(whole.where(~is_split))
@@ -70,22 +71,55 @@ def _quoting(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"fits_closed": fits(0), "fits_open": fits(1), "line": first_lines})
 
 
+def _counted_in_split(lines: DataFrame) -> DataFrame:
+    """Add the toggles ``before`` each line in its split, and whether it ``is_first`` there.
+
+    The lines must come straight from the scan, which gives a task whole splits, one after the other and in order.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, carried = None, 0
+        for batch in filter(len, batches):
+            split, toggles = [batch[name] for name in _SPLIT], batch["toggles"].to_numpy()
+            changes = pc.or_(*(pc.not_equal(each[1:], each[:-1]) for each in split)).to_numpy(zero_copy_only=False)
+            is_first = np.append([each[0].as_py() for each in split] != current, changes)
+            before = carried + np.cumsum(toggles, dtype=np.int64) - toggles
+            before -= np.maximum.accumulate(np.where(is_first, before, 0))
+            current, carried = [each[-1].as_py() for each in split], before[-1] + toggles[-1]
+            yield batch.append_column("before", pa.array(before)).append_column("is_first", pa.array(is_first))
+
+    return lines.mapInArrow(count, ddl({**dict(lines.dtypes), "before": "bigint", "is_first": "boolean"}))
+
+
+def _is_header() -> Column:
+    return (F.col("split") == 0) & F.col("is_first")
+
+
+def _fits_after(toggles: Column) -> Column:
+    return F.when(toggles % 2 == 1, F.col("fits_open")).otherwise(F.col("fits_closed"))
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: its toggles, those ``earlier`` in its file, whether it fits starting closed or open, any header."""
+    splits = _counted_in_split(_quoting(lines)).groupBy(*_SPLIT).agg(
+        F.sum("toggles").alias("toggles"),
+        F.bool_and(_fits_after(F.col("before"))).alias("fits_closed"),
+        F.bool_and(_fits_after(F.col("before") + 1)).alias("fits_open"),
+        F.get(F.collect_list(F.when(_is_header(), F.col("line"))), 0).alias("header"),
+    )
+    earlier = F.sum("toggles").over(Window.partitionBy("path").orderBy("split")) - F.col("toggles")
+    return splits.withColumn("earlier", earlier)
+
+
 def _with_toggles_before(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    in_split = Window.partitionBy(*_SPLIT).orderBy("number")
-    so_far = F.sum("toggles").over(in_split.rowsBetween(Window.unboundedPreceding, 0))
-    is_header = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-    placed = {"before": F.col("earlier") + so_far - F.col("toggles"), "is_header": is_header}
-    return lines.join(splits, _SPLIT).withColumns(placed)
-
-
-def _irregular_files(quotes: DataFrame, splits: DataFrame, columns: Columns) -> list[str]:
-    telling = quotes.where((F.col("toggles") == 1) | ~F.col("fits_closed") | ~F.col("fits_open"))
-    fits = F.when(F.col("before") % 2 == 1, F.col("fits_open")).otherwise(F.col("fits_closed"))
-    files = _with_toggles_before(telling, splits).groupBy("path")
-    broken = files.agg((F.bool_and(fits) & (F.sum("toggles") % 2 == 0)).alias("regular")).where("NOT regular")
-    headers = quotes.where(F.col("split") == 0).groupBy("path").agg(F.min_by("line", "number")).collect()
-    unexpected = [path for path, header in headers if next(csv.reader([header])) != list(columns)]
-    return [row.path for row in broken.collect()] + unexpected
+    placed = _counted_in_split(lines).join(F.broadcast(splits.select(*_SPLIT, "earlier")), _SPLIT)
+    return placed.withColumns({"before": F.col("earlier") + F.col("before"), "is_header": _is_header()})
+
+
+def _irregular_files(splits: DataFrame, columns: Columns) -> list[str]:
+    regular = F.bool_and(_fits_after(F.col("earlier"))) & (F.sum("toggles") % 2 == 0)
+    files = splits.groupBy("path").agg(regular, F.max("header")).collect()
+    return [path for path, fits, header in files if not fits or next(csv.reader([header])) != list(columns)]
 
 
 def _records(lines: DataFrame) -> DataFrame:
