@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.builders import trade, write_register
+from tests.comparing import assert_same_rows, plan_of, rows_of, rows_shuffled_with
 from tidemark import Monitor
 from tidemark.cli import main
 from tidemark.jobs import pseudonyms
@@ -53,3 +54,20 @@ def test_the_copy_gives_the_same_alerts_and_shows_the_secret_nowhere(spark, awkw
 
     with pytest.raises(FileExistsError):
         main(command)
+
+
+def test_only_corrected_trades_and_those_of_unknown_holders_are_shuffled(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    owners = ["unknown", "unknown", None, None, *(f"H{number % 500}" for number in range(2000))]
+    data_dir = write_register(
+        tmp_path,
+        ledger=[trade(txn_id=str(number), holder_id=owner) for number, owner in enumerate(owners)],
+        holders=[(f"H{number}",) for number in range(500)],
+        corrections=list(enumerate(["0", "2", "4", "4", "never booked", None])),
+    )
+    result = pseudonyms.pseudonymised_register(spark, data_dir, SECRET)
+    assert 0 < rows_shuffled_with("trade_date", result) < 100
+
+    counts = {0: 1, 2: 1, 4: 2}
+    expected = [(pseudonym("txn_id", str(number)), number >= 4, counts.get(number, 0)) for number in range(len(owners))]
+    assert_same_rows(result.select("txn_id", "registered", "correction_count"), expected)

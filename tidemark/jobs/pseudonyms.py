@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.eligibility import EXCLUDED_REMARK_WORDS, SIDE_POCKET_MARKER
 from tidemark.functions.text import mentions
-from tidemark.operators.joins import lookup
-from tidemark.session import in_order
+from tidemark.operators.joins import unlisted_keys
+from tidemark.operators.prefilter import sparse_lookup
+from tidemark.session import in_order, side_by_side
 from tidemark.sources.folders import Folder
 from tidemark.sources.register import Register
 from tidemark.sources.schemas import TABLES
-from tidemark.sources.scratch import scratch_folder
+from tidemark.sources.scratch import materialize, scratch_folder
 
 IDENTIFIERS = ("holder_id", "txn_id")
 
@@ -47,7 +48,9 @@ def copy_with_pseudonyms(input_dir: str, output: Folder, secret: str) -> Registe
 
     def copy(name: str) -> None:
         table = spark.read.parquet(f"{input_dir}/{name}.parquet")
-        pseudonymise(table, secret_row.scalar()).write.parquet(f"{output}/{name}.parquet")
+
+        # Zstandard halves hexadecimal digests, which Snappy cannot shorten.
+        pseudonymise(table, secret_row.scalar()).write.parquet(f"{output}/{name}.parquet", compression="zstd")
 
     list(in_order(spark, [partial(copy, name) for name in TABLES]))
     return Register.from_folder(spark, output.path)
@@ -56,7 +59,16 @@ def copy_with_pseudonyms(input_dir: str, output: Folder, secret: str) -> Registe
 def pseudonymised_register(spark: SparkSession, data_dir: str, secret: str = EXAMPLE_SECRET) -> DataFrame:
     """The copied ledger, with what shows that it still joins: whether the holder is registered, and its corrections."""
     copy = copy_with_pseudonyms(data_dir, scratch_folder(spark, "pseudonyms"), secret)
-    holders = copy["holders"].select("holder_id", F.lit(True).alias("registered")).distinct()
+    ledger = copy["ledger"]
     corrections = copy["corrections"].groupBy("txn_id").agg(F.count("*").alias("correction_count"))
-    ledger = lookup(lookup(copy["ledger"], holders, ["holder_id"]), corrections, ["txn_id"])
-    return ledger.fillna({"registered": False, "correction_count": 0})
+
+    # Nearly all holders are registered, so the wide rows are looked up among those who are not.
+    unknown = unlisted_keys(ledger, copy["holders"], "holder_id").withColumn("unknown", F.lit(True))
+    unknown, corrections = side_by_side(
+        spark, partial(materialize, unknown, "unknown"), partial(materialize, corrections, "corrections")
+    )
+    return sparse_lookup(ledger, holder_id=unknown, txn_id=corrections).select(
+        *ledger.columns,
+        (F.col("holder_id").isNotNull() & F.isnull("unknown")).alias("registered"),
+        F.coalesce("correction_count", F.lit(0)).alias("correction_count"),
+    )

@@ -2,3 +2,7 @@
 
 Nothing else in Tidemark imports this package.
 """
+
+from tidemark.operators import prefilter
+
+__all__ = ["prefilter"]

@@ -33,13 +33,13 @@ from pyspark.sql.types import StructType
 from tidemark.llm.arrays import hash_order, list_array, list_parts, offsets, owners, ranges, run_lengths, run_starts
 from tidemark.llm.corpus_counts import Block, Corpus, Layout
 from tidemark.llm.identity import document_key
-from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Batches, Workspace, map_batches, store
 from tidemark.llm.set_skipping import Threshold, Tile
 from tidemark.llm.tiling import plan_tiles
 from tidemark.llm.words import ngram_hashes
 from tidemark.operators.components import connected_components
 from tidemark.operators.joins import lookup
+from tidemark.operators.prefilter import likely_in
 
 _BANDS_PER_OCTAVE = 8
 

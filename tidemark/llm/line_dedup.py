@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.edit_bound import EditBound
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.identity import document_key
-from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Workspace, releasing_shuffles, store
 from tidemark.llm.segment_index import SegmentIndex
 from tidemark.llm.words import WORD_PATTERN
 from tidemark.operators.joins import lookup
+from tidemark.operators.prefilter import likely_in
 from tidemark.session import side_by_side
 
 # Lines count as equal if they agree in these 128 bits of hash.

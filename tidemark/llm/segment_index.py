@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import segment_shards
 from tidemark.llm.edit_bound import EditBound, length_class
-from tidemark.llm.prefilter import likely_in
 from tidemark.llm.runtime import Workspace, map_batches
 from tidemark.operators.frames import union_all
 from tidemark.operators.joins import lookup
+from tidemark.operators.prefilter import likely_in
 from tidemark.session import side_by_side
 
 # The lines of a crowd choose among their segments, halves of them and quarters.

@@ -35,6 +35,11 @@ def lookup(
     return facts.join(table.withColumnsRenamed(dict(zip(keys, theirs))), on, how).drop(*theirs)
 
 
+def unlisted_keys(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, other than null, that ``rows`` have and ``listing`` has not."""
+    return rows.select(key).dropna().distinct().join(listing.select(key).distinct(), key, "anti")
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """For each of some columns of one type, the values that are hot in a sample, from one narrow scan."""
     sampled = rows.select(*columns).sample(_SAMPLE_SHARE, seed=0).unpivot([], list(columns), "column", "value")

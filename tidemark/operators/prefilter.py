@@ -9,6 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.frames import union_all
+from tidemark.operators.joins import lookup
+from tidemark.operators.sizing import source_bytes
+from tidemark.session import broadcast_limit
+
 _BITS_PER_KEY = 14
 _MAX_WORDS = 1 << 22
 
@@ -16,6 +21,33 @@ _MAX_WORDS = 1 << 22
 _PAGE_BITS = 14
 
 
+def sparse_lookup(facts: DataFrame, **tables: DataFrame) -> DataFrame:
+    """A left ``lookup`` in stored tables that few facts have a match in, each by the key that it is given under.
+
+    Where a table is too large to be broadcast, only the facts that are likely in it are shuffled. The others go past
+    the join in a second scan. The result is the same however many match.
+    """
+    added = [name for key, table in tables.items() for name in table.columns if name != key]
+    large = {key: table for key, table in tables.items() if not _is_broadcast(table)}
+    rows, is_likely = facts, F.lit(False)
+    for key, table in tables.items():
+        if key in large:
+            rows = _join_bitmap(rows, table.select(key).distinct(), [key], table.count(), "left")
+            rows = rows.withColumnRenamed("_page", f"_page_{key}")
+            is_likely |= F.col(f"_page_{key}").isNotNull()
+        else:
+            rows = lookup(rows, table, [key])
+    if large:
+        joined = reduce(lambda some, key: lookup(some, large[key], [key]), large, rows.where(is_likely))
+        rows = union_all([joined, rows.where(~is_likely)])
+    return rows.select(*facts.columns, *added)
+
+
+def rows_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose keys occur in ``wanted``, a stored table. Few others are shuffled to find them."""
+    return lookup(rows if _is_broadcast(wanted) else likely_in(rows, wanted, keys), wanted, keys, "semi")
+
+
 def likely_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose keys occur in ``wanted``, a stored table, and a few others."""
     return sieve(rows, wanted.select(*keys).distinct(), keys, wanted.count())
@@ -28,6 +60,15 @@ def sieve(rows: DataFrame, marks: DataFrame, grouped_by: Sequence[str], n_marks:
     lets more others pass, but it never holds back a match. Its words follow the partitions of marks that were just
     ``grouped_by`` some of their columns, so each word is made by one task.
     """
+    return _join_bitmap(rows, marks, grouped_by, n_marks, "left_semi")
+
+
+def _is_broadcast(stored: DataFrame) -> bool:
+    return source_bytes(stored) <= broadcast_limit(stored.sparkSession)
+
+
+def _join_bitmap(rows: DataFrame, marks: DataFrame, grouped_by: Sequence[str], n_marks: int, how: str) -> DataFrame:
+    """Join each row to the ``_page`` of the marks' bitmap on which all its bits are set."""
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_words = tasks * max(min(math.ceil(n_marks * _BITS_PER_KEY / 64), _MAX_WORDS) // tasks, 1)
@@ -45,7 +86,7 @@ def sieve(rows: DataFrame, marks: DataFrame, grouped_by: Sequence[str], n_marks:
     bitmap = words.withColumn("_page", page).repartition("_page").groupBy("_page").agg(in_order)
     word = F.get("_words", F.col("_word").bitwiseAND((1 << _PAGE_BITS) - 1))
     is_marked = (page == F.col("_page")) & (word.bitwiseAND(bits) == bits)
-    return rows.withColumns(hashes).join(F.broadcast(bitmap), is_marked, "left_semi").drop(*hashes)
+    return rows.withColumns(hashes).join(F.broadcast(bitmap), is_marked, how).drop(*hashes, "_words")
 
 
 def _shifted_one(places: Column) -> Column:
