@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import day
 from tidemark.operators.activity import as_activity
 from tidemark.operators.comparison import compare_windows
+from tidemark.operators.what_if import activity_views
 from tidemark.settings import DEFAULTS, HOLDING, Windows
 
 
@@ -28,3 +29,8 @@ def test_a_comparison_gets_more_tasks_from_a_larger_source(activity_of):
     days = DEFAULTS.calibration_period
     small, large = (compare_windows(activity_of(size), HOLDING, days, Windows(), 0.0) for size in (1, 24))
     assert small.rdd.getNumPartitions() <= 2 and large.rdd.getNumPartitions() >= 6
+
+
+def test_the_views_of_corrected_holdings_get_more_tasks_from_a_larger_source(activity_of):
+    small, large = (activity_views(activity_of(size)) for size in (1, 24))
+    assert small.rdd.getNumPartitions() <= 2 and large.rdd.getNumPartitions() >= 6

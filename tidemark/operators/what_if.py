@@ -14,6 +14,7 @@ from tidemark.operators.activity import sum_activity
 from tidemark.operators.alerts import WATCH_KEY
 from tidemark.operators.casework import count_without_history
 from tidemark.operators.frames import report_lines, union_all
+from tidemark.operators.sizing import spread_groups
 from tidemark.operators.thresholds import THRESHOLD_GROUP
 from tidemark.settings import HOLDING, METRICS, Windows
 
@@ -39,7 +40,7 @@ def ledger_views(corrected_ledger: DataFrame) -> DataFrame:
 def activity_views(activity: DataFrame) -> DataFrame:
     """The daily activity of ``ledger_views``. Only a holding with a corrected trade gets two whole views."""
     shared = F.col("view") == "shared"
-    days = sum_activity(activity, [*HOLDING, "trade_date", "view"])
+    days = spread_groups(sum_activity(activity, [*HOLDING, "trade_date", "view"]), HOLDING)
     marked = days.withColumn("differs", F.bool_or(~shared).over(Window.partitionBy(*HOLDING)))
     return _listed_in_both_views(marked, shared & F.col("differs"))
 
