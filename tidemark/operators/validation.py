@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.dimensions import current_funds
 from tidemark.operators.frames import for_each, union_all
-from tidemark.operators.joins import lookup
+from tidemark.operators.joins import unlisted_keys
+from tidemark.operators.prefilter import rows_in
 from tidemark.operators.quotes import is_valid_quote
+from tidemark.sources.scratch import materialize
 
 _EVERYWHERE = ("missing_key", "repeated_row")
 CHECKS = {
@@ -41,49 +43,45 @@ _QUOTE_COLUMNS = {"fund_prices": "nav", "fx_rates": "buy_rate"}
 def find_faults(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """One row per distinct row of a table and check that it fails: the ``record`` as JSON, and how often.
 
-    Equal rows are counted first, so even a flood of copies is checked once.
+    The checks work on keys and hashes, so only the few rows that they point to are shuffled whole.
     """
-    table = tables[name]
-    rows = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    outcomes = []
-    for check in CHECKS[name]:
-        rows, fails = _prepare(check, name, rows, tables)
-        failed_rows = F.when(fails, F.col("copies") - (1 if check == "repeated_row" else 0))
-        outcomes.append(F.struct(F.lit(check).alias("check_name"), failed_rows.alias("failed_rows")))
-    failing = rows.select(*table.columns, F.inline(F.array(*outcomes))).where(F.col("failed_rows") > 0)
-    record = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
+    columns = tables[name].columns
+    rows = union_all(_suspects(check, name, tables).withColumn("check_name", F.lit(check)) for check in CHECKS[name])
+    first_copy = (F.col("check_name") == "repeated_row").cast("int")
+    counted = rows.groupBy("check_name", *columns).agg((F.count("*") - first_copy).alias("failed_rows"))
+    failing = counted.where(F.col("failed_rows") > 0)
+    record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     return failing.select(F.lit(name).alias("table_name"), "check_name", "failed_rows", record.alias("record"))
 
 
-def _prepare(check: str, name: str, rows: DataFrame, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
-    """The rows with whatever the check needs joined to them, and the condition under which a row fails."""
+def _suspects(check: str, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that fail a check. For "repeated_row", all that share a hash: comparing them is left to the count."""
+    table = tables[name]
     match check:
         case "missing_key":
-            missing = [F.col(column).isNull() for column in _JOIN_COLUMNS if column in rows.columns]
-            return rows, F.greatest(*missing, F.lit(False))
+            missing = [F.col(column).isNull() for column in _JOIN_COLUMNS if column in table.columns]
+            return table.where(F.greatest(*missing, F.lit(False)))
         case "repeated_row":
-            return rows, F.col("copies") > 1
+            return _sharing_key(table.withColumn("row_hash", F.xxhash64(*table.columns)), "row_hash").drop("row_hash")
         case "bad_quote":
-            return rows, ~is_valid_quote(_QUOTE_COLUMNS[name]).eqNullSafe(True)
+            return table.where(~is_valid_quote(_QUOTE_COLUMNS[name]).eqNullSafe(True))
         case "unknown_holder":
-            return _absent_from(rows, tables[name], tables["holders"], "holder_id")
+            return _absent_from(table, tables["holders"], "holder_id")
         case "unknown_fund":
-            return _absent_from(rows, tables[name], current_funds(tables["funds"]), "fund_id")
+            return _absent_from(table, current_funds(tables["funds"]), "fund_id")
         case "repeated_key":
-            return _sharing_key(rows, tables[name], F.col("is_latest") == 1 if name == "funds" else F.lit(True))
+            return _sharing_key(table.where(F.col("is_latest") == 1) if name == "funds" else table, table.columns[0])
     raise ValueError(f"unknown check {check}")
 
 
-def _absent_from(rows: DataFrame, table: DataFrame, listing: DataFrame, key: str) -> tuple[DataFrame, Column]:
+def _absent_from(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
     """The wide rows are joined to the unknown keys, which are usually few, rather than to all known ones."""
-    unknown = table.select(key).distinct().join(listing.select(key).distinct(), key, "anti")
-    return lookup(rows, unknown.withColumn(f"unknown_{key}", F.lit(True)), [key]), F.col(f"unknown_{key}")
+    return rows_in(rows, materialize(unlisted_keys(rows, listing, key), "unknown"), [key])
 
 
-def _sharing_key(rows: DataFrame, table: DataFrame, takes_part: Column) -> tuple[DataFrame, Column]:
-    key = table.columns[0]
-    shared = table.where(takes_part).groupBy(key).agg(F.count("*").alias("sharers")).where(F.col("sharers") > 1)
-    return lookup(rows, shared, [key]), takes_part & F.col("sharers").isNotNull()
+def _sharing_key(rows: DataFrame, key: str) -> DataFrame:
+    shared = rows.groupBy(key).agg(F.count("*").alias("sharers")).where(F.col("sharers") > 1)
+    return rows_in(rows, materialize(shared.select(key), "shared"), [key])
 
 
 def report_faults(tables: Mapping[str, DataFrame], faults: DataFrame) -> DataFrame:
