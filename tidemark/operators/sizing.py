@@ -34,5 +34,5 @@ def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     would merge their partitions until one task sorts gigabytes.
     """
     spark, size = rows.sparkSession, source_bytes(rows)
-    tasks = max(size / TASK_BYTES, min(size / _WORTH_A_TASK, spark.sparkContext.defaultParallelism))
-    return rows.repartition(math.ceil(tasks) or int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    tasks = max(size / TASK_BYTES, min(size / _WORTH_A_TASK, spark.sparkContext.defaultParallelism), 2)
+    return rows.repartition(math.ceil(tasks) if size else int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
