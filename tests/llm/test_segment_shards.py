@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +74,25 @@ def test_a_passage_that_all_lines_hold_does_not_gather_in_one_receiver(monkeypat
     for row in dealt(Shards(EditBound(), 20, 64), lines, 50).to_pylist():
         received[row["receiver"]] += len(row["content"])
     assert max(received.values()) < received.total() / 15
+
+
+@pytest.mark.parametrize("at", [0, 100, 200])
+def test_unrelated_lines_that_share_a_phrase_seldom_meet(at):
+    rng, shards = random.Random(at), Shards(EditBound(), 3, 64)
+    others = ["".join(rng.choices("abcdefgh ", k=200)) for _ in range(300)]
+    lines = [f"{each[:at]}and one of the best known ones{each[at:]}" for each in others]
+    assert len(meeting_lines(shards, dealt(shards, lines, 50))) < len(list(combinations(lines, 2))) / 20
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3, 4])
+def test_a_match_is_met_however_its_edits_are_dealt_over_the_segments(edits):
+    rng, shards, lines = random.Random(edits), Shards(EditBound(), 2, 64), []
+    for segments in list(combinations_with_replacement(range(edits + 1), edits)) * 20:
+        line = [chr(0x4E00 + rng.randrange(9000)) for _ in range((WIDTH + 1) * (edits + 1))]
+        copy = list(line)
+        for segment in segments:
+            at = segment * WIDTH + rng.choice([0, WIDTH - 1, rng.randrange(WIDTH)])
+            copy[at] = rng.choice(["", "_", f"_{copy[at]}"])
+        lines += ["".join(line), "".join(copy)]
+    matching = {frozenset((number, number + 1)) for number in range(0, len(lines), 2)}
+    assert matching <= meeting_lines(shards, dealt(shards, lines, 70))
