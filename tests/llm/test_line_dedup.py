@@ -222,3 +222,21 @@ def test_crowds_of_near_copies_go_when_their_keys_are_common_in_every_block(spar
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert LineDedup().apply(documents(spark, [(1, "a line")]).limit(0)).collect() == []
+
+
+def test_near_copies_that_no_cut_separates_get_few_more_entries_and_lose_no_pair(spark, monkeypatch):
+    sizes, store = [], runtime.Workspace.store
+
+    def counting(workspace, rows, purpose):
+        stored = store(workspace, rows, purpose)
+        if purpose == "entries":
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(runtime.Workspace, "store", counting)
+    rng = random.Random(11)
+    original = " ".join(prose(rng, 30))
+    docs = documents(spark, enumerate(dict.fromkeys(edited(rng, original, rng.randrange(3, 10)) for _ in range(150))))
+    found = LineDedup(crowd_lines=8).links(docs)
+    assert bag(found) == bag(pairs_within_bound(docs, 5)) and found.count() > 1000
+    assert max(sizes) < 1.5 * sizes[0]
