@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.llm.corpora import bag, documents, words_of
-from tidemark.llm import runtime, segment_shards
+from tidemark.llm import runtime, segment_index, segment_shards
 from tidemark.llm.edit_bound import EditBound
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.line_dedup import LineDedup
@@ -240,3 +240,38 @@ def test_near_copies_that_no_cut_separates_get_few_more_entries_and_lose_no_pair
     found = LineDedup(crowd_lines=8).links(docs)
     assert bag(found) == bag(pairs_within_bound(docs, 5)) and found.count() > 1000
     assert max(sizes) < 1.5 * sizes[0]
+
+
+def replaced(rng: random.Random, line: str, count: int) -> str:
+    """With a stretch of so many characters replaced by ones that the line does not have."""
+    at = rng.randrange(len(line) - count)
+    return line[:at] + "".join(chr(0x4E00 + rng.randrange(9000)) for _ in range(count)) + line[at + count :]
+
+
+def test_distant_variants_are_not_compared_with_every_close_copy_and_no_match_is_lost(spark, verified_pairs):
+    rng = random.Random(12)
+    original = "".join(rng.choices("abcdefgh ", k=200))
+    close = [replaced(rng, original, 2) for _ in range(200)]
+    distant = [replaced(rng, original, 14) for _ in range(20)]
+    # The stepping stone is 4 edits from the original. The line after it is 10 from the stone and matches nothing else.
+    stone, beyond = "_" * 4 + original[4:], "_" * 14 + original[14:]
+    result = LineDedup().apply(documents(spark, enumerate([original, *close, stone, beyond, *distant])))
+    assert bag(result.select("doc_id", "text")) == bag(enumerate([original, *[""] * 202, *distant]))
+    assert sum(verified_pairs[1:]) < len(close) * len(distant) / 10
+
+
+def test_the_substrings_of_near_copies_are_not_counted_against_each_other(spark, monkeypatch):
+    hits, likely_in = [], segment_index.likely_in
+
+    def counting(*arguments):
+        found = likely_in(*arguments)
+        hits.append(found.count())
+        return found
+
+    monkeypatch.setattr(segment_index, "likely_in", counting)
+    rng = random.Random(13)
+    original = "".join(rng.choices("abcdefgh ", k=200))
+    lines = [replaced(rng, original, rng.randrange(3, 12)) for _ in range(100)]
+    docs = documents(spark, enumerate(lines))
+    assert bag(LineDedup(crowd_lines=8).links(docs)) == bag(pairs_within_bound(docs, 5))
+    assert hits and sum(hits) < sum(map(len, lines)) / 10
