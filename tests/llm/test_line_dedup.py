@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.llm.corpora import bag, documents, words_of
-from tidemark.llm import runtime, segment_index, segment_shards
+from tidemark.llm import line_dedup, runtime, segment_index, segment_shards
 from tidemark.llm.edit_bound import EditBound
 from tidemark.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from tidemark.llm.line_dedup import LineDedup
@@ -275,3 +275,22 @@ def test_the_substrings_of_near_copies_are_not_counted_against_each_other(spark,
     docs = documents(spark, enumerate(lines))
     assert bag(LineDedup(crowd_lines=8).links(docs)) == bag(pairs_within_bound(docs, 5))
     assert hits and sum(hits) < sum(map(len, lines)) / 10
+
+
+def test_near_copies_are_not_paired_anew_for_each_segment_that_they_share(spark, monkeypatch):
+    joined, lookup = [], line_dedup.lookup
+
+    def counting(facts, table, keys, *others):
+        found = lookup(facts, table, keys, *others)
+        if keys == ["key", "indexed"]:
+            joined.append(found.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "lookup", counting)
+    rng = random.Random(14)
+    original = "".join(rng.choices("abcdefgh ", k=300))
+    lines = [replaced(rng, original, rng.randrange(3, 14)) for _ in range(110)]
+    docs = documents(spark, enumerate(lines))
+    found = LineDedup().links(docs)
+    assert bag(found) == bag(pairs_within_bound(docs, 5)) and found.count() > 1000
+    assert 0 < sum(joined) < math.comb(len(lines), 2)
